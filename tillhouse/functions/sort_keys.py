@@ -1,0 +1,51 @@
+"""Text that identifies a row and sorts as the row does."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def row_sort_key(schema: T.StructType) -> Column:
+    """Text that compares like the row itself: column by column, nulls lowest, text by code point.
+
+    Different rows get different keys by construction, and no row has to meet another to get one.
+    """
+    parts = (f"coalesce(concat('=', {_value_key(field)}), '-')" for field in schema)
+    return F.expr(f"concat({', '.join(parts)})")
+
+
+def _value_key(field: T.StructField) -> str:
+    column = f"`{field.name}`"
+    match field.dataType:
+        case T.StringType():
+            return _text_key(column)
+        case T.IntegralType():
+            return _integer_key(column)
+        case T.DateType():
+            return _integer_key(f"unix_date({column})")
+        case T.DecimalType(precision=precision, scale=scale) if precision <= 18:
+            return _integer_key(f"{column} * {10**scale}")
+        case T.DoubleType():
+            return _double_key(column)
+    raise TypeError(f"No sort key for column {field.name} of type {field.dataType.simpleString()}")
+
+
+def _text_key(column: str) -> str:
+    """The text and an end mark that sorts below any continuation, even a NUL character."""
+    return f"replace({column}, char(0), char(0) || '1'), char(0), '0'"
+
+
+def _integer_key(value: str) -> str:
+    """Sixteen hex digits; flipping the sign bit puts negative numbers first."""
+    return f"lpad(hex(CAST({value} AS BIGINT) ^ shiftleft(1L, 63)), 16, '0')"
+
+
+def _double_key(column: str) -> str:
+    """The signed decimal exponent, then the signed digits; infinities and NaN go to the ends."""
+    scientific = f"split(format_string('%.17e', {column}), 'e')"
+    exponent = f"coalesce(try_cast(get({scientific}, 1) AS INT) + 400, 800)"
+    digits = f"coalesce(try_cast(replace(get({scientific}, 0), '.') AS BIGINT), 0)"
+    magnitude = f"IF(isnan({column}), 900, sign({column}) * {exponent})"
+    return f"{_integer_key(magnitude)}, {_integer_key(digits)}"
