@@ -12,8 +12,12 @@ SPACE_SEPARATORS = "".join(map(chr, (0x0020, 0x00A0, 0x1680, *range(0x2000, 0x20
 
 
 def trimmed(text: str) -> Column:
-    """``text`` without space separators at either end; null if nothing is left."""
-    return F.expr(f"nullif(btrim({text}, '{SPACE_SEPARATORS}'), '')")
+    """``text`` without space separators at either end; null if nothing is left.
+
+    Searching the whole set is several times slower than a plain trim, which is enough for ASCII text.
+    """
+    is_ascii = f"length({text}) = octet_length({text})"
+    return F.expr(f"nullif(IF({is_ascii}, trim({text}), btrim({text}, '{SPACE_SEPARATORS}')), '')")
 
 
 def is_code(text: str, *codes: str) -> Column:
