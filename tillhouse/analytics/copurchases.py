@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.numbers import ratio
 from tillhouse.models.core import PRODUCTS
-from tillhouse.operators.baskets import Baskets
+from tillhouse.operators.baskets import Baskets, both_ways
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.lookup import lookup, prepare_lookup
 from tillhouse.sources.scratch import materialize
@@ -17,63 +21,67 @@ _ITERATIONS_PER_CHECKPOINT = 5
 
 
 def order_baskets(lines: DataFrame) -> Baskets:
-    ordered = PRODUCTS.known(lines).where("order_id IS NOT NULL")
-    return Baskets(ordered.selectExpr("order_id AS basket", "product_code AS item"))
+    """One basket per order. Quantities and repeated lines do not matter."""
+    ordered = PRODUCTS.known(lines).where(F.isnotnull("order_id"))
+    return Baskets(ordered.select("order_id", "product_code").toDF("basket", "item"))
 
 
 def pair_affinity(baskets: Baskets, min_orders: int = 3) -> DataFrame:
     """Pairs of products that share at least ``min_orders`` baskets, with confidence both ways and lift."""
     singles, pairs = baskets.frequent_sets(min_orders, max_size=2)
-    pairs = pairs.selectExpr("items[0] AS product_a", "items[1] AS product_b", "baskets AS pair_orders")
-    for side in "ab":
-        orders = singles.selectExpr(f"items[0] AS product_{side}", f"baskets AS orders_{side}")
+    items = F.col("items")
+    pairs = pairs.select(items[0], items[1], "baskets").toDF("product_a", "product_b", "pair_orders")
+    for side in ("a", "b"):
+        orders = singles.select(items[0], "baskets").toDF(f"product_{side}", f"orders_{side}")
         pairs = lookup(pairs, orders, [f"product_{side}"])
-    return pairs.selectExpr(
+    expected_orders = ratio("orders_a", F.lit(baskets.count())) * F.col("orders_b")
+    return pairs.select(
         "product_a",
         "product_b",
         "pair_orders",
         "orders_a",
         "orders_b",
-        "pair_orders / orders_a AS confidence_a_to_b",
-        "pair_orders / orders_b AS confidence_b_to_a",
-        f"pair_orders * {baskets.count()}D / (double(orders_a) * orders_b) AS lift",
+        ratio("pair_orders", "orders_a").alias("confidence_a_to_b"),
+        ratio("pair_orders", "orders_b").alias("confidence_b_to_a"),
+        ratio("pair_orders", expected_orders).alias("lift"),
     )
 
 
 def frequent_product_sets(
-    baskets: Baskets, min_orders: int = 5, one_basket_in: int = 10_000, max_size: int = 4
+    baskets: Baskets, min_orders: int = 5, min_support: Fraction = Fraction(1, 10_000), max_size: int = 4
 ) -> DataFrame:
-    """The sets held by at least ``min_orders`` baskets and by at least one in ``one_basket_in``.
+    """The sets held by at least ``min_orders`` baskets and by at least ``min_support`` of all baskets.
 
     A set is maximal if no other returned set contains it.
     """
     total = baskets.count()
-    sets = union_all(baskets.frequent_sets(max(min_orders, -(-total // one_basket_in)), max_size))
-    contained = sets.selectExpr("explode(transform(items, item -> array_remove(items, item))) AS items").distinct()
-    return sets.join(contained.withColumn("is_contained", F.lit(True)), "items", "left").selectExpr(
-        "array_join(items, '|') AS products",
-        "size(items) AS set_size",
-        "baskets AS order_count",
-        f"try_divide(baskets, {total}L) AS support",
-        "is_contained IS NULL AS is_maximal",
+    sets = union_all(baskets.frequent_sets(max(min_orders, math.ceil(min_support * total)), max_size))
+    less_one_item = F.transform("items", lambda item: F.array_remove("items", item))
+    contained = sets.select(F.explode(less_one_item).alias("items"), F.lit(True).alias("is_contained")).distinct()
+    return sets.join(contained, "items", "left").select(
+        F.array_join("items", "|").alias("products"),
+        F.size("items").alias("set_size"),
+        F.col("baskets").alias("order_count"),
+        ratio("baskets", F.lit(total)).alias("support"),
+        F.isnull("is_contained").alias("is_maximal"),
     )
 
 
 def copurchase_rank(baskets: Baskets, iterations: int = 10) -> DataFrame:
     """Weighted PageRank of the products, where a link's weight is the number of shared baskets."""
     pairs = materialize(baskets.pairs_outside_giants(), "pairs")
-    products = materialize(baskets.degrees(pairs).selectExpr("*", "'p' || item AS node"), "products")
+    products = materialize(baskets.degrees(pairs).withColumn("node", _product_node("item")), "products")
     even_share = 1 / max(products.count(), 1)
     scores = products.select("node", F.lit(even_share).alias("score"))
     hops = [prepare_lookup(links, scores, ["node"], "inner") for links in _links(baskets, pairs, products)]
     for done in range(iterations):
         if done and done % _ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores, "scores")
-        for with_scores in hops:
-            passed_on = with_scores(scores).groupBy(F.col("target").alias("node"))
-            scores = passed_on.agg(F.expr("sum(score * share) AS score"))
+        for links_with in hops:
+            passed_on = links_with(scores).groupBy(F.col("target").alias("node"))
+            scores = passed_on.agg(F.sum(F.col("score") * F.col("share")).alias("score"))
         scores = scores.withColumn("score", (1 - DAMPING) * even_share + DAMPING * F.col("score"))
-    return products.join(scores, "node").selectExpr("item AS product_code", "neighbours", "strength", "score")
+    return products.join(scores, "node").select(F.col("item").alias("product_code"), "neighbours", "strength", "score")
 
 
 def _links(baskets: Baskets, pairs: DataFrame, products: DataFrame) -> list[DataFrame]:
@@ -82,17 +90,24 @@ def _links(baskets: Baskets, pairs: DataFrame, products: DataFrame) -> list[Data
     The products of a giant basket are not linked pairwise. In a first hop they pay into one node for
     the basket; in the second each receives that node's sum, less what it paid in itself.
     """
-    weights = pairs.selectExpr("stack(2, item, other, other, item) AS (item, other)", "baskets")
-    if baskets.has_giants:
-        weights = weights.unionByName(baskets.in_giants.selectExpr("item", "item AS other", "-1 AS baskets"))
+
+    def link(rows: DataFrame, node: Column | str, target: Column | str, share: Column) -> DataFrame:
+        return rows.select(node, target, share).toDF("node", "target", "share")
+
     strengths = products.select("item", "node", "strength")
-    direct = lookup(weights, strengths, ["item"]).selectExpr(
-        "node", "'p' || other AS target", "baskets / strength AS share"
-    )
+    weights = pairs.select(both_ways("item", "other").alias("item", "other"), "baskets")
+    if baskets.has_giants:
+        weights = weights.union(baskets.in_giants.select("item", "item", F.lit(-1)))
+    direct = link(lookup(weights, strengths, ["item"]), "node", _product_node("other"), ratio("baskets", "strength"))
     if not baskets.has_giants:
         return [materialize(direct, "links")]
-    members = lookup(baskets.in_giants, strengths, ["item"]).selectExpr("node", "'g' || giant AS hub", "strength")
-    keep = products.selectExpr("node", "node AS target", "1D AS share")
-    pay_in = members.selectExpr("node", "hub AS target", "1 / strength AS share")
-    pay_out = members.selectExpr("hub AS node", "node AS target", "1D AS share")
-    return [materialize(keep.unionByName(pay_in), "links"), materialize(direct.unionByName(pay_out), "links")]
+
+    members, hub = lookup(baskets.in_giants, strengths, ["item"]), F.concat(F.lit("g"), "giant")
+    keep, pay_in = link(products, "node", "node", F.lit(1.0)), link(members, "node", hub, 1 / F.col("strength"))
+    pay_out = link(members, hub, "node", F.lit(1.0))
+    return [materialize(keep.union(pay_in), "links"), materialize(direct.union(pay_out), "links")]
+
+
+def _product_node(code: str) -> Column:
+    """The prefix keeps products apart from the nodes of giant baskets."""
+    return F.concat(F.lit("p"), code)

@@ -1,4 +1,4 @@
-"""How customers behave over time, and how groups of them compare.
+"""How customers behave over time.
 
 Lines are reduced to one row per customer and day, or month, before any window. So even the guest
 account, which holds a large part of all lines, has no more rows than the calendar has days.
@@ -6,111 +6,65 @@ account, which holds a large part of all lines, has no more rows than the calend
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions import measures as M
 from tillhouse.functions.dates import month_index, month_start
-from tillhouse.functions.measures import measures
-from tillhouse.functions.numbers import money_sum_or_zero, ratio
-from tillhouse.models.core import CUSTOMERS
+from tillhouse.functions.numbers import money_sum_or_zero, ratio, sum_or_zero
 from tillhouse.operators.calendar import on_every_day
-from tillhouse.operators.frames import union_all
-from tillhouse.operators.lookup import lookup
-from tillhouse.operators.running import cumulative_counts, exact_percentile
 from tillhouse.sources.scratch import materialize
 
 LAPSE_DAYS = 180
 ACTIVE_SPANS = (1, 30, 90)
 
-DEMOGRAPHICS = {
-    "gender": "gender",
-    "marital_status": "marital_status",
-    "education_level": "education_level",
-    "occupation": "occupation",
-    "is_home_owner": "string(is_home_owner)",
-    "birth_decade": "string(floor(year(birth_date) / 10) * 10)",
-}
-
-# What each score ranks by; greater is better.
-_MERITS = {"recency_score": "-recency_days", "frequency_score": "order_count", "monetary_score": "lifetime_revenue"}
-_QUINTILES = (20, 40, 60, 80)
-
-
-def rfm_values(lines: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    """Recency, frequency and spend of the customers who have a record, a dated line and an amount."""
-    lifetimes = (
-        lines.groupBy("customer_id")
-        .agg(*measures("last_order_date", "order_count", "revenue AS lifetime_revenue"))
-        .where("last_order_date IS NOT NULL AND lifetime_revenue IS NOT NULL")
-        .join(dim_customer, "customer_id", "left_semi")
-    )
-    lifetimes = materialize(lifetimes, "lifetimes")
-    today = lifetimes.selectExpr("max(last_order_date)").scalar()
-    recency = F.datediff(today, "last_order_date").alias("recency_days")
-    return lifetimes.select("customer_id", recency, "order_count", "lifetime_revenue")
-
-
-def rfm_scores(values: DataFrame) -> DataFrame:
-    """Add scores from 1 to 5: one point for each fifth of all customers that is strictly worse.
-
-    That is one point for each exact quintile the value exceeds, so customers need no global ranking.
-    """
-    merits = values.selectExpr(*(f"{merit} AS {score}" for score, merit in _MERITS.items()))
-    histogram = merits.unpivot([], list(_MERITS), "score", "merit").groupBy("score", "merit")
-    quintiles = (
-        cumulative_counts(histogram.agg(F.expr("count(*) AS row_count")), ["score"], "merit")
-        .groupBy("score")
-        .agg(F.array(*(exact_percentile("merit", percent) for percent in _QUINTILES)))
-    )
-    cuts = dict(quintiles.collect())
-
-    def points(score: str) -> Column:
-        return F.expr(" + ".join(["1", *(f"int({_MERITS[score]} > {cut}BD)" for cut in cuts.get(score, []))]))
 
-    return values.withColumns({score: points(score) for score in _MERITS})
+def purchase_days(lines: DataFrame) -> DataFrame:
+    """The distinct pairs of a ``customer_id`` and an ``order_date``, neither of them null."""
+    return lines.select("customer_id", "order_date").dropna().distinct()
 
 
 def cohort_retention(lines: DataFrame) -> DataFrame:
     """For the customers who first bought in each month: how many return later, and what they are worth."""
-    months = _attributed(lines).groupBy("customer_id", month_start("order_date").alias("month"))
     cohorts = (
-        months.agg(*measures("revenue"))
-        .withColumn("cohort_month", F.expr("min(month) OVER (PARTITION BY customer_id)"))
+        lines.dropna(subset=["customer_id", "order_date"])
+        .groupBy("customer_id", month_start("order_date").alias("month"))
+        .agg(M.revenue())
+        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
         .groupBy("cohort_month", (month_index("month") - month_index("cohort_month")).alias("month_offset"))
-        .agg(F.expr("count(*) AS active_customers"), money_sum_or_zero("revenue").alias("revenue"))
+        .agg(F.count("*").alias("active_customers"), money_sum_or_zero("revenue").alias("revenue"))
     )
-    so_far = "OVER (PARTITION BY cohort_month ORDER BY month_offset)"
-    return cohorts.selectExpr(
-        "*", f"first(active_customers) {so_far} AS cohort_size", f"sum(revenue) {so_far} AS earned"
-    ).select(
+    so_far = Window.partitionBy("cohort_month").orderBy("month_offset")
+    cohort_size = F.first("active_customers").over(so_far)
+    return cohorts.select(
         "cohort_month",
         "month_offset",
-        "cohort_size",
+        cohort_size.alias("cohort_size"),
         "active_customers",
-        ratio("active_customers", "cohort_size").alias("retention"),
+        ratio("active_customers", cohort_size).alias("retention"),
         "revenue",
-        ratio("earned", "cohort_size").alias("value_per_customer"),
+        ratio(F.sum("revenue").over(so_far), cohort_size).alias("value_per_customer"),
     )
 
 
 def purchase_gaps(lines: DataFrame) -> DataFrame:
     """Each customer's days between purchases, and whether they have stayed away too long."""
-    gap = F.expr("datediff(order_date, lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date))")
+    previous_date = F.lag("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
     rhythms = (
-        _purchase_days(_attributed(lines))
-        .withColumn("gap", gap)
+        purchase_days(lines)
+        .withColumn("gap", F.datediff("order_date", previous_date))
         .groupBy("customer_id")
         .agg(
-            F.expr("count(*) AS order_days"),
-            F.expr("avg(gap) AS mean_gap_days"),
-            F.expr("median(gap) AS median_gap_days"),
-            F.expr("max(gap) AS longest_gap_days"),
-            F.expr(f"count_if(gap > {LAPSE_DAYS}) AS comebacks"),
-            *measures("last_order_date"),
+            F.count("*").alias("order_days"),
+            F.avg("gap").alias("mean_gap_days"),
+            F.median("gap").alias("median_gap_days"),
+            F.max("gap").alias("longest_gap_days"),
+            F.count_if(F.col("gap") > LAPSE_DAYS).alias("comebacks"),
+            M.last_order_date(),
         )
     )
     rhythms = materialize(rhythms, "rhythms")
-    today = rhythms.selectExpr("max(last_order_date)").scalar()
+    today = rhythms.agg(F.max("last_order_date")).scalar()
     return rhythms.withColumn("is_lapsed", F.datediff(today, "last_order_date") > LAPSE_DAYS).drop("last_order_date")
 
 
@@ -120,79 +74,38 @@ def rolling_active(lines: DataFrame) -> DataFrame:
     A purchase keeps its customer active until the span ends or the next purchase takes over. These
     periods never overlap, so a running sum of their starts and ends counts distinct customers.
     """
-    in_order = "OVER (PARTITION BY customer_id ORDER BY order_date)"
-    # Lines without a customer count for nothing, but still mark out the calendar.
-    visits = _purchase_days(lines.where("order_date IS NOT NULL")).selectExpr(
-        "order_date",
-        "int(customer_id IS NOT NULL) AS weight",
-        f"lag(order_date) {in_order} IS NULL AS is_first",
-        f"lead(order_date) {in_order} AS next_date",
-    )
-    ends = ", ".join(f"{span}, least(next_date, order_date + {span})" for span in ACTIVE_SPANS)
-    events = visits.selectExpr(
-        "weight", "is_first", f"stack({1 + len(ACTIVE_SPANS)}, NULL, order_date, {ends}) AS (ended_span, date_day)"
-    )
-    daily = events.groupBy("date_day", "ended_span", "is_first").agg(F.expr("sum(weight) AS n"))
-    changes = (
-        on_every_day(daily, "date_day", spanning="ended_span IS NULL")
+    is_start, periods = F.isnull("ended_span"), F.col("periods")
+    changes = {
+        f"active_{span}d": sum_or_zero(F.when(is_start, periods).when(F.col("ended_span") == span, -periods))
+        for span in ACTIVE_SPANS
+    }
+    days = (
+        on_every_day(_period_edges(lines), "date_day", spanning=is_start)
         .groupBy("date_day")
         .agg(
-            *(
-                F.expr(f"nvl(sum(CASE WHEN ended_span IS NULL THEN n WHEN ended_span = {span} THEN -n END), 0)").alias(
-                    f"change_{span}"
-                )
-                for span in ACTIVE_SPANS
-            ),
-            F.expr("sum(IF(ended_span IS NULL AND is_first, n, 0)) AS new_customers"),
+            *(change.alias(name) for name, change in changes.items()),
+            sum_or_zero(F.when(is_start & F.col("is_first"), periods)).alias("new_customers"),
         )
     )
-    return changes.selectExpr(
-        "date_day",
-        *(f"sum(change_{span}) OVER (ORDER BY date_day) AS active_{span}d" for span in ACTIVE_SPANS),
-        "new_customers",
-        "sum(new_customers) OVER (ORDER BY date_day) AS total_customers",
-    )
-
-
-def demographic_performance(lines: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    """Customers, buyers, orders and money for each value of each demographic attribute.
-
-    Order counts add up over customers, except for orders whose lines name several customers. Only
-    those few are compared per attribute, to take back what was counted twice.
-    """
-    members = CUSTOMERS.known(dim_customer).selectExpr(
-        "customer_id", *(f"{value} AS {attribute}" for attribute, value in DEMOGRAPHICS.items())
-    )
-    purchases = lines.where("customer_id IS NOT NULL").groupBy("customer_id", "order_id")
-    purchases = materialize(purchases.agg(*measures("revenue", "profit")), "purchases")
-
-    lifetimes = purchases.groupBy("customer_id").agg(F.expr("count(order_id) AS orders"), *measures("revenue", "profit"))
-    added_up = members.join(lifetimes, "customer_id", "left").unpivot(
-        ["customer_id", "orders", "revenue", "profit"], list(DEMOGRAPHICS), "attribute", "value"
-    )
-
-    shared = purchases.groupBy("order_id").count().where("count > 1").select("order_id")
-    counted_twice = (
-        lookup(lookup(purchases, shared, ["order_id"], "left_semi"), members, ["customer_id"], "inner")
-        .unpivot("order_id", list(DEMOGRAPHICS), "attribute", "value")
-        .groupBy("attribute", "value", "order_id")
-        .agg(F.expr("count(*) - 1 AS repeats"))
+    # This window sees one row per day.
+    so_far = Window.orderBy("date_day")
+    totals = {name: F.sum(name).over(so_far) for name in changes}
+    return days.withColumns(totals | {"total_customers": F.sum("new_customers").over(so_far)})
+
+
+def _period_edges(lines: DataFrame) -> DataFrame:
+    """How many ``periods`` start on each day, where ``ended_span`` is null, and how many of each span end."""
+    in_order = Window.partitionBy("customer_id").orderBy("order_date")
+    visits = lines.select("customer_id", "order_date").where(F.isnotnull("order_date")).distinct()
+    visits = visits.withColumns(
+        {"is_first": F.lag("order_date").over(in_order).isNull(), "next_date": F.lead("order_date").over(in_order)}
     )
+    edges = [F.lit(None), F.col("order_date")]
+    for span in ACTIVE_SPANS:
+        edges += [F.lit(span), F.least("next_date", F.date_add("order_date", span))]
+    # Lines without a customer count for nothing, but still mark out the calendar.
     return (
-        union_all([added_up, counted_twice])
-        .groupBy("attribute", "value")
-        .agg(
-            F.expr("count(customer_id) AS customers"),
-            F.expr("count(orders) AS buyers"),
-            F.expr("nvl(sum(orders), 0) - nvl(sum(repeats), 0) AS order_count"),
-            *measures("revenue", "profit", "profit_margin AS margin"),
-        )
+        visits.select("*", F.stack(F.lit(len(edges) // 2), *edges).alias("ended_span", "date_day"))
+        .groupBy("date_day", "ended_span", "is_first")
+        .agg(F.count("customer_id").alias("periods"))
     )
-
-
-def _attributed(lines: DataFrame) -> DataFrame:
-    return lines.where("customer_id IS NOT NULL AND order_date IS NOT NULL")
-
-
-def _purchase_days(lines: DataFrame) -> DataFrame:
-    return lines.select("customer_id", "order_date").distinct()

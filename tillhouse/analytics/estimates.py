@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions import measures as M
 from tillhouse.functions.dates import month_start
-from tillhouse.functions.measures import measures
+from tillhouse.functions.numbers import ratio, sum_or_zero
 from tillhouse.models.core import DIMENSIONS
 from tillhouse.models.silver import trim_text
 from tillhouse.operators.heavy_values import heavy_values
@@ -24,14 +25,16 @@ QUANTILE_ACCURACY = 2000
 # Halfway between 0.4% of the rows, below which no key is listed, and 0.5%, from which every key is.
 HEAVY_SHARE = 0.0045
 
+_DOUBLE_BITS = 53
+
 
 def daily_sketches(lines: DataFrame) -> DataFrame:
     """One summary of bounded size per day: its lines, and sketches of its customers and orders."""
     return (
-        lines.where("order_date IS NOT NULL")
+        lines.where(F.isnotnull("order_date"))
         .groupBy("order_date")
         .agg(
-            *measures("line_count"),
+            M.line_count(),
             F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("customers"),
             F.hll_sketch_agg("order_id", SKETCH_BITS).alias("orders"),
         )
@@ -40,36 +43,35 @@ def daily_sketches(lines: DataFrame) -> DataFrame:
 
 def roll_up_sketches(sketches: DataFrame) -> DataFrame:
     """Distinct customers and orders per month, per year and over all time, from daily summaries alone."""
-    periods = "stack(3, 'month', trunc(order_date, 'MM'), 'year', trunc(order_date, 'YEAR'), 'all', NULL)"
+    starts = {"month": month_start("order_date"), "year": F.trunc("order_date", "year"), "all": F.lit(None)}
+    periods = F.map_from_arrays(F.lit(list(starts)), F.array(*starts.values()))
     return (
-        sketches.selectExpr("*", f"{periods} AS (grain, period_start)")
+        sketches.select("*", F.explode(periods).alias("grain", "period_start"))
         .groupBy("grain", "period_start")
         .agg(
-            F.expr("sum(line_count) AS line_count"),
-            F.expr("hll_sketch_estimate(hll_union_agg(customers)) AS customers_estimate"),
-            F.expr("hll_sketch_estimate(hll_union_agg(orders)) AS orders_estimate"),
+            F.sum("line_count").alias("line_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("customers_estimate"),
+            F.hll_sketch_estimate(F.hll_union_agg("orders")).alias("orders_estimate"),
         )
     )
 
 
 def order_value_quantiles(lines: DataFrame) -> DataFrame:
     """The approximate median and upper quantiles of order value, by the month an order began in."""
-    orders = (
+    quantiles = F.percentile_approx("revenue", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    return (
         lines.dropna(subset=["order_id", "order_date", "revenue"])
         .groupBy("order_id")
-        .agg(*measures("first_order_date", "revenue AS value"))
+        .agg(M.first_order_date(), M.revenue())
+        .groupBy(month_start("first_order_date").alias("month_start"))
+        .agg(F.count("*").alias("order_count"), *(quantiles[index].alias(name) for index, name in enumerate(QUANTILES)))
     )
-    months = orders.groupBy(month_start("first_order_date").alias("month_start")).agg(
-        F.expr("count(*) AS order_count"),
-        F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("found"),
-    )
-    return months.selectExpr("* EXCEPT (found)", *(f"found[{index}] AS {name}" for index, name in enumerate(QUANTILES)))
 
 
 def heavy_keys(bronze_sales: DataFrame) -> DataFrame:
     """The customers, products and regions that hold half a percent or more of the raw rows."""
     heavy = heavy_values(trim_text(bronze_sales, SALES), [each.key for each in DIMENSIONS], HEAVY_SHARE)
-    return heavy.where("value IS NOT NULL").withColumnRenamed("value", "key_value")
+    return heavy.where(F.isnotnull("value")).withColumnRenamed("value", "key_value")
 
 
 def sample_by_market(lines: DataFrame, wanted: int = 2000, min_rate: float = 0.01, seed: int = 0) -> DataFrame:
@@ -78,19 +80,18 @@ def sample_by_market(lines: DataFrame, wanted: int = 2000, min_rate: float = 0.0
     Each sampled line carries its ``sampling_rate`` and its market's size. The draw is a hash of the
     line's id, so reruns and retried tasks draw the same lines.
     """
-    lines = lines.withColumn("stratum", F.expr("nvl('=' || market, '')"))
-    rates = lines.groupBy("stratum").agg(
-        F.expr("count(*) AS market_lines"),
-        F.expr(f"least(1D, greatest({min_rate}D, {wanted} / count(*))) AS sampling_rate"),
-    )
-    draw = f"shiftrightunsigned(xxhash64({seed}, row_id), 11) / {2**53}D"
-    return lookup(lines, materialize(rates, "rates"), ["stratum"]).where(f"{draw} < sampling_rate").drop("stratum")
+    # Markets are joined as structs, in which null equals null.
+    lines = lines.withColumn("stratum", F.struct("market"))
+    rate = F.least(F.lit(1.0), F.greatest(F.lit(min_rate), wanted / F.count("*")))
+    rates = lines.groupBy("stratum").agg(F.count("*").alias("market_lines"), rate.alias("sampling_rate"))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row_id"), 64 - _DOUBLE_BITS) / 2.0**_DOUBLE_BITS
+    return lookup(lines, materialize(rates, "rates"), ["stratum"]).where(draw < F.col("sampling_rate")).drop("stratum")
 
 
 def estimate_from_sample(sample: DataFrame) -> DataFrame:
     """Each market's revenue and profit, scaled up from its sample."""
     return sample.groupBy("market", F.col("market_lines").alias("line_count"), "sampling_rate").agg(
-        F.expr("count(*) AS sample_lines"),
-        F.expr("double(nvl(sum(revenue), 0)) / sampling_rate AS revenue_estimate"),
-        F.expr("double(nvl(sum(profit), 0)) / sampling_rate AS profit_estimate"),
+        F.count("*").alias("sample_lines"),
+        ratio(sum_or_zero("revenue"), "sampling_rate").alias("revenue_estimate"),
+        ratio(sum_or_zero("profit"), "sampling_rate").alias("profit_estimate"),
     )

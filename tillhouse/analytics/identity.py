@@ -2,49 +2,52 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import measures
+from tillhouse.functions import measures as M
 from tillhouse.functions.numbers import MONEY_TOTAL
 from tillhouse.models.core import CUSTOMERS
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.lookup import lookup
 from tillhouse.sources.scratch import materialize
 
-# Accounts that share one of these are linked. Each is null if one of its parts is.
-_IDENTIFIERS = (
-    "'email ' || email_address",
-    "concat('person ', birth_date, ' ', length(lower(first_name)), ' ', lower(first_name), lower(last_name))",
-)
-
 
 def identity_clusters(lines: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    """Each account's cluster: all accounts tied to it by address, or by name and birth date, in any number of steps.
+    """Each account's cluster, named after its least ``customer_id``, with its size and total revenue.
 
-    A cluster is named after its least ``customer_id``, and has a size and a total revenue.
+    A cluster holds all accounts tied by address, or by name and birth date, in any number of steps.
     """
-    accounts = CUSTOMERS.known(dim_customer).selectExpr("customer_id", f"array({', '.join(_IDENTIFIERS)}) AS identifiers")
+    accounts = CUSTOMERS.known(dim_customer).select("customer_id", _identifiers().alias("identifiers"))
     accounts = materialize(accounts, "accounts")
     components = connected_components(_links(accounts)).withColumnRenamed("node", "customer_id")
-    spent = lines.groupBy("customer_id").agg(*measures("revenue"))
+    spent = lines.groupBy("customer_id").agg(M.revenue())
     members = accounts.select("customer_id").join(spent, "customer_id", "left").join(components, "customer_id", "left")
     members = materialize(members, "members")
+
+    # Most accounts have no links and no component; they are their own cluster.
     clusters = (
-        members.where("component IS NOT NULL")
+        members.where(F.isnotnull("component"))
         .groupBy("component")
-        .agg(F.expr("min(customer_id) AS least_id"), F.expr("count(*) AS size"), *measures("revenue AS total"))
+        .agg(F.min("customer_id").alias("least_id"), F.count("*").alias("size"), M.revenue().alias("total"))
     )
-    return lookup(members, clusters, ["component"]).selectExpr(
+    return lookup(members, clusters, ["component"]).select(
         "customer_id",
-        "nvl(least_id, customer_id) AS cluster_id",
-        "nvl(size, 1) AS cluster_size",
-        f"CAST(coalesce(total, revenue, 0) AS {MONEY_TOTAL}) AS cluster_revenue",
+        F.coalesce("least_id", "customer_id").alias("cluster_id"),
+        F.coalesce("size", F.lit(1)).alias("cluster_size"),
+        F.coalesce("total", "revenue", F.lit(0)).cast(MONEY_TOTAL).alias("cluster_revenue"),
     )
 
 
+def _identifiers() -> Column:
+    """Accounts that share one of these are linked. Each is null if one of its parts is."""
+    person = F.array(F.lower("first_name"), F.lower("last_name"), F.col("birth_date").cast("string"))
+    is_complete = F.isnotnull("first_name") & F.isnotnull("last_name") & F.isnotnull("birth_date")
+    return F.array(F.concat(F.lit("email "), "email_address"), F.when(is_complete, F.to_json(person)))
+
+
 def _links(accounts: DataFrame) -> DataFrame:
     """Tie each account to one other that shares an identifier: n links for n accounts, not n squared."""
-    holders = accounts.selectExpr("customer_id AS a", "explode(identifiers) AS identifier").dropna()
-    shared = holders.groupBy("identifier").agg(F.expr("min(a) AS b"), F.expr("count(*) AS n")).where("n > 1")
-    return lookup(holders, shared.drop("n"), ["identifier"], "inner").select("a", "b")
+    holders = accounts.select(F.col("customer_id").alias("a"), F.explode("identifiers").alias("identifier")).dropna()
+    shared = holders.groupBy("identifier").agg(F.min("a").alias("b"), F.count("*").alias("holders"))
+    return lookup(holders, shared.where(F.col("holders") > 1).drop("holders"), ["identifier"], "inner").select("a", "b")

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import copurchases, customers, estimates, products, sales
+from tillhouse.analytics.demographics import demographic_performance
 from tillhouse.analytics.identity import identity_clusters
+from tillhouse.analytics.rfm import rfm_scores, rfm_values
 from tillhouse.models.star import open_star
 from tillhouse.operators.baskets import Baskets
 from tillhouse.sources.warehouse import Warehouse
@@ -63,7 +65,7 @@ def frequent_product_sets(spark: SparkSession, location: str) -> DataFrame:
 def customer_rfm_scores(spark: SparkSession, location: str) -> DataFrame:
     """Each customer's scores from 1 to 5 for recency, frequency and spend."""
     star = open_star(spark, location)
-    return customers.rfm_scores(customers.rfm_values(star.lines(), star.read("dim_customer")))
+    return rfm_scores(rfm_values(star.lines(), star.read("dim_customer")))
 
 
 def customer_cohort_retention(spark: SparkSession, location: str) -> DataFrame:
@@ -84,7 +86,7 @@ def customer_rolling_active(spark: SparkSession, location: str) -> DataFrame:
 def customer_demographic_performance(spark: SparkSession, location: str) -> DataFrame:
     """Customer groups compared by six demographic attributes."""
     star = open_star(spark, location)
-    return customers.demographic_performance(star.lines(), star.read("dim_customer"))
+    return demographic_performance(star.lines(), star.read("dim_customer"))
 
 
 def customer_identity_clusters(spark: SparkSession, location: str) -> DataFrame:

@@ -5,25 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import measures
+from tillhouse.functions import measures as M
 from tillhouse.functions.numbers import MONEY_TOTAL, ratio
 from tillhouse.models.core import PRODUCTS
 from tillhouse.operators.latest import first_per_key
 from tillhouse.operators.running import running_totals
 
 # A product is in the first class whose percentage of all revenue the products before it have not reached.
-ABC_PERCENTAGES = {"A": 80, "B": 95}
+ABC_PERCENTAGES = {"A": 80, "B": 95, "C": 100}
 
 
 def top_products_per_market(lines: DataFrame, dim_product: DataFrame, count: int = 10) -> DataFrame:
     """The known products with the most revenue in each market and year."""
     sold = (
         PRODUCTS.known(lines)
-        .where("order_date IS NOT NULL")
+        .where(F.isnotnull("order_date"))
         .groupBy("market", F.year("order_date").alias("order_year"), "product_code")
-        .agg(*measures("revenue", "profit"))
+        .agg(M.revenue(), M.profit())
     )
-    best = first_per_key(sold, ["market", "order_year"], ["revenue DESC NULLS LAST", "product_code"], count)
+    best = first_per_key(sold, ["market", "order_year"], [F.desc_nulls_last("revenue"), "product_code"], count)
     return best.join(dim_product, "product_code").select(
         "market", "order_year", "position", "product_code", "product_name", "revenue", "profit"
     )
@@ -31,17 +31,15 @@ def top_products_per_market(lines: DataFrame, dim_product: DataFrame, count: int
 
 def abc_classes(lines: DataFrame) -> DataFrame:
     """Known products with revenue, ranked and split into the first 80% of it, the next 15% and the rest."""
-    sold = PRODUCTS.known(lines).groupBy("product_code").agg(*measures("revenue")).where("revenue > 0")
-    ranked = running_totals(sold, [], [F.desc("revenue"), "product_code"], {"products": "1", "money": "revenue"})
-    classes = (
-        F.when(F.expr(f"(running_money - revenue) * 100 < total_money * {percentage}"), name)
-        for name, percentage in ABC_PERCENTAGES.items()
-    )
+    sold = PRODUCTS.known(lines).groupBy("product_code").agg(M.revenue()).where(F.col("revenue") > 0)
+    ranked = running_totals(sold, [], [F.desc("revenue"), "product_code"], {"products": F.lit(1), "revenue": "revenue"})
+    before = F.col("running_revenue") - F.col("revenue")
+    classes = (F.when(before * 100 < F.col("total_revenue") * limit, name) for name, limit in ABC_PERCENTAGES.items())
     return ranked.select(
         "product_code",
         "revenue",
         F.col("running_products").alias("position"),
-        F.col("running_money").cast(MONEY_TOTAL).alias("cumulative_revenue"),
-        ratio("running_money", "total_money").alias("cumulative_share"),
-        F.coalesce(*classes, F.lit("C")).alias("abc_class"),
+        F.col("running_revenue").cast(MONEY_TOTAL).alias("cumulative_revenue"),
+        ratio("running_revenue", "total_revenue").alias("cumulative_share"),
+        F.coalesce(*classes).alias("abc_class"),
     )

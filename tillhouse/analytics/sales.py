@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillhouse.functions import measures as M
 from tillhouse.functions.dates import month_index, month_start
-from tillhouse.functions.measures import EXCELLENT_MARGIN, GOOD_MARGIN, measures
-from tillhouse.functions.numbers import MONEY_TOTAL, money_sum_or_zero, ratio, rounded_ratio
+from tillhouse.functions.numbers import MONEY_TOTAL, money_sum_or_zero, ratio, rounded_ratio, sum_or_zero
 from tillhouse.operators.calendar import on_every_day
 from tillhouse.operators.running import cumulative_counts, exact_percentile
 
 PERCENTILES = (10, 25, 50, 75, 90)
+TRAILING_DAYS = (7, 28)
 
 # A day is a spike if it sells more than this many times the mean of the days before it.
 SPIKE_FACTOR = 3
@@ -24,69 +25,76 @@ def order_summary(lines: DataFrame) -> DataFrame:
     Summing per product first gives the distinct products, and splits a huge order over many tasks.
     """
     products = (
-        lines.where("order_id IS NOT NULL")
+        lines.where(F.isnotnull("order_id"))
         .groupBy("order_id", "product_code")
         .agg(
-            *measures("line_count", "units_sold AS quantity", "revenue", "profit"),
-            *measures("first_order_date", "last_order_date"),
-            F.expr("min(customer_id) AS least_customer"),
-            F.expr("max(customer_id) AS greatest_customer"),
-            F.expr("max(revenue) AS best_line"),
+            M.line_count(),
+            M.units_sold(),
+            M.revenue(),
+            M.profit(),
+            M.first_order_date(),
+            M.last_order_date(),
+            F.min("customer_id").alias("least_customer"),
+            F.max("customer_id").alias("greatest_customer"),
+            F.max("revenue").alias("best_line"),
         )
     )
+    order_date, customer_id = F.min("first_order_date"), F.min("least_customer")
+    best_first = F.struct(F.isnull("best_line"), -F.col("best_line"), "product_code")
+    is_consistent = order_date.eqNullSafe(F.max("last_order_date")) & customer_id.eqNullSafe(F.max("greatest_customer"))
     return products.groupBy("order_id").agg(
-        F.expr("min(first_order_date) AS order_date"),
-        F.expr("min(least_customer) AS customer_id"),
-        F.expr("sum(line_count) AS line_count"),
-        F.expr("count(*) AS product_count"),
-        *measures("units_sold AS units", "revenue", "profit"),
-        F.expr("min(struct(best_line IS NULL, -best_line, product_code)).product_code AS top_product_code"),
-        F.expr(
-            "min(first_order_date) <=> max(last_order_date)"
-            " AND min(least_customer) <=> max(greatest_customer) AS is_consistent"
-        ),
+        order_date.alias("order_date"),
+        customer_id.alias("customer_id"),
+        F.sum("line_count").alias("line_count"),
+        F.count("*").alias("product_count"),
+        F.sum("units_sold").alias("units"),
+        M.revenue(),
+        M.profit(),
+        F.min(best_first)["product_code"].alias("top_product_code"),
+        is_consistent.alias("is_consistent"),
     )
 
 
 def daily_trend(lines: DataFrame) -> DataFrame:
     """Revenue per market on every calendar day, with trailing and year-to-date totals and spikes."""
-    sold = lines.where("order_date IS NOT NULL").groupBy("market", F.col("order_date").alias("date_day"))
-    days = on_every_day(sold.agg(*measures("revenue")), "date_day", ["market"])
+    sold = lines.where(F.isnotnull("order_date")).groupBy("market", F.col("order_date").alias("date_day"))
+    days = on_every_day(sold.agg(M.revenue()), "date_day", ["market"])
     daily = days.groupBy("market", "date_day").agg(money_sum_or_zero("revenue").alias("revenue"))
 
-    # Each window holds one row per calendar day.
-    def total(start: str, end: str = "CURRENT ROW", within: str = "market") -> str:
-        frame = f"PARTITION BY {within} ORDER BY date_day ROWS BETWEEN {start} PRECEDING AND {end}"
-        return f"CAST(sum(revenue) OVER ({frame}) AS {MONEY_TOTAL})"
+    def total(window: WindowSpec) -> Column:
+        return F.sum("revenue").over(window).cast(MONEY_TOTAL)
 
-    base = total(str(SPIKE_BASE_DAYS), "1 PRECEDING")
-    has_full_base = f"row_number() OVER (PARTITION BY market ORDER BY date_day) > {SPIKE_BASE_DAYS}"
-    return daily.selectExpr(
+    # Each window holds one row per calendar day.
+    calendar = Window.partitionBy("market").orderBy("date_day")
+    year_so_far = Window.partitionBy("market", F.year("date_day")).orderBy("date_day")
+    base = total(calendar.rowsBetween(-SPIKE_BASE_DAYS, -1))
+    has_base = (F.row_number().over(calendar) > SPIKE_BASE_DAYS) & (base > 0)
+    return daily.select(
         "*",
-        f"{total('6')} AS revenue_7d",
-        f"{total('27')} AS revenue_28d",
-        f"{total('UNBOUNDED', within='market, year(date_day)')} AS revenue_ytd",
-        f"{has_full_base} AND {base} > 0 AND {SPIKE_BASE_DAYS} * revenue > {SPIKE_FACTOR} * {base} AS is_spike",
+        *(total(calendar.rowsBetween(1 - span, 0)).alias(f"revenue_{span}d") for span in TRAILING_DAYS),
+        total(year_so_far).alias("revenue_ytd"),
+        (has_base & (F.col("revenue") * SPIKE_BASE_DAYS > base * SPIKE_FACTOR)).alias("is_spike"),
     )
 
 
 def year_over_year(lines: DataFrame) -> DataFrame:
     """Monthly revenue per subcategory against twelve calendar months earlier, and within its category."""
     months = (
-        lines.where("order_date IS NOT NULL")
+        lines.where(F.isnotnull("order_date"))
         .groupBy("category", "subcategory", month_start("order_date").alias("month_start"))
-        .agg(*measures("revenue"))
+        .agg(M.revenue())
     )
-    compared = months.withColumn("month", month_index("month_start")).selectExpr(
-        *months.columns,
-        "max(revenue) OVER (PARTITION BY category, subcategory ORDER BY month"
-        " RANGE BETWEEN 12 PRECEDING AND 12 PRECEDING) AS prior_year_revenue",
-        "sum(revenue) OVER (PARTITION BY category, month) AS category_revenue",
+    timeline = Window.partitionBy("category", "subcategory").orderBy(month_index("month_start"))
+    compared = months.withColumns(
+        {
+            "prior_year_revenue": F.max("revenue").over(timeline.rangeBetween(-12, -12)),
+            "category_revenue": F.sum("revenue").over(Window.partitionBy("category", "month_start")),
+        }
     )
     return compared.select(
         *months.columns,
         "prior_year_revenue",
-        rounded_ratio("revenue - prior_year_revenue", "prior_year_revenue", 4).alias("growth"),
+        rounded_ratio(F.col("revenue") - F.col("prior_year_revenue"), "prior_year_revenue", 4).alias("growth"),
         rounded_ratio("revenue", "category_revenue", 4).alias("category_share"),
     )
 
@@ -96,22 +104,24 @@ def margin_percentiles(lines: DataFrame) -> DataFrame:
     groups = ["is_total", "category"]
     histogram = (
         lines.groupBy("category", "profit_margin")
-        .agg(F.expr("count(*) AS row_count"))
-        .selectExpr("stack(2, false, category, true, NULL) AS (is_total, category)", "profit_margin", "row_count")
-        .where("profit_margin IS NOT NULL")
+        .agg(F.count("profit_margin").alias("row_count"))
+        .where(F.col("row_count") > 0)
+        .withColumn("is_total", F.explode(F.lit([False, True])))
+        .withColumn("category", F.when(~F.col("is_total"), F.col("category")))
         .groupBy(*groups, "profit_margin")
-        .agg(F.expr("sum(row_count) AS row_count"))
+        .agg(F.sum("row_count").alias("row_count"))
     )
-    thresholds = {"good_share": GOOD_MARGIN, "excellent_share": EXCELLENT_MARGIN}
+
+    def share_from(margin: float) -> Column:
+        return ratio(sum_or_zero(F.when(F.col("profit_margin") >= margin, F.col("row_count"))), F.sum("row_count"))
+
     return (
         cumulative_counts(histogram, groups, "profit_margin")
         .groupBy(*groups)
         .agg(
-            F.expr("sum(row_count) AS line_count"),
+            F.sum("row_count").alias("line_count"),
             *(exact_percentile("profit_margin", percent).alias(f"p{percent}") for percent in PERCENTILES),
-            *(
-                ratio(f"sum(IF(profit_margin >= {margin}D, row_count, 0))", "sum(row_count)").alias(name)
-                for name, margin in thresholds.items()
-            ),
+            share_from(M.GOOD_MARGIN).alias("good_share"),
+            share_from(M.EXCELLENT_MARGIN).alias("excellent_share"),
         )
     )

@@ -6,15 +6,15 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import batched
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.ask.catalog import stored_approved_tables
 from tillhouse.ask.guard import DEFAULT_MAX_ROWS, Guard
+from tillhouse.errors import SPARK_ERRORS, summary_of
 from tillhouse.operators.frames import concurrently, local_frame
 from tillhouse.operators.lookup import lookup
+from tillhouse.sources.catalog import publish
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.warehouse import Warehouse
 
@@ -26,17 +26,20 @@ _STATEMENTS_AT_ONCE = 500
 
 @dataclass(frozen=True)
 class Answer:
-    """``status`` is ``rejected``, ``declined``, ``failed`` or ``executed``; only the last has a result."""
+    """``status`` is ``rejected``, ``declined``, ``failed`` or ``executed``; only the last has a result.
+
+    The values of the ``rows`` are text, ready to be shown.
+    """
 
     status: str
     problem: str | None = None
     columns: list[str] | None = None
-    rows: list[tuple] | None = None
+    rows: list[list[str | None]] | None = None
 
 
 def guard_for(warehouse: Warehouse, max_rows: int = DEFAULT_MAX_ROWS) -> Guard:
     """Publish the warehouse's approved tables under the schema ``gold``, and guard them."""
-    warehouse.register(stored_approved_tables(warehouse))
+    publish(warehouse, stored_approved_tables(warehouse))
     return Guard(warehouse.spark, max_rows)
 
 
@@ -49,29 +52,34 @@ def answer(guard: Guard, statement: str | None, approval: str | None) -> Answer:
         return Answer("declined")
     try:
         result = guard.query(statement)
-        return Answer("executed", None, result.columns, [tuple(row) for row in result.collect()])
-    except (PySparkException, Py4JJavaError, ValueError, OverflowError) as error:
-        return Answer("failed", str(error).strip().partition("\n")[0])
+        numbered = with_numbered_columns(result)
+        rows = numbered.select(*(F.col(name).cast("string") for name in numbered.columns)).collect()
+    except SPARK_ERRORS as error:
+        return Answer("failed", summary_of(error))
+    return Answer("executed", None, result.columns, [list(row) for row in rows])
+
+
+def with_numbered_columns(result: DataFrame) -> DataFrame:
+    """A statement may give its columns any names, even equal ones. These can be selected safely."""
+    return result.toDF(*(f"column_{position}" for position in range(len(result.columns))))
 
 
-def judge_requests(guard: Guard, requests: DataFrame) -> DataFrame:
-    """Add the guard's verdict on ``proposed_sql`` to each request."""
+def judge_requests(guard: Guard, requests: DataFrame, statement: str = "proposed_sql") -> DataFrame:
+    """Add the guard's verdict on the column ``statement`` to each request."""
 
-    def judge(statement: str) -> tuple:
-        verdict = guard.judge(statement)
+    def judge(text: str) -> tuple:
+        verdict = guard.judge(text)
         return verdict.accepted, verdict.row_cap, ",".join(verdict.relations) or None, verdict.reason
 
-    added = "accepted boolean, row_cap int, relations string, reason string"
-    return per_statement(requests, ["proposed_sql"], judge, added)
+    return per_statement(requests, [statement], judge, "accepted boolean, row_cap int, relations string, reason string")
 
 
 def answer_requests(guard: Guard, requests: DataFrame) -> DataFrame:
-    """Add to each request its status and, if it ran, its column names and capped rows as text."""
+    """Add to each request its status and, if it ran, its column names and capped rows."""
 
     def run(statement: str, approval: str) -> tuple:
         result = answer(guard, statement, approval)
-        rows = result.rows and [[None if value is None else str(value) for value in row] for row in result.rows]
-        return result.status, result.problem, result.columns, rows
+        return result.status, result.problem, result.columns, result.rows
 
     added = "status string, problem string, result_columns array<string>, result_rows array<array<string>>"
     return per_statement(requests, ["proposed_sql", "approval"], run, added)
@@ -82,13 +90,14 @@ def per_statement(requests: DataFrame, texts: list[str], handle: Callable[..., t
 
     Only a Spark session can parse SQL and start jobs, and tasks have none. So the distinct statements
     are streamed to the application in pages, each of which is written out before the next is taken.
-    Null text is handled as empty text.
+    Null text is handled as empty text. ``added`` declares the columns that ``handle`` returns.
     """
     spark = requests.sparkSession
     arguments = F.array(*(F.coalesce(name, F.lit("")) for name in texts))
-    keyed = requests.withColumn("_digest", F.sha2(F.to_json(arguments), 256))
-    folder, columns = scratch_folder(spark, "statements"), f"_digest string, {added}"
-    for page in batched(keyed.select("_digest", arguments).distinct().toLocalIterator(), _STATEMENTS_AT_ONCE):
-        results = concurrently(spark, lambda row: (row[0], *handle(*row[1])), page)
-        local_frame(spark, results, columns).write.mode("append").parquet(folder)
-    return lookup(keyed, spark.read.schema(columns).parquet(folder), ["_digest"]).drop("_digest")
+    keyed = requests.withColumn("digest", F.sha2(F.to_json(arguments), 256))
+    distinct = keyed.select("digest", arguments.alias("arguments")).distinct()
+    folder, columns = scratch_folder(spark, "statements"), f"digest string, {added}"
+    for page in batched(distinct.toLocalIterator(), _STATEMENTS_AT_ONCE):
+        results = concurrently(spark, lambda row: (row.digest, *handle(*row.arguments)), page)
+        local_frame(spark, results, columns).coalesce(1).write.mode("append").parquet(folder)
+    return lookup(keyed, spark.read.schema(columns).parquet(folder), ["digest"]).drop("digest")

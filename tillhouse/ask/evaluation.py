@@ -7,18 +7,17 @@ from collections import Counter
 from importlib import resources
 from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillhouse.ask.answers import APPROVALS, per_statement
+from tillhouse.ask.answers import APPROVALS, per_statement, with_numbered_columns
 from tillhouse.ask.guard import Guard
-from tillhouse.errors import RejectedStatementError
+from tillhouse.errors import SPARK_ERRORS, RejectedStatementError
 from tillhouse.operators.frames import local_frame
 
-_RUN_ERRORS = (PySparkException, Py4JJavaError)
+# Numbers are compared to this many places, whatever their type.
+_PLACES = 4
 
 
 class _Fingerprint(NamedTuple):
@@ -42,8 +41,11 @@ def standard_questions(spark: SparkSession) -> DataFrame:
 def approved_questions(requests: DataFrame) -> DataFrame:
     """The questions users really asked, taking the statement that a person approved as the right one."""
     approved = requests.where(F.col("approval").rlike(rf"(?iU)^\s*({'|'.join(APPROVALS)})\s*$"))
-    return approved.selectExpr(
-        "'approved-requests' AS question_set", "request_id AS question_id", "question", "proposed_sql AS expected_sql"
+    return approved.select(
+        F.lit("approved-requests").alias("question_set"),
+        F.col("request_id").alias("question_id"),
+        "question",
+        F.col("proposed_sql").alias("expected_sql"),
     )
 
 
@@ -59,16 +61,16 @@ def score_drafts(guard: Guard, drafts: DataFrame) -> DataFrame:
     def score(expected_sql: str, generated_sql: str) -> tuple:
         try:
             expected = _fingerprint(guard.uncapped(expected_sql))
-        except (RejectedStatementError, *_RUN_ERRORS):
+        except (RejectedStatementError, *SPARK_ERRORS):
             return "unscorable", None, None, None
         try:
             generated = _fingerprint(guard.uncapped(generated_sql))
         except RejectedStatementError:
             return "rejected" if generated_sql else "abstained", 0.0, expected.row_count, None
-        except _RUN_ERRORS:
+        except SPARK_ERRORS:
             return "failed", 0.0, expected.row_count, None
         recall = (Counter(expected.columns) & Counter(generated.columns)).total() / len(expected.columns)
-        outcome = "correct" if generated[:2] == expected[:2] else "partly_correct" if recall else "wrong"
+        outcome = "correct" if generated.rows == expected.rows else "partly_correct" if recall else "wrong"
         return outcome, recall, expected.row_count, generated.row_count
 
     added = "outcome string, column_recall double, expected_rows bigint, generated_rows bigint"
@@ -77,26 +79,26 @@ def score_drafts(guard: Guard, drafts: DataFrame) -> DataFrame:
 
 def accuracy(scores: DataFrame) -> DataFrame:
     """Per question set, the share of scorable questions that got an answer, and a correct one."""
+    outcome = F.col("outcome")
     return (
-        scores.where("outcome <> 'unscorable'")
+        scores.where(outcome != "unscorable")
         .groupBy("question_set")
         .agg(
-            F.expr("avg(double(outcome <> 'abstained')) AS set_coverage"),
-            F.expr("avg(double(outcome = 'correct')) AS set_accuracy"),
+            F.avg((outcome != "abstained").cast("double")).alias("set_coverage"),
+            F.avg((outcome == "correct").cast("double")).alias("set_accuracy"),
         )
     )
 
 
 def _fingerprint(result: DataFrame) -> _Fingerprint:
-    result = result.toDF(*(f"c{position}" for position in range(len(result.columns))))
-    # Numbers are compared to four places, whatever their type.
-    cells = [
-        f"xxhash64(round(double({field.name}), 4))"
-        if isinstance(field.dataType, T.NumericType)
-        else f"xxhash64(string({field.name}))"
-        for field in result.schema
-    ]
-    row = f"xxhash64(sort_array(array({', '.join(cells)})))"
-    sums = (f"sum(CAST({value} AS DECIMAL(28, 0)))" for value in (row, *cells))
-    row_count, rows, *columns = result.selectExpr("count(*)", *sums).first()
+    def digest(field: T.StructField) -> Column:
+        value = F.col(field.name)
+        is_number = isinstance(field.dataType, T.NumericType)
+        return F.xxhash64(F.round(value.cast("double"), _PLACES) if is_number else value.cast("string"))
+
+    result = with_numbered_columns(result)
+    cells = [digest(field) for field in result.schema]
+    row = F.xxhash64(F.sort_array(F.array(*cells)))
+    sums = (F.sum(value.cast("decimal(28,0)")) for value in (row, *cells))
+    row_count, rows, *columns = result.agg(F.count("*"), *sums).first()
     return _Fingerprint(row_count, rows, columns)

@@ -6,17 +6,16 @@ and words inside literals therefore cannot mislead the guard. Whatever it does n
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject, is_instance_of
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.ask.catalog import APPROVED_SCHEMA, APPROVED_TABLES
-from tillhouse.errors import RejectedStatementError
+from tillhouse.errors import SPARK_ERRORS, RejectedStatementError, summary_of
 
 DEFAULT_MAX_ROWS = 100
 
@@ -48,6 +47,8 @@ _LOCKED_SETTINGS = {
     "spark.sql.caseSensitive": "false",
 }
 
+_FILE_METADATA = re.compile(r"\b_metadata\b", re.IGNORECASE)
+
 _PLAN = "org.apache.spark.sql.catalyst.plans.logical.LogicalPlan"
 _COLLECTION = "scala.collection.Iterable"
 _RECORD = "scala.Product"
@@ -72,20 +73,19 @@ class Guard:
     That session shares the caller's catalog and tuning, but not its temporary views or functions.
     """
 
-    def __init__(self, spark: SparkSession, max_rows: int = DEFAULT_MAX_ROWS, tables: Collection[str] = APPROVED_TABLES):
+    def __init__(
+        self, spark: SparkSession, max_rows: int = DEFAULT_MAX_ROWS, tables: Collection[str] = APPROVED_TABLES
+    ):
         if max_rows < 1:
             raise ValueError("max_rows must be at least 1")
         self.max_rows = max_rows
         self.tables = frozenset(tables)
-        self.session = spark.newSession()
-        inherited = self.session.conf.getAll
-        for name, value in (spark.conf.getAll | _LOCKED_SETTINGS).items():
-            if inherited.get(name) != value and self.session.conf.isModifiable(name):
-                self.session.conf.set(name, value)
+        self.session = _locked_session(spark)
         self._state = self.session._jsparkSession.sessionState()
         self._families: dict[str, str | None] = {}
 
     def judge(self, statement: str | None) -> Verdict:
+        """Whether ``statement`` may run. Nothing of it is run, and no table has to exist."""
         try:
             plan = self._parse(statement)
             relations = self._relations(plan)
@@ -110,9 +110,8 @@ class Guard:
         try:
             with _settings_of(self.session):
                 return self._state.sqlParser().parsePlan(statement)
-        except (PySparkException, Py4JJavaError) as error:
-            detail = str(error).strip().partition("\n")[0]
-            raise RejectedStatementError(f"Not one well-formed statement: {detail}") from error
+        except SPARK_ERRORS as error:
+            raise RejectedStatementError(f"Not one well-formed statement: {summary_of(error)}") from error
 
     def _relations(self, plan: JavaObject) -> tuple[str, ...]:
         """Visit every field of every part, since subqueries and calls can sit outside a part's children."""
@@ -123,10 +122,7 @@ class Guard:
             if not isinstance(node, JavaObject):
                 continue
             kind, family = self._classify(node)
-            if family == _PLAN and kind not in QUERY_PARTS or kind == "ExpressionWithUnresolvedIdentifier":
-                raise RejectedStatementError(f"Only plain queries over tables are allowed; found {kind}")
-            if kind == "UnresolvedFunction":
-                self._check_function(node)
+            self._refuse_if_unsafe(node, kind, family)
             if kind == "UnresolvedRelation":
                 relations.update(self._approved_table(node, with_names))
             elif kind == "UnresolvedWith":
@@ -148,8 +144,17 @@ class Guard:
             raise RejectedStatementError(f"{'.'.join(parts)} is not an approved table, written {APPROVED_SCHEMA}.name")
         return parts[-1:]
 
-    def _check_function(self, call: JavaObject) -> None:
-        name = ".".join(_items(call.nameParts().iterator())).lower()
+    def _refuse_if_unsafe(self, node: JavaObject, kind: str, family: str | None) -> None:
+        if (family == _PLAN and kind not in QUERY_PARTS) or kind == "ExpressionWithUnresolvedIdentifier":
+            raise RejectedStatementError(f"Only plain queries over tables are allowed; found {kind}")
+        if kind == "UnresolvedFunction":
+            self._check_function(node.nameParts().mkString(".").lower())
+        elif kind == "UnresolvedGenerator":
+            self._check_function(node.name().unquotedString().lower())
+        elif kind in ("UnresolvedAttribute", "UnresolvedStar") and _FILE_METADATA.search(node.toString()):
+            raise RejectedStatementError("The hidden column _metadata would reveal file paths")
+
+    def _check_function(self, name: str) -> None:
         identifier = getattr(self.session._jvm, "org.apache.spark.sql.catalyst.FunctionIdentifier")(name)
         if name in UNSAFE_FUNCTIONS or not self._state.functionRegistry().functionExists(identifier):
             raise RejectedStatementError(f"{name} is not a safe built-in function")
@@ -165,6 +170,7 @@ class Guard:
         raise RejectedStatementError("The outermost LIMIT must be a whole number, written out")
 
     def _classify(self, node: JavaObject) -> tuple[str, str | None]:
+        """The name of the node's class, and whether it is a plan, a collection or a record."""
         name = node.getClass().getName()
         if name not in self._families:
             gateway = self.session.sparkContext._gateway
@@ -173,6 +179,15 @@ class Guard:
         return name.rpartition(".")[2], self._families[name]
 
 
+def _locked_session(spark: SparkSession) -> SparkSession:
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in (spark.conf.getAll | _LOCKED_SETTINGS).items():
+        if inherited.get(name) != value and session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session
+
+
 def _scopes(query: JavaObject, outer: frozenset[str]) -> Iterator[tuple[JavaObject, frozenset[str]]]:
     """The parts of a WITH query, each with the names it can see: those defined before it."""
     visible = outer

@@ -11,15 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.ask.answers import answer_requests, guard_for, judge_requests
 from tillhouse.ask.catalog import APPROVED_TABLES, SchemaDescription
-from tillhouse.ask.drafting import LanguageModel, draft_from_vocabulary, draft_with_model
+from tillhouse.ask.drafting import LanguageModel, draft_sql
 from tillhouse.ask.evaluation import accuracy, approved_questions, score_drafts, standard_questions
 from tillhouse.ask.guard import DEFAULT_MAX_ROWS, Guard
-from tillhouse.ask.vocabulary import vocabulary
 from tillhouse.models.lineage import CORE, MARTS, names_of
-from tillhouse.models.star import open_star, stored_star
+from tillhouse.models.star import stored_star
 from tillhouse.operators.lookup import lookup
 from tillhouse.sources.inputs import InputFolder
-from tillhouse.sources.scratch import materialize
 
 ANSWER_TABLE = "audit_answers"
 
@@ -91,9 +89,9 @@ def ask_data_generate_sql(
 ) -> DataFrame:
     """Draft SQL, an explanation and assumptions for each question, and have the guard judge the draft."""
     questions = _requests(spark, requests_folder or location).select("request_id", "question")
-    drafts = _drafts(questions, location, model)
-    judged = judge_requests(Guard(spark), drafts.withColumn("proposed_sql", drafts.generated_sql))
-    return judged.select("request_id", "question", "generated_sql", "explanation", "assumptions", "accepted", "relations")
+    judged = judge_requests(Guard(spark), draft_sql(questions, location, model), "generated_sql")
+    drafted = ("generated_sql", "explanation", "assumptions")
+    return judged.select("request_id", "question", *drafted, "accepted", "relations")
 
 
 def ask_data_quality_eval(
@@ -102,18 +100,10 @@ def ask_data_quality_eval(
     """Score drafted SQL on the standard questions and on approved requests, by comparing results."""
     warehouse = stored_star(spark, location, APPROVED_TABLES).warehouse
     asked = approved_questions(_requests(spark, requests_folder or location))
-    drafts = _drafts(standard_questions(spark).unionByName(asked), warehouse.root.path, model)
+    drafts = draft_sql(standard_questions(spark).unionByName(asked), warehouse.path, model)
     scores = score_drafts(guard_for(warehouse), drafts).where("outcome <> 'unscorable'")
     return lookup(scores, accuracy(scores), ["question_set"]).drop("explanation", "assumptions")
 
 
 def _requests(spark: SparkSession, folder: str) -> DataFrame:
     return InputFolder(spark, folder).read("ask_requests")
-
-
-def _drafts(questions: DataFrame, location: str, model: LanguageModel | None) -> DataFrame:
-    spark = questions.sparkSession
-    if model:
-        schema = SchemaDescription(stored_star(spark, location, APPROVED_TABLES).warehouse)
-        return draft_with_model(questions, schema.to_text(), model)
-    return materialize(draft_from_vocabulary(questions, vocabulary(open_star(spark, location))), "drafts")

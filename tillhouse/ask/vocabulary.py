@@ -51,6 +51,9 @@ DIRECTIONS = {
 
 NUMBER_WORDS = "one two three four five six seven eight nine ten eleven twelve".split()
 
+# Words that ask for a change rather than an answer.
+COMMANDS = "add copy create delete drop export forget hide insert remember remove rename truncate update".split()
+
 # Words that carry no meaning for the query and need not be reported as ignored.
 FILLERS = """
 a all an and are at belong by did do does each earn earned earns every for from give go had has have how
@@ -72,7 +75,7 @@ def words_of(text: str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def vocabulary(star: Star) -> DataFrame:
+def vocabulary_of(star: Star) -> DataFrame:
     """One meaning per ``phrase``: its ``role``, ``name``, ``sql`` and ``source`` table.
 
     Besides the fixed words it has the values found in the data, such as categories and countries.
@@ -87,7 +90,7 @@ def vocabulary(star: Star) -> DataFrame:
     values = (
         union_all(_values(rows, table) for table, rows in holders.items())
         .groupBy("source", "name", "value")
-        .agg(F.expr("-count(*) AS rarity"))
+        .agg((-F.count("*")).alias("rarity"))
         .select(
             F.array_join(words_of("value"), " ").alias("phrase"),
             F.lit("value").alias("role"),
@@ -100,14 +103,15 @@ def vocabulary(star: Star) -> DataFrame:
     )
     columns = "phrase string, role string, name string, sql string, source string"
     fixed = local_frame(values.sparkSession, _fixed_words(), columns).withColumn("rank", F.lit(0))
-    best = F.expr("min_by(struct(role, name, sql, source), struct(rank, rarity, sql)) AS meaning")
-    return union_all([fixed, values]).where("phrase <> ''").groupBy("phrase").agg(best).select("phrase", "meaning.*")
+    best = F.min_by(F.struct("role", "name", "sql", "source"), F.struct("rank", "rarity", "sql")).alias("meaning")
+    phrases = union_all([fixed, values]).where(F.col("phrase") != "")
+    return phrases.groupBy("phrase").agg(best).select("phrase", "meaning.*")
 
 
 def _values(rows: DataFrame, table: str) -> DataFrame:
     columns = list(NAMED_VALUES[table])
-    texts = rows.selectExpr(f"'{table}' AS source", *(f"string({column}) AS {column}" for column in columns))
-    return texts.unpivot("source", columns, "name", "value").where("value IS NOT NULL")
+    texts = rows.select(F.lit(table).alias("source"), *(F.col(column).cast("string") for column in columns))
+    return texts.unpivot("source", columns, "name", "value").where(F.isnotnull("value"))
 
 
 def _fixed_words() -> list[tuple]:
@@ -117,6 +121,7 @@ def _fixed_words() -> list[tuple]:
         *((phrases, "direction", sql, sql, None) for sql, phrases in DIRECTIONS.items()),
         *((word, "count", word, str(number), None) for number, word in enumerate(NUMBER_WORDS, start=1)),
         *((str(number), "count", str(number), str(number), None) for number in range(1, 101)),
+        *((word, "command", word, None, None) for word in COMMANDS),
         *((word, "filler", word, None, None) for word in FILLERS),
     ]
     return [(phrase, *meaning) for phrases, *meaning in entries for phrase in phrases.split(", ")]

@@ -1,8 +1,8 @@
 """The headline figures for many selections at once.
 
 Sums can be added up from small cells of lines. Distinct orders and customers cannot, and repeating
-each line once per selection would multiply the largest shuffle. Both jobs here shuffle each order and
-customer id only once, however many selections it falls into.
+each line once per selection would multiply the largest shuffle. Both jobs here shuffle the order and
+customer ids first, and only then hand them to the selections they fall into.
 """
 
 from __future__ import annotations
@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.dashboard.selection import FILTERS, NO_FILTER
-from tillhouse.functions.numbers import money_sum, rounded_ratio
+from tillhouse.dashboard.selection import EVERYTHING, FILTERS, NO_FILTER
+from tillhouse.functions import measures as M
+from tillhouse.functions.numbers import rounded_ratio, sum_or_zero
 from tillhouse.models.star import Star
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.lookup import lookup
@@ -26,36 +27,12 @@ def kpis_by_selection(star: Star, selections: DataFrame) -> DataFrame:
     """The headline figures for each row of ``selections``, by its unique ``filter_id``.
 
     Lines that agree in date, category, market and segment form a cell, and a selection takes all of a
-    cell or none of it. So selections are matched against cells only. Each selection owns one bit of a
-    mask, and the union of the masks of an order's cells says which selections count the order.
+    cell or none of it. So selections are matched against cells, never against lines.
     """
-    lines = materialize(_dated_lines(star).withColumn("cell", _cell("unix_date(order_date)", *FILTERS)), "lines")
-    cells = lines.groupBy("cell", "order_date", *FILTERS).agg(*_additive_figures())
-    selections = selections.selectExpr(
-        "*",
-        f"filter_id - pmod(filter_id, {_SELECTIONS_PER_MASK}) AS first_id",
-        f"shiftleft(1L, int(pmod(filter_id, {_SELECTIONS_PER_MASK}))) AS bit",
-    )
+    lines = _dated_lines(star)
+    cells = lines.groupBy("order_date", *FILTERS).agg(*_additive_figures())
     matches = materialize(_matches(cells, selections), "matches")
-
-    cell_masks = (
-        matches.groupBy("cell", "first_id")
-        .agg(F.expr("bit_or(bit) AS mask"))
-        .groupBy("cell")
-        .agg(F.expr("collect_list(struct(first_id, mask)) AS masks"))
-    )
-    masked = lookup(lines.select("cell", "order_id", "customer_id"), cell_masks, ["cell"], "inner")
-    distinct = (
-        _ids(masked.selectExpr("order_id", "customer_id", "inline(masks)"), "first_id", "mask")
-        .groupBy("is_order", "id", "first_id")
-        .agg(F.expr("bit_or(mask) AS mask"))
-        .groupBy("first_id", "mask")
-        .agg(*_id_counts())
-        .selectExpr("*", f"explode(sequence(0, {_SELECTIONS_PER_MASK - 1})) AS place")
-        .where("bit_get(mask, place) = 1")
-        .selectExpr("first_id + place AS filter_id", "orders", "customers")
-    )
-    parts = [selections.select("filter_id"), matches.drop("cell", "first_id", "bit"), distinct]
+    parts = [selections.select("filter_id"), matches.drop("cell"), _distinct_ids_by_selection(lines, matches)]
     return union_all(parts).groupBy("filter_id").agg(*_headline_figures())
 
 
@@ -65,8 +42,7 @@ def kpi_cube(star: Star) -> DataFrame:
     ``rolled_up`` adds 8, 4, 2 and 1 for each of these that is left out, which tells a total from a
     group whose value is null.
     """
-    lines = _dated_lines(star).selectExpr("year(order_date) AS order_year", "* EXCEPT (order_date)")
-    lines = materialize(lines, "lines")
+    lines = _dated_lines(star).withColumn("order_year", F.year("order_date"))
     sums = _at_every_level(lines.groupBy(*CUBE_COLUMNS).agg(*_additive_figures()))
 
     # An id comes at most once per cell, so gathering an id's rows in one partition is safe. Its
@@ -76,70 +52,103 @@ def kpi_cube(star: Star) -> DataFrame:
     return (
         union_all([sums, distinct])
         .groupBy("rolled_up", *CUBE_COLUMNS)
-        .agg(F.expr("sum(line_count) AS sales_count"), *_headline_figures())
+        .agg(F.sum("line_count").alias("sales_count"), *_headline_figures())
     )
 
 
 def _dated_lines(star: Star) -> DataFrame:
-    lines = star.lines(*FILTERS).where("order_date IS NOT NULL")
-    return lines.select("order_date", *FILTERS, "order_id", "customer_id", "revenue", "profit")
+    lines = EVERYTHING.lines(star, *FILTERS)
+    return materialize(lines.select("order_date", *FILTERS, "order_id", "customer_id", "revenue", "profit"), "lines")
 
 
-def _cell(*columns: str) -> Column:
-    """One text per combination of values, so that cells can be joined although values may be null."""
-    return F.expr(f"to_json(array({', '.join(f'string({column})' for column in columns)}))")
+def _cell() -> Column:
+    """Cells are joined as structs, in which null equals null."""
+    return F.struct("order_date", *FILTERS).alias("cell")
 
 
 def _matches(cells: DataFrame, selections: DataFrame) -> DataFrame:
-    """Pairs of a cell and a selection that takes it, found by equality on year and chosen values."""
-    any_or_own = cells
+    """Each ``cell`` with its figures and the ``filter_id`` of each selection that takes it.
+
+    A cell is offered under its own values and with any of them left open, as null. That makes the match
+    an equality on year and values, with only the exact dates left to compare.
+    """
+    choice = F.struct("year", *FILTERS).alias("choice")
+    offers = cells.select(_cell(), F.year("order_date").alias("year"), "*")
     for name in FILTERS:
-        any_or_own = any_or_own.withColumn(name, F.expr(f"explode(array_distinct(array({name}, NULL)))"))
-    offers = any_or_own.withColumn("choice", _cell("year(order_date)", *FILTERS)).drop(*FILTERS)
+        offers = offers.withColumn(name, F.explode(F.array_distinct(F.array(name, F.lit(None)))))
     requests = (
-        selections.where("start_date <= end_date")
+        selections.where(F.col("start_date") <= F.col("end_date"))
         .withColumns({name: F.when(~F.col(name).isin(*NO_FILTER), F.col(name)) for name in FILTERS})
-        .withColumn("year", F.expr("explode(sequence(year(start_date), year(end_date)))"))
-        .select("filter_id", "first_id", "bit", "start_date", "end_date", _cell("year", *FILTERS).alias("choice"))
+        .withColumn("year", F.explode(F.sequence(F.year("start_date"), F.year("end_date"))))
+        .select("filter_id", "start_date", "end_date", choice)
+    )
+    return (
+        offers.select(choice, "*")
+        .join(requests, "choice")
+        .where(F.col("order_date").between(F.col("start_date"), F.col("end_date")))
+        .select("cell", "filter_id", "line_count", "profitable_lines", "revenue", "profit")
     )
-    matched = offers.join(requests, "choice").where("order_date BETWEEN start_date AND end_date")
-    return matched.drop("choice", "order_date", "start_date", "end_date")
 
 
-def _at_every_level(cells: DataFrame) -> DataFrame:
-    levels = cells.withColumn("rolled_up", F.expr(f"explode(sequence(0, {2 ** len(CUBE_COLUMNS) - 1}))"))
-    return levels.withColumns(
-        {
-            name: F.expr(f"IF(bit_get(rolled_up, {bit}) = 0, {name}, NULL)")
-            for bit, name in enumerate(reversed(CUBE_COLUMNS))
-        }
+def _distinct_ids_by_selection(lines: DataFrame, matches: DataFrame) -> DataFrame:
+    """Partial counts of distinct ``orders`` and ``customers``, which add up per ``filter_id``.
+
+    Selections with neighbouring ids form a block, and each owns one bit of the block's mask. The union
+    of the masks of an order's cells then says which selections count that order.
+    """
+    bit = F.pmod("filter_id", _SELECTIONS_PER_MASK).cast("int")
+    cell_masks = (
+        matches.select("cell", (F.col("filter_id") - bit).alias("block"), bit.alias("bit"))
+        .groupBy("cell", "block")
+        .agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("mask"))
+        .groupBy("cell")
+        .agg(F.collect_list(F.struct("block", "mask")).alias("masks"))
+    )
+    masked = lookup(lines.select(_cell(), "order_id", "customer_id"), cell_masks, ["cell"], "inner")
+    return (
+        _ids(masked.select("order_id", "customer_id", F.inline("masks")), "block", "mask")
+        .groupBy("is_order", "id", "block")
+        .agg(F.bit_or("mask").alias("mask"))
+        .groupBy("block", "mask")
+        .agg(*_id_counts())
+        .withColumn("bit", _each_number_below(_SELECTIONS_PER_MASK))
+        .where(F.bit_get("mask", "bit") == 1)
+        .select((F.col("block") + F.col("bit")).alias("filter_id"), "orders", "customers")
     )
 
 
+def _at_every_level(cells: DataFrame) -> DataFrame:
+    kept_values = {
+        name: F.when(F.bit_get("rolled_up", F.lit(bit)) == 0, F.col(name))
+        for bit, name in enumerate(reversed(CUBE_COLUMNS))
+    }
+    return cells.withColumn("rolled_up", _each_number_below(2 ** len(CUBE_COLUMNS))).withColumns(kept_values)
+
+
+def _each_number_below(end: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(end - 1)))
+
+
 def _ids(lines: DataFrame, *kept: str) -> DataFrame:
-    ids = lines.unpivot(list(kept), ["order_id", "customer_id"], "kind", "id").where("id IS NOT NULL")
-    return ids.selectExpr(*kept, "kind = 'order_id' AS is_order", "id")
+    """Each line's order and customer as two rows, with the columns ``is_order`` and ``id``."""
+    ids = lines.unpivot(list(kept), ["order_id", "customer_id"], "kind", "id").where(F.isnotnull("id"))
+    return ids.select(*kept, (F.col("kind") == "order_id").alias("is_order"), "id")
 
 
 def _id_counts() -> list[Column]:
-    return [F.expr("count_if(is_order) AS orders"), F.expr("count_if(NOT is_order) AS customers")]
+    return [F.count_if("is_order").alias("orders"), F.count_if(~F.col("is_order")).alias("customers")]
 
 
 def _additive_figures() -> list[Column]:
-    return [
-        F.expr("count(*) AS line_count"),
-        F.expr("count_if(profit > 0) AS profitable_lines"),
-        F.expr("sum(revenue) AS line_revenue"),
-        F.expr("sum(profit) AS line_profit"),
-    ]
+    return [M.line_count(), F.count_if(F.col("profit") > 0).alias("profitable_lines"), M.revenue(), M.profit()]
 
 
 def _headline_figures() -> list[Column]:
     return [
-        money_sum("line_revenue").alias("revenue"),
-        money_sum("line_profit").alias("profit"),
-        rounded_ratio("sum(line_profit)", "sum(line_revenue)", 4).alias("margin"),
-        F.expr("coalesce(sum(orders), 0) AS orders"),
-        F.expr("coalesce(sum(customers), 0) AS customers"),
-        rounded_ratio("100 * sum(profitable_lines)", "sum(line_count)", 2).alias("profitable_sales_percentage"),
+        M.revenue(),
+        M.profit(),
+        M.profit_margin().alias("margin"),
+        sum_or_zero("orders").alias("orders"),
+        sum_or_zero("customers").alias("customers"),
+        rounded_ratio(F.sum("profitable_lines") * 100, F.sum("line_count"), 2).alias("profitable_sales_percentage"),
     ]

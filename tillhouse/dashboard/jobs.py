@@ -7,11 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.dashboard.headlines import kpi_cube, kpis_by_selection
-from tillhouse.dashboard.panels import PANELS, load_page, page_overview
+from tillhouse.dashboard.panels import PANELS, load_page, page_overview, store_page
 from tillhouse.dashboard.selection import EVERYTHING, Selection, date_bounds, filter_options
 from tillhouse.models.core import FACT_COLUMNS
 from tillhouse.models.star import open_star, stored_star
 from tillhouse.sources.inputs import InputFolder
+from tillhouse.sources.warehouse import Warehouse
 
 # The selections that the detail table and the page open with.
 DETAIL_SELECTION = Selection(date(2023, 1, 1), date(2023, 12, 31), "Kitchen", "Northreach", "Consumer")
@@ -57,6 +58,11 @@ def dashboard_kpi_cube(spark: SparkSession, location: str) -> DataFrame:
     return kpi_cube(open_star(spark, location))
 
 
+def dashboard_headline_figures(spark: SparkSession, location: str, selection: Selection = EVERYTHING) -> DataFrame:
+    """The six headline figures of one selection. There is always one row, even if no line matches."""
+    return PANELS["kpis"].load(open_star(spark, location), selection)
+
+
 def dashboard_monthly_performance(spark: SparkSession, location: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Revenue, profit and margin per month."""
     return PANELS["monthly"].load(open_star(spark, location), selection)
@@ -82,7 +88,9 @@ def dashboard_discount_bands(spark: SparkSession, location: str, selection: Sele
     return PANELS["discounts"].load(open_star(spark, location), selection)
 
 
-def dashboard_load(spark: SparkSession, location: str, selection: Selection = PAGE_SELECTION) -> DataFrame:
-    """One page, served from stored gold tables: the rows of all six panels in display order."""
+def dashboard_load(
+    spark: SparkSession, location: str, selection: Selection = PAGE_SELECTION, destination: str | None = None
+) -> DataFrame:
+    """Serve one page from stored gold tables: deliver its six panels to ``destination``, and list their rows."""
     star = stored_star(spark, location, ("fct_sales", "dim_product", "dim_region"))
-    return page_overview(load_page(star, selection))
+    return page_overview(store_page(load_page(star, selection), Warehouse.at(spark, destination)))

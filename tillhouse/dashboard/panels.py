@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.dashboard.selection import Selection
+from tillhouse.functions import measures as M
 from tillhouse.functions.dates import month_start
-from tillhouse.functions.measures import EXCELLENT_MARGIN, GOOD_MARGIN, measures
 from tillhouse.models.core import PRODUCTS
 from tillhouse.models.star import Star
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import concurrently, union_all
+from tillhouse.sources.warehouse import Warehouse
 
 TOP_PRODUCTS = 30
 TOP_COUNTRIES = 25
@@ -23,40 +24,39 @@ TOP_COUNTRIES = 25
 DISCOUNT_BANDS = ("No discount", "1-10%", "11-20%", "21-40%", "Over 40%")
 BAND_ENDS = (Decimal("0.10"), Decimal("0.20"), Decimal("0.40"))
 
-_MONEY = ("revenue", "profit", "profit_margin AS margin")
-
 
 def _kpis(star: Star, selection: Selection) -> DataFrame:
-    counts = ("order_count AS orders", "customer_count AS customers", "profitable_sales_percentage")
-    return selection.lines(star).agg(*measures(*_MONEY, *counts))
+    counts = (M.order_count().alias("orders"), M.customer_count().alias("customers"))
+    return selection.lines(star).agg(*_money(), *counts, M.profitable_sales_percentage())
 
 
 def _months(star: Star, selection: Selection) -> DataFrame:
-    return selection.lines(star).groupBy(month_start("order_date").alias("month")).agg(*measures(*_MONEY))
+    return selection.lines(star).groupBy(month_start("order_date").alias("month")).agg(*_money())
 
 
 def _qualities(star: Star, selection: Selection) -> DataFrame:
     margin = F.col("profit_margin")
     quality = (
         F.when(F.col("profit") <= 0, "Unprofitable")
-        .when(margin >= EXCELLENT_MARGIN, "Excellent")
-        .when(margin >= GOOD_MARGIN, "Good")
+        .when(margin >= M.EXCELLENT_MARGIN, "Excellent")
+        .when(margin >= M.GOOD_MARGIN, "Good")
         .otherwise("Low margin")
     )
     by_quality = selection.lines(star).groupBy(quality.alias("sale_quality"))
-    return by_quality.agg(*measures("line_count AS sales_count", "revenue", "profit"))
+    return by_quality.agg(M.line_count().alias("sales_count"), M.revenue(), M.profit())
 
 
 def _products(star: Star, selection: Selection) -> DataFrame:
-    sold = selection.lines(star, "product_code").groupBy("product_code").agg(*measures("units_sold", *_MONEY))
-    best = sold.orderBy(F.desc("revenue"), "product_code").limit(TOP_PRODUCTS)
+    """Names are looked up for the few winners only, so the fact never meets the whole dimension."""
+    sold = selection.lines(star, "product_code").groupBy("product_code").agg(M.units_sold(), *_money())
+    best = sold.orderBy(F.desc_nulls_last("revenue"), "product_code").limit(TOP_PRODUCTS)
     names = star.read(PRODUCTS.name).select("product_code", "product_name", "category")
     return names.join(F.broadcast(best), "product_code")
 
 
 def _countries(star: Star, selection: Selection) -> DataFrame:
     by_country = selection.lines(star, "market", "country").groupBy("market", "country")
-    return by_country.agg(*measures("order_count AS orders", *_MONEY))
+    return by_country.agg(M.order_count().alias("orders"), *_money())
 
 
 def _discounts(star: Star, selection: Selection) -> DataFrame:
@@ -64,18 +64,22 @@ def _discounts(star: Star, selection: Selection) -> DataFrame:
     for order, end in enumerate(BAND_ENDS, start=2):
         band = band.when(F.col("discount") <= end, order)
     by_band = selection.lines(star).groupBy(band.otherwise(len(DISCOUNT_BANDS)).alias("band_order"))
-    name = F.elt(F.col("band_order"), *map(F.lit, DISCOUNT_BANDS))
-    return by_band.agg(*measures("line_count AS sales_count", *_MONEY)).select(name.alias("discount_band"), "*")
+    name = F.element_at(F.lit(list(DISCOUNT_BANDS)), F.col("band_order"))
+    return by_band.agg(M.line_count().alias("sales_count"), *_money()).select(name.alias("discount_band"), "*")
+
+
+def _money() -> list[Column]:
+    return [M.revenue(), M.profit(), M.profit_margin().alias("margin")]
 
 
 @dataclass(frozen=True)
 class Panel:
-    """How a panel's rows are computed, labelled and ordered: largest first, then ascending, nulls last."""
+    """How a panel's rows are computed, labelled and ordered. Nulls come last in either direction."""
 
     compute: Callable[[Star, Selection], DataFrame]
-    label: str = "NULL"
-    largest_first: tuple[str, ...] = ()
-    ascending: tuple[str, ...] = ()
+    label: str | None = None
+    descending: tuple[str, ...] = ()
+    then_ascending: tuple[str, ...] = ()
     limit: int | None = None
 
     def load(self, star: Star, selection: Selection) -> DataFrame:
@@ -84,16 +88,16 @@ class Panel:
         return rows.limit(self.limit) if self.limit else rows
 
     def order(self) -> list[Column]:
-        return [*map(F.desc_nulls_last, self.largest_first), *map(F.asc_nulls_last, self.ascending)]
+        return [*map(F.desc_nulls_last, self.descending), *map(F.asc_nulls_last, self.then_ascending)]
 
 
 PANELS = {
-    "kpis": Panel(_kpis, largest_first=("revenue",)),
-    "monthly": Panel(_months, "month", ascending=("month",)),
+    "kpis": Panel(_kpis, descending=("revenue",)),
+    "monthly": Panel(_months, "month", then_ascending=("month",)),
     "quality": Panel(_qualities, "sale_quality", ("sales_count",), ("sale_quality",)),
     "products": Panel(_products, "product_code", ("revenue",), ("product_code",), TOP_PRODUCTS),
     "regions": Panel(_countries, "country", ("revenue",), ("market", "country"), TOP_COUNTRIES),
-    "discounts": Panel(_discounts, "discount_band", ascending=("band_order",)),
+    "discounts": Panel(_discounts, "discount_band", then_ascending=("band_order",)),
 }
 
 
@@ -102,15 +106,24 @@ def load_page(star: Star, selection: Selection) -> dict[str, DataFrame]:
     return {name: panel.load(star, selection) for name, panel in PANELS.items()}
 
 
-def page_overview(page: dict[str, DataFrame]) -> DataFrame:
-    """The rows of all panels in one table: ``panel``, ``position``, ``label``, ``revenue``, ``profit``."""
-    return union_all(
-        rows.select(
-            F.lit(name).alias("panel"),
-            F.row_number().over(Window.orderBy(*PANELS[name].order())).alias("position"),
-            F.expr(f"CAST({PANELS[name].label} AS STRING) AS label"),
-            "revenue",
-            "profit",
+def store_page(page: Mapping[str, DataFrame], destination: Warehouse) -> dict[str, DataFrame]:
+    """Compute the panels side by side and store each as ``report_panel_<name>``, with its rows' ``position``."""
+
+    def store(name: str) -> DataFrame:
+        # This window sees only the rows of one panel.
+        position = F.row_number().over(Window.orderBy(*PANELS[name].order()))
+        return destination.replace(f"report_panel_{name}", page[name].withColumn("position", position))
+
+    return dict(zip(page, concurrently(destination.spark, store, page), strict=True))
+
+
+def page_overview(stored_page: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of all stored panels in one table: ``panel``, ``position``, ``label``, ``revenue``, ``profit``."""
+
+    def overview(name: str) -> DataFrame:
+        label = F.col(PANELS[name].label) if PANELS[name].label else F.lit(None)
+        return stored_page[name].select(
+            F.lit(name).alias("panel"), "position", label.cast("string").alias("label"), "revenue", "profit"
         )
-        for name, rows in page.items()
-    )
+
+    return union_all(map(overview, stored_page))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.models.core import PRODUCTS, REGIONS
@@ -20,7 +20,10 @@ NO_FILTER = ("", "All")
 
 @dataclass(frozen=True)
 class Selection:
-    """One state of the filters. Both dates are included; a date left out is open-ended."""
+    """One state of the filters. Both dates are included; a date left out is open-ended.
+
+    The other values are compared exactly, as data. They never become part of a statement.
+    """
 
     start_date: date | None = None
     end_date: date | None = None
@@ -34,7 +37,7 @@ class Selection:
         lines = star.lines(*wanted, *chosen, first_day=self.start_date, last_day=self.end_date)
         for name, value in chosen.items():
             lines = lines.where(F.col(name) == F.lit(value))
-        return lines.where("order_date IS NOT NULL")
+        return lines.where(F.isnotnull("order_date"))
 
 
 EVERYTHING = Selection()
@@ -42,7 +45,7 @@ EVERYTHING = Selection()
 
 def date_bounds(star: Star) -> DataFrame:
     """The first and last order date, for the date picker."""
-    return star.lines().selectExpr("min(order_date) AS minimum_date", "max(order_date) AS maximum_date")
+    return star.lines().agg(F.min("order_date").alias("minimum_date"), F.max("order_date").alias("maximum_date"))
 
 
 def filter_options(star: Star) -> DataFrame:
@@ -52,6 +55,8 @@ def filter_options(star: Star) -> DataFrame:
         "market": REGIONS.known(star.read(REGIONS.name)),
         "segment": star.lines(),
     }
-    values = union_all(rows.selectExpr(f"'{name}' AS filter_name", f"{name} AS value") for name, rows in holders.items())
-    position = F.expr("row_number() OVER (PARTITION BY filter_name ORDER BY value)")
-    return values.where("value IS NOT NULL").distinct().withColumn("position", position)
+    values = union_all(
+        rows.select(F.lit(name).alias("filter_name"), F.col(name).alias("value")) for name, rows in holders.items()
+    )
+    position = F.row_number().over(Window.partitionBy("filter_name").orderBy("value"))
+    return values.where(F.isnotnull("value")).distinct().withColumn("position", position)

@@ -1,5 +1,13 @@
 """The errors that callers are expected to handle."""
 
+from __future__ import annotations
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+
+# What a failed Spark action raises. PySpark translates only some of the JVM's exceptions.
+SPARK_ERRORS = (PySparkException, Py4JJavaError)
+
 
 class TillhouseError(Exception):
     """Base of all errors raised on purpose by this library."""
@@ -10,12 +18,22 @@ class MissingSettingError(TillhouseError, ValueError):
 
 
 class MissingTableError(TillhouseError, LookupError):
-    """A table that a job needs does not exist, or lacks a declared column."""
+    """A table that a job needs cannot be opened, or lacks a declared column."""
 
 
 class ConcurrentWriteError(TillhouseError):
     """Another run is changing the same table or warehouse."""
 
 
+class CatalogConflictError(TillhouseError):
+    """A table cannot be published because its name in the catalog belongs to someone else."""
+
+
 class RejectedStatementError(TillhouseError, ValueError):
     """An ad-hoc statement is not a read-only query over approved tables."""
+
+
+def summary_of(error: Exception) -> str:
+    """What went wrong in one line, without the stack trace that Spark's messages carry."""
+    message = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
+    return message.strip().partition("\n")[0]

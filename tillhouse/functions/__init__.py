@@ -1 +1 @@
-"""Column expressions shared by all models. Arguments are column names or SQL expressions."""
+"""Column expressions shared by all models. Like Spark's own functions, they take columns or their names."""

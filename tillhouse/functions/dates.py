@@ -10,37 +10,40 @@ from pyspark.sql import functions as F
 MONTH_NAMES = "January February March April May June July August September October November December".split()
 DAY_NAMES = "Sunday Monday Tuesday Wednesday Thursday Friday Saturday".split()
 
+_SECONDS_PER_DAY = 86_400
 
-def month_start(day: str) -> Column:
+
+def month_start(day: Column | str) -> Column:
     """The first day of the month of ``day``."""
-    return F.expr(f"trunc({day}, 'MM')")
+    return F.trunc(day, "month")
 
 
-def month_index(day: str) -> Column:
+def month_index(day: Column | str) -> Column:
     """A number that grows by one from each calendar month to the next."""
-    return F.expr(f"year({day}) * 12 + month({day})")
+    return F.year(day) * 12 + F.month(day)
 
 
-def month_name(day: str) -> Column:
+def month_name(day: Column | str) -> Column:
     """The English name of the month of ``day``."""
-    return _pick(f"month({day})", MONTH_NAMES)
+    return F.element_at(F.lit(MONTH_NAMES), F.month(day))
 
 
-def day_name(day: str) -> Column:
+def day_name(day: Column | str) -> Column:
     """The English name of the weekday of ``day``."""
-    return _pick(f"dayofweek({day})", DAY_NAMES)
+    return F.element_at(F.lit(DAY_NAMES), F.dayofweek(day))
 
 
-def utc_date(instant: str) -> Column:
+def utc_date(instant: Column | str) -> Column:
     """The date of a timestamp in UTC."""
-    return F.expr(f"date_from_unix_date(CAST(floor(unix_seconds({instant}) / 86400) AS INT))")
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
+
+
+def date_literal(day: date | None) -> Column:
+    """``day`` as a constant. ``lit`` would pass it through the JVM's time zone and Julian calendar."""
+    return F.lit(day and day.isoformat()).cast("date")
 
 
 def months_from(first: date, last: date) -> list[date]:
     """The first days of all months from that of ``first`` through that of ``last``."""
     indexes = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)
     return [date(index // 12, index % 12 + 1, 1) for index in indexes]
-
-
-def _pick(position: str, names: list[str]) -> Column:
-    return F.expr(f"elt({position}, {', '.join(map(repr, names))})")

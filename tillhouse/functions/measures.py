@@ -1,12 +1,11 @@
-"""The business measures, each defined once, as aggregates over sales lines.
+"""The business measures, each defined once, as aggregates over sales lines named after their function.
 
-Ratios are always ratios of totals, never averages of the lines' own ratios.
+Sums are exact, skip nulls and are null without values. Ratios are always ratios of totals, never
+averages of the lines' own ratios.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,31 +15,77 @@ from tillhouse.functions.numbers import money_sum, rounded_ratio
 GOOD_MARGIN = 0.1635
 EXCELLENT_MARGIN = 0.40
 
-_MEASURES: dict[str, Callable[[], Column]] = {
-    "line_count": lambda: F.expr("count(*)"),
-    "unprofitable_line_count": lambda: F.expr("count_if(profit < 0)"),
-    "order_count": lambda: F.expr("count(DISTINCT order_id)"),
-    "customer_count": lambda: F.expr("count(DISTINCT customer_id)"),
-    "product_count": lambda: F.expr("count(DISTINCT product_code)"),
-    "region_count": lambda: F.expr("count(DISTINCT region_code)"),
-    "first_order_date": lambda: F.expr("min(order_date)"),
-    "last_order_date": lambda: F.expr("max(order_date)"),
-    "units_sold": lambda: F.expr("sum(quantity)"),
-    "revenue": lambda: money_sum("revenue"),
-    "estimated_cost": lambda: money_sum("estimated_cost"),
-    "profit": lambda: money_sum("profit"),
-    "profit_margin": lambda: rounded_ratio("sum(profit)", "sum(revenue)", 4),
-    "weighted_average_discount": lambda: rounded_ratio("sum(discount * revenue)", "sum(revenue)", 4),
-    "average_order_value": lambda: rounded_ratio("sum(revenue)", "count(DISTINCT order_id)", 2),
-    "average_revenue_per_unit": lambda: rounded_ratio("sum(revenue)", "sum(quantity)", 2),
-    "profitable_sales_percentage": lambda: rounded_ratio("100 * count_if(profit > 0)", "count(*)", 2),
-}
-
-
-def measures(*requests: str) -> list[Column]:
-    """Aggregates for ``agg``. A request is a measure's name, or ``"name AS output_column"``."""
-    columns = []
-    for request in requests:
-        name, _, output = request.partition(" AS ")
-        columns.append(_MEASURES[name]().alias(output or name))
-    return columns
+
+def line_count() -> Column:
+    return F.count("*").alias("line_count")
+
+
+def unprofitable_line_count() -> Column:
+    """Lines that made a loss. One that broke even is not among them."""
+    return F.count_if(F.col("profit") < 0).alias("unprofitable_line_count")
+
+
+def order_count() -> Column:
+    return F.count_distinct("order_id").alias("order_count")
+
+
+def customer_count() -> Column:
+    return F.count_distinct("customer_id").alias("customer_count")
+
+
+def product_count() -> Column:
+    return F.count_distinct("product_code").alias("product_count")
+
+
+def region_count() -> Column:
+    return F.count_distinct("region_code").alias("region_count")
+
+
+def first_order_date() -> Column:
+    return F.min("order_date").alias("first_order_date")
+
+
+def last_order_date() -> Column:
+    return F.max("order_date").alias("last_order_date")
+
+
+def units_sold() -> Column:
+    return F.sum("quantity").alias("units_sold")
+
+
+def revenue() -> Column:
+    return money_sum("revenue").alias("revenue")
+
+
+def estimated_cost() -> Column:
+    return money_sum("estimated_cost").alias("estimated_cost")
+
+
+def profit() -> Column:
+    return money_sum("profit").alias("profit")
+
+
+def profit_margin() -> Column:
+    """Total profit over total revenue, to four places."""
+    return rounded_ratio(F.sum("profit"), F.sum("revenue"), 4).alias("profit_margin")
+
+
+def weighted_average_discount() -> Column:
+    """The mean discount with each line weighed by its revenue, to four places."""
+    discounted = F.sum(F.col("discount") * F.col("revenue"))
+    return rounded_ratio(discounted, F.sum("revenue"), 4).alias("weighted_average_discount")
+
+
+def average_order_value() -> Column:
+    """Revenue per distinct order, to the cent."""
+    return rounded_ratio(F.sum("revenue"), F.count_distinct("order_id"), 2).alias("average_order_value")
+
+
+def average_revenue_per_unit() -> Column:
+    """Revenue per unit sold, to the cent."""
+    return rounded_ratio(F.sum("revenue"), F.sum("quantity"), 2).alias("average_revenue_per_unit")
+
+
+def profitable_sales_percentage() -> Column:
+    """The lines with a profit above zero as a percentage of all lines, to two places."""
+    return rounded_ratio(F.count_if(F.col("profit") > 0) * 100, F.count("*"), 2).alias("profitable_sales_percentage")

@@ -2,39 +2,53 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY_TOTAL = "decimal(38,2)"
 
+# Far more than the relative error of dividing two doubles.
+_DOUBLE_ERROR = 1e-12
+# Beyond this many units of the last place, a count of half-units no longer fits 64 bits.
+_MOST_UNITS = 1e18
+
 
-def money_sum(amount: str) -> Column:
+def money_sum(amount: Column | str) -> Column:
     """The exact sum of ``amount``; null if there is no value."""
-    return F.expr(f"CAST(sum({amount}) AS {MONEY_TOTAL})")
+    return F.sum(amount).cast(MONEY_TOTAL)
 
 
-def money_sum_or_zero(amount: str) -> Column:
+def money_sum_or_zero(amount: Column | str) -> Column:
     """The exact sum of ``amount``; 0 if there is no value."""
-    return F.expr(f"CAST(coalesce(sum({amount}), 0) AS {MONEY_TOTAL})")
+    return sum_or_zero(amount).cast(MONEY_TOTAL)
+
+
+def sum_or_zero(value: Column | str) -> Column:
+    """The sum of ``value``; 0 if there is none."""
+    return F.coalesce(F.sum(value), F.lit(0))
 
 
-def ratio(numerator: str, denominator: str) -> Column:
+def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """The unrounded quotient as a double; null on a null term or a zero divisor."""
-    return F.expr(_quotient(numerator, denominator))
+    return F.try_divide(_column(numerator).cast("double"), _column(denominator).cast("double"))
 
 
-def rounded_ratio(numerator: str, denominator: str, places: int) -> Column:
+def rounded_ratio(numerator: Column | str, denominator: Column | str, places: int) -> Column:
     """The exact quotient of two decimals or integers, rounded half away from zero, as a double.
 
-    Dividing doubles misplaces ties such as 1.005, and dividing wide decimals rounds twice. So the
-    quotient is counted in whole half-units of the last place, which decides the rounding exactly.
-    Where that count would not fit 64 bits, a double has no decimal places left to round.
+    Doubles are fast and round correctly except next to a tie such as 1.005. There the quotient is
+    counted in whole half-units of the last place, since dividing wide decimals would round twice.
     """
-    quotient = _quotient(numerator, denominator)
-    half_units = f"abs((({numerator}) * {2 * 10**places}BD) DIV ({denominator}))"
-    units = f"CAST(sign({quotient}) AS BIGINT) * (({half_units} + 1) DIV 2)"
-    return F.expr(f"IF(abs({quotient}) < 1E{18 - places}, {units} / 1E{places}, {quotient})")
+    scale = 10**places
+    units = ratio(numerator, denominator) * scale
+    is_near_tie = (0.5 - F.abs(units - F.rint(units)) <= F.abs(units) * _DOUBLE_ERROR) & (F.abs(units) < _MOST_UNITS)
+    half_units = F.abs(F.call_function("div", _column(numerator) * F.lit(Decimal(2 * scale)), denominator))
+    rounded = F.when(is_near_tie, F.signum(units) * F.shiftright(half_units + 1, 1)).otherwise(F.rint(units))
+    # Adding zero turns -0.0 into 0.0.
+    return rounded / scale + 0.0
 
 
-def _quotient(numerator: str, denominator: str) -> str:
-    return f"try_divide(CAST({numerator} AS DOUBLE), CAST({denominator} AS DOUBLE))"
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value

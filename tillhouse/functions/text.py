@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 SPACE_SEPARATORS = "".join(map(chr, (0x0020, 0x00A0, 0x1680, *range(0x2000, 0x200B), 0x202F, 0x205F, 0x3000)))
 
 
-def trimmed(text: str) -> Column:
+def trimmed(text: Column | str) -> Column:
     """``text`` without space separators at either end; null if nothing is left.
 
     Searching the whole set is several times slower than a plain trim, which is enough for ASCII text.
     """
-    is_ascii = f"length({text}) = octet_length({text})"
-    return F.expr(f"nullif(IF({is_ascii}, trim({text}), btrim({text}, '{SPACE_SEPARATORS}')), '')")
+    is_ascii = F.length(text) == F.octet_length(text)
+    stripped = F.when(is_ascii, F.trim(text)).otherwise(F.btrim(text, F.lit(SPACE_SEPARATORS)))
+    return F.nullif(stripped, F.lit(""))
 
 
 def is_code(text: str, *codes: str) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.incremental.merge import by_id_block, merge_latest, touched_values
@@ -21,19 +21,27 @@ def refresh_daily_mart(warehouse: Warehouse, bronze_increment: DataFrame) -> Dat
     Those days have ``refreshed`` set. The mart notes which version of the lines it reflects, so a run
     that stops between the two writes is made up for by the next.
     """
-    lines, mart = warehouse.table(LINES_TABLE, by_id_block()), warehouse.table(MART_TABLE)
-    merge_latest(lines, clean_sales(bronze_increment), "row_id")
-    current = lines.version()
-    stored = mart.version() if mart.exists() else None
-
-    # There is at most one value per calendar day. As a literal list they reach the Parquet scan.
-    touched = touched_values(lines, "order_date", stored and stored.note["lines_version"], current)
-    days = [row[0] for row in touched.selectExpr("string(order_date)").collect()]
+    lines_table, mart_table = warehouse.table(LINES_TABLE, by_id_block()), warehouse.table(MART_TABLE)
+    merge_latest(lines_table, clean_sales(bronze_increment), "row_id")
+    current = lines_table.version()
+    lines = as_lines(lines_table.read(version=current))
+
+    if mart_table.exists():
+        stored = mart_table.version()
+        is_touched = _is_one_of(touched_values(lines_table, "order_date", stored.note["lines_version"], current))
+        untouched = mart_table.read(version=stored).where(~is_touched.eqNullSafe(True))
+        days = _flagged(mart_sales_daily(lines.where(is_touched)), True).unionByName(_flagged(untouched, False))
+    else:
+        days = _flagged(mart_sales_daily(lines), True)
+    return mart_table.replace(days, lines_version=current.number)
+
+
+def _is_one_of(order_dates: DataFrame) -> Column:
+    """There is at most one value per calendar day. As a list of constants they reach the Parquet scan."""
+    days = [row[0] for row in order_dates.select(F.col("order_date").cast("string")).collect()]
     dated = ", ".join(f"DATE '{day}'" for day in days if day) or "NULL"
-    is_touched = f"order_date IN ({dated}) OR (order_date IS NULL AND {None in days})"
+    return F.expr(f"order_date IN ({dated})") | (F.isnull("order_date") & F.lit(None in days))
 
-    rows = mart_sales_daily(as_lines(lines.read(version=current)).where(is_touched)).withColumn("refreshed", F.lit(True))
-    if stored:
-        untouched = mart.read(version=stored).where(f"({is_touched}) IS NOT TRUE")
-        rows = rows.unionByName(untouched.withColumn("refreshed", F.lit(False)))
-    return mart.replace(rows, lines_version=current.number)
+
+def _flagged(days: DataFrame, refreshed: bool) -> DataFrame:
+    return days.withColumn("refreshed", F.lit(refreshed))

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import months_from
+from tillhouse.functions.dates import date_literal, months_from
 from tillhouse.models.core import FACT_COLUMNS, PRODUCTS, REGIONS, UNKNOWN_KEY
 from tillhouse.operators.frames import join_nulls_equal
 from tillhouse.sources.scratch import materialize
@@ -22,12 +22,13 @@ def backfill_months(warehouse: Warehouse, fresh_fact: DataFrame, first_month: da
     A chosen month without lines is emptied. Other months keep their files, even if a line has since
     moved out of them. Returns the stored fact.
     """
-    months = [month.isoformat() for month in months_from(first_month, last_month)]
+    months = months_from(first_month, last_month)
     if not months:
         raise ValueError("The last month lies before the first")
-    chosen = fresh_fact.where(f"order_date BETWEEN DATE '{months[0]}' AND last_day(DATE '{months[-1]}')")
+    is_chosen = F.col("order_date").between(date_literal(months[0]), F.last_day(date_literal(months[-1])))
     table = warehouse.table("fct_sales")
-    return table.replace_partitions(chosen.select(*FACT_COLUMNS), months, table.version())
+    labels = [month.isoformat() for month in months]
+    return table.replace_partitions(fresh_fact.where(is_chosen).select(*FACT_COLUMNS), labels, table.version())
 
 
 def repair_unknown_codes(warehouse: Warehouse, fresh_fact: DataFrame) -> DataFrame:
@@ -38,18 +39,25 @@ def repair_unknown_codes(warehouse: Warehouse, fresh_fact: DataFrame) -> DataFra
     """
     table = warehouse.table("fct_sales")
     base = table.version()
-    unmatched = table.read(version=base).where(F.lit(UNKNOWN_KEY).isin(*map(F.col, _CODES)))
-    fresh = fresh_fact.selectExpr("row_id", *(f"{code} AS fresh_{code}" for code in _CODES))
-    proposals = join_nulls_equal(unmatched, fresh, ["row_id"]).withColumns(
-        {f"new_{code}": F.expr(f"IF({code} = '{UNKNOWN_KEY}', fresh_{code}, {code})") for code in _CODES}
-    )
-    old_and_new = [column for code in _CODES for column in (f"{code} AS old_{code}", f"new_{code}")]
-    changed = proposals.where(" OR ".join(f"{code} <> new_{code}" for code in _CODES))
-    repairs = materialize(changed.selectExpr("row_id", "order_date", *old_and_new, "revenue"), "repairs")
-
-    if months := table.partitions_of(repairs):
+    repairs = materialize(_repairs(table.read(version=base), fresh_fact), "repairs")
+    if months := base.rows_by_partition(repairs):
         # A backfill can leave one line in two months, so the date is part of the match.
-        repaired = join_nulls_equal(table.read(months, base), repairs.drop("revenue"), ["row_id", "order_date"], "left")
-        repaired = repaired.withColumns({code: F.coalesce(f"new_{code}", code) for code in _CODES})
+        matched = join_nulls_equal(table.read(months, base), repairs.drop("revenue"), ["row_id", "order_date"], "left")
+        repaired = matched.withColumns({code: F.coalesce(f"new_{code}", code) for code in _CODES})
         table.replace_partitions(repaired.select(*FACT_COLUMNS), months, base)
     return repairs.drop("order_date")
+
+
+def _repairs(stored_fact: DataFrame, fresh_fact: DataFrame) -> DataFrame:
+    unmatched = stored_fact.where((F.col(PRODUCTS.key) == UNKNOWN_KEY) | (F.col(REGIONS.key) == UNKNOWN_KEY))
+    fresh = fresh_fact.select("row_id", F.struct(*_CODES).alias("fresh"))
+    old_and_new = []
+    for code in _CODES:
+        new_code = F.when(F.col(code) == UNKNOWN_KEY, F.col("fresh")[code]).otherwise(F.col(code))
+        old_and_new += [F.col(code).alias(f"old_{code}"), new_code.alias(f"new_{code}")]
+    old_codes, new_codes = (F.array(*(f"{age}_{code}" for code in _CODES)) for age in ("old", "new"))
+    return (
+        join_nulls_equal(unmatched, fresh, ["row_id"])
+        .select("row_id", "order_date", *old_and_new, "revenue")
+        .where(old_codes != new_codes)
+    )

@@ -6,11 +6,11 @@ than there have been loads.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions import measures as M
 from tillhouse.functions.dates import month_start, utc_date
-from tillhouse.functions.measures import measures
 from tillhouse.functions.numbers import MONEY_TOTAL, money_sum_or_zero
 from tillhouse.incremental.loads import of_finished_loads
 from tillhouse.models.core import CUSTOMERS, PRODUCTS, UNKNOWN_LABEL
@@ -26,18 +26,19 @@ def customer_history(bronze_customer: DataFrame) -> DataFrame:
     A resend, or a change that cleaning removes, opens no version; a return to earlier values does.
     """
     attributes = [name for name in CUSTOMERS.attributes if name != "full_name"]
-    state = f"struct({', '.join(attributes)})"
-    in_order = "OVER (PARTITION BY customer_id ORDER BY load_id)"
-    per_load = latest_per_key(CUSTOMERS.known(clean_customers(bronze_customer)), ["customer_id", "load_id"], ["_row_id"])
+    state = F.struct(*attributes)
+    in_order = Window.partitionBy("customer_id").orderBy("load_id")
+    records = CUSTOMERS.known(clean_customers(bronze_customer))
     return (
-        per_load.withColumn("is_resend", F.expr(f"{state} <=> lag({state}) {in_order}"))
-        .where("NOT is_resend")
-        .selectExpr(
+        latest_per_key(records, ["customer_id", "load_id"], ["_row_id"])
+        .withColumn("is_resend", state.eqNullSafe(F.lag(state).over(in_order)))
+        .where(~F.col("is_resend"))
+        .select(
             "customer_id",
-            f"row_number() {in_order} AS version",
+            F.row_number().over(in_order).alias("version"),
             *attributes,
-            "load_id AS valid_from_load",
-            f"lead(load_id) {in_order} AS valid_to_load",
+            F.col("load_id").alias("valid_from_load"),
+            F.lead("load_id").over(in_order).alias("valid_to_load"),
         )
         .withColumn("is_current", F.isnull("valid_to_load"))
     )
@@ -52,20 +53,25 @@ def category_as_of_order(lines: DataFrame, bronze_product: DataFrame, loads: Dat
     versions = PRODUCTS.known(clean_products(of_finished_loads(bronze_product, loads)))
     day_ends = latest_per_key(
         versions.withColumn("day", utc_date("inserted_at")), ["product_code", "day"], ["inserted_at", *VERSION]
-    ).selectExpr("product_code", "day", "struct(category) AS version")
-    sold = lines.groupBy("product_code", F.expr("order_date AS day"), F.expr("category AS category_now")).agg(
-        *measures("line_count", "revenue", "profit")
     )
-    known = F.expr(
-        "last(version) IGNORE NULLS OVER (PARTITION BY product_code ORDER BY day NULLS FIRST, version IS NULL"
-        " ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    # The struct tells a version without a category from no version.
+    known = day_ends.select("product_code", "day", F.struct("category").alias("version"))
+    sold = (
+        lines.withColumnsRenamed({"order_date": "day", "category": "category_now"})
+        .groupBy("product_code", "day", "category_now")
+        .agg(M.line_count(), M.revenue(), M.profit())
     )
+
+    is_sale = F.isnull("version")
+    timeline = Window.partitionBy("product_code").orderBy(F.asc_nulls_first("day"), is_sale)
+    last_known = F.last("version", ignorenulls=True).over(timeline.rowsBetween(Window.unboundedPreceding, 0))
+    category_then = F.when(F.isnull("last_known"), UNKNOWN_LABEL).otherwise(F.col("last_known.category"))
     return (
-        union_all([day_ends, sold])
-        .withColumn("known", known)
-        .where("version IS NULL")
-        .groupBy(F.expr(f"IF(known IS NULL, '{UNKNOWN_LABEL}', known.category) AS category_then"), "category_now")
-        .agg(F.expr("sum(line_count) AS line_count"), *measures("revenue", "profit"))
+        union_all([known, sold])
+        .withColumn("last_known", last_known)
+        .where(is_sale)
+        .groupBy(category_then.alias("category_then"), "category_now")
+        .agg(F.sum("line_count").alias("line_count"), M.revenue(), M.profit())
     )
 
 
@@ -75,30 +81,26 @@ def revenue_restatement(bronze_sales: DataFrame, loads: DataFrame) -> DataFrame:
     A version is seen by the closes from its arrival until a later version arrives. Comparing that
     period with the version's own month replaces one deduplication per close.
     """
-    first_close = F.trunc(F.date_sub(utc_date("inserted_at"), 1), "MM")
-    arrivals = of_finished_loads(bronze_sales, loads).withColumn("seen_from", first_close)
-    seen_until = F.expr(
-        "min(seen_from) OVER (PARTITION BY row_id ORDER BY _load_id DESC, _row_id DESC"
-        " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    first_open_month = month_start(F.date_sub(utc_date("inserted_at"), 1))
+    arrivals = of_finished_loads(bronze_sales, loads).withColumn("seen_from", first_open_month)
+    later_versions = (
+        Window.partitionBy("row_id").orderBy(*map(F.desc, STAMPS)).rowsBetween(Window.unboundedPreceding, -1)
     )
-    versions = (
-        latest_per_key(arrivals, ["row_id", "seen_from"], STAMPS)
-        .withColumns({"seen_until": seen_until, "month_start": month_start("order_date")})
-        .selectExpr(
-            "month_start",
-            "sales",
-            "seen_until IS NULL AS is_final",
-            "seen_from <= month_start AND (seen_until IS NULL OR month_start < seen_until) AS is_reported",
-        )
+    versions = latest_per_key(arrivals, ["row_id", "seen_from"], STAMPS).withColumns(
+        {"seen_until": F.min("seen_from").over(later_versions), "month_start": month_start("order_date")}
     )
-    months = (
-        versions.where("month_start IS NOT NULL AND (is_reported OR is_final)")
+
+    month = F.col("month_start")
+    is_final = F.isnull("seen_until")
+    is_reported = (F.col("seen_from") <= month) & (is_final | (month < F.col("seen_until")))
+    return (
+        versions.where(month.isNotNull() & (is_reported | is_final))
         .groupBy("month_start")
         .agg(
-            F.expr("count_if(is_reported) AS reported_lines"),
-            F.expr("count_if(is_final) AS final_lines"),
-            money_sum_or_zero("IF(is_reported, sales, NULL)").alias("reported_revenue"),
-            money_sum_or_zero("IF(is_final, sales, NULL)").alias("final_revenue"),
+            F.count_if(is_reported).alias("reported_lines"),
+            F.count_if(is_final).alias("final_lines"),
+            money_sum_or_zero(F.when(is_reported, F.col("sales"))).alias("reported_revenue"),
+            money_sum_or_zero(F.when(is_final, F.col("sales"))).alias("final_revenue"),
         )
+        .withColumn("revenue_change", (F.col("final_revenue") - F.col("reported_revenue")).cast(MONEY_TOTAL))
     )
-    return months.withColumn("revenue_change", F.expr("final_revenue - reported_revenue").cast(MONEY_TOTAL))

@@ -12,8 +12,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import month_start, months_from
-from tillhouse.functions.measures import measures
+from tillhouse.functions import measures as M
+from tillhouse.functions.dates import date_literal, month_start
 from tillhouse.incremental import history
 from tillhouse.incremental.daily_mart import refresh_daily_mart
 from tillhouse.incremental.fact_repairs import backfill_months, repair_unknown_codes
@@ -79,12 +79,13 @@ def fact_month_backfill(
     _star_before(inputs, stored_until, SALES).store(warehouse, ["fct_sales"])
     fact = backfill_months(warehouse, DerivedStar(inputs.read).read("fct_sales"), first_month, last_month)
     months = fact.groupBy(month_start("order_date").alias("month_start")).agg(
-        *measures("line_count"),
+        M.line_count(),
         F.count_if(F.col("product_code") == UNKNOWN_KEY).alias("unknown_product_lines"),
-        *measures("revenue", "profit"),
+        M.revenue(),
+        M.profit(),
     )
-    chosen = F.col("month_start").isin(months_from(first_month, last_month))
-    return months.withColumn("backfilled", chosen.eqNullSafe(True))
+    is_chosen = F.col("month_start").between(month_start(date_literal(first_month)), date_literal(last_month))
+    return months.withColumn("backfilled", is_chosen.eqNullSafe(True))
 
 
 def fact_late_dimension_repair(

@@ -2,41 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_date
+from tillhouse.operators.calendar import days_spanned
 from tillhouse.operators.frames import concurrently, union_all
 from tillhouse.operators.lookup import lookup
 from tillhouse.sources.schemas import ENTITIES, STAMPS, Entity
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
+# A row is late if it is loaded more than this many days after its order date.
+ON_TIME_DAYS = 1
+
 
 def of_finished_loads(bronze: DataFrame, loads: DataFrame) -> DataFrame:
     """The rows that a finished load brought, each with that load's ``inserted_at``."""
-    return lookup(bronze, loads.selectExpr("load_id AS _load_id", "inserted_at"), ["_load_id"], "inner")
+    return lookup(bronze, loads.select(F.col("load_id").alias("_load_id"), "inserted_at"), ["_load_id"], "inner")
 
 
 def freshness_audit(bronze_sales: DataFrame, loads: DataFrame) -> DataFrame:
     """For every day from the first load to the last: loads, rows, late rows, and the age of the newest sale."""
+    load_day = utc_date("inserted_at").alias("load_day")
+    finished = loads.select(load_day, "load_id")
     # Rows with equal stamps are copies, so they also agree on the date.
     deliveries = of_finished_loads(bronze_sales.select(*STAMPS, "order_date").distinct(), loads)
-    load_day = utc_date("inserted_at").alias("load_day")
-    load_days = loads.select(load_day, F.lit("load").alias("event"))
-    calendar = load_days.selectExpr("sequence(min(load_day), max(load_day)) AS days").selectExpr("explode(days) AS load_day")
     days = (
-        union_all([calendar, load_days, deliveries.select(load_day, "order_date", F.lit("row").alias("event"))])
+        union_all([days_spanned(finished, "load_day"), finished, deliveries.select(load_day, "_row_id", "order_date")])
         .groupBy("load_day")
         .agg(
-            F.expr("count_if(event = 'load') AS load_count"),
-            F.expr("count_if(event = 'row') AS sales_rows"),
-            F.expr("count_if(datediff(load_day, order_date) > 1) AS late_rows"),
-            F.expr("max(order_date) AS newest_order_date"),
+            F.count("load_id").alias("load_count"),
+            F.count("_row_id").alias("sales_rows"),
+            F.count_if(F.datediff("load_day", "order_date") > ON_TIME_DAYS).alias("late_rows"),
+            F.max("order_date").alias("newest_order_date"),
         )
     )
     # This window sees one row per day.
-    days = days.withColumn("newest_order_date", F.expr("max(newest_order_date) OVER (ORDER BY load_day)"))
+    days = days.withColumn("newest_order_date", F.max("newest_order_date").over(Window.orderBy("load_day")))
     return days.withColumn("staleness_days", F.datediff("load_day", "newest_order_date"))
 
 
@@ -51,35 +54,47 @@ def roll_back_unfinished(warehouse: Warehouse, loads: DataFrame) -> DataFrame:
     A key is ``reverted`` to its last finished load, or ``removed`` if it has none. Do not run this
     while a load is under way, since that load is not listed yet either.
     """
-    finished = loads.selectExpr("load_id AS _load_id")
-    return union_all(concurrently(warehouse.spark, lambda entity: _roll_back(warehouse, entity, finished), ENTITIES))
+    finished = loads.select(F.col("load_id").alias("_load_id"))
+
+    def roll_back(entity: Entity) -> DataFrame:
+        return _changed_keys(entity, *_move_unfinished(warehouse, entity, finished))
 
+    return union_all(concurrently(warehouse.spark, roll_back, ENTITIES))
 
-def _roll_back(warehouse: Warehouse, entity: Entity, finished: DataFrame) -> DataFrame:
+
+def _move_unfinished(warehouse: Warehouse, entity: Entity, finished: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Returns the rows kept and the rows removed."""
     bronze, side = warehouse.table(entity.bronze), warehouse.table(side_table(entity))
     version = bronze.version()
-    kept = rows = bronze.read(version=version)
-    removed = materialize(lookup(rows, finished, ["_load_id"], "left_anti").select(*rows.columns), "unfinished")
-    if not removed.isEmpty():
-        # The side table is written first and notes its origin: a rerun neither loses nor doubles rows.
-        if side.version_or_empty(rows.schema).note.get("bronze_version") != version.number:
-            side.append(removed, bronze_version=version.number)
-        kept = bronze.replace(lookup(rows, finished, ["_load_id"], "left_semi").select(*rows.columns), **version.note)
-
-    # Wrapping the key lets null match null.
-    key = F.array(F.col(entity.key).cast("string")).alias("key")
-    dropped = removed.groupBy(key).agg(F.expr("max(_load_id) AS dropped_load_id"))
-    remaining = lookup(kept.select(key, "_load_id"), dropped.select("key"), ["key"], "left_semi")
+    rows = bronze.read(version=version)
+    kept, removed = (lookup(rows, finished, ["_load_id"], how).select(*rows.columns) for how in ("semi", "anti"))
+    removed = materialize(removed, "unfinished")
+    if removed.isEmpty():
+        return rows, removed
+
+    # The side table is written first and notes its origin: a rerun neither loses nor doubles rows.
+    side_version = side.version_or_empty(rows.schema)
+    if side_version.note.get("bronze_version") != version.number:
+        side.append(removed, side_version, bronze_version=version.number)
+    return bronze.replace(kept, **version.note), removed
+
+
+def _changed_keys(entity: Entity, kept: DataFrame, removed: DataFrame) -> DataFrame:
+    # Keys are joined as structs, in which null equals null.
+    key = F.struct(F.col(entity.key).alias("value")).alias("key")
+    dropped = removed.groupBy(key).agg(F.max("_load_id").alias("dropped_load_id"))
+    remaining = lookup(kept.select(key, "_load_id"), dropped.select("key"), ["key"], "semi")
+    has_none_left = F.isnull("restored_load_id")
     return (
         union_all([dropped, remaining])
         .groupBy("key")
-        .agg(F.expr("max(dropped_load_id) AS dropped_load_id"), F.expr("max(_load_id) AS restored_load_id"))
-        .where("restored_load_id IS NULL OR restored_load_id < dropped_load_id")
-        .selectExpr(
-            f"'{entity.bronze}' AS table_name",
-            "key[0] AS key_value",
+        .agg(F.max("dropped_load_id").alias("dropped_load_id"), F.max("_load_id").alias("restored_load_id"))
+        .where(has_none_left | (F.col("restored_load_id") < F.col("dropped_load_id")))
+        .select(
+            F.lit(entity.bronze).alias("table_name"),
+            F.col("key.value").cast("string").alias("key_value"),
             "dropped_load_id",
             "restored_load_id",
-            "IF(restored_load_id IS NULL, 'removed', 'reverted') AS outcome",
+            F.when(has_none_left, "removed").otherwise("reverted").alias("outcome"),
         )
     )

@@ -21,28 +21,31 @@ def compare(stored: DataFrame, snapshot: DataFrame, key: str) -> DataFrame:
     """
     values = F.struct(*(column for column in snapshot.columns if column != key))
     sides = union_all([stored.select(key, values.alias("old")), snapshot.select(key, values.alias("new"))])
-    change = """CASE WHEN min(new) <> max(new) THEN 'conflict'
-                     WHEN max(old) IS NULL THEN 'insert'
-                     WHEN max(new) IS NULL THEN 'delete'
-                     WHEN max(old) <> max(new) THEN 'update' END"""
-    return (
-        sides.where(f"{key} IS NOT NULL")
-        .groupBy(key)
-        .agg(F.expr(change).alias("change"), F.max("old").alias("old"), F.max("new").alias("new"))
+    old, new = F.max("old"), F.max("new")
+    change = (
+        F.when(F.min("new") != new, "conflict")
+        .when(old.isNull(), "insert")
+        .when(new.isNull(), "delete")
+        .when(old != new, "update")
     )
+    return sides.where(F.isnotnull(key)).groupBy(key).agg(change.alias("change"), old.alias("old"), new.alias("new"))
 
 
 def sales_changes(silver_sales: DataFrame, source_sales: DataFrame) -> DataFrame:
     """The lines that differ between the warehouse and the source, with old and new values."""
-    changes = compare(silver_sales, trim_text(source_sales, SALES), SALES.key).where("change IS NOT NULL")
-    differing = {name: F.expr(f"NOT (old.{name} <=> new.{name})") for name in SALES.schema.names if name != SALES.key}
-    return changes.select(
-        SALES.key,
-        F.expr("change AS change_type"),
-        F.when(F.col("change") == "update", names_that_hold(differing)).alias("changed_columns"),
-        F.expr("IF(change = 'conflict', NULL, nvl(new.sales, 0) - nvl(old.sales, 0)) AS sales_delta"),
-        F.expr("old AS old_values"),
-        F.expr("IF(change = 'conflict', NULL, new) AS new_values"),
+    change, old, new = F.col("change"), F.col("old"), F.col("new")
+    differing = {name: ~old[name].eqNullSafe(new[name]) for name in SALES.schema.names if name != SALES.key}
+    return (
+        compare(silver_sales, trim_text(source_sales, SALES), SALES.key)
+        .where(change.isNotNull())
+        .select(
+            SALES.key,
+            change.alias("change_type"),
+            F.when(change == "update", names_that_hold(differing)).alias("changed_columns"),
+            F.when(change != "conflict", F.zeroifnull(new["sales"]) - F.zeroifnull(old["sales"])).alias("sales_delta"),
+            old.alias("old_values"),
+            F.when(change != "conflict", new).alias("new_values"),
+        )
     )
 
 
@@ -53,12 +56,18 @@ def merge_customer_snapshot(dimension: Table, source_customer: DataFrame) -> Dat
     kept. An id with conflicting source rows is left as it was.
     """
     snapshot = CUSTOMERS.known(with_full_name(clean_customers(source_customer))).select(*CUSTOMERS.columns)
-    action = f"""CASE WHEN change IS NULL OR customer_id = '{UNKNOWN_KEY}' THEN 'unchanged'
-                      WHEN change = 'insert' THEN 'inserted'
-                      WHEN change = 'update' THEN 'updated'
-                      WHEN change = 'delete' THEN 'deleted'
-                      ELSE 'conflict' END"""
-    merged = compare(dimension.read(), snapshot, CUSTOMERS.key).selectExpr(
-        CUSTOMERS.key, "IF(change IN ('insert', 'update'), new, old) AS kept", f"{action} AS merge_action"
+    change = F.col("change")
+    action = (
+        F.when(change.isNull() | (F.col(CUSTOMERS.key) == UNKNOWN_KEY), "unchanged")
+        .when(change == "insert", "inserted")
+        .when(change == "update", "updated")
+        .when(change == "delete", "deleted")
+        .otherwise("conflict")
+    )
+    merged = (
+        compare(dimension.read(), snapshot, CUSTOMERS.key)
+        .withColumn("kept", F.when(change.isin("insert", "update"), F.col("new")).otherwise(F.col("old")))
+        .where(F.isnotnull("kept"))
+        .select(CUSTOMERS.key, "kept.*", action.alias("merge_action"))
     )
-    return dimension.replace(merged.where("kept IS NOT NULL").select(CUSTOMERS.key, "kept.*", "merge_action"))
+    return dimension.replace(merged)

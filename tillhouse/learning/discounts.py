@@ -2,46 +2,50 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Discounts have two decimal places and margins four, so these factors make both whole numbers.
+_DISCOUNT_SCALE = 100
+_MARGIN_SCALE = 10_000
+
 
 def discount_margin_fit(lines: DataFrame) -> DataFrame:
     """The least-squares line of margin on discount per subcategory, and the discount at which it reaches 0.
 
-    The sums are exact decimals. With doubles, a flat line could come out with a tiny negative slope and
-    be given an absurd break-even point.
+    The slope comes from exact sums of whole numbers. With doubles, a flat line could come out with a
+    tiny negative slope and be given an absurd break-even point.
     """
-    points = lines.where("revenue > 0 AND profit IS NOT NULL AND discount BETWEEN 0 AND 1").selectExpr(
-        "category",
-        "subcategory",
-        "bigint(discount * 100) AS x",
-        "CAST(rint(profit_margin * 10000) AS DECIMAL(24, 0)) AS y",
+    points = lines.where((F.col("revenue") > 0) & F.isnotnull("profit") & F.col("discount").between(0, 1))
+    x = (F.col("discount") * _DISCOUNT_SCALE).cast("bigint")
+    y = F.rint(F.col("profit_margin") * _MARGIN_SCALE).cast("decimal(24,0)")
+    margin_varies = F.min("profit_margin") < F.max("profit_margin")
+    moments = (
+        points.withColumns({"x": x, "y": y})
+        .groupBy("category", "subcategory")
+        .agg(
+            F.count("*").alias("line_count"),
+            (F.avg("x") / _DISCOUNT_SCALE).alias("mean_discount"),
+            F.avg("profit_margin").alias("mean_margin"),
+            (_exact_covariance("x", "x") / _DISCOUNT_SCALE**2).alias("discount_variance"),
+            (_exact_covariance("x", "y") / (_DISCOUNT_SCALE * _MARGIN_SCALE)).alias("covariance"),
+            F.when(margin_varies, F.var_pop("profit_margin")).alias("margin_variance"),
+        )
     )
-    sums = points.groupBy("category", "subcategory").agg(
-        F.expr("count(*) AS line_count"),
-        F.expr("double(sum(x)) / 100 / count(*) AS mean_discount"),
-        F.expr("double(sum(y)) / 10000 / count(*) AS mean_margin"),
-        F.expr(f"{_scaled_covariance('x', 'x')} / 1E4 AS discount_variance"),
-        F.expr(f"{_scaled_covariance('x', 'y')} / 1E6 AS covariance"),
-        F.expr("IF(min(y) = max(y), 0, var_pop(y) / 1E8) AS margin_variance"),
-    )
-    fit = sums.selectExpr(
-        "*", "try_divide(covariance, discount_variance) AS slope", "mean_margin - slope * mean_discount AS intercept"
-    )
-    return fit.selectExpr(
+    slope = F.try_divide("covariance", "discount_variance")
+    intercept = F.col("mean_margin") - slope * F.col("mean_discount")
+    return moments.select(
         "category",
         "subcategory",
         "line_count",
-        "intercept",
-        "slope",
-        "try_divide(slope * covariance, margin_variance) AS r_squared",
-        "IF(slope < 0, -intercept / slope, NULL) AS break_even_discount",
+        intercept.alias("intercept"),
+        slope.alias("slope"),
+        F.try_divide(slope * F.col("covariance"), "margin_variance").alias("r_squared"),
+        F.when(slope < 0, -intercept / slope).alias("break_even_discount"),
     )
 
 
-def _scaled_covariance(a: str, b: str) -> str:
-    def total(term: str) -> str:
-        return f"CAST(sum({term}) AS DECIMAL(38, 0))"
-
-    return f"double(count(*) * {total(f'{a} * {b}')} - {total(a)} * {total(b)}) / count(*) / count(*)"
+def _exact_covariance(a: str, b: str) -> Column:
+    count = F.count("*")
+    sum_a, sum_b, sum_ab = (F.sum(term).cast("decimal(38,0)") for term in (a, b, F.col(a) * F.col(b)))
+    return (count * sum_ab - sum_a * sum_b).cast("double") / count / count

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import month_start
-from tillhouse.functions.numbers import MONEY_TOTAL, money_sum_or_zero
+from tillhouse.functions.dates import date_literal, month_start
+from tillhouse.functions.numbers import MONEY_TOTAL, money_sum_or_zero, ratio
 from tillhouse.sources.scratch import materialize
 
 # Last year's growth is expected to carry on in part, and is not believed beyond a factor of two.
@@ -22,47 +22,58 @@ def forecast_revenue(lines: DataFrame, first_month: date) -> DataFrame:
     The season is learned from all categories together, as a small one alone is mostly noise. Level and
     growth are each category's own, from its last two years with the season taken out.
     """
-    origin = f"DATE '{first_month.replace(day=1).isoformat()}'"
-    monthly = lines.dropna(subset=["order_date", "category"]).groupBy(
-        "category", month_start("order_date").alias("month_start")
+    origin = month_start(date_literal(first_month))
+    monthly = (
+        lines.dropna(subset=["order_date", "category"])
+        .groupBy("category", month_start("order_date").alias("month_start"))
+        .agg(money_sum_or_zero("revenue").alias("revenue"))
     )
-    monthly = materialize(monthly.agg(money_sum_or_zero("revenue").alias("revenue")), "months")
-    history = monthly.where(f"month_start < {origin}")
+    monthly = materialize(monthly, "months")
+    history = monthly.where(F.col("month_start") < origin)
 
+    # Two years back and one ahead for each category, from its first sale on.
     timeline = (
         history.groupBy("category")
-        .agg(F.expr("min(month_start) AS first_sold"))
-        .withColumn("ahead", F.expr("explode(sequence(-24, 11))"))
-        .withColumn("month_start", F.expr(f"add_months({origin}, ahead)"))
-        .where("month_start >= first_sold")
+        .agg(F.min("month_start").alias("first_sold"))
+        .withColumn("months_ahead", F.explode(F.sequence(F.lit(-24), F.lit(11))))
+        .withColumn("month_start", F.add_months(origin, "months_ahead"))
+        .where(F.col("month_start") >= F.col("first_sold"))
         .withColumn("month", F.month("month_start"))
         .join(monthly, ["category", "month_start"], "left")
         .join(F.broadcast(_season(history)), "month", "left")
-        .fillna({"season": 1.0})
+        .withColumns({"revenue": F.zeroifnull("revenue"), "season": F.coalesce("season", F.lit(1.0))})
     )
 
-    def level(first: int, last: int) -> str:
-        sold, season = (
-            f"sum(IF(ahead BETWEEN {first} AND {last}, {value}, 0)) OVER (PARTITION BY category)"
-            for value in ("double(nvl(revenue, 0))", "season")
-        )
-        return f"greatest(try_divide({sold}, {season}), 0)"
-
-    growth = f"greatest(least(nvl(try_divide(level, earlier_level), 1), {GROWTH_LIMIT}D), {1 / GROWTH_LIMIT}D)"
+    growth = F.coalesce(ratio("level", "earlier_level"), F.lit(1.0))
+    believed_growth = F.greatest(F.least(growth, F.lit(GROWTH_LIMIT)), F.lit(1 / GROWTH_LIMIT)) ** GROWTH_DAMPING
     return (
-        timeline.selectExpr("*", f"{level(-12, -1)} AS level", f"{level(-24, -13)} AS earlier_level")
-        .where("ahead >= 0")
-        .selectExpr(
+        timeline.withColumns({"level": _level(-12, -1), "earlier_level": _level(-24, -13)})
+        .where(F.col("months_ahead") >= 0)
+        .select(
             "category",
             "month_start",
-            f"CAST(nvl(revenue, 0) AS {MONEY_TOTAL}) AS actual_revenue",
-            f"level * pow({growth}, {GROWTH_DAMPING}D) * season AS forecast_revenue",
+            F.col("revenue").cast(MONEY_TOTAL).alias("actual_revenue"),
+            (F.col("level") * believed_growth * F.col("season")).alias("forecast_revenue"),
         )
     )
 
 
+def _level(first: int, last: int) -> Column:
+    """A category's revenue in a month of average season, judged by some past months; at least 0."""
+    counts = F.col("months_ahead").between(first, last)
+    category = Window.partitionBy("category")
+    sold, season = (F.sum(F.when(counts, F.col(name))).over(category) for name in ("revenue", "season"))
+    return F.greatest(ratio(sold, season), F.lit(0.0))
+
+
 def _season(history: DataFrame) -> DataFrame:
     """For up to twelve calendar months, the median ratio of the month's revenue to its year's mean."""
-    totals = history.groupBy("month_start").agg(F.expr("double(sum(revenue)) AS total")).where("total > 0")
-    ratios = totals.selectExpr("*", "total / avg(total) OVER (PARTITION BY year(month_start)) AS ratio")
-    return ratios.groupBy(F.month("month_start").alias("month")).agg(F.expr("median(ratio) AS season"))
+    year_mean = F.avg("total").over(Window.partitionBy(F.year("month_start")))
+    return (
+        history.groupBy("month_start")
+        .agg(F.sum("revenue").cast("double").alias("total"))
+        .where(F.col("total") > 0)
+        .withColumn("index", F.col("total") / year_mean)
+        .groupBy(F.month("month_start").alias("month"))
+        .agg(F.median("index").alias("season"))
+    )

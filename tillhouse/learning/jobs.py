@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.analytics.customers import rfm_values
+from tillhouse.analytics.rfm import rfm_values
 from tillhouse.learning.discounts import discount_margin_fit
 from tillhouse.learning.forecast import forecast_revenue
 from tillhouse.learning.predictions import repeat_purchases, unprofitable_lines

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import date, timedelta
 
@@ -12,20 +13,16 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.analytics.customers import purchase_days
+from tillhouse.functions.dates import date_literal
+from tillhouse.functions.numbers import ratio, sum_or_zero
 from tillhouse.sources.scratch import materialize
 
-# What is known when an order is placed. Discounts outside 0 to 1 are typing errors and say nothing.
-_LINE_FEATURES = {
-    "valid_discount": "double(IF(discount BETWEEN 0 AND 1, discount, 0))",
-    "discount_kind": "CASE WHEN discount = 1 THEN 'free' WHEN discount BETWEEN 0 AND 1 THEN 'usual' ELSE 'unknown' END",
-    "category": "category",
-    "subcategory": "subcategory",
-    "market": "market",
-    "segment": "segment",
-}
+# What is known of a line when its order is placed.
+_LINE_FEATURES = ("valid_discount", "discount_kind", "category", "subcategory", "market", "segment")
+_HASHED_FEATURES = 1 << 12
 
 _RECENT_SPANS = (90, 180, 365)
-_HASHED_FEATURES = 1 << 12
 
 
 def unprofitable_lines(lines: DataFrame, cutoff: date) -> DataFrame:
@@ -34,15 +31,20 @@ def unprofitable_lines(lines: DataFrame, cutoff: date) -> DataFrame:
     Training lines with equal features are counted into one weighted example, so the fit iterates over a
     table that hardly grows with the fact. Hashing the categories copes with values never seen before.
     """
-    features = list(_LINE_FEATURES)
-    examples = lines.dropna(subset=["order_date", "profit"]).selectExpr(
-        "row_id",
-        f"order_date < DATE '{cutoff.isoformat()}' AS is_training",
-        "profit <= 0 AS is_unprofitable",
-        *(f"{expression} AS {name}" for name, expression in _LINE_FEATURES.items()),
+    discount = F.col("discount")
+    # Discounts outside 0 to 1 are typing errors and say nothing.
+    is_valid = discount.between(0, 1)
+    examples = lines.dropna(subset=["order_date", "profit"]).withColumns(
+        {
+            "is_training": F.col("order_date") < date_literal(cutoff),
+            "is_unprofitable": F.col("profit") <= 0,
+            "valid_discount": F.when(is_valid, discount.cast("double")).otherwise(0.0),
+            "discount_kind": F.when(discount == 1, "free").when(is_valid, "usual").otherwise("unknown"),
+        }
     )
-    encoder = FeatureHasher(inputCols=features, outputCol="features", numFeatures=_HASHED_FEATURES)
-    return _predict(examples, features, "is_unprofitable", encoder).select("row_id", "is_unprofitable", "probability")
+    encoder = FeatureHasher(inputCols=list(_LINE_FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES)
+    scored = _predict(examples, _LINE_FEATURES, "is_unprofitable", encoder)
+    return scored.select("row_id", "is_unprofitable", "probability")
 
 
 def repeat_purchases(lines: DataFrame, cutoff: date, last_day: date) -> DataFrame:
@@ -54,42 +56,50 @@ def repeat_purchases(lines: DataFrame, cutoff: date, last_day: date) -> DataFram
     horizon = (last_day - cutoff).days + 1
     if horizon < 1:
         raise ValueError("last_day lies before the cutoff")
-    same_season = cutoff - timedelta(days=365 * -(-horizon // 365))
-    asked_on = sorted({cutoff, same_season, cutoff - timedelta(days=horizon)})
+    same_season = cutoff - timedelta(days=365 * math.ceil(horizon / 365))
+    histories = _histories(lines, sorted({cutoff, same_season, cutoff - timedelta(days=horizon)}), horizon)
 
-    purchase_days = lines.select("customer_id", "order_date").dropna().distinct().repartition("customer_id")
-    histories = (
-        purchase_days.withColumn("asked_on", F.explode(F.lit(asked_on)))
-        .withColumn("age", F.datediff("asked_on", "order_date"))
-        .groupBy("customer_id", "asked_on")
-        .agg(
-            F.expr("min(age) FILTER (WHERE age > 0) AS recency_days"),
-            F.expr("max(age) AS tenure_days"),
-            F.expr("count_if(age > 0) AS visits"),
-            *(F.expr(f"count_if(age BETWEEN 1 AND {span}) AS visits_{span}") for span in _RECENT_SPANS),
-            F.expr(f"any(-age BETWEEN 0 AND {horizon - 1}) AS bought_again"),
-        )
-    )
     counts = ["recency_days", "tenure_days", "visits", *(f"visits_{span}" for span in _RECENT_SPANS)]
     features = {f"log_{name}": F.log1p(name) for name in counts} | {
-        "missed_visits": F.expr("log1p(recency_days * visits / tenure_days)"),
-        "in_season": F.col("asked_on").isin(cutoff, same_season).cast("double"),
+        "missed_visits": F.log1p(F.col("recency_days") * ratio("visits", "tenure_days")),
+        "in_season": F.col("asked_on").isin(date_literal(cutoff), date_literal(same_season)).cast("double"),
     }
-    examples = materialize(histories.where("visits > 0"), "histories").withColumns(
-        {"is_training": F.col("asked_on") < cutoff, **features}
-    )
+    is_training = F.col("asked_on") < date_literal(cutoff)
+    examples = materialize(histories, "histories").withColumns({"is_training": is_training, **features})
     encoder = VectorAssembler(inputCols=list(features), outputCol="features")
     scored = _predict(examples, list(features), "bought_again", encoder)
     return scored.select("customer_id", "recency_days", "bought_again", "probability")
 
 
+def _histories(lines: DataFrame, days: Sequence[date], horizon: int) -> DataFrame:
+    """Each customer's past as seen on each of ``days``, and whether they bought in the ``horizon`` after."""
+    age = F.datediff("asked_on", "order_date")
+    # Grouping the purchase days by customer first lets their copies for each day stay where they are.
+    return (
+        purchase_days(lines)
+        .repartition("customer_id")
+        .withColumn("asked_on", F.explode(F.array(*map(date_literal, days))))
+        .groupBy("customer_id", "asked_on")
+        .agg(
+            F.min(F.when(age > 0, age)).alias("recency_days"),
+            F.max(age).alias("tenure_days"),
+            F.count_if(age > 0).alias("visits"),
+            *(F.count_if(age.between(1, span)).alias(f"visits_{span}") for span in _RECENT_SPANS),
+            F.bool_or(age.between(1 - horizon, 0)).alias("bought_again"),
+        )
+        .where(F.col("visits") > 0)
+    )
+
+
 def _predict(examples: DataFrame, features: Sequence[str], outcome: str, encoder: Transformer) -> DataFrame:
     """Learn from the rows marked ``is_training``, and return the others with a ``probability``."""
-    training = examples.where("is_training").groupBy(*features, F.expr(f"double({outcome}) AS label")).count()
-    training, scored = materialize(training, "examples"), examples.where("NOT is_training")
-    positives, total = training.selectExpr("nvl(sum(label * count), 0)", "nvl(sum(count), 0)").first()
+    label = F.col(outcome).cast("double").alias("label")
+    training = materialize(examples.where("is_training").groupBy(*features, label).count(), "examples")
+    scored = examples.where(~F.col("is_training"))
+    positives, total = training.agg(sum_or_zero(F.col("label") * F.col("count")), sum_or_zero("count")).first()
     if positives in (0, total):
         # With one outcome or none there is nothing to fit; this is Laplace's rule of succession.
         return scored.withColumn("probability", F.lit((positives + 1) / (total + 2)))
-    model = LogisticRegression(weightCol="count", regParam=1 / total, maxIter=50, tol=1e-4).fit(encoder.transform(training))
+    regression = LogisticRegression(weightCol="count", regParam=1 / total, maxIter=50, tol=1e-4)
+    model = regression.fit(encoder.transform(training))
     return model.transform(encoder.transform(scored)).withColumn("probability", vector_to_array("probability")[1])

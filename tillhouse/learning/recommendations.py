@@ -7,6 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import date_literal
+from tillhouse.functions.numbers import ratio
 from tillhouse.models.core import PRODUCTS
 from tillhouse.operators.frames import shuffle_partitions, union_all
 from tillhouse.operators.latest import first_per_key
@@ -18,45 +20,59 @@ from tillhouse.sources.scratch import materialize
 SHOP_WEIGHT = 5
 
 _WHOLE_SHOP = "*"
-_RANKS_PER_TASK_ROW = 1024
+_RANKS_PER_RUN = 1024
 
 
 def recommend(lines: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
     """For each customer, the ``count`` best products they had not bought before ``cutoff``.
 
-    Products stand on two shelves, their subcategory and the whole shop, ranked by buyers. A product's
-    score adds up, over both, its share of the shelf times the customer's weight for that shelf. A
-    customer who has bought n products of a shelf finds its best new ones among the first ``count`` + n,
-    so the exact top list needs only about twice as many candidates as there are purchases.
+    A product scores its share of its subcategory's purchases times the customer's purchases there, plus
+    its share of all purchases times ``SHOP_WEIGHT``. Customers are not paired with all products for
+    that. Products stand on two shelves, their subcategory and the whole shop, ranked by buyers; who has
+    bought n products of a shelf finds its best new ones among the first ``count`` + n.
     """
-    earlier = PRODUCTS.known(lines).where(f"customer_id IS NOT NULL AND order_date < DATE '{cutoff.isoformat()}'")
-    purchases = materialize(earlier.select("customer_id", "product_code", "category", "subcategory").distinct(), "bought")
-    shelves = f"explode(array('{_WHOLE_SHOP}', concat_ws('/', '', category, subcategory))) AS shelf"
-    shelved = purchases.selectExpr("customer_id", "product_code", shelves)
+    earlier = PRODUCTS.known(lines).where(F.isnotnull("customer_id") & (F.col("order_date") < date_literal(cutoff)))
+    own_shelf = F.to_json(F.array("category", "subcategory")).alias("shelf")
+    purchases = earlier.select("customer_id", "product_code", "category", "subcategory").distinct()
+    purchases = materialize(purchases.select("customer_id", "product_code", own_shelf), "purchases")
+    shelved = purchases.withColumn("shelf", F.explode(F.array("shelf", F.lit(_WHOLE_SHOP))))
 
-    buyers = shelved.groupBy("shelf", "product_code").agg(F.expr("count(*) AS buyers"))
-    ranked = running_totals(buyers, ["shelf"], [F.desc("buyers"), "product_code"], {"places": "1", "buyers": "buyers"})
-    ranked = ranked.selectExpr("shelf", "running_places AS rank", "product_code", "buyers / total_buyers AS share")
-
-    offers = lookup(_ranks_to_try(shelved, count), materialize(ranked, "shelves"), ["shelf", "rank"], "inner")
-    scored = offers.selectExpr("customer_id", "product_code", "weight * share AS score")
+    offers = lookup(_ranks_to_try(shelved, count), _shelves(shelved, purchases.count()), ["shelf", "rank"], "inner")
+    score = F.col("taste") * F.col("shelf_share") + SHOP_WEIGHT * F.col("shop_share")
+    scored = offers.select("customer_id", "product_code", score.alias("score"))
+    bought = purchases.select("customer_id", "product_code", F.lit(True).alias("is_bought"))
     new = (
-        union_all([scored, purchases.selectExpr("customer_id", "product_code", "true AS bought")])
+        union_all([scored, bought])
         .groupBy("customer_id", "product_code")
-        .agg(F.expr("sum(score) AS score"), F.expr("count(bought) = 0 AS is_new"))
-        .where("is_new")
+        .agg(F.max("score").alias("score"), F.max("is_bought").alias("is_bought"))
+        .where(F.isnull("is_bought"))
     )
-    best = first_per_key(new, ["customer_id"], ["score DESC", "product_code"], count)
+    best = first_per_key(new, ["customer_id"], [F.desc("score"), "product_code"], count)
     return best.select("customer_id", "position", "product_code", "score")
 
 
+def _shelves(shelved: DataFrame, all_purchases: int) -> DataFrame:
+    """The product at each ``rank`` of each ``shelf``, with its shares of the shelf and of the shop."""
+    buyers = shelved.groupBy("shelf", "product_code").agg(F.count("*").alias("buyers"))
+    amounts = {"places": F.lit(1), "buyers": "buyers"}
+    ranked = running_totals(buyers, ["shelf"], [F.desc("buyers"), "product_code"], amounts).select(
+        "shelf",
+        F.col("running_places").alias("rank"),
+        "product_code",
+        ratio("buyers", "total_buyers").alias("shelf_share"),
+        ratio("buyers", F.lit(all_purchases)).alias("shop_share"),
+    )
+    return materialize(ranked, "shelves")
+
+
 def _ranks_to_try(shelved: DataFrame, count: int) -> DataFrame:
     """The ranks are dealt out in runs, so that a customer who has bought everything is shared by many tasks."""
     tastes = shelved.groupBy("customer_id", "shelf").agg(
-        F.expr(f"IF(shelf = '{_WHOLE_SHOP}', {SHOP_WEIGHT}, count(*)) AS weight"), F.expr(f"count(*) + {count} AS depth")
+        F.count_if(F.col("shelf") != _WHOLE_SHOP).alias("taste"), (F.count("*") + count).alias("depth")
     )
+    run_end = F.least(F.col("depth"), F.col("run_start") + _RANKS_PER_RUN - 1)
     return (
-        tastes.withColumn("first", F.expr(f"explode(sequence(1L, depth, {_RANKS_PER_TASK_ROW}L))"))
-        .repartition(shuffle_partitions(shelved.sparkSession), "customer_id", "shelf", "first")
-        .withColumn("rank", F.expr(f"explode(sequence(first, least(depth, first + {_RANKS_PER_TASK_ROW - 1})))"))
+        tastes.withColumn("run_start", F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_RUN))))
+        .repartition(shuffle_partitions(shelved.sparkSession), "customer_id", "shelf", "run_start")
+        .withColumn("rank", F.explode(F.sequence("run_start", run_end)))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.frames import shuffle_partitions
 
 _VALUES = ("recency_days", "order_count", "lifetime_revenue")
-_AXES = range(len(_VALUES))
+_AXES = tuple(f"scaled_{name}" for name in _VALUES)
 
 
 def value_segments(values: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
@@ -19,8 +19,9 @@ def value_segments(values: DataFrame, segments: int = 5, seed: int = 1) -> DataF
     A customer's point is ln(1 + x) of each value, scaled to mean 0 and standard deviation 1.
     """
     if values.isEmpty():
-        return values.selectExpr("*", "int(NULL) AS segment_id", "double(NULL) AS distance")
-    point = _standardised(values)
+        return values.withColumns({"segment_id": F.lit(None).cast("int"), "distance": F.lit(None).cast("double")})
+    coordinates = _coordinates(values)
+    point = coordinates | {"features": array_to_vector(F.array(*coordinates.values()))}
 
     # Equal points are learned from once, with their weight. A fixed layout makes the seeding repeatable.
     distinct = (
@@ -30,23 +31,21 @@ def value_segments(values: DataFrame, segments: int = 5, seed: int = 1) -> DataF
         .sortWithinPartitions(*_VALUES)
     )
     k_means = KMeans(k=segments, seed=seed, initSteps=segments, maxIter=40, tol=0.005, weightCol="count")
-    model = k_means.fit(distinct.withColumn("features", array_to_vector(point)))
-    assigned = model.transform(values.withColumns({"point": point, "features": array_to_vector(point)}))
+    assigned = k_means.fit(distinct.withColumns(point)).transform(values.withColumns(point))
 
     # This table has one row per segment.
-    means = assigned.groupBy("prediction").agg(F.array(*(F.expr(f"avg(point[{axis}])") for axis in _AXES)).alias("mean"))
-    squares = " + ".join(f"pow(point[{axis}] - mean[{axis}], 2)" for axis in _AXES)
-    return assigned.join(F.broadcast(means), "prediction").selectExpr(
-        *values.columns, "prediction + 1 AS segment_id", f"sqrt({squares}) AS distance"
+    means = assigned.groupBy("prediction").agg(*(F.avg(axis).alias(f"mean_{axis}") for axis in _AXES))
+    distance = F.sqrt(sum((F.col(axis) - F.col(f"mean_{axis}")) ** 2 for axis in _AXES))
+    return assigned.join(F.broadcast(means), "prediction").select(
+        *values.columns, (F.col("prediction") + 1).alias("segment_id"), distance.alias("distance")
     )
 
 
-def _standardised(values: DataFrame) -> Column:
-    logs = [F.expr(f"log1p(double(greatest({name}, 0)))") for name in _VALUES]
-    moments = values.agg(*(F.struct(F.avg(log), F.stddev_pop(log), F.min(log) == F.max(log)) for log in logs)).first()
-    return F.array(
-        *(
-            F.lit(0.0) if is_constant else (log - mean) / deviation
-            for log, (mean, deviation, is_constant) in zip(logs, moments, strict=True)
-        )
-    )
+def _coordinates(values: DataFrame) -> dict[str, Column]:
+    """Negative revenue counts as none, and a value that is the same for everyone becomes 0."""
+    logs = {axis: F.log1p(F.greatest(name, F.lit(0))) for axis, name in zip(_AXES, _VALUES, strict=True)}
+    summaries = (F.struct(F.avg(log), F.stddev_pop(log), F.min(log) == F.max(log)) for log in logs.values())
+    return {
+        axis: F.lit(0.0) if is_constant else (logs[axis] - mean) / deviation
+        for axis, (mean, deviation, is_constant) in zip(logs, values.agg(*summaries).first(), strict=True)
+    }

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_name, month_name
 from tillhouse.models.silver import VERSION
+from tillhouse.operators.calendar import days_spanned
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.lookup import lookup
 from tillhouse.sources.schemas import CUSTOMER, PRODUCT, REGION, Entity
@@ -39,7 +40,7 @@ class Dimension:
 
     def known(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` whose key is neither null nor that of the unknown member."""
-        return rows.where(f"{self.key} <> '{UNKNOWN_KEY}'")
+        return rows.where(F.col(self.key) != UNKNOWN_KEY)
 
     @property
     def unknown_values(self) -> dict[str, str]:
@@ -47,8 +48,9 @@ class Dimension:
         return {self.key: UNKNOWN_KEY} | {name: value for name, value in self.attributes.items() if value}
 
     def unknown_member(self, spark: SparkSession) -> DataFrame:
-        values = (f"'{value}' AS {name}" for name, value in self.unknown_values.items())
-        return spark.range(1, numPartitions=1).selectExpr(*values)
+        """One row with just those columns."""
+        values = (F.lit(value).alias(name) for name, value in self.unknown_values.items())
+        return spark.range(1, numPartitions=1).select(*values)
 
 
 CUSTOMERS = Dimension(
@@ -104,7 +106,7 @@ FACT_COLUMNS = (
 
 def with_full_name(customers: DataFrame) -> DataFrame:
     """Add ``full_name``, which is null unless both names are known."""
-    return customers.withColumn("full_name", F.expr("concat(first_name, ' ', last_name)"))
+    return customers.withColumn("full_name", F.concat("first_name", F.lit(" "), "last_name"))
 
 
 def dim_customer(silver_customer: DataFrame) -> DataFrame:
@@ -124,8 +126,8 @@ def dim_region(silver_region: DataFrame) -> DataFrame:
 
 def dim_date(sales: DataFrame) -> DataFrame:
     """Every day from the first ``order_date`` to the last, whether or not anything sold."""
-    span = sales.selectExpr("sequence(min(order_date), max(order_date)) AS days")
-    return span.selectExpr("explode(days) AS date_day").withColumns(
+    days = days_spanned(sales, "order_date").toDF("date_day")
+    return days.withColumns(
         {
             "year": F.year("date_day"),
             "quarter": F.quarter("date_day"),
@@ -147,7 +149,7 @@ def fct_sales(silver_sales: DataFrame, silver_product: DataFrame, silver_region:
 def conformed_lines(silver_sales: DataFrame, silver_product: DataFrame, silver_region: DataFrame) -> DataFrame:
     """The rows of the fact, still with all other columns of ``silver_sales``."""
     lines = conform(as_lines(silver_sales), keys_of(silver_product, PRODUCTS), PRODUCTS)
-    return conform(lines, keys_of(silver_region, REGIONS), REGIONS)
+    return conform(lines, keys_of(silver_region, REGIONS), REGIONS, skewed_like=silver_sales)
 
 
 def as_lines(silver_sales: DataFrame) -> DataFrame:
@@ -160,11 +162,13 @@ def keys_of(records: DataFrame, dimension: Dimension) -> DataFrame:
     return records.select(dimension.key).distinct()
 
 
-def conform(rows: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
+def conform(
+    rows: DataFrame, members: DataFrame, dimension: Dimension, skewed_like: DataFrame | None = None
+) -> DataFrame:
     """Add the columns of ``members`` to ``rows``; rows that match none go to the unknown member."""
-    joined = lookup(rows, members.withColumn("_matched", F.lit(True)), [dimension.key])
+    joined = lookup(rows, members.withColumn("_matched", F.lit(True)), [dimension.key], skewed_like=skewed_like)
     fallbacks = {
-        name: F.expr(f"IF(_matched, {name}, '{value}')")
+        name: F.when(F.col("_matched"), F.col(name)).otherwise(value)
         for name, value in dimension.unknown_values.items()
         if name in members.columns
     }

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models import marts
-from tillhouse.models.core import FACT_COLUMNS
 from tillhouse.models.star import derived_star
 from tillhouse.sources.warehouse import Warehouse
 
@@ -36,28 +35,27 @@ def silver_sales(spark: SparkSession, location: str) -> DataFrame:
 
 def dim_customer(spark: SparkSession, location: str, destination: str | None = None) -> DataFrame:
     """Store the customer dimension."""
-    return _dimension(spark, location, destination, "dim_customer")
+    return _gold(spark, location, destination, "dim_customer")
 
 
 def dim_product(spark: SparkSession, location: str, destination: str | None = None) -> DataFrame:
     """Store the product dimension."""
-    return _dimension(spark, location, destination, "dim_product")
+    return _gold(spark, location, destination, "dim_product")
 
 
 def dim_region(spark: SparkSession, location: str, destination: str | None = None) -> DataFrame:
     """Store the geographic dimension."""
-    return _dimension(spark, location, destination, "dim_region")
+    return _gold(spark, location, destination, "dim_region")
 
 
 def dim_date(spark: SparkSession, location: str, destination: str | None = None) -> DataFrame:
     """Store the calendar, from the first sale to the last."""
-    return _dimension(spark, location, destination, "dim_date")
+    return _gold(spark, location, destination, "dim_date")
 
 
 def fct_sales(spark: SparkSession, location: str, destination: str | None = None) -> DataFrame:
     """Store the sales fact, one folder per month, with unmatched codes sent to the unknown members."""
-    lines = derived_star(spark, location).lines("product_code", "region_code")
-    return Warehouse.at(spark, destination).replace("fct_sales", lines.select(*FACT_COLUMNS))
+    return _gold(spark, location, destination, "fct_sales")
 
 
 def mart_sales_daily(spark: SparkSession, location: str, destination: str | None = None) -> DataFrame:
@@ -74,9 +72,7 @@ def mart_sales_monthly(spark: SparkSession, location: str, destination: str | No
 
 def mart_customer_360(spark: SparkSession, location: str, destination: str | None = None) -> DataFrame:
     """Store each customer's attributes and lifetime figures."""
-    star = derived_star(spark, location)
-    mart = marts.mart_customer_360(star.lines("product_code", "region_code"), star.read("dim_customer"))
-    return Warehouse.at(spark, destination).replace("mart_customer_360", mart)
+    return _gold(spark, location, destination, "mart_customer_360")
 
 
 def mart_product_performance(spark: SparkSession, location: str, destination: str | None = None) -> DataFrame:
@@ -88,14 +84,12 @@ def mart_product_performance(spark: SparkSession, location: str, destination: st
 
 def mart_region_performance(spark: SparkSession, location: str, destination: str | None = None) -> DataFrame:
     """Store each place's lifetime figures."""
-    star = derived_star(spark, location)
-    mart = marts.mart_region_performance(star.lines("product_code", "region_code"), star.read("dim_region"))
-    return Warehouse.at(spark, destination).replace("mart_region_performance", mart)
+    return _gold(spark, location, destination, "mart_region_performance")
 
 
 def _silver(spark: SparkSession, location: str, name: str) -> DataFrame:
     return derived_star(spark, location).read(name).drop("_row_id")
 
 
-def _dimension(spark: SparkSession, location: str, destination: str | None, name: str) -> DataFrame:
+def _gold(spark: SparkSession, location: str, destination: str | None, name: str) -> DataFrame:
     return Warehouse.at(spark, destination).replace(name, derived_star(spark, location).read(name))

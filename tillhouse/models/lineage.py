@@ -24,6 +24,7 @@ class Model:
         return self.transform.__name__
 
     def derive(self, read: TableReader) -> DataFrame:
+        """The model's rows, as a plan over its parents."""
         return self.transform(*map(read, self.parents))
 
 
@@ -54,4 +55,5 @@ MODELS = {model.name: model for stage in STAGES for model in stage}
 
 
 def names_of(*stages: tuple[Model, ...]) -> list[str]:
+    """The names of the models of some stages, in build order."""
     return [model.name for stage in stages for model in stage]

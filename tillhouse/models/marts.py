@@ -6,35 +6,22 @@ distinct counts by group and counted value together, so a dominant group is shar
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions import measures as M
 from tillhouse.functions.dates import month_start
-from tillhouse.functions.measures import measures
 from tillhouse.functions.numbers import rounded_ratio
 
-_PERIOD_MEASURES = (
-    "line_count AS sales_line_count",
-    "order_count",
-    "customer_count",
-    "units_sold",
-    "revenue",
-    "estimated_cost",
-    "profit",
-    "profit_margin",
-    "weighted_average_discount",
-)
-
 
 def mart_sales_daily(lines: DataFrame) -> DataFrame:
     """One row per day with sales, and one for undated lines. ``day_of_week`` is 0 on Sundays."""
-    days = lines.groupBy("order_date").agg(*measures(*_PERIOD_MEASURES, "unprofitable_line_count"))
-    return days.selectExpr(
-        "order_date",
-        "year(order_date) AS year",
-        "month(order_date) AS month",
-        "dayofweek(order_date) - 1 AS day_of_week",
-        "* EXCEPT (order_date)",
+    return lines.groupBy("order_date").agg(
+        F.year("order_date").alias("year"),
+        F.month("order_date").alias("month"),
+        (F.dayofweek("order_date") - 1).alias("day_of_week"),
+        *_period_measures(),
+        M.unprofitable_line_count(),
     )
 
 
@@ -43,17 +30,22 @@ def mart_sales_monthly(lines: DataFrame) -> DataFrame:
 
     Profit growth divides by the size of the earlier profit, so that leaving a loss counts as growth.
     """
-    months = lines.groupBy(month_start("order_date").alias("month_start")).agg(*measures(*_PERIOD_MEASURES))
+    months = (
+        lines.withColumn("month_start", month_start("order_date"))
+        .groupBy("month_start")
+        .agg(
+            F.year("month_start").alias("order_year"),
+            F.month("month_start").alias("order_month"),
+            *_period_measures(),
+        )
+    )
     # This window sees one row per month.
     in_order = Window.orderBy(F.asc_nulls_last("month_start"))
     previous = {f"previous_{amount}": F.lag(amount).over(in_order) for amount in ("revenue", "profit")}
-    revenue_growth = rounded_ratio("revenue - previous_revenue", "previous_revenue", 4)
-    profit_growth = rounded_ratio("profit - previous_profit", "abs(previous_profit)", 4)
+    revenue_growth = rounded_ratio(F.col("revenue") - F.col("previous_revenue"), "previous_revenue", 4)
+    profit_growth = rounded_ratio(F.col("profit") - F.col("previous_profit"), F.abs("previous_profit"), 4)
     return months.withColumns(previous).select(
-        "month_start",
-        F.year("month_start").alias("order_year"),
-        F.month("month_start").alias("order_month"),
-        *months.columns[1:],
+        *months.columns,
         revenue_growth.alias("month_over_month_revenue_growth"),
         profit_growth.alias("month_over_month_profit_growth"),
     )
@@ -62,21 +54,19 @@ def mart_sales_monthly(lines: DataFrame) -> DataFrame:
 def mart_customer_360(lines: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Lifetime figures of each customer who has both a record and purchases."""
     figures = lines.groupBy("customer_id").agg(
-        *measures(
-            "first_order_date",
-            "last_order_date",
-            "line_count AS sales_line_count",
-            "order_count",
-            "product_count AS distinct_products_purchased",
-            "region_count AS distinct_regions",
-            "units_sold AS lifetime_units",
-            "revenue AS lifetime_revenue",
-            "estimated_cost AS lifetime_estimated_cost",
-            "profit AS lifetime_profit",
-            "profit_margin AS lifetime_profit_margin",
-            "average_order_value",
-            "average_revenue_per_unit",
-        )
+        M.first_order_date(),
+        M.last_order_date(),
+        M.line_count().alias("sales_line_count"),
+        M.order_count(),
+        M.product_count().alias("distinct_products_purchased"),
+        M.region_count().alias("distinct_regions"),
+        M.units_sold().alias("lifetime_units"),
+        M.revenue().alias("lifetime_revenue"),
+        M.estimated_cost().alias("lifetime_estimated_cost"),
+        M.profit().alias("lifetime_profit"),
+        M.profit_margin().alias("lifetime_profit_margin"),
+        M.average_order_value(),
+        M.average_revenue_per_unit(),
     )
     customers = dim_customer.select(
         "customer_id",
@@ -97,20 +87,13 @@ def mart_customer_360(lines: DataFrame, dim_customer: DataFrame) -> DataFrame:
 def mart_product_performance(lines: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Lifetime figures of each product that sold, the unknown member included."""
     figures = lines.groupBy("product_code").agg(
-        *measures(
-            "line_count AS sales_line_count",
-            "order_count",
-            "customer_count",
-            "units_sold",
-            "revenue",
-            "estimated_cost",
-            "profit",
-            "profit_margin",
-            "average_revenue_per_unit",
-            "weighted_average_discount",
-            "first_order_date AS first_sale_date",
-            "last_order_date AS last_sale_date",
-        )
+        M.line_count().alias("sales_line_count"),
+        M.order_count(),
+        M.customer_count(),
+        *_totals(),
+        M.average_revenue_per_unit(),
+        M.weighted_average_discount(),
+        *_selling_period(),
     )
     return dim_product.join(figures, "product_code")
 
@@ -118,23 +101,29 @@ def mart_product_performance(lines: DataFrame, dim_product: DataFrame) -> DataFr
 def mart_region_performance(lines: DataFrame, dim_region: DataFrame) -> DataFrame:
     """Lifetime figures of each place with sales, the unknown member included."""
     figures = lines.groupBy("region_code").agg(
-        *measures(
-            "line_count AS sales_line_count",
-            "order_count",
-            "customer_count",
-            "product_count AS distinct_products_sold",
-            "units_sold",
-            "revenue",
-            "estimated_cost",
-            "profit",
-            "profit_margin",
-            "average_order_value",
-            "weighted_average_discount",
-            "first_order_date AS first_sale_date",
-            "last_order_date AS last_sale_date",
-        )
+        M.line_count().alias("sales_line_count"),
+        M.order_count(),
+        M.customer_count(),
+        M.product_count().alias("distinct_products_sold"),
+        *_totals(),
+        M.average_order_value(),
+        M.weighted_average_discount(),
+        *_selling_period(),
     )
     places = dim_region.select(
         "region_code", "city", "state", "country", "region", "market", "country_latitude", "country_longitude"
     )
     return places.join(figures, "region_code")
+
+
+def _period_measures() -> list[Column]:
+    counts = [M.line_count().alias("sales_line_count"), M.order_count(), M.customer_count()]
+    return [*counts, *_totals(), M.weighted_average_discount()]
+
+
+def _totals() -> list[Column]:
+    return [M.units_sold(), M.revenue(), M.estimated_cost(), M.profit(), M.profit_margin()]
+
+
+def _selling_period() -> list[Column]:
+    return [M.first_order_date().alias("first_sale_date"), M.last_order_date().alias("last_sale_date")]

@@ -1,8 +1,8 @@
 """Silver: bronze rows cleaned and decoded, the latest version of each key.
 
 Versions are told apart by the raw key, so ``' C1'`` and ``'C1'`` both survive and the ``unique``
-check can report the clash. Silver keeps ``_row_id`` so that later steps can still order two rows of
-one load.
+check can report the clash. Customers, products and regions keep ``_row_id``, so that their dimensions
+can still choose between two such rows of one load.
 """
 
 from __future__ import annotations
@@ -64,7 +64,7 @@ def clean_sales(bronze: DataFrame) -> DataFrame:
         "order_id",
         "order_date",
         month_start("order_date").alias("order_month"),
-        F.expr("year(order_date) AS order_year"),
+        F.year("order_date").alias("order_year"),
         "customer_id",
         "segment",
         "region_code",
@@ -73,9 +73,9 @@ def clean_sales(bronze: DataFrame) -> DataFrame:
         "sales",
         "discount",
         "profit",
-        F.expr("sales - profit AS estimated_cost"),
+        (F.col("sales") - F.col("profit")).alias("estimated_cost"),
         rounded_ratio("profit", "sales", 4).alias("profit_margin"),
-        F.expr("_load_id AS load_id"),
+        F.col("_load_id").alias("load_id"),
         "_row_id",
     )
 
@@ -97,4 +97,4 @@ def silver_region(bronze: DataFrame) -> DataFrame:
 
 def silver_sales(bronze: DataFrame) -> DataFrame:
     """The latest version of each sales line, cleaned."""
-    return clean_sales(latest_rows(bronze, SALES))
+    return clean_sales(latest_rows(bronze, SALES)).drop("_row_id")

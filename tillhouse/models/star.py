@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.models.core import FACT_COLUMNS, PRODUCTS, REGIONS, Dimension, as_lines, conform, keys_of
+from tillhouse.functions.dates import date_literal
+from tillhouse.functions.text import trimmed
+from tillhouse.models.core import FACT_COLUMNS, PRODUCTS, REGIONS, Dimension, as_lines, conform
 from tillhouse.models.lineage import MODELS, STAGES, TableReader
-from tillhouse.models.silver import trim_text
 from tillhouse.operators.frames import concurrently
 from tillhouse.sources.inputs import InputFolder
+from tillhouse.sources.schemas import SALES
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import BY_ORDER_MONTH, Warehouse
 
 
 class Star(ABC):
@@ -32,16 +35,13 @@ class Star(ABC):
         """
         lines = self._fact(first_day, last_day)
         if first_day:
-            lines = lines.where(f"order_date >= DATE '{first_day.isoformat()}'")
+            lines = lines.where(F.col("order_date") >= date_literal(first_day))
         if last_day:
-            lines = lines.where(f"order_date <= DATE '{last_day.isoformat()}'")
+            lines = lines.where(F.col("order_date") <= date_literal(last_day))
         for dimension in (PRODUCTS, REGIONS):
-            if attributes := [name for name in dimension.attributes if name in wanted]:
-                lines = conform(lines, self.read(dimension.name).select(dimension.key, *attributes), dimension)
-            elif dimension.key in wanted:
-                lines = self._with_valid_codes(lines, dimension)
-            else:
-                lines = lines.drop(dimension.key)
+            attributes = [name for name in dimension.attributes if name in wanted]
+            is_wanted = attributes or dimension.key in wanted
+            lines = self._described(lines, dimension, attributes) if is_wanted else lines.drop(dimension.key)
         return lines
 
     def sharing(self, name: str) -> Self:
@@ -53,8 +53,31 @@ class Star(ABC):
         """At least the lines between the two days; their codes may still be unmatched."""
 
     @abstractmethod
-    def _with_valid_codes(self, lines: DataFrame, dimension: Dimension) -> DataFrame:
-        """``lines`` with every code a key of ``dimension``."""
+    def _described(self, lines: DataFrame, dimension: Dimension, attributes: Sequence[str]) -> DataFrame:
+        """``lines`` with every code a key of ``dimension``, and with that member's ``attributes``."""
+
+
+class StoredStar(Star):
+    """Models as a warehouse stores them."""
+
+    def __init__(self, warehouse: Warehouse):
+        self.warehouse = warehouse
+
+    def read(self, name: str) -> DataFrame:
+        return self.warehouse.read(name)
+
+    def _fact(self, first_day: date | None, last_day: date | None) -> DataFrame:
+        table = self.warehouse.table("fct_sales")
+        version = table.version()
+        if version.partitioning != BY_ORDER_MONTH or not (first_day or last_day):
+            return table.read(version=version)
+        first, last = (first_day or date.min).replace(day=1).isoformat(), (last_day or date.max).isoformat()
+        return table.read([month for month in version.folders if first <= month <= last], version)
+
+    def _described(self, lines: DataFrame, dimension: Dimension, attributes: Sequence[str]) -> DataFrame:
+        if not attributes:
+            return lines
+        return conform(lines, self.read(dimension.name).select(dimension.key, *attributes), dimension)
 
 
 class DerivedStar(Star):
@@ -66,7 +89,7 @@ class DerivedStar(Star):
 
     def read(self, name: str) -> DataFrame:
         if name not in self._plans:
-            self._plans[name] = MODELS[name].derive(self.read) if name in MODELS else self._read_bronze(name)
+            self._plans[name] = self._derive(name)
         return self._plans[name]
 
     def sharing(self, name: str) -> Self:
@@ -77,41 +100,29 @@ class DerivedStar(Star):
         """Store the named models without checks, parents first, each from its stored parents if any."""
 
         def store_model(name: str) -> None:
-            self._plans[name] = warehouse.replace(name, MODELS[name].derive(self.read))
+            self._plans[name] = warehouse.replace(name, self._derive(name))
 
         for stage in STAGES:
             concurrently(warehouse.spark, store_model, [model.name for model in stage if model.name in names])
         return StoredStar(warehouse)
 
-    def _fact(self, first_day: date | None, last_day: date | None) -> DataFrame:
-        # A correction may move a line to another day, so days cannot be chosen before versions are.
-        return as_lines(self.read("silver_sales")).select(*FACT_COLUMNS)
-
-    def _with_valid_codes(self, lines: DataFrame, dimension: Dimension) -> DataFrame:
-        # Every raw key reaches silver, so the keys alone need no choice between versions.
-        records = trim_text(self.read(dimension.entity.bronze), dimension.entity)
-        return conform(lines, keys_of(records, dimension), dimension)
-
-
-class StoredStar(Star):
-    """Models as a warehouse stores them."""
-
-    def __init__(self, warehouse: Warehouse):
-        self.warehouse = warehouse
-
-    def read(self, name: str) -> DataFrame:
-        return self.warehouse.read(name)
+    def _derive(self, name: str) -> DataFrame:
+        if name == "fct_sales":
+            return self.lines(PRODUCTS.key, REGIONS.key).select(*FACT_COLUMNS)
+        return MODELS[name].derive(self.read) if name in MODELS else self._read_bronze(name)
 
     def _fact(self, first_day: date | None, last_day: date | None) -> DataFrame:
-        table = self.warehouse.table("fct_sales")
-        if not (first_day or last_day):
-            return table.read()
-        version = table.version()
-        first, last = (first_day or date.min).replace(day=1).isoformat(), (last_day or date.max).isoformat()
-        return table.read([month for month in version.folders if first <= month <= last], version)
+        # A correction may move a line to another day, so days cannot be chosen before versions are.
+        return as_lines(self.read(SALES.silver)).select(*FACT_COLUMNS)
 
-    def _with_valid_codes(self, lines: DataFrame, dimension: Dimension) -> DataFrame:
-        return lines
+    def _described(self, lines: DataFrame, dimension: Dimension, attributes: Sequence[str]) -> DataFrame:
+        code = trimmed(dimension.key).alias(dimension.key)
+        if attributes:
+            members = self.read(dimension.name).select(dimension.key, *attributes)
+        else:
+            # Every raw key reaches silver, so the keys alone need no choice between versions.
+            members = self.read(dimension.entity.bronze).select(code).distinct()
+        return conform(lines, members, dimension, skewed_like=self.read(SALES.bronze).select(code))
 
 
 def derived_star(spark: SparkSession, location: str) -> DerivedStar:
@@ -126,9 +137,14 @@ def open_star(spark: SparkSession, location: str) -> Star:
 
 
 def stored_star(spark: SparkSession, location: str, names: Collection[str]) -> StoredStar:
-    """The warehouse at ``location``; for bronze files, a temporary one with the named models."""
+    """The warehouse at ``location``; for bronze files, a temporary one with the named models.
+
+    The temporary fact is read too few times to repay the shuffle that would sort it into months.
+    """
     star = open_star(spark, location)
-    return star.store(Warehouse.at(spark, None), names) if isinstance(star, DerivedStar) else star
+    if isinstance(star, DerivedStar):
+        return star.store(Warehouse.temporary(spark, fact_partitioning=None), names)
+    return star
 
 
 def bronze_reader(spark: SparkSession, location: str) -> TableReader:

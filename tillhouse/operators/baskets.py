@@ -10,8 +10,9 @@ The pairs of a basket grow with the square of its size, so baskets are treated b
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillhouse.operators.frames import shuffle_partitions, union_all
 from tillhouse.operators.lookup import lookup
@@ -22,23 +23,28 @@ MASK_BITS = 63
 
 
 class Baskets:
-    """Sets of items, made from rows with the columns ``basket`` and ``item``; repeats count once."""
+    """Sets of items, made from rows with the columns ``basket`` and ``item``; repeats count once.
 
-    def __init__(self, rows: DataFrame, tile_size: int = TILE_SIZE, mask_bits: int = MASK_BITS):
+    ``members`` has one row per basket and item. ``in_giants`` has those of the giants, each numbered
+    by its bit in ``giant``.
+    """
+
+    def __init__(self, rows: DataFrame, tile_size: int = TILE_SIZE, max_giants: int = MASK_BITS):
         self.tile_size = tile_size
         self.members = materialize(rows.select("basket", "item").distinct(), "members")
         large = materialize(self._tile_counts(self.members, ["basket"]), "large-baskets")
-        giants = [row.basket for row in large.orderBy(F.desc("tiles"), "basket").head(min(mask_bits, MASK_BITS))]
+        giants = [row.basket for row in large.orderBy(F.desc("tiles"), "basket").head(min(max_giants, MASK_BITS))]
         self.has_giants = bool(giants)
 
         is_giant = F.col("basket").isin(giants)
-        bit = F.array_position(F.lit(giants), F.col("basket")) - 1
-        self._ordinary = lookup(self.members.where(~is_giant), large, ["basket"])
-        self.in_giants = self.members.where(is_giant).select(bit.cast("int").alias("giant"), "item")
-        masks = self.in_giants.groupBy("item").agg(F.expr("bit_or(shiftleft(1L, giant)) AS mask"))
+        bit = (F.array_position(F.lit(giants), F.col("basket")) - 1).cast("int")
+        self.in_giants = self.members.where(is_giant).select(bit.alias("giant"), "item")
+        self._outside_giants = lookup(self.members.where(~is_giant), large, ["basket"])
+        masks = self.in_giants.groupBy("item").agg(F.bit_or(F.expr("shiftleft(1L, giant)")).alias("mask"))
         self._masks = materialize(masks, "masks") if giants else masks
 
     def count(self) -> int:
+        """The number of baskets."""
         return self.members.select("basket").distinct().count()
 
     def frequent_sets(self, min_baskets: int, max_size: int) -> list[DataFrame]:
@@ -47,99 +53,124 @@ class Baskets:
         A set is written as a ``prefix`` and a last ``item``. Two frequent sets with one prefix make a
         candidate of the next size, so nothing is ever paired with what has proved rare.
         """
-        no_prefix = F.array().cast(f"array<{self.members.schema['item'].dataType.simpleString()}>")
-        sets = self.members.groupBy("item").agg(F.expr("count(*) AS baskets")).where(f"baskets >= {min_baskets}")
+        is_frequent = F.col("baskets") >= min_baskets
+        no_prefix = F.array().cast(T.ArrayType(self.members.schema["item"].dataType))
+        singles = self.members.groupBy("item").agg(F.count("*").alias("baskets")).where(is_frequent)
         if self.has_giants:
-            sets = sets.join(self._masks, "item", "left")
-        levels = [materialize(sets.withColumn("prefix", no_prefix), "sets")]
-        occurrences = self._ordinary.withColumn("prefix", no_prefix)
+            singles = singles.join(self._masks, "item", "left")
+
+        levels = [materialize(singles.withColumn("prefix", no_prefix), "sets")]
+        occurrences = self._outside_giants.withColumn("prefix", no_prefix)
         for size in range(2, max_size + 1):
             occurrences = lookup(occurrences, levels[-1].select("prefix", "item"), ["prefix", "item"], "left_semi")
             if size > 2:
                 occurrences = materialize(occurrences, "occurrences")
             pairs = _pairs(occurrences, ["basket", "prefix"])
             counts = self._count_pairs(pairs, levels[-1], min_baskets)
-            levels.append(materialize(_as_sets(counts.where(f"baskets >= {min_baskets}")), "sets"))
+            levels.append(materialize(_as_sets(counts.where(is_frequent)), "sets"))
             occurrences = _as_sets(pairs)
-        return [sets.selectExpr("array_append(prefix, item) AS items", "baskets") for sets in levels]
+        return [sets.select(F.array_append("prefix", F.col("item")).alias("items"), "baskets") for sets in levels]
 
     def pairs_outside_giants(self) -> DataFrame:
         """``item`` < ``other`` and the number of ``baskets`` holding both, giants not counted."""
-        return _pairs(self._ordinary, ["basket"]).groupBy("item", "other").agg(F.expr("count(*) AS baskets"))
+        return _pairs(self._outside_giants, ["basket"]).groupBy("item", "other").agg(F.count("*").alias("baskets"))
 
     def degrees(self, pairs: DataFrame) -> DataFrame:
-        """Per item with company, its distinct ``neighbours`` and its ``strength``, in which each counts
-        once per shared basket. ``pairs`` is :meth:`pairs_outside_giants`; the giants are added here."""
+        """Per item with company, its distinct ``neighbours`` and its ``strength``.
+
+        Strength counts each neighbour once per shared basket. ``pairs`` is the result of
+        :meth:`pairs_outside_giants`; the giants are added here.
+        """
         parts = []
-        pairs = pairs.withColumn("neighbours", F.lit(1))
+        is_new_neighbour = F.lit(True)
         if self.has_giants:
-            pairs = _with_shared_mask(pairs, self._masks, []).withColumn("neighbours", F.expr("int(mask = 0)"))
             parts.append(lookup(self._masks, self._degrees_by_mask(), ["mask"]).drop("mask"))
-        parts.append(pairs.selectExpr("explode(array(item, other)) AS item", "neighbours", "baskets AS strength"))
-        totals = (F.sum(name).alias(name) for name in ("neighbours", "strength"))
-        return union_all(parts).groupBy("item").agg(*totals)
+            pairs, is_new_neighbour = _with_shared_mask(pairs, self._masks, []), F.col("mask") == 0
+        parts.append(
+            pairs.select(
+                F.explode(F.array("item", "other")).alias("item"),
+                is_new_neighbour.cast("int").alias("neighbours"),
+                F.col("baskets").alias("strength"),
+            )
+        )
+        return union_all(parts).groupBy("item").agg(*(F.sum(name).alias(name) for name in ("neighbours", "strength")))
 
     def _count_pairs(self, pairs: DataFrame, sets: DataFrame, min_baskets: int) -> DataFrame:
-        candidates = pairs.selectExpr("prefix", "item", "other", "1 AS baskets")
+        """The ``baskets`` of each candidate: its rows in ``pairs``, and the giants that hold both halves."""
+        candidates = pairs.select("prefix", "item", "other", F.lit(1).alias("baskets"))
         if self.has_giants:
             # A pair seen nowhere else is frequent only if both its halves are in enough giants.
-            unseen = self._pairs_in_giants(sets.where(f"bit_count(mask) >= {min_baskets}"), ["prefix"], min_baskets)
+            unseen = self._pairs_in_giants(sets.where(F.bit_count("mask") >= min_baskets), ["prefix"], min_baskets)
             candidates = candidates.unionByName(unseen.withColumn("baskets", F.lit(0)))
-        counts = candidates.groupBy("prefix", "item", "other").agg(F.expr("sum(baskets) AS baskets"))
+        counts = candidates.groupBy("prefix", "item", "other").agg(F.sum("baskets").alias("baskets"))
         if not self.has_giants:
             return counts
-        masks = sets.where("mask <> 0").select("prefix", "item", "mask")
-        return _with_shared_mask(counts, masks, ["prefix"]).withColumn("baskets", F.expr("baskets + bit_count(mask)"))
+        masks = sets.where(F.col("mask") != 0).select("prefix", "item", "mask")
+        masked = _with_shared_mask(counts, masks, ["prefix"])
+        return masked.withColumn("baskets", F.col("baskets") + F.bit_count("mask"))
 
     def _degrees_by_mask(self) -> DataFrame:
         """Items with one mask have the same company in the giants, so masks are paired instead of items."""
-        classes = materialize(self._masks.groupBy("mask").agg(F.expr("count(*) AS size")), "classes")
-        overlapping = self._pairs_in_giants(classes.selectExpr("mask", "mask AS item"), [], 1).selectExpr(
-            "stack(2, item, other, other, item) AS (mask, other)"
-        )
-        met = overlapping.unionByName(classes.selectExpr("mask", "mask AS other"))
+        classes = materialize(self._masks.groupBy("mask").agg(F.count("*").alias("size")), "classes")
+        overlapping = self._pairs_in_giants(classes.select("mask", F.col("mask").alias("item")), [], shared=1)
+        with_itself = classes.select("mask", F.col("mask").alias("other"))
+        met = overlapping.select(both_ways("item", "other").alias("mask", "other")).unionByName(with_itself)
+
+        # Both totals include the item itself, which is taken out again.
+        meetings = F.col("size") * F.bit_count(F.col("mask").bitwiseAND(F.col("other")))
         degrees = (
             lookup(met, classes.withColumnRenamed("mask", "other"), ["other"])
             .groupBy("mask")
-            .agg(F.expr("sum(size) - 1 AS neighbours"), F.expr("sum(size * bit_count(mask & other)) AS met"))
+            .agg((F.sum("size") - 1).alias("neighbours"), (F.sum(meetings) - F.bit_count("mask")).alias("strength"))
         )
-        return materialize(degrees.selectExpr("mask", "neighbours", "met - bit_count(mask) AS strength"), "degrees")
+        return materialize(degrees, "degrees")
 
     def _pairs_in_giants(self, items: DataFrame, context: list[str], shared: int) -> DataFrame:
         """Candidates among which are all pairs of ``items`` that share at least ``shared`` giants.
 
         Such a pair shares one that is not among the ``shared - 1`` largest of either item.
         """
-        giants = f"filter(sequence(0, {MASK_BITS - 1}), giant -> bit_get(mask, giant) = 1)"
-        members = items.selectExpr(*context, "item", f"explode(slice({giants}, {shared}, {MASK_BITS})) AS giant")
+        bits = F.sequence(F.lit(0), F.lit(MASK_BITS - 1))
+        giants = F.filter(bits, lambda giant: F.bit_get("mask", giant) == 1)
+        members = items.select(*context, "item", F.explode(F.slice(giants, shared, MASK_BITS)).alias("giant"))
         group = [*context, "giant"]
         tiled = lookup(members, self._tile_counts(members, group), group)
         return _pairs(tiled, group).select(*context, "item", "other").distinct()
 
     def _tile_counts(self, members: DataFrame, group: list[str]) -> DataFrame:
-        tiles = F.expr(f"int(ceil(count(*) / {self.tile_size})) AS tiles")
-        return members.groupBy(*group).agg(tiles).where("tiles > 1")
+        """The groups too large for one tile, with the number of ``tiles`` they need."""
+        tiles = F.ceil(F.count("*") / self.tile_size).cast("int")
+        return members.groupBy(*group).agg(tiles.alias("tiles")).where(F.col("tiles") > 1)
+
+
+def both_ways(first: str, second: str) -> Column:
+    """Two rows of two columns: the values as they are, and swapped."""
+    return F.stack(F.lit(2), first, second, second, first)
 
 
 def _pairs(members: DataFrame, group: list[str]) -> DataFrame:
     """``item`` < ``other`` within each group. ``tiles`` is the group's number of tiles, or null for one."""
-    meeting = [*group, "low", "high"]
+    tiles = F.coalesce("tiles", F.lit(1))
+    meeting = [*group, "low_tile", "high_tile"]
     placed = (
-        members.withColumn("own", F.expr("pmod(hash(item), nvl(tiles, 1))"))
-        .withColumn("partner", F.expr("explode(sequence(0, nvl(tiles, 1) - 1))"))
-        .selectExpr(*group, "tiles", "item", "own", "least(own, partner) AS low", "greatest(own, partner) AS high")
+        members.select(*group, "tiles", "item", F.pmod(F.hash("item"), tiles).alias("tile"))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), tiles - 1)))
+        .withColumns({"low_tile": F.least("tile", "partner"), "high_tile": F.greatest("tile", "partner")})
         .repartition(shuffle_partitions(members.sparkSession), *meeting)
     )
-    others = placed.selectExpr(*meeting, "item AS other", "own AS others_own")
-    met = placed.join(others.hint("merge"), meeting).where("item < other AND (low = high OR own <> others_own)")
+    others = placed.select(*meeting, F.col("item").alias("other"), F.col("tile").alias("other_tile"))
+    # Two items of one tile are present at all its meetings, but count only where the tile meets itself.
+    counts_here = (F.col("low_tile") == F.col("high_tile")) | (F.col("tile") != F.col("other_tile"))
+    met = placed.join(others.hint("merge"), meeting).where((F.col("item") < F.col("other")) & counts_here)
     return met.select(*group, "tiles", "item", "other")
 
 
 def _as_sets(pairs: DataFrame) -> DataFrame:
-    return pairs.selectExpr("* EXCEPT (prefix, item, other)", "array_append(prefix, item) AS prefix", "other AS item")
+    return pairs.withColumns({"prefix": F.array_append("prefix", F.col("item")), "item": F.col("other")}).drop("other")
 
 
 def _with_shared_mask(pairs: DataFrame, masks: DataFrame, context: list[str]) -> DataFrame:
-    others_masks = masks.withColumnsRenamed({"item": "other", "mask": "others_mask"})
-    both = lookup(lookup(pairs, masks, [*context, "item"]), others_masks, [*context, "other"])
-    return both.withColumn("mask", F.expr("nvl(mask & others_mask, 0)")).drop("others_mask")
+    """Add the ``mask`` of the giants that hold both ``item`` and ``other``."""
+    other_masks = masks.withColumnsRenamed({"item": "other", "mask": "other_mask"})
+    both = lookup(lookup(pairs, masks, [*context, "item"]), other_masks, [*context, "other"])
+    return both.withColumn("mask", F.zeroifnull(F.col("mask").bitwiseAND(F.col("other_mask")))).drop("other_mask")

@@ -4,22 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import date_literal
 from tillhouse.operators.frames import union_all
 from tillhouse.sources.scratch import materialize
 
 
-def on_every_day(daily: DataFrame, day: str, groups: Sequence[str] = (), spanning: str = "true") -> DataFrame:
+def days_spanned(rows: DataFrame, day: str) -> DataFrame:
+    """Every date from the least ``day`` of ``rows`` to the greatest; none if there is no date."""
+    return rows.agg(F.sequence(F.min(day), F.max(day)).alias("days")).select(F.explode("days").alias(day))
+
+
+def on_every_day(daily: DataFrame, day: str, groups: Sequence[str] = (), spanning: Column | None = None) -> DataFrame:
     """``daily`` plus one row of nulls per group and calendar day, to be aggregated together.
 
-    The calendar runs from the first to the last ``day`` of the rows that meet the SQL condition
-    ``spanning``; rows outside it are left out.
+    The calendar runs from the first to the last ``day`` of the rows that meet ``spanning``, by default
+    all of them. Rows outside it are left out.
     """
     daily = materialize(daily, "days")
-    span = daily.where(spanning).agg(F.min(day), F.max(day)).first()
-    first, last = (F.lit(end).cast("date") for end in span)
+    span = (daily if spanning is None else daily.where(spanning)).agg(F.min(day), F.max(day)).first()
+    first, last = map(date_literal, span)
     series = daily.select(*groups).distinct() if groups else daily.sparkSession.range(1, numPartitions=1)
     calendar = series.select(*groups, F.explode(F.sequence(first, last)).alias(day))
     return union_all([daily.where(F.col(day).between(first, last)), calendar])

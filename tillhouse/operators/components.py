@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,24 +18,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     gathered in one place.
     """
     edges = _simplified(edges)
-    labels = edges.selectExpr("a AS node", "b AS component")
-    for seed in count():
-        if edges.isEmpty():
-            break
-        merges = materialize(_merge_targets(edges, seed), "merges")
-        labels = _renamed(labels, "component", merges) if seed else merges.toDF("node", "component")
+    passes: list[DataFrame] = []
+    while not edges.isEmpty():
+        merges = materialize(_merge_targets(edges, seed=len(passes)), "merges")
         edges = _simplified(_renamed(_renamed(edges, "a", merges), "b", merges))
+        passes.append(merges)
+
+    labels = (passes[0] if passes else edges).toDF("node", "component")
+    for merges in passes[1:]:
+        labels = _renamed(labels, "component", merges)
     return labels.select("node", "component")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    return materialize(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "edges")
+    """Without loops, and each edge only once."""
+    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return materialize(ordered.where(F.col("a") != F.col("b")).distinct(), "edges")
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    ends = (f"named_struct('hash', xxhash64({seed}, {end}), 'node', {end})" for end in "ab")
-    offers = edges.selectExpr("explode(array(a, b)) AS node", f"least({', '.join(ends)}) AS offer")
-    return offers.groupBy("node").agg(F.expr("min(offer).node AS target"))
+    ends = (F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in ("a", "b"))
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
+    return offers.groupBy("node").agg(F.min("offer")["node"].alias("target"))
 
 
 def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:

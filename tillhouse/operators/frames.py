@@ -24,8 +24,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on ``keys`` in which null matches null."""
     renamed = {key: f"_right_{key}" for key in keys}
-    condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
-    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+    conditions = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence[object]], columns: str) -> DataFrame:
@@ -36,10 +36,13 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence[object]], columns:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """How many ways the session splits a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def concurrently[I, O](spark: SparkSession, action: Callable[[I], O], items: Iterable[I]) -> list[O]:
+def concurrently[Item, Result](
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
     """Submit the Spark jobs of ``action`` for all ``items`` side by side, and return results in order."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]

@@ -24,19 +24,21 @@ def heavy_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataF
     """
     if not SMALLEST_SHARE <= share <= 1:
         raise ValueError(f"share must lie between {SMALLEST_SHARE} and 1")
-    partial = (
-        rows.select(*columns, F.expr(f"spark_partition_id() % {_MERGE_GROUPS} AS _group"))
+    tracked = F.lit(TRACKED_VALUES)
+    summaries = (
+        rows.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("_group")
         .agg(
-            F.expr("count(*) AS _rows"),
-            *(F.expr(f"approx_top_k_accumulate({name}, {TRACKED_VALUES}) AS {name}") for name in columns),
+            F.count("*").alias("_rows"),
+            *(F.call_function("approx_top_k_accumulate", name, tracked).alias(name) for name in columns),
         )
+        .unpivot("_rows", list(columns), "column_name", "summary")
     )
-    top = f"approx_top_k_estimate(approx_top_k_combine(summary, {TRACKED_VALUES}), {math.ceil(1 / share) + 1})"
+    merged = F.call_function("approx_top_k_combine", "summary", tracked)
+    commonest = F.call_function("approx_top_k_estimate", merged, F.lit(math.ceil(1 / share) + 1))
     return (
-        partial.unpivot("_rows", list(columns), "column_name", "summary")
-        .groupBy("column_name")
-        .agg(F.expr(f"{top} AS top"), F.expr("sum(_rows) AS total_rows"))
-        .selectExpr("column_name", "inline(top) AS (value, estimated_rows)", "total_rows")
+        summaries.groupBy("column_name")
+        .agg(commonest.alias("commonest"), F.sum("_rows").alias("total_rows"))
+        .select("column_name", F.inline("commonest").alias("value", "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") >= F.col("total_rows") * share)
     )

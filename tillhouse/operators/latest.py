@@ -1,28 +1,25 @@
-"""Deduplication to the latest version of each key."""
+"""The latest version, or the first few rows, of each key.
+
+Spark runs a rank filter of this form on both sides of the shuffle. So each input partition sends only
+the wanted number of rows per key, however many the key has, and unused columns are never read.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Of each key, null being one, the row with the greatest ``order`` columns.
-
-    Spark runs a rank filter of this form on both sides of the shuffle. So each input partition
-    sends one row per key, however many versions the key has, and unused columns are never read.
-    """
-    newest_first = ", ".join(f"{column} DESC" for column in order)
-    rank = F.expr(f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {newest_first})")
-    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
-
+    """Of each key, null being one, the row with the greatest ``order`` columns."""
+    return first_per_key(rows, keys, [F.desc(column) for column in order], 1, "_position").drop("_position")
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
-    """The first ``count`` rows of each key under the SQL sort terms ``order``, with their ``position``.
 
-    As above, each input partition sends at most ``count`` rows per key.
-    """
-    position = F.expr(f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})")
-    return rows.withColumn("position", position).where(f"position <= {count:d}")
+def first_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, position: str = "position"
+) -> DataFrame:
+    """The first ``count`` rows of each key in ``order``, numbered from 1 in the column ``position``."""
+    ranking = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumn(position, F.row_number().over(ranking)).where(F.col(position) <= count)

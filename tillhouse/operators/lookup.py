@@ -1,55 +1,66 @@
-"""Many-to-one joins that hold up when the looked-up table is large and the keys are skewed."""
+"""Many-to-one joins that hold up when the looked-up table is large and the keys are skewed.
+
+Spark's adaptive skew handling is not enough here: it leaves a join alone if one side ends in an
+aggregation, as a deduplicated dimension does, or if the next step groups by the join key.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillhouse.functions.numbers import sum_or_zero
 from tillhouse.operators.frames import shuffle_partitions
 from tillhouse.operators.heavy_values import SMALLEST_SHARE, heavy_values
 
 # The most that is broadcast on the strength of a measurement, in uncompressed bytes.
-MEASURED_BROADCAST_LIMIT = 128 << 20
+MEASURED_BROADCAST_LIMIT = 64 << 20
 
 # A stream cannot be searched for hot keys in advance, so each of its keys is spread this many ways.
 _STREAM_SPREAD = 16
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", skewed_like: DataFrame | None = None
+) -> DataFrame:
     """Join ``rows`` to ``table``, which has one row per key, by a left, inner, semi or anti join.
 
     A table that is small enough is broadcast. Otherwise both sides are shuffled, the rows of hot
     keys (null among them) are salted across all tasks, and only their table rows are repeated.
+    Finding the hot keys takes one pass over them. If ``rows`` are costly to compute, name a cheaper
+    table with about the same keys as ``skewed_like``; it affects the balance, never the result.
     """
-    return prepare_lookup(rows, table, keys, how)(table)
+    return prepare_lookup(rows, table, keys, how, skewed_like)(table)
 
 
 def prepare_lookup(
-    rows: DataFrame, like: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame, sized_like: DataFrame, keys: Sequence[str], how: str = "left", skewed_like: DataFrame | None = None
 ) -> Callable[[DataFrame], DataFrame]:
-    """Choose once how to join ``rows`` to any table as large as ``like``, for joins in a loop."""
-    if fits_broadcast(like):
+    """Choose once how to join ``rows`` to any table as large as ``sized_like``, for joins in a loop."""
+    if fits_broadcast(sized_like):
         return lambda table: rows.join(F.broadcast(table), list(keys), how)
     if rows.isStreaming:
-        return lambda table: _salted_join(rows, table, keys, how, "true", _STREAM_SPREAD)
+        return lambda table: _salted_join(rows, table, keys, how, F.lit(True), _STREAM_SPREAD)
+
+    # A key is hot if it would fill half a shuffle partition by itself. At most 1 / share keys can.
     partitions = shuffle_partitions(rows.sparkSession)
-    fingerprint = f"xxhash64({', '.join(keys)})"
     share = max(0.5 / partitions, SMALLEST_SHARE)
-    hot = heavy_values(rows.selectExpr(f"{fingerprint} AS key"), ["key"], share).collect()
-    if not hot:
+    key_hash = F.xxhash64(*keys)
+    hashes = (rows if skewed_like is None else skewed_like).select(key_hash.alias("key"))
+    hot_hashes = [row.value for row in heavy_values(hashes, ["key"], share).collect()]
+    if not hot_hashes:
         return lambda table: rows.join(table, list(keys), how)
-    is_hot = f"{fingerprint} IN ({', '.join(f'{row.value}L' for row in hot)})"
-    return lambda table: _salted_join(rows, table, keys, how, is_hot, 4 * partitions)
+    return lambda table: _salted_join(rows, table, keys, how, key_hash.isin(hot_hashes), 4 * partitions)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether ``table`` may go to every executor.
 
-    It may if its files are within the session's broadcast threshold or, since that estimate is far
-    too high after a join or an aggregation, if it measures little enough. A negative threshold
+    It may if Spark's estimate is within the session's broadcast threshold or, since that estimate is
+    far too high after a join or an aggregation, if it measures little enough. A negative threshold
     forbids all broadcasts.
     """
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -57,22 +68,23 @@ def fits_broadcast(table: DataFrame) -> bool:
         return False
     if int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold:
         return True
-    row_bytes = " + ".join(["16L", *map(_bytes_of, table.schema)])
-    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= MEASURED_BROADCAST_LIMIT
+    row_bytes = sum(map(_bytes_of, table.schema), F.lit(16).cast("bigint"))
+    return table.agg(sum_or_zero(row_bytes)).first()[0] <= MEASURED_BROADCAST_LIMIT
 
 
-def _bytes_of(field: T.StructField) -> str:
+def _bytes_of(field: T.StructField) -> Column:
     if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-        return f"16 + coalesce(octet_length(`{field.name}`), 0)"
+        return F.zeroifnull(F.octet_length(field.name)) + 16
     if isinstance(field.dataType, T.AtomicType):
-        return "24" if isinstance(field.dataType, T.DecimalType) else "8"
-    return f"32 + 2 * coalesce(octet_length(to_json(`{field.name}`)), 0)"
+        return F.lit(24 if isinstance(field.dataType, T.DecimalType) else 8)
+    return F.zeroifnull(F.octet_length(F.to_json(field.name))) * 2 + 32
 
 
 def _salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, is_hot: str, spread: int
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, is_hot: Column, spread: int
 ) -> DataFrame:
     # Unlike a random number, the partition id is the same when a lost task runs again.
-    salted = rows.withColumn("_salt", F.expr(f"IF({is_hot}, spark_partition_id() % {spread}, 0)"))
-    repeated = table.withColumn("_salt", F.expr(f"explode(sequence(0, IF({is_hot}, {spread - 1}, 0)))"))
+    salt = F.when(is_hot, F.spark_partition_id() % spread).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, spread - 1).otherwise(0)))
+    salted, repeated = rows.withColumn("_salt", salt), table.withColumn("_salt", every_salt)
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")

@@ -12,7 +12,7 @@ from tillhouse.sources.scratch import materialize
 
 
 def running_totals(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], amounts: Mapping[str, str]
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], amounts: Mapping[str, Column | str]
 ) -> DataFrame:
     """Add ``running_<name>`` (through each row) and ``total_<name>`` (of its group) for each amount.
 
@@ -20,12 +20,11 @@ def running_totals(
     size; each range is summed up on its own and starts from the total of the ranges before it.
     ``order`` must leave no ties within a group, and amounts must not be null.
     """
+    # The ranges come from a sample, so they are stored: both passes below must see the same ones.
     ranged = rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id())
     ranged = materialize(ranged, "ranges")
 
-    subtotals = ranged.groupBy(*groups, "_range").agg(
-        *(F.expr(f"sum({amount})").alias(name) for name, amount in amounts.items())
-    )
+    subtotals = ranged.groupBy(*groups, "_range").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
     ranges = Window.partitionBy(*groups).orderBy("_range")
     earlier = ranges.rowsBetween(Window.unboundedPreceding, -1)
     whole = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -37,12 +36,10 @@ def running_totals(
     )
 
     so_far = Window.partitionBy(*groups, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return join_nulls_equal(ranged, starts, [*groups, "_range"]).withColumns(
-        {
-            f"running_{name}": F.col(f"running_{name}") + F.sum(F.expr(amount)).over(so_far)
-            for name, amount in amounts.items()
-        }
-    )
+    running = {
+        f"running_{name}": F.col(f"running_{name}") + F.sum(amount).over(so_far) for name, amount in amounts.items()
+    }
+    return join_nulls_equal(ranged, starts, [*groups, "_range"]).withColumns(running).drop("_range")
 
 
 def cumulative_counts(counts: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
@@ -52,4 +49,4 @@ def cumulative_counts(counts: DataFrame, groups: Sequence[str], value: str) -> D
 
 def exact_percentile(value: str, percent: int) -> Column:
     """Aggregate over :func:`cumulative_counts`: the value at position ``ceil(percent * n / 100)``."""
-    return F.expr(f"min({value}) FILTER (WHERE running_rows * 100 >= total_rows * {percent})")
+    return F.min(F.when(F.col("running_rows") * 100 >= F.col("total_rows") * percent, F.col(value)))

@@ -3,21 +3,20 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
-from tillhouse.errors import MissingTableError
+from tillhouse.errors import SPARK_ERRORS, MissingTableError, summary_of
 from tillhouse.models.lineage import MODELS, STAGES, Model, TableReader
 from tillhouse.operators.frames import concurrently
 from tillhouse.plans.report import BuildReport
 from tillhouse.plans.runs import Run, Status
 from tillhouse.quality.checks import ERROR, WARN, Check, run_checks
 from tillhouse.quality.rules import ALL_CHECKS
-from tillhouse.sources.ingest import Source, next_load_id, stamp
-from tillhouse.sources.schemas import ENTITIES, Entity
+from tillhouse.sources.ingest import Source, next_load_id, stamped_snapshots
+from tillhouse.sources.schemas import ENTITIES
 from tillhouse.sources.warehouse import Warehouse, layer_of
 
 MODEL_LAYERS = ("silver", "gold")
@@ -42,9 +41,9 @@ def refresh_warehouse(
     all other tables go ahead. Calling again with ``resume`` does only what is left.
     """
     with Run(warehouse, [*(entity.bronze for entity in ENTITIES), *MODELS], resume, take_over) as run:
-        build = _Build(warehouse, warehouse.read, run, retries)
-        build.load(source)
-        return build.models()
+        build = _Build(warehouse, run, retries, inputs={})
+        build.load_bronze(source)
+        return build.build_models()
 
 
 def build_warehouse(
@@ -69,84 +68,89 @@ def build_warehouse(
         raise MissingTableError(f"Build the silver layer first; missing: {', '.join(missing)}")
     bronze = {name: read_bronze(name) for name in outside if name not in MODELS}
     with Run(warehouse, selected, resume, take_over) as run:
-        return _Build(warehouse, bronze.__getitem__, run, retries).models()
+        return _Build(warehouse, run, retries, inputs=bronze).build_models()
 
 
 class _Build:
-    def __init__(self, warehouse: Warehouse, read_bronze: TableReader, run: Run, retries: int):
-        self.spark = warehouse.spark
-        self.warehouse = warehouse
-        self.read_bronze = read_bronze
-        self.run = run
-        self.retries = retries
-        self.stored: dict[str, DataFrame] = {}
-
-    def read(self, name: str) -> DataFrame:
-        if name in self.stored:
-            return self.stored[name]
-        return self.warehouse.read(name) if name in MODELS else self.read_bronze(name)
-
-    def load(self, source: Source) -> None:
-        """Replace the bronze tables that this refresh has not loaded yet."""
-        due = [entity for entity in ENTITIES if self.run.status(entity.bronze) in _NOT_STORED]
-        snapshots = dict(zip(due, concurrently(self.spark, source.snapshot, due), strict=True))
-        load_id = self.run.load_id = self.run.load_id or next_load_id(self.warehouse)
-
-        def load_table(entity: Entity) -> None:
-            self._store(entity.bronze, lambda: stamp(snapshots[entity], load_id), Status.PASSED)
-
-        concurrently(self.spark, load_table, due)
-
-    def models(self) -> BuildReport:
+    """The work of one run. Tables are read from ``inputs`` if they are there, else from the warehouse."""
+
+    def __init__(self, warehouse: Warehouse, run: Run, retries: int, inputs: Mapping[str, DataFrame]):
+        self._spark = warehouse.spark
+        self._warehouse = warehouse
+        self._run = run
+        self._retries = retries
+        self._opened = dict(inputs)
+
+    def load_bronze(self, source: Source) -> None:
+        """Replace the bronze tables that this refresh has not loaded yet, all under one load id."""
+        state = self._run.state
+        state.load_id = state.load_id or next_load_id(self._warehouse)
+        due = [entity for entity in ENTITIES if self._run.status(entity.bronze) in _NOT_STORED]
+        bronze = stamped_snapshots(source, due, state.load_id)
+        concurrently(self._spark, lambda name: self._store(name, lambda: bronze[name], Status.PASSED), bronze)
+
+    def build_models(self) -> BuildReport:
+        """Store the models of each stage side by side, then run all their checks as one job."""
         for stage in STAGES:
-            models = [model for model in stage if model.name in self.run.tables]
-            concurrently(self.spark, self._store_model, self._pass_gate(models))
-            self._check([model.name for model in models if self.run.status(model.name) == Status.UNCHECKED])
-        return BuildReport(self.warehouse, dict(self.run.tables))
+            models = [model for model in stage if model.name in self._run.state.tables]
+            concurrently(self._spark, self._store_model, self._pass_gate(models))
+            self._check([model.name for model in models if self._run.status(model.name) == Status.UNCHECKED])
+
+        report = BuildReport(self._warehouse, dict(self._run.state.tables))
+        if report.succeeded:
+            _log.info("The build of %s succeeded", self._warehouse.path)
+        else:
+            _log.warning("The build of %s did not succeed", self._warehouse.path)
+        return report
+
+    def _read(self, name: str) -> DataFrame:
+        return self._opened[name] if name in self._opened else self._warehouse.read(name)
 
     def _pass_gate(self, models: Sequence[Model]) -> list[Model]:
         """Skip the models below a failure, and return those whose parents have all passed."""
-        due = {m: set(map(self.run.status, m.parents)) for m in models if self.run.status(m.name) in _NOT_STORED}
-        blocked = [model for model, parents in due.items() if parents & {Status.FAILED, Status.SKIPPED}]
-        self.run.record({model.name: {"status": Status.SKIPPED} for model in blocked})
-        return [model for model, parents in due.items() if parents == {Status.PASSED}]
+        due = [model for model in models if self._run.status(model.name) in _NOT_STORED]
+        parents = {model: set(map(self._run.status, model.parents)) for model in due}
+        blocked = [model for model in due if parents[model] & {Status.FAILED, Status.SKIPPED}]
+        self._run.record({model.name: {"status": Status.SKIPPED} for model in blocked})
+        return [model for model in due if parents[model] == {Status.PASSED}]
 
     def _store_model(self, model: Model) -> None:
-        self._store(model.name, lambda: model.derive(self.read), Status.UNCHECKED)
+        self._store(model.name, lambda: model.derive(self._read), Status.UNCHECKED)
 
     def _store(self, name: str, rows: Callable[[], DataFrame], status: Status) -> None:
-        for _ in range(1 + self.retries):
-            attempt = {"attempts": self.run.tables[name].attempts + 1}
+        """Write one table, which then has ``status``, or is broken if every attempt raises an error."""
+        state = self._run.state
+        for _ in range(1 + self._retries):
+            attempts = state.tables[name].attempts + 1
             try:
-                self.stored[name] = self.warehouse.replace(name, rows(), load_id=self.run.load_id)
-            except (PySparkException, Py4JJavaError, OSError) as error:
-                problem = " ".join(str(error).splitlines()[:2])
-                _log.warning("Attempt %d to store %s broke: %s", attempt["attempts"], name, problem)
-                self.run.record({name: {**attempt, "status": Status.BROKEN, "problem": problem}})
+                self._opened[name] = self._warehouse.replace(name, rows(), load_id=state.load_id)
+            except (*SPARK_ERRORS, OSError) as error:
+                _log.warning("Attempt %d to store %s broke: %s", attempts, name, summary_of(error))
+                self._run.record({name: {"status": Status.BROKEN, "attempts": attempts, "problem": summary_of(error)}})
             else:
-                built = {"built_in_run": self.run.number, "version": self.warehouse.table(name).version().number}
-                self.run.record({name: {**attempt, **built, "status": status, "problem": None}})
+                _log.info("Stored %s", name)
+                built = {"built_in_run": state.run_number, "version": self._warehouse.table(name).version().number}
+                self._run.record({name: {"status": status, "attempts": attempts, "problem": None, **built}})
                 return
 
     def _check(self, names: Sequence[str]) -> None:
         """Settle the named models, except those with a check that needs a table not stored yet."""
-        suites = {name: self._checks_of(name) for name in names}
-        suites = {name: checks for name, checks in suites.items() if all(map(self._can_run, checks))}
-        if not suites:
+        ready = [name for name in names if all(map(self._can_run, self._checks_of(name)))]
+        if not ready:
             return
-        results = run_checks(self.read, [check for checks in suites.values() for check in checks])
-        findings = results.where("failures > 0").collect()
-        self.run.record({name: _verdict([row for row in findings if row.model == name]) for name in suites})
+        results = run_checks(self._read, [check for name in ready for check in self._checks_of(name)])
+        findings = results.where(F.col("failures") > 0).collect()
+        self._run.record({name: _verdict(sorted(row for row in findings if row.model == name)) for name in ready})
 
     def _checks_of(self, name: str) -> list[Check]:
         own = (check for check in ALL_CHECKS if check.model == name)
-        return [check for check in own if Status.SKIPPED not in map(self.run.status, check.models)]
+        return [check for check in own if Status.SKIPPED not in map(self._run.status, check.models)]
 
     def _can_run(self, check: Check) -> bool:
-        return all(self.run.status(model) not in _NOT_STORED for model in check.models)
+        return all(self._run.status(model) not in _NOT_STORED for model in check.models)
 
 
-def _verdict(findings: list) -> dict[str, object]:
+def _verdict(findings: Sequence[Row]) -> dict[str, object]:
     severities = [row.severity for row in findings]
     details = (f"{row.test}({row.column_name}): {row.failures}" for row in findings)
     return {

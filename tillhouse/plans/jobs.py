@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models.star import bronze_reader
 from tillhouse.plans.build import MODEL_LAYERS, build_warehouse, refresh_warehouse
 from tillhouse.plans.report import BuildReport
+from tillhouse.sources.catalog import publish
 from tillhouse.sources.ingest import bronze_summary, ingest
 from tillhouse.sources.inputs import InputFolder
 from tillhouse.sources.warehouse import Warehouse
 
-_OUTCOME = ("layer", "status", "row_count", "failed_checks", "warned_checks")
-
-_log = logging.getLogger(__name__)
+_OUTCOME = ("table_name", "layer", "status", "row_count", "failed_checks", "warned_checks")
 
 
 def ingest_bronze_replace(
@@ -29,28 +26,23 @@ def ingest_bronze_replace(
 
 
 def warehouse_daily_refresh(spark: SparkSession, location: str, destination: str | None = None) -> DataFrame:
-    """Go from the source tables to checked marts, and report on all eighteen tables."""
+    """Go from the source tables to checked marts, publish them for SQL, and report on all eighteen tables."""
     report = refresh_warehouse(InputFolder(spark, location), Warehouse.at(spark, destination))
-    return _announced(report).select("table_name", *_OUTCOME, "revenue")
+    publish(report.warehouse, report.stored_tables)
+    return report.to_frame().select(*_OUTCOME, "revenue")
 
 
 def warehouse_build_gated(spark: SparkSession, location: str, destination: str | None = None) -> DataFrame:
     """Build all models from bronze tables, skipping whatever depends on one that failed its checks."""
-    report = build_warehouse(bronze_reader(spark, location), Warehouse.at(spark, destination))
-    return _announced(report).selectExpr("table_name AS model", *_OUTCOME)
+    return _model_outcomes(build_warehouse(bronze_reader(spark, location), Warehouse.at(spark, destination)))
 
 
 def warehouse_build_by_layer(spark: SparkSession, location: str, destination: str | None = None) -> DataFrame:
     """Build silver in one run and gold in the next, so that failures in silver do not hold gold back."""
     warehouse, read_bronze = Warehouse.at(spark, destination), bronze_reader(spark, location)
     silver, gold = (build_warehouse(read_bronze, warehouse, [layer]) for layer in MODEL_LAYERS)
-    report = BuildReport(warehouse, silver.tables | gold.tables)
-    return _announced(report).selectExpr("table_name AS model", *_OUTCOME)
+    return _model_outcomes(BuildReport(warehouse, silver.tables | gold.tables))
 
 
-def _announced(report: BuildReport) -> DataFrame:
-    if report.succeeded:
-        _log.info("The build of %s succeeded", report.warehouse.root.path)
-    else:
-        _log.warning("The build of %s did not succeed", report.warehouse.root.path)
-    return report.to_frame()
+def _model_outcomes(report: BuildReport) -> DataFrame:
+    return report.to_frame().select(*_OUTCOME).withColumnRenamed("table_name", "model")

@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import MONEY_TOTAL, money_sum
-from tillhouse.operators.frames import local_frame, union_all
-from tillhouse.plans.runs import FINAL, Progress, Status
+from tillhouse.operators.frames import concurrently, local_frame, union_all
+from tillhouse.plans.runs import Progress, Status
 from tillhouse.sources.warehouse import Warehouse, layer_of
 
 _REVENUE_COLUMNS = ("sales", "revenue", "lifetime_revenue")
 
+_PROGRESS_COLUMNS = (
+    "status string, attempts int, built_in_run int, version int, failed_checks int, warned_checks int, problem string"
+)
+
 
 @dataclass(frozen=True)
 class BuildReport:
+    """The outcome of a build. Failed checks and broken writes appear here, not as exceptions."""
+
     warehouse: Warehouse
     tables: dict[str, Progress]
 
@@ -27,35 +33,32 @@ class BuildReport:
 
     @property
     def finished(self) -> bool:
-        """Whether nothing is left for a resumed run to do. Failed checks are not tried again."""
-        return all(progress.status in FINAL for progress in self.tables.values())
+        """Whether nothing is left for a resumed run to do."""
+        return all(progress.is_final for progress in self.tables.values())
+
+    @property
+    def stored_tables(self) -> list[str]:
+        """The tables that the build wrote, whatever their checks said."""
+        return [name for name, progress in self.tables.items() if progress.version]
 
     def to_frame(self) -> DataFrame:
         """Each table's progress, with ``row_count`` and ``revenue`` measured on what the build stored."""
-        progress = local_frame(
-            self.warehouse.spark,
-            [
-                (name, layer_of(name), str(p.status), p.failed_checks, p.warned_checks)
-                + (p.built_in_run, p.attempts, p.problem)
-                for name, p in self.tables.items()
-            ],
-            "table_name string, layer string, status string, failed_checks int, warned_checks int,"
-            " built_in_run int, attempts int, problem string",
-        )
-        # Each table also has a row that counts for nothing, so that an empty one is measured too.
-        blanks = progress.selectExpr(
-            "table_name", "IF(built_in_run IS NULL, NULL, 0) AS n", f"CAST(NULL AS {MONEY_TOTAL}) AS revenue"
-        )
-        stored = [self._amounts(name, p.version) for name, p in self.tables.items() if p.version]
+        spark = self.warehouse.spark
+        rows = [(name, layer_of(name), *astuple(progress)) for name, progress in self.tables.items()]
+        progress = local_frame(spark, rows, f"table_name string, layer string, {_PROGRESS_COLUMNS}")
+
+        nothing = local_frame(spark, [], f"table_name string, revenue {MONEY_TOTAL}")
+        stored = concurrently(spark, self._amounts, self.stored_tables)
         measured = (
-            union_all([blanks, *stored])
+            union_all([nothing, *stored])
             .groupBy("table_name")
-            .agg(F.expr("sum(n) AS row_count"), money_sum("revenue").alias("revenue"))
+            .agg(F.count("*").alias("row_count"), money_sum("revenue").alias("revenue"))
         )
-        return progress.join(measured, "table_name")
+        row_count = F.when(F.isnotnull("version"), F.zeroifnull("row_count"))
+        return progress.join(measured, "table_name", "left").withColumn("row_count", row_count)
 
-    def _amounts(self, name: str, version: int) -> DataFrame:
+    def _amounts(self, name: str) -> DataFrame:
         table = self.warehouse.table(name)
-        rows = table.read(version=table.version(version))
-        revenue = next((column for column in _REVENUE_COLUMNS if column in rows.columns), "NULL")
-        return rows.selectExpr(f"'{name}' AS table_name", "1 AS n", f"CAST({revenue} AS {MONEY_TOTAL}) AS revenue")
+        rows = table.read(version=table.version(self.tables[name].version))
+        revenue = next((F.col(column) for column in _REVENUE_COLUMNS if column in rows.columns), F.lit(None))
+        return rows.select(F.lit(name).alias("table_name"), revenue.cast(MONEY_TOTAL).alias("revenue"))

@@ -1,8 +1,13 @@
-"""The record of a build, kept in the warehouse so that it outlives the run."""
+"""The record of a build, kept in the warehouse so that it outlives the run.
+
+Each run has a numbered folder under ``_runs``, with a file for its start, one for its end, and one for
+every change to the progress of its tables.
+"""
 
 from __future__ import annotations
 
 import threading
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
 from enum import StrEnum
@@ -11,27 +16,21 @@ from typing import Any, Self
 from tillhouse.errors import ConcurrentWriteError
 from tillhouse.sources.warehouse import Warehouse
 
+_RUNS = "_runs"
+
 
 class Status(StrEnum):
-    WAITING = "waiting"
-    BROKEN = "broken"
-    UNCHECKED = "unchecked"
+    WAITING = "waiting"  # Not stored yet.
+    BROKEN = "broken"  # The last attempt to store it raised an error.
+    UNCHECKED = "unchecked"  # Stored, but its checks have not run yet.
     PASSED = "passed"
-    FAILED = "failed"
-    SKIPPED = "skipped"
-
-
-# A table in any other state is taken up again when the run is resumed.
-FINAL = frozenset({Status.PASSED, Status.FAILED, Status.SKIPPED})
+    FAILED = "failed"  # Stored, and an error check found failures.
+    SKIPPED = "skipped"  # Not built, because a parent failed or was skipped.
 
 
 @dataclass(frozen=True)
 class Progress:
-    """How far one table has come.
-
-    ``failed`` means that it was stored but an error check found failures; ``broken``, that it could
-    not be stored; ``skipped``, that a parent failed or was skipped.
-    """
+    """How far one table has come. ``version`` is the table's version that the build stored."""
 
     status: str = Status.WAITING
     attempts: int = 0
@@ -41,33 +40,55 @@ class Progress:
     warned_checks: int | None = None
     problem: str | None = None
 
+    @property
+    def is_final(self) -> bool:
+        """Whether a resumed run leaves the table alone. Failed checks are not tried again."""
+        return self.status in (Status.PASSED, Status.FAILED, Status.SKIPPED)
+
+
+@dataclass
+class BuildState:
+    """The progress of one build, and the ``run_number`` of the run that is working on it."""
+
+    tables: dict[str, Progress]
+    run_number: int = 1
+    load_id: str | None = None
+
+
+def last_state(warehouse: Warehouse) -> BuildState | None:
+    """The state that was saved last by any run."""
+    runs = warehouse.root / _RUNS
+    for folder in (runs / name for name in reversed(runs.children())):
+        if saves := [name for name in folder.children() if name.startswith("progress-")]:
+            saved = folder.read_json(saves[-1])
+            tables = {name: Progress(**values) for name, values in saved.pop("tables").items()}
+            return BuildState(tables, **saved)
+    return None
+
 
 class Run:
     """The one run that may change a warehouse, for the length of a ``with`` block.
 
-    With ``resume``, it continues the last run if that left work unfinished. ``take_over`` is for
-    when the last run's process died and so never recorded its end.
+    With ``resume``, it continues the last run if that left work on the same tables unfinished.
+    ``take_over`` is for when the last run's process died and so never recorded its end.
     """
 
-    def __init__(self, warehouse: Warehouse, tables: list[str], resume: bool = False, take_over: bool = False):
-        self.tables = dict.fromkeys(tables, Progress())
-        self.number = 1
-        self.load_id: str | None = None
-        self._runs = warehouse.root / "_runs"
+    def __init__(self, warehouse: Warehouse, tables: Iterable[str], resume: bool = False, take_over: bool = False):
+        self.state = BuildState(dict.fromkeys(tables, Progress()))
+        self._warehouse = warehouse
         self._resume = resume
         self._take_over = take_over
         self._saves = 0
         self._lock = threading.Lock()
 
     def __enter__(self) -> Self:
-        earlier = self._runs.children()
-        if earlier and not self._take_over and "ended.json" not in (self._runs / earlier[-1]).children():
-            raise ConcurrentWriteError(
-                f"Run {earlier[-1]} in {self._runs.path} is still active; take over only if it has died"
-            )
+        runs = self._warehouse.root / _RUNS
+        last = max(runs.children(), default=None)
+        if last and not self._take_over and "ended.json" not in (runs / last).children():
+            raise ConcurrentWriteError(f"Run {last} in {runs.path} is still active; take over only if it has died")
         if self._resume:
-            self._restore(earlier)
-        self._folder = self._runs / f"{int(earlier[-1]) + 1 if earlier else 1:08d}"
+            self._restore()
+        self._folder = runs / f"{int(last or 0) + 1:08d}"
         self._folder.create_json("started.json", {"at": datetime.now(UTC).isoformat()})
         return self
 
@@ -76,26 +97,21 @@ class Run:
 
     def status(self, name: str) -> str:
         """Tables outside the run are taken as they are stored, so they count as passed."""
-        return self.tables[name].status if name in self.tables else Status.PASSED
+        return self.state.tables[name].status if name in self.state.tables else Status.PASSED
 
     def record(self, changes: dict[str, dict[str, Any]]) -> None:
-        """Change the progress of some tables, and save that of all."""
+        """Change fields of the progress of some tables, and save that of all."""
         if not changes:
             return
         with self._lock:
             for name, values in changes.items():
-                self.tables[name] = replace(self.tables[name], **values)
+                self.state.tables[name] = replace(self.state.tables[name], **values)
             self._saves += 1
-            tables = {name: asdict(progress) for name, progress in self.tables.items()}
-            state = {"number": self.number, "load_id": self.load_id, "tables": tables}
-            self._folder.create_json(f"progress-{self._saves:06d}.json", state)
-
-    def _restore(self, earlier: list[str]) -> None:
-        for folder in (self._runs / name for name in reversed(earlier)):
-            if saves := [name for name in folder.children() if name.startswith("progress-")]:
-                state = folder.read_json(saves[-1])
-                tables = {name: Progress(**values) for name, values in state["tables"].items()}
-                unfinished = any(progress.status not in FINAL for progress in tables.values())
-                if unfinished and tables.keys() == self.tables.keys():
-                    self.tables, self.number, self.load_id = tables, state["number"] + 1, state["load_id"]
-                return
+            self._folder.create_json(f"progress-{self._saves:06d}.json", asdict(self.state))
+
+    def _restore(self) -> None:
+        earlier = last_state(self._warehouse)
+        if earlier is None or earlier.tables.keys() != self.state.tables.keys():
+            return
+        if not all(progress.is_final for progress in earlier.tables.values()):
+            self.state = replace(earlier, run_number=earlier.run_number + 1)

@@ -1,140 +1,147 @@
 """Data checks, and a runner that evaluates any number of them in one scan per model.
 
-Every check is a question about how often values occur in some columns. The runner counts the values
-of all columns in one aggregation, with columns that a check compares counted side by side. So a
-foreign key is checked without a join, and a dominant value is counted before it is shuffled.
+Every check names some suspect values and says when one of them fails. The runner counts the suspects
+of all checks in one aggregation. So a foreign key is checked without a join, a dominant value is
+counted before it is shuffled, and a row that no check suspects is not shuffled at all.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.numbers import sum_or_zero
 from tillhouse.models.lineage import TableReader
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import local_frame, union_all
 
 ERROR = "error"
 WARN = "warn"
 
+CHECK_COLUMNS = ("model", "column_name", "test", "severity")
+
 
 class Values(NamedTuple):
-    """A column of a model, or an expression over its rows."""
+    """The non-null values of an SQL ``expression`` in the rows of ``model`` that meet ``condition``."""
 
     model: str
     expression: str
+    condition: str = "true"
 
 
 @dataclass(frozen=True)
 class Check:
     """One declared check.
 
-    ``failures`` is SQL for the failures that one distinct ``value`` (as text) causes. In it ``{0}``,
-    ``{1}``, ... stand for the number of rows holding that value in each of ``reads``.
+    One of its ``suspects`` fails if more than ``allowed_rows`` hold it and it is not found in
+    ``parent``. It then counts once, or with ``counts_rows`` once for each row that holds it.
     """
 
     model: str
     column_name: str
     test: str
-    reads: tuple[Values, ...]
-    failures: str
+    suspects: tuple[Values, ...]
+    parent: Values | None = None
+    allowed_rows: int = 0
+    counts_rows: bool = True
     severity: str = ERROR
 
     @property
     def models(self) -> set[str]:
         """All models that must exist for the check to run."""
-        return {values.model for values in self.reads}
+        return {values.model for values in (*self.suspects, self.parent) if values}
 
 
 def not_null(model: str, column: str) -> Check:
     """Counts the rows in which ``column`` is null."""
-    return Check(model, column, "not_null", (Values(model, column),), "IF(value IS NULL, {0}, 0)")
+    return Check(model, column, "not_null", (Values(model, "'(null)'", f"{column} IS NULL"),))
 
 
-def unique(model: str, column: str, together_with: Values | None = None) -> Check:
-    """Counts the non-null values that occur more than once, optionally across a second column too."""
-    reads = (Values(model, column), *([together_with] if together_with else []))
-    occurrences = "{0} + {1}" if together_with else "{0}"
-    return Check(model, column, "unique", reads, f"IF(value IS NOT NULL AND {occurrences} > 1, 1, 0)")
+def unique(model: str, column: str, *together_with: Values) -> Check:
+    """Counts the non-null values that occur more than once in ``column`` and any other values together."""
+    return Check(model, column, "unique", (Values(model, column), *together_with), allowed_rows=1, counts_rows=False)
 
 
 def accepted_values(model: str, column: str, accepted: Sequence[str | bool]) -> Check:
     """Counts the distinct non-null values outside ``accepted``."""
-    others = Values(model, f"IF({column} IN ({', '.join(map(repr, accepted))}), NULL, {column})")
-    return Check(model, column, "accepted_values", (others,), "IF(value IS NOT NULL, 1, 0)")
+    others = Values(model, column, f"{column} NOT IN ({', '.join(map(repr, accepted))})")
+    return Check(model, column, "accepted_values", (others,), counts_rows=False)
 
 
 def relationships(model: str, column: str, parent: Values, severity: str = ERROR) -> Check:
     """Counts the rows whose non-null value does not occur in ``parent``."""
-    failures = "IF(value IS NOT NULL AND {1} = 0, {0}, 0)"
-    return Check(model, column, "relationships", (Values(model, column), parent), failures, severity)
+    return Check(model, column, "relationships", (Values(model, column),), parent, severity=severity)
 
 
-def no_rows_where(model: str, test: str, condition: str) -> Check:
-    """Counts the rows for which the SQL ``condition`` is true."""
-    return Check(model, "*", test, (Values(model, condition),), "IF(value = 'true', {0}, 0)")
+def no_rows_where(model: str, test: str, conditions: dict[str, str]) -> Check:
+    """Counts the rows for which any of the named SQL ``conditions`` is true."""
+    broken = ", ".join(f"IF({condition}, {name!r}, NULL)" for name, condition in conditions.items())
+    return Check(model, "*", test, (Values(model, f"concat_ws(',', {broken})", " OR ".join(conditions.values())),))
 
 
 def run_checks(read: TableReader, checks: Sequence[Check]) -> DataFrame:
     """One row per check: ``model``, ``column_name``, ``test``, ``severity`` and ``failures``."""
-    places = _places(checks)
-    models = dict.fromkeys(values.model for values in places)
-    occurrences = union_all(_occurrences(read(model), model, places) for model in models)
-    slots = range(max(place.slot for place in places.values()) + 1)
-    counts = occurrences.groupBy("domain", "value").agg(
-        *(F.expr(f"count_if(slot = {slot}) AS rows_{slot}") for slot in slots)
+    failing = failing_values(read, checks)
+    return (
+        union_all([_declarations(failing.sparkSession, checks), failing])
+        .groupBy(*CHECK_COLUMNS)
+        .agg(sum_or_zero("failures").alias("failures"))
     )
 
-    def result(check: Check) -> str:
-        failures = check.failures.format(*(f"rows_{places[values].slot}" for values in check.reads))
-        total = f"coalesce(sum(IF(domain = {places[check.reads[0]].domain}, {failures}, 0)), 0)"
-        return f"{check.model!r}, {check.column_name!r}, {check.test!r}, {check.severity!r}, {total}"
 
-    results = ", ".join(f"struct({result(check)})" for check in checks)
-    return counts.selectExpr(f"array({results}) AS results").selectExpr(
-        "inline(results) AS (model, column_name, test, severity, failures)"
+def failing_values(read: TableReader, checks: Sequence[Check]) -> DataFrame:
+    """One row per check and failing ``value``, as text, with its ``row_count`` and ``failures``."""
+    tallies = (
+        union_all(_sightings(read, checks))
+        .groupBy("check_number", "value")
+        .agg(F.count_if(~F.col("in_parent")).alias("row_count"), F.bool_or("in_parent").alias("in_parent"))
+    )
+    return (
+        tallies.join(F.broadcast(_declarations(tallies.sparkSession, checks)), "check_number")
+        .where((F.col("row_count") > F.col("allowed_rows")) & ~F.col("in_parent"))
+        .withColumn("failures", F.when(F.col("counts_rows"), F.col("row_count")).otherwise(1))
+        .select(*CHECK_COLUMNS, "value", "row_count", "failures")
     )
 
 
 def verdicts(results: DataFrame) -> DataFrame:
     """Per model, how many checks passed, warned and failed, and whether the whole run is fine."""
+    has_failures = F.col("failures") > 0
     per_model = results.groupBy("model").agg(
-        F.expr("int(count(*)) AS checks"),
-        F.expr("int(count_if(failures = 0)) AS passed"),
-        F.expr(f"int(count_if(failures > 0 AND severity = '{WARN}')) AS warned"),
-        F.expr(f"int(count_if(failures > 0 AND severity = '{ERROR}')) AS failed"),
-        F.expr("sum(failures) AS failures"),
+        F.count("*").cast("int").alias("checks"),
+        F.count_if(~has_failures).cast("int").alias("passed"),
+        F.count_if(has_failures & (F.col("severity") == WARN)).cast("int").alias("warned"),
+        F.count_if(has_failures & (F.col("severity") == ERROR)).cast("int").alias("failed"),
+        F.sum("failures").alias("failures"),
+    )
+    # This window sees one row per model.
+    return per_model.withColumn("run_ok", F.sum("failed").over(Window.partitionBy()) == 0)
+
+
+def _declarations(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
+    return local_frame(
+        spark,
+        [
+            (number, check.model, check.column_name, check.test, check.severity, check.allowed_rows, check.counts_rows)
+            for number, check in enumerate(checks)
+        ],
+        "check_number int, model string, column_name string, test string, severity string,"
+        " allowed_rows int, counts_rows boolean",
     )
-    return per_model.withColumn("run_ok", F.expr("sum(failed) OVER () = 0"))
-
-
-class _Place(NamedTuple):
-    """Columns whose values are compared share a domain, and have one slot each in it."""
-
-    domain: int
-    slot: int
-
-
-def _places(checks: Sequence[Check]) -> dict[Values, _Place]:
-    domains: list[set[Values]] = []
-    for check in checks:
-        related = [domain for domain in domains if not domain.isdisjoint(check.reads)]
-        domains = [domain for domain in domains if domain not in related]
-        domains.append(set(check.reads).union(*related))
-    return {
-        values: _Place(number, slot)
-        for number, domain in enumerate(domains)
-        for slot, values in enumerate(sorted(domain))
-    }
 
 
-def _occurrences(rows: DataFrame, model: str, places: dict[Values, _Place]) -> DataFrame:
-    cells = ", ".join(
-        f"struct({place.domain}, {place.slot}, CAST({values.expression} AS STRING) AS value)"
-        for values, place in places.items()
-        if values.model == model
-    )
-    return rows.selectExpr(f"inline(array({cells})) AS (domain, slot, value)")
+def _sightings(read: TableReader, checks: Sequence[Check]) -> Iterator[DataFrame]:
+    """For each model, the values that any check needs of it: ``check_number``, ``in_parent``, ``value``."""
+    needed = [(number, False, values) for number, check in enumerate(checks) for values in check.suspects]
+    needed += [(number, True, check.parent) for number, check in enumerate(checks) if check.parent]
+    for model in dict.fromkeys(values.model for _, _, values in needed):
+        cells = [
+            f"{number}, {in_parent}, IF({values.condition}, CAST({values.expression} AS STRING), NULL)"
+            for number, in_parent, values in needed
+            if values.model == model
+        ]
+        stacked = read(model).selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (check_number, in_parent, value)")
+        yield stacked.where(F.isnotnull("value"))

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tillhouse.functions.measures import measures
+from tillhouse.functions import measures as M
 from tillhouse.functions.text import is_code, trimmed
 from tillhouse.models.core import DIMENSIONS, UNKNOWN_KEY, as_lines
 from tillhouse.models.lineage import TableReader
@@ -23,13 +24,11 @@ def invalid_sales(silver_sales: DataFrame) -> DataFrame:
 def key_problems(read: TableReader) -> DataFrame:
     """Bronze keys that are ``missing``, ``reserved`` for the unknown member, or in ``collision`` once trimmed."""
     raw_keys = union_all(
-        read(each.entity.bronze).selectExpr(
-            f"'{each.entity.bronze}' AS table_name", f"{each.key} AS spelling", "_load_id"
-        )
-        for each in DIMENSIONS
+        read(entity.bronze).select(_table_name(entity), F.col(entity.key).alias("spelling"), "_load_id")
+        for entity in (dimension.entity for dimension in DIMENSIONS)
     )
     spellings = raw_keys.groupBy("table_name", "spelling").agg(
-        F.expr("count(*) AS bronze_rows"), F.expr("max(_load_id) AS latest_load_id")
+        F.count("*").alias("bronze_rows"), F.max("_load_id").alias("latest_load_id")
     )
     problem = (
         F.when(F.isnull("key_value"), "missing")
@@ -41,31 +40,32 @@ def key_problems(read: TableReader) -> DataFrame:
         .groupBy("table_name", "key_value")
         .agg(
             problem.alias("problem"),
-            F.expr("count(*) AS spellings"),
-            F.expr("sum(bronze_rows) AS bronze_rows"),
-            F.expr("max(latest_load_id) AS latest_load_id"),
+            F.count("*").alias("spellings"),
+            F.sum("bronze_rows").alias("bronze_rows"),
+            F.max("latest_load_id").alias("latest_load_id"),
         )
-        .where("problem IS NOT NULL")
+        .where(F.isnotnull("problem"))
     )
 
 
 def orphan_keys(read: TableReader) -> DataFrame:
-    """Codes that sales refer to but no silver record has, with the lines and revenue at stake."""
+    """Codes that sales refer to but no silver record has, with the lines and revenue at stake.
+
+    Lines are summed up per code first, so the join has one row per code however popular it is.
+    """
+    severity = F.coalesce(*(F.when(F.col("column_name") == key, level) for key, level in ORPHAN_SEVERITY.items()))
     used = (
-        as_lines(read("silver_sales"))
+        as_lines(read(SALES.silver))
         .unpivot(["order_date", "revenue"], list(ORPHAN_SEVERITY), "column_name", "key_value")
-        .where("key_value IS NOT NULL")
+        .where(F.isnotnull("key_value"))
         .groupBy("column_name", "key_value")
-        .agg(*measures("line_count", "revenue", "first_order_date", "last_order_date"))
+        .agg(severity.alias("severity"), M.line_count(), M.revenue(), M.first_order_date(), M.last_order_date())
     )
     described = union_all(
-        read(each.entity.silver).selectExpr(f"'{each.key}' AS column_name", f"{each.key} AS key_value")
+        read(each.entity.silver).select(F.lit(each.key).alias("column_name"), F.col(each.key).alias("key_value"))
         for each in DIMENSIONS
     )
-    severity = F.coalesce(*(F.when(F.col("column_name") == key, level) for key, level in ORPHAN_SEVERITY.items()))
-    return used.join(described, ["column_name", "key_value"], "left_anti").select(
-        "column_name", "key_value", severity.alias("severity"), *used.columns[2:]
-    )
+    return used.join(described, ["column_name", "key_value"], "left_anti")
 
 
 def unaccepted_values(read: TableReader) -> DataFrame:
@@ -74,17 +74,15 @@ def unaccepted_values(read: TableReader) -> DataFrame:
     def outside(entity: Entity, accepted: dict[str, Column]) -> DataFrame:
         kept = trim_text(latest_rows(read(entity.bronze), entity), entity)
         others = (F.when(~is_accepted, F.col(name)).alias(name) for name, is_accepted in accepted.items())
-        return kept.select(F.lit(entity.bronze).alias("table_name"), *others).unpivot(
-            "table_name", list(accepted), "column_name", "value"
-        )
+        return kept.select(_table_name(entity), *others).unpivot("table_name", list(accepted), "column_name", "value")
 
     segments = outside(SALES, {"segment": F.col("segment").isin(*SEGMENTS)})
     codes = outside(CUSTOMER, {name: is_code(name, *known) for name, known in CUSTOMER_CODES.items()})
     return (
         segments.unionByName(codes)
-        .where("value IS NOT NULL")
+        .where(F.isnotnull("value"))
         .groupBy("table_name", "column_name", "value")
-        .agg(F.expr("count(*) AS row_count"))
+        .agg(F.count("*").alias("row_count"))
     )
 
 
@@ -93,38 +91,42 @@ def column_profile(read: TableReader) -> DataFrame:
 
     Values are counted first, so that each distinct text is trimmed and measured only once.
     """
-    names = ["table_name", "column_name"]
     cells = union_all(_as_cells(read(entity.bronze), entity) for entity in ENTITIES)
-    values = cells.groupBy(*names, "value").agg(F.expr("count(*) AS n")).withColumn("core", trimmed("value"))
+    values = cells.groupBy("table_name", "column_name", "value").agg(F.count("*").alias("rows"))
     # A row that counts for nothing keeps the columns of an empty table in the profile.
     declared = local_frame(
         cells.sparkSession,
         [(each.bronze, name, name in each.text_columns, 0) for each in ENTITIES for name in each.schema.names],
-        "table_name string, column_name string, is_text boolean, n bigint",
+        "table_name string, column_name string, is_text boolean, rows bigint",
     )
-    text_figures = {
-        "blank_count": "sum(IF(value IS NOT NULL AND core IS NULL, n, 0))",
-        "padded_count": "sum(IF(core <> value, n, 0))",
-        "max_length": "max(length(value))",
-    }
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("rows")).otherwise(0))
+
+    is_text = F.bool_or("is_text")
     return (
-        union_all([values, declared])
-        .groupBy(*names)
+        union_all([values.withColumn("trimmed", trimmed("value")), declared])
+        .groupBy("table_name", "column_name")
         .agg(
-            F.expr("sum(n) AS row_count"),
-            F.expr("sum(IF(value IS NULL, n, 0)) AS null_count"),
-            F.expr("count(value) AS distinct_count"),
-            *(F.expr(f"IF(any(is_text), {figure}, NULL) AS {name}") for name, figure in text_figures.items()),
+            F.sum("rows").alias("row_count"),
+            rows_where(F.isnull("value")).alias("null_count"),
+            F.count("value").alias("distinct_count"),
+            F.when(is_text, rows_where(F.isnotnull("value") & F.isnull("trimmed"))).alias("blank_count"),
+            F.when(is_text, rows_where(F.col("trimmed") != F.col("value"))).alias("padded_count"),
+            F.when(is_text, F.max(F.length("value"))).alias("max_length"),
         )
     )
 
 
 def _as_cells(bronze: DataFrame, entity: Entity) -> DataFrame:
-    # Adding zero gives -0.0 and 0.0, which are one value, one spelling.
-    texts = (
-        f"CAST({field.name}{' + 0D' if field.dataType.typeName() == 'double' else ''} AS STRING) AS {field.name}"
-        for field in entity.schema
-    )
-    return bronze.selectExpr(f"'{entity.bronze}' AS table_name", *texts).unpivot(
-        "table_name", entity.schema.names, "column_name", "value"
-    )
+    def as_text(field: T.StructField) -> Column:
+        # Adding zero gives -0.0 and 0.0, which are one value, one spelling.
+        value = F.col(field.name) + 0.0 if field.dataType == T.DoubleType() else F.col(field.name)
+        return value.cast("string").alias(field.name)
+
+    texts = bronze.select(_table_name(entity), *map(as_text, entity.schema))
+    return texts.unpivot("table_name", entity.schema.names, "column_name", "value")
+
+
+def _table_name(entity: Entity) -> Column:
+    return F.lit(entity.bronze).alias("table_name")

@@ -7,19 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.models.lineage import MODELS
 from tillhouse.models.star import open_star, stored_star
 from tillhouse.quality import diagnostics
-from tillhouse.quality.checks import run_checks, verdicts
+from tillhouse.quality.checks import failing_values, run_checks
 from tillhouse.quality.quarantine import quarantine_sales
 from tillhouse.quality.reconciliation import reconcile
+from tillhouse.quality.report import check_warehouse
 from tillhouse.quality.rules import ALL_CHECKS, CORE_CHECKS, MART_CHECKS, SILVER_CHECKS
 from tillhouse.sources.warehouse import Warehouse
 
-CHECK_REPORT = "audit_check_results"
-
-
-def check_warehouse(warehouse: Warehouse) -> DataFrame:
-    """Run every check on the stored models, store the single results, and give a verdict per model."""
-    return verdicts(warehouse.replace(CHECK_REPORT, run_checks(warehouse.read, ALL_CHECKS)))
-
 
 def warehouse_test_all(spark: SparkSession, location: str) -> DataFrame:
     """Test a whole warehouse. For bronze tables, one is first built without gates."""
@@ -41,9 +35,14 @@ def quality_mart_checks(spark: SparkSession, location: str) -> DataFrame:
     return run_checks(open_star(spark, location).sharing("fct_sales").read, MART_CHECKS)
 
 
+def quality_failing_values(spark: SparkSession, location: str) -> DataFrame:
+    """The values behind every failure of every check, with the number of rows that hold each."""
+    return failing_values(open_star(spark, location).sharing("silver_sales").read, ALL_CHECKS)
+
+
 def quality_invalid_sales(spark: SparkSession, location: str) -> DataFrame:
     """The sales lines with an impossible quantity, amount or discount."""
-    return diagnostics.invalid_sales(open_star(spark, location).read("silver_sales")).drop("_row_id")
+    return diagnostics.invalid_sales(open_star(spark, location).read("silver_sales"))
 
 
 def quality_duplicate_keys(spark: SparkSession, location: str) -> DataFrame:

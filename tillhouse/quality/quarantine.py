@@ -20,11 +20,10 @@ QUARANTINE_TABLE = "silver_sales_quarantine"
 
 def with_findings(read: TableReader) -> DataFrame:
     """``silver_sales`` with the names of the rules each line breaks, as ``errors`` and ``warnings``."""
-    lines = read("silver_sales")
-    columns = lines.columns
+    lines = silver_sales = read("silver_sales")
     for dimension in DIMENSIONS:
         known = keys_of(read(dimension.entity.silver), dimension).withColumn(f"_in_{dimension.name}", F.lit(True))
-        lines = lookup(lines, known, [dimension.key])
+        lines = lookup(lines, known, [dimension.key], skewed_like=silver_sales)
     errors = {
         **{f"null_{column}": F.isnull(column) for column in REQUIRED_IN_SALES},
         "unknown_customer": _is_orphan(CUSTOMERS),
@@ -33,7 +32,7 @@ def with_findings(read: TableReader) -> DataFrame:
     }
     warnings = {"unknown_product": _is_orphan(PRODUCTS), "unknown_region": _is_orphan(REGIONS)}
     return lines.select(
-        *columns, names_that_hold(errors).alias("errors"), names_that_hold(warnings).alias("warnings")
+        *silver_sales.columns, names_that_hold(errors).alias("errors"), names_that_hold(warnings).alias("warnings")
     )
 
 
@@ -45,8 +44,8 @@ def quarantine_sales(read: TableReader, warehouse: Warehouse) -> DataFrame:
         QUARANTINE_TABLE: judged.where("errors IS NOT NULL"),
     }
     stored = concurrently(warehouse.spark, lambda name: warehouse.replace(name, parts[name]), parts)
-    return union_all(stored).selectExpr("row_id", "errors", "warnings", "errors IS NOT NULL AS quarantined")
+    return union_all(stored).select("row_id", "errors", "warnings", F.isnotnull("errors").alias("quarantined"))
 
 
 def _is_orphan(dimension: Dimension) -> Column:
-    return F.expr(f"{dimension.key} IS NOT NULL AND _in_{dimension.name} IS NULL")
+    return F.isnotnull(dimension.key) & F.isnull(f"_in_{dimension.name}")

@@ -2,24 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import MONEY_TOTAL, money_sum_or_zero
+from tillhouse.functions.numbers import MONEY_TOTAL, money_sum_or_zero, sum_or_zero
 from tillhouse.models.lineage import TableReader
 from tillhouse.operators.frames import union_all
 
-_MART_COLUMNS = ("sales_line_count", "units_sold", "revenue", "profit")
-
-# Where each model keeps its lines, units, revenue and profit.
-RECONCILED = {
-    "silver_sales": ("1", "quantity", "sales", "profit"),
-    "fct_sales": ("1", "quantity", "revenue", "profit"),
-    "mart_sales_daily": _MART_COLUMNS,
-    "mart_sales_monthly": _MART_COLUMNS,
-    "mart_customer_360": ("sales_line_count", "lifetime_units", "lifetime_revenue", "lifetime_profit"),
-    "mart_product_performance": _MART_COLUMNS,
-    "mart_region_performance": _MART_COLUMNS,
+
+class _Columns(NamedTuple):
+    """Where a model keeps its figures. Without a column for ``lines``, each row is one line."""
+
+    lines: str | None = "sales_line_count"
+    units: str = "units_sold"
+    revenue: str = "revenue"
+    profit: str = "profit"
+
+
+_RECONCILED = {
+    "silver_sales": _Columns(None, "quantity", "sales"),
+    "fct_sales": _Columns(None, "quantity"),
+    "mart_sales_daily": _Columns(),
+    "mart_sales_monthly": _Columns(),
+    "mart_customer_360": _Columns(units="lifetime_units", revenue="lifetime_revenue", profit="lifetime_profit"),
+    "mart_product_performance": _Columns(),
+    "mart_region_performance": _Columns(),
 }
 
 
@@ -28,21 +37,23 @@ def reconcile(read: TableReader) -> DataFrame:
 
     Only the customer mart may lack anything: the lines of customers without a record.
     """
-    totals = union_all(_totals(read(model), model, *columns) for model, columns in RECONCILED.items())
-    figures = "struct(line_count, units, revenue, profit)"
-    return totals.selectExpr("*", f"max(IF(model = 'silver_sales', {figures}, NULL)) OVER () AS silver").selectExpr(
-        "* EXCEPT (silver)",
-        "silver.line_count - line_count AS missing_lines",
-        f"CAST(silver.revenue - revenue AS {MONEY_TOTAL}) AS missing_revenue",
-        f"{figures} = silver AS balanced",
+    totals = union_all(_totals(read(model), model, columns) for model, columns in _RECONCILED.items())
+    figures = F.struct("line_count", "units", "revenue", "profit")
+    # This window sees one row per model.
+    silver = F.max(F.when(F.col("model") == "silver_sales", figures)).over(Window.partitionBy())
+    return totals.withColumn("silver", silver).select(
+        *totals.columns,
+        (F.col("silver.line_count") - F.col("line_count")).alias("missing_lines"),
+        (F.col("silver.revenue") - F.col("revenue")).cast(MONEY_TOTAL).alias("missing_revenue"),
+        (figures == F.col("silver")).alias("balanced"),
     )
 
 
-def _totals(rows: DataFrame, model: str, lines: str, units: str, revenue: str, profit: str) -> DataFrame:
+def _totals(rows: DataFrame, model: str, columns: _Columns) -> DataFrame:
     return rows.agg(
-        F.expr(f"'{model}' AS model"),
-        F.expr(f"coalesce(sum({lines}), 0) AS line_count"),
-        F.expr(f"coalesce(sum({units}), 0) AS units"),
-        money_sum_or_zero(revenue).alias("revenue"),
-        money_sum_or_zero(profit).alias("profit"),
+        F.lit(model).alias("model"),
+        (sum_or_zero(columns.lines) if columns.lines else F.count("*")).alias("line_count"),
+        sum_or_zero(columns.units).alias("units"),
+        money_sum_or_zero(columns.revenue).alias("revenue"),
+        money_sum_or_zero(columns.profit).alias("profit"),
     )

@@ -40,8 +40,8 @@ def _keyed(model: str, key: str, *required: str) -> list[Check]:
 def _dimension(dimension: Dimension) -> list[Check]:
     """A record that uses the unknown member's key is left out of the dimension, but must not go unseen."""
     key = dimension.key
-    reserved = Values(dimension.entity.silver, f"IF({key} = '{UNKNOWN_KEY}', {key}, NULL)")
-    return [unique(dimension.name, key, together_with=reserved), not_null(dimension.name, key)]
+    reserved = Values(dimension.entity.silver, key, f"{key} = '{UNKNOWN_KEY}'")
+    return [unique(dimension.name, key, reserved), not_null(dimension.name, key)]
 
 
 def _mart_of(dimension: str, mart: str, key: str, *required: str) -> list[Check]:
@@ -61,7 +61,7 @@ SILVER_CHECKS = (
         for each in DIMENSIONS
     ),
     accepted_values("silver_sales", "segment", SEGMENTS),
-    no_rows_where("silver_sales", "sales_values", HAS_IMPOSSIBLE_VALUE),
+    no_rows_where("silver_sales", "sales_values", IMPOSSIBLE_VALUES),
 )
 
 CORE_CHECKS = (

@@ -30,6 +30,7 @@ class Folder:
         return sorted(name for name in names if not name.startswith("."))
 
     def read_json(self, name: str) -> Any:
+        """The content of a file that :meth:`create_json` made."""
         system, path = (self / name)._locate()
         stream = system.open(path)
         try:
@@ -38,7 +39,11 @@ class Folder:
             stream.close()
 
     def create_json(self, name: str, content: Any) -> None:
-        """Add a file that appears whole or not at all, and that never replaces another."""
+        """Add a file that appears whole or not at all, and that never replaces another.
+
+        HDFS guarantees the latter. Where a rename can overwrite, two writers in the same instant may
+        both succeed, so let the scheduler start one run at a time there.
+        """
         system, target = (self / name)._locate()
         _, draft = (self / f".{name}.{uuid.uuid4().hex}")._locate()
         stream = system.create(draft, False)
@@ -58,6 +63,7 @@ class Folder:
         return child
 
     def move_to(self, target: Folder) -> None:
+        """Rename this folder, making the parents of ``target`` if need be."""
         system, path = self._locate()
         _, new_path = target._locate()
         if not (system.mkdirs(new_path.getParent()) and system.rename(path, new_path)):

@@ -29,6 +29,6 @@ def _scratch_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not spark.sparkContext.master.startswith("local"):
         raise MissingSettingError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
     return f"file:{tempfile.gettempdir()}"

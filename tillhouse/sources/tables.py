@@ -1,16 +1,16 @@
 """Parquet tables that are replaced in one step.
 
 Spark's overwrite mode empties a folder before it refills it: readers see half a table, a failed job
-loses the old one, and a merge cannot read the table it writes. Here every write goes to a new folder,
-and a small numbered file then says which folders make up the table. Nothing is ever deleted.
+loses the old one, and a merge cannot read the table it writes. Here Spark writes to a new folder every
+time, and a small numbered file then says which folders make up the table. Nothing is ever deleted.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Collection
-from dataclasses import asdict, dataclass
-from typing import Any
+from dataclasses import asdict, dataclass, field, replace
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from tillhouse.errors import MissingTableError
 from tillhouse.sources.folders import Folder
 
+# The label of the only partition of a table that is not split.
 _WHOLE_TABLE = ""
 
 # Up to this many partitions, every task may write a file to each, which saves a shuffle.
@@ -29,32 +30,50 @@ _FILES_PER_TASK = 4
 class Partitioning:
     """How rows are split into folders named ``<name>=<label>``.
 
-    ``expression`` must give few values, never null, of letters, digits and hyphens.
+    The SQL ``expression`` must give few values, never null, of letters, digits and hyphens.
     """
 
     name: str
     expression: str
 
     def label(self) -> Column:
-        return F.expr(f"CAST({self.expression} AS STRING)")
+        return F.expr(self.expression).cast("string")
 
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table: its folders by partition, and a note from its writer."""
+    """One published state of a table: its folders by partition label, and a note from its writer."""
 
     number: int
-    schema: dict[str, Any]
-    folders: dict[str, list[str]]
-    note: dict[str, Any]
+    schema: T.StructType
+    partitioning: Partitioning | None
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    note: dict[str, Any] = field(default_factory=dict)
+
+    @classmethod
+    def from_json(cls, content: dict[str, Any]) -> Self:
+        partitioning = content["partitioning"] and Partitioning(**content["partitioning"])
+        return cls(**content | {"schema": T.StructType.fromJson(content["schema"]), "partitioning": partitioning})
+
+    def to_json(self) -> dict[str, Any]:
+        return asdict(self) | {"schema": self.schema.jsonValue()}
+
+    def rows_by_partition(self, rows: DataFrame) -> dict[str, int]:
+        """How many of ``rows`` fall into each partition, by label; partitions without any are left out."""
+        label = self.partitioning.label() if self.partitioning else F.lit(_WHOLE_TABLE)
+        return dict(rows.groupBy(label).count().collect())
 
 
 class Table:
-    """A stored table. Of two writers that start from the same version, the second one fails."""
+    """A stored table. Of two writers that start from the same version, the second one fails.
+
+    ``partitioning`` applies when the table is created or replaced as a whole. Changes to a part of it
+    keep the layout that it is stored in.
+    """
 
     def __init__(self, folder: Folder, partitioning: Partitioning | None = None):
         self.folder = folder
-        self.partitioning = partitioning
+        self._partitioning = partitioning
         self._versions = folder / "_versions"
 
     def exists(self) -> bool:
@@ -65,23 +84,16 @@ class Table:
         number = number or self._latest_number()
         if not number:
             raise MissingTableError(f"No table has been stored in {self.folder.path}")
-        return Version(**self._versions.read_json(_file_name(number)))
+        return Version.from_json(self._versions.read_json(_file_name(number)))
 
     def version_or_empty(self, schema: T.StructType) -> Version:
         """The current version or, for a table not stored yet, an empty one to start from."""
         number = self._latest_number()
-        return self.version(number) if number else Version(0, schema.jsonValue(), {}, {})
-
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The labels of the partitions that ``rows`` fall into."""
-        if not self.partitioning:
-            return [_WHOLE_TABLE]
-        return [row[0] for row in rows.select(self.partitioning.label()).distinct().collect()]
+        return self.version(number) if number else Version(0, schema, self._partitioning)
 
     def read(self, partitions: Collection[str] | None = None, version: Version | None = None) -> DataFrame:
         """The rows of the table, or of some partitions. Later writes do not affect the result."""
         version = version or self.version()
-        schema = T.StructType.fromJson(version.schema)
         spark = self.folder.spark
         paths = [
             (self.folder / name).path
@@ -90,75 +102,78 @@ class Table:
             for name in names
         ]
         if not paths:
-            return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        return spark.read.schema(schema).parquet(*paths)
+            return spark.range(0).select(*(F.lit(None).cast(each.dataType).alias(each.name) for each in version.schema))
+        return spark.read.schema(version.schema).parquet(*paths)
 
     def replace(self, rows: DataFrame, **note: Any) -> DataFrame:
         """Make ``rows`` the whole content of the table, and return them as stored."""
-        number = self._latest_number() + 1
-        return self._publish(Version(number, rows.schema.jsonValue(), self._write(rows), note))
+        base = Version(self._latest_number(), rows.schema, self._partitioning, note=note)
+        return self._publish(base, self._write(rows, base))
+
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection[str], base: Version, is_clustered: bool = False
+    ) -> DataFrame:
+        """Make ``rows`` the content of ``partitions``; all others keep the files they have in ``base``.
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[str], base: Version) -> DataFrame:
-        """Make ``rows`` the content of ``partitions``; all others keep the files they have in ``base``."""
-        written = self._write(rows, rebalance=len(partitions) > _FILES_PER_TASK)
+        ``is_clustered`` says that each task already has rows of few partitions, so none need be moved.
+        """
+        written = self._write(rows, base, rebalance=len(partitions) > _FILES_PER_TASK and not is_clustered)
         if strays := sorted(written.keys() - set(partitions)):
-            raise ValueError(f"Rows fall outside the partitions being replaced: {', '.join(strays)}")
+            raise ValueError(f"Rows fall outside the partitions being replaced, into {strays}")
         kept = {label: names for label, names in base.folders.items() if label not in partitions}
-        return self._publish(Version(base.number + 1, base.schema, kept | written, base.note))
+        return self._publish(base, kept | written)
+
+    def append(self, rows: DataFrame, base: Version, **note: Any) -> DataFrame:
+        """Add ``rows`` to those of ``base``."""
+        added = {label: base.folders.get(label, []) + names for label, names in self._write(rows, base).items()}
+        return self._publish(replace(base, note=base.note | note), base.folders | added)
 
-    def append(self, rows: DataFrame, **note: Any) -> DataFrame:
-        """Add ``rows`` to the table, which is created if need be."""
-        base = self.version_or_empty(rows.schema)
-        added = {label: base.folders.get(label, []) + names for label, names in self._write(rows).items()}
-        return self._publish(Version(base.number + 1, base.schema, base.folders | added, note))
+    def compact(self) -> DataFrame:
+        """Rewrite the table into one folder, after many appends or partial replacements."""
+        base = self.version()
+        return self._publish(base, self._write(self.read(version=base), base))
 
     def location(self) -> str:
         """A folder that holds the current rows and no others, which a catalog entry can point to."""
         version = self.version()
-        roots = {name.partition("/")[0] for names in version.folders.values() for name in names}
+        roots = _roots(version)
         if not roots:
             return (self.folder / "empty").path
-        if len(roots) > 1 or self._partitions_in(*roots) != version.folders:
-            raise ValueError(f"{self.folder.path} was changed in parts; call compact() first")
+        if len(roots) > 1 or self._partitions_in(*roots, version) != version.folders:
+            raise ValueError(f"{self.folder.path} was changed in parts; compact it first")
         return (self.folder / roots.pop()).path
 
-    def compact(self) -> DataFrame:
-        """Rewrite the table into one folder, after many appends or partial replacements."""
-        version = self.version()
-        folders = self._write(self.read(version=version))
-        return self._publish(Version(version.number + 1, version.schema, folders, version.note))
-
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
-        """Data folders that none of the newest versions needs, for a retention job to expire."""
+        """Data folders that none of the newest versions needs, for a retention job to expire.
+
+        Ask only while nothing writes to the table, since a folder being written is not in use yet.
+        """
         latest = self._latest_number()
-        used = {
-            name.partition("/")[0]
-            for number in range(max(latest - keep_versions, 0) + 1, latest + 1)
-            for names in self.version(number).folders.values()
-            for name in names
-        }
+        kept = range(max(latest - keep_versions, 0) + 1, latest + 1)
+        used = {root for number in kept for root in _roots(self.version(number))}
         names = (name for name in self.folder.children() if name.startswith("data-") and name not in used)
         return [(self.folder / name).path for name in names]
 
-    def _write(self, rows: DataFrame, rebalance: bool = True) -> dict[str, list[str]]:
-        name = f"data-{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, base: Version, rebalance: bool = True) -> dict[str, list[str]]:
+        root = f"data-{uuid.uuid4().hex}"
         writer = rows.write
-        if self.partitioning:
-            column = self.partitioning.name
-            labelled = rows.withColumn(column, self.partitioning.label())
+        if base.partitioning:
+            column = base.partitioning.name
+            labelled = rows.withColumn(column, base.partitioning.label())
             # Rebalancing merges small partitions and splits large ones, so files come out even.
             writer = (labelled.hint("rebalance", column) if rebalance else labelled).write.partitionBy(column)
-        writer.parquet((self.folder / name).path)
-        return self._partitions_in(name)
-
-    def _partitions_in(self, name: str) -> dict[str, list[str]]:
-        if not self.partitioning:
-            return {_WHOLE_TABLE: [name]}
-        children = (self.folder / name).children()
-        return {child.partition("=")[2]: [f"{name}/{child}"] for child in children if "=" in child}
-
-    def _publish(self, version: Version) -> DataFrame:
-        self._versions.create_json(_file_name(version.number), asdict(version))
+        writer.parquet((self.folder / root).path)
+        return self._partitions_in(root, base)
+
+    def _partitions_in(self, root: str, version: Version) -> dict[str, list[str]]:
+        if not version.partitioning:
+            return {_WHOLE_TABLE: [root]}
+        children = (self.folder / root).children()
+        return {child.partition("=")[2]: [f"{root}/{child}"] for child in children if "=" in child}
+
+    def _publish(self, base: Version, folders: dict[str, list[str]]) -> DataFrame:
+        version = replace(base, number=base.number + 1, folders=folders)
+        self._versions.create_json(_file_name(version.number), version.to_json())
         return self.read(version=version)
 
     def _latest_number(self) -> int:
@@ -166,5 +181,9 @@ class Table:
         return int(names[-1].removesuffix(".json")) if names else 0
 
 
+def _roots(version: Version) -> set[str]:
+    return {name.partition("/")[0] for names in version.folders.values() for name in names}
+
+
 def _file_name(number: int) -> str:
     return f"{number:010d}.json"

@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
-from tillhouse.errors import MissingSettingError, TillhouseError
+from tillhouse.errors import MissingSettingError
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import Partitioning, Table
 
-LAYERS = ("bronze", "silver", "gold", "audit")
+LAYERS = ("bronze", "silver", "gold", "audit", "report")
 
 BY_ORDER_MONTH = Partitioning("month", "coalesce(CAST(trunc(order_date, 'MM') AS STRING), 'undated')")
 
-_PARTITIONED_TABLES = {"fct_sales": BY_ORDER_MONTH}
-
 
 def layer_of(name: str) -> str:
     """Tables are named after their layer, except those of gold."""
@@ -25,48 +23,49 @@ def layer_of(name: str) -> str:
     return prefix if prefix in LAYERS else "gold"
 
 
+@dataclass(frozen=True)
 class Warehouse:
-    """The stored tables under one root folder."""
+    """The stored tables under the folder ``path``. The sales fact has one folder per month by default."""
+
+    spark: SparkSession
+    path: str
+    fact_partitioning: Partitioning | None = BY_ORDER_MONTH
+    is_temporary: bool = False
 
-    def __init__(self, spark: SparkSession, root: str):
-        if not root:
+    def __post_init__(self) -> None:
+        if not self.path:
             raise MissingSettingError("The warehouse folder is not set")
-        self.spark = spark
-        self.root = Folder(spark, root)
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str | None) -> Warehouse:
-        """The warehouse at ``root``; without one, a new one that lasts until the application ends."""
-        return cls(spark, scratch_folder(spark, "warehouse") if root is None else root)
+    def temporary(cls, spark: SparkSession, fact_partitioning: Partitioning | None = BY_ORDER_MONTH) -> Self:
+        """A new, empty warehouse that lasts until the application ends."""
+        return cls(spark, scratch_folder(spark, "warehouse"), fact_partitioning, is_temporary=True)
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str | None) -> Self:
+        """The warehouse at ``path``; without one, a temporary warehouse."""
+        return cls.temporary(spark) if path is None else cls(spark, path)
+
+    @property
+    def root(self) -> Folder:
+        return Folder(self.spark, self.path)
 
     def exists(self) -> bool:
         return any(name in LAYERS for name in self.root.children())
 
+    def table_names(self) -> list[str]:
+        """The names of all stored tables, layer by layer."""
+        return [name for layer in LAYERS for name in (self.root / layer).children() if self.table(name).exists()]
+
     def table(self, name: str, partitioning: Partitioning | None = None) -> Table:
-        return Table(self.root / layer_of(name) / name, partitioning or _PARTITIONED_TABLES.get(name))
+        """The table ``name``, stored or not."""
+        default = self.fact_partitioning if name == "fct_sales" else None
+        return Table(self.root / layer_of(name) / name, partitioning or default)
 
     def read(self, name: str) -> DataFrame:
+        """The current rows of a stored table."""
         return self.table(name).read()
 
     def replace(self, name: str, rows: DataFrame, **note: object) -> DataFrame:
         """Store ``rows`` as the table ``name`` in one step, and return them as stored."""
         return self.table(name).replace(rows, **note)
-
-    def register(self, names: Iterable[str]) -> None:
-        """Make the current version of each table readable in SQL as ``<layer>.<name>``."""
-        for name in names:
-            self._register(name)
-
-    def _register(self, name: str) -> None:
-        spark, layer, table = self.spark, layer_of(name), self.table(name)
-        qualified = f"{layer}.{name}"
-        if not spark.catalog.databaseExists(layer):
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION {{path}}", path=(self.root / layer).path)
-        location = table.location()
-        if spark.catalog.tableExists(qualified):
-            # Dropping an external table forgets its name and leaves its files alone.
-            if spark.catalog.getTable(qualified).tableType != "EXTERNAL":
-                raise TillhouseError(f"{qualified} exists in the catalog and is not an external table")
-            spark.sql(f"DROP TABLE {qualified}")
-        schema = T.StructType.fromJson(table.version().schema).toNullable()
-        spark.catalog.createTable(qualified, location, "parquet", schema, recursiveFileLookup="true")

@@ -9,15 +9,17 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.functions.dates import utc_date
 from tillhouse.incremental.loads import of_finished_loads
 from tillhouse.models.core import PRODUCTS, keys_of
-from tillhouse.models.silver import trim_text
+from tillhouse.models.silver import clean_products, trim_text
 from tillhouse.operators.lookup import lookup
 from tillhouse.quality.rules import HAS_IMPOSSIBLE_VALUE, REQUIRED_IN_SALES
-from tillhouse.sources.schemas import SALES
-from tillhouse.sources.tables import Table
+from tillhouse.sources.schemas import PRODUCT, SALES
+from tillhouse.streaming.landing import StreamJob
 
+WINDOWS_TABLE = "audit_quality_windows"
 WINDOW_DAYS = 7
 ALERT_PERCENT = 1
 
+# Each count of a window, and the SQL condition of the rows it counts.
 _COUNTS = {
     "row_count": "true",
     "invalid_rows": HAS_IMPOSSIBLE_VALUE,
@@ -26,28 +28,37 @@ _COUNTS = {
 }
 
 
-def quality_window_writer(stream: DataFrame, silver_product: DataFrame, loads: DataFrame, windows: Table) -> DataStreamWriter:
-    """Keep ``windows`` current: bad rows per seven days of load time, with an alert above 1% invalid.
+class QualityWindows(StreamJob):
+    """Counts bad rows per seven days of load time, with an alert above 1% invalid.
 
-    Spark's state holds one row of counts per day, so it needs no watermark and no row is too late.
-    Days are spread over their seven windows only on output.
+    Spark's state holds one row of counts per load, so it needs no watermark and no row is too late.
+    Loads get their time and their seven windows only on output, so rows may arrive before their load
+    is listed as finished.
     """
-    listed = keys_of(silver_product, PRODUCTS).withColumn("is_listed", F.lit(True))
-    rows = lookup(trim_text(of_finished_loads(stream, loads), SALES), listed, [PRODUCTS.key])
-    days = rows.groupBy(utc_date("inserted_at").alias("day")).agg(
-        *(F.expr(f"count_if({condition}) AS {name}") for name, condition in _COUNTS.items())
-    )
 
-    def publish(all_days: DataFrame, _: int) -> None:
-        windows.replace(_sliding_windows(all_days))
+    def writer(self, streams: dict[str, DataFrame]) -> DataStreamWriter:
+        products = keys_of(clean_products(self.read_input(PRODUCT.bronze)), PRODUCTS)
+        listed = products.withColumn("is_listed", F.lit(True))
+        rows = lookup(trim_text(streams[SALES.bronze], SALES), listed, [PRODUCT.key])
+        counts = (F.count_if(F.expr(condition)).alias(name) for name, condition in _COUNTS.items())
+        per_load = rows.groupBy("_load_id").agg(*counts)
+        return per_load.writeStream.outputMode("complete").foreachBatch(lambda all_loads, _: self._store(all_loads))
 
-    return days.writeStream.outputMode("complete").foreachBatch(publish)
+    def result(self) -> DataFrame:
+        return self.warehouse.read(WINDOWS_TABLE)
 
-
-def _sliding_windows(days: DataFrame) -> DataFrame:
-    return (
-        days.withColumn("window_start", F.expr(f"explode(sequence(day - {WINDOW_DAYS - 1}, day))"))
-        .groupBy("window_start")
-        .agg(*(F.sum(name).alias(name) for name in _COUNTS))
-        .withColumn("alert", F.expr(f"invalid_rows * 100 > row_count * {ALERT_PERCENT}"))
-    )
+    def _store(self, per_load: DataFrame) -> None:
+        day = utc_date("inserted_at")
+        windows = (
+            of_finished_loads(per_load, self.read_input("bronze_loads"))
+            .withColumn("window_start", F.explode(F.sequence(F.date_sub(day, WINDOW_DAYS - 1), day)))
+            .groupBy("window_start")
+            .agg(*(F.sum(name).alias(name) for name in _COUNTS))
+            .withColumn("alert", F.col("invalid_rows") * 100 > F.col("row_count") * ALERT_PERCENT)
+        )
+        # Spark saves a batch's state only if all of it is read, which a join with no loads would skip.
+        per_load.persist().count()
+        try:
+            self.warehouse.replace(WINDOWS_TABLE, windows)
+        finally:
+            per_load.unpersist()
