@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import io
 import itertools
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
-from datetime import date
+from contextlib import contextmanager, redirect_stdout
+from datetime import UTC, date, datetime
 from decimal import Decimal
+from fractions import Fraction
 from pathlib import Path
 
 import duckdb
@@ -17,11 +19,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillhouse.definitions import definition
+from tillhouse.session import create_session
 from tillhouse.sources.schemas import INPUT_SCHEMAS
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 _row_ids = itertools.count()
 
 
+def start_session(scratch: Path) -> SparkSession:
+    """A small local session that leaves files only in ``scratch``."""
+    java_options = ("-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC")
+    spark = create_session(
+        "local[4]",
+        {
+            "spark.checkpoint.dir": str(scratch / "checkpoints"),
+            "spark.driver.extraJavaOptions": " ".join([*java_options, f"-Dderby.system.home={scratch}"]),
+            "spark.driver.memory": "3g",
+            "spark.sql.shuffle.partitions": "4",
+            "spark.sql.warehouse.dir": str(scratch / "catalog"),
+            "spark.ui.showConsoleProgress": "false",
+        },
+    )
+    spark.sparkContext.setLogLevel("OFF")
+    return spark
+
+
 def stamped(load: str = "100", **values: object) -> dict:
     """A bronze row. Within one load, a row built later is the later version."""
     return {"_load_id": load, "_row_id": f"{next(_row_ids):014d}", **values}
@@ -58,6 +81,10 @@ def region(code: str | None, **changes: object) -> dict:
     return stamped(**{"region_code": code, "city": "Ash", "country": "Elm", "market": "Northreach"} | changes)
 
 
+def finished_load(load_id: str, at: str) -> dict:
+    return {"load_id": load_id, "inserted_at": datetime.fromisoformat(at).replace(tzinfo=UTC)}
+
+
 def write_inputs(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Write every input table. Those not given are empty, but for customer C1, product P1 and region R1."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -92,7 +119,8 @@ def defined(name: str, folder: str) -> list[dict]:
 def assert_as_defined(result: DataFrame, name: str, folder: str) -> None:
     """``result`` has the definition's columns, types and rows."""
     expected, actual = plain_sql(folder, definition(name)), result.toArrow()
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_same_rows(*([row.values() for row in table.to_pylist()] for table in (actual, expected)))
 
 
@@ -100,14 +128,14 @@ def assert_same_rows(actual: DataFrame | Iterable[Iterable], expected: DataFrame
     """Equal as multisets; doubles may differ in their last digits."""
     actual, expected = _sorted_rows(actual), _sorted_rows(expected)
     for found, wanted in zip(actual, expected, strict=False):
-        assert found == wanted or all(itertools.starmap(_close, zip(found, wanted, strict=True))), f"{found} != {wanted}"
+        assert all(itertools.starmap(_close, zip(found, wanted, strict=True))), f"{found} != {wanted}"
     assert len(actual) == len(expected)
 
 
 def _sorted_rows(rows: DataFrame | Iterable[Iterable]) -> list[tuple]:
     def key(row: tuple) -> tuple:
-        exact = [(value is None, value) for value in row if not isinstance(value, float)]
-        return repr([(missing, value.normalize() if isinstance(value, Decimal) else value) for missing, value in exact]), repr(row)
+        exact = [value for value in row if not isinstance(value, float)]
+        return repr([Fraction(value) if isinstance(value, (int, Decimal)) else value for value in exact]), repr(row)
 
     return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=key)
 
@@ -140,9 +168,25 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def failing_midway(rows: DataFrame) -> DataFrame:
+    """``rows``, but the task that gets to the first of them raises an error."""
+    return rows.where("assert_true(monotonically_increasing_id() < 0, 'made-up fault') IS NULL")
 
 
 def files_in(folder: str | Path) -> dict[Path, int]:
     """Every file under a folder, with the time it was last changed."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def clusters_of(links: Iterable[tuple]) -> set[frozenset]:
+    """The groups of values that ``links`` connect in any number of steps, by brute force."""
+    clusters: set[frozenset] = set()
+    for link in links:
+        joined = {cluster for cluster in clusters if not cluster.isdisjoint(link)}
+        clusters = clusters - joined | {frozenset(link).union(*joined)}
+    return clusters

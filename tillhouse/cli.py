@@ -1,4 +1,4 @@
-"""The command line: ``python -m tillhouse <command>``, or this file under ``spark-submit``.
+"""The command line: ``python -m tillhouse <command>``, or ``__main__.py`` under ``spark-submit``.
 
 The exit code is 0 on success, 1 if the data or a statement did not pass, and 2 if the command could not
 be carried out, so that any scheduler can act on it.
@@ -24,7 +24,7 @@ from tillhouse.ask.drafting import draft_sql
 from tillhouse.ask.guard import DEFAULT_MAX_ROWS
 from tillhouse.dashboard.panels import load_page
 from tillhouse.dashboard.selection import FILTERS, Selection
-from tillhouse.errors import MissingTableError, TillhouseError
+from tillhouse.errors import SPARK_ERRORS, MissingTableError, TillhouseError
 from tillhouse.models.star import StoredStar, bronze_reader
 from tillhouse.operators.frames import local_frame
 from tillhouse.plans.build import DEFAULT_RETRIES, MODEL_LAYERS, build_warehouse, refresh_warehouse
@@ -68,6 +68,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except TillhouseError as error:
         print(f"error: {error}", file=sys.stderr)
         return ERROR
+    except SPARK_ERRORS:
+        logging.getLogger(__name__).exception("A Spark job failed")
+        return ERROR
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -164,6 +167,12 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> bool:
     return True
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Rewrite a table into one folder, after appends, merges or backfills."""
+    Warehouse(spark, options.warehouse).table(options.table).compact()
+    return True
+
+
 def _unused(spark: SparkSession, options: argparse.Namespace) -> bool:
     """List the data folders that no recent table version needs. Nothing is deleted."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -275,9 +284,6 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("location", help="a warehouse, or a folder of input tables")
     run.add_argument("--output", help="a new folder to write the result to, as Parquet")
 
+    add(_compact).add_argument("table")
     add(_unused).add_argument("--keep-versions", type=_positive, default=2)
     return parser
-
-
-if __name__ == "__main__":
-    sys.exit(main())

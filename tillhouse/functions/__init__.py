@@ -1 +1 @@
-"""Column expressions shared by all models. Like Spark's own functions, they take columns or their names."""
+"""Column expressions shared by all models: text cleaning, dates, exact money arithmetic and measures."""

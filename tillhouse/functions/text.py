@@ -11,24 +11,23 @@ from pyspark.sql import functions as F
 SPACE_SEPARATORS = "".join(map(chr, (0x0020, 0x00A0, 0x1680, *range(0x2000, 0x200B), 0x202F, 0x205F, 0x3000)))
 
 
-def trimmed(text: Column | str) -> Column:
-    """``text`` without space separators at either end; null if nothing is left.
+def trimmed(column: str) -> Column:
+    """The text in ``column`` without space separators at either end; null if nothing is left.
 
     Searching the whole set is several times slower than a plain trim, which is enough for ASCII text.
     """
-    is_ascii = F.length(text) == F.octet_length(text)
-    stripped = F.when(is_ascii, F.trim(text)).otherwise(F.btrim(text, F.lit(SPACE_SEPARATORS)))
-    return F.nullif(stripped, F.lit(""))
+    is_ascii = f"length({column}) = octet_length({column})"
+    return F.expr(f"nullif(IF({is_ascii}, trim({column}), btrim({column}, '{SPACE_SEPARATORS}')), '')")
 
 
-def is_code(text: str, *codes: str) -> Column:
-    """Whether ``text`` is one of the one-letter ``codes``, in either case."""
-    return F.col(text).isin(*(code.upper() for code in codes), *(code.lower() for code in codes))
+def is_code(column: str, *codes: str) -> Column:
+    """Whether ``column`` holds one of the one-letter ``codes``, in either case."""
+    return F.lower(column).isin(*(code.lower() for code in codes))
 
 
-def decoded(text: str, meanings: Mapping[str, str | bool]) -> Column:
-    """The meaning of a one-letter code, in either case; null for any other text."""
-    return F.coalesce(*(F.when(is_code(text, code), meaning) for code, meaning in meanings.items()))
+def decoded(column: str, meanings: Mapping[str, str | bool]) -> Column:
+    """The meaning of the one-letter code in ``column``, in either case; null for any other text."""
+    return F.coalesce(*(F.when(is_code(column, code), meaning) for code, meaning in meanings.items()))
 
 
 def names_that_hold(conditions: Mapping[str, Column]) -> Column:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tillhouse.operators.frames import shuffle_partitions
 
 _VALUES = ("recency_days", "order_count", "lifetime_revenue")
-_AXES = tuple(f"scaled_{name}" for name in _VALUES)
 
 
 def value_segments(values: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
@@ -18,10 +17,10 @@ def value_segments(values: DataFrame, segments: int = 5, seed: int = 1) -> DataF
 
     A customer's point is ln(1 + x) of each value, scaled to mean 0 and standard deviation 1.
     """
-    if values.isEmpty():
-        return values.withColumns({"segment_id": F.lit(None).cast("int"), "distance": F.lit(None).cast("double")})
-    coordinates = _coordinates(values)
-    point = coordinates | {"features": array_to_vector(F.array(*coordinates.values()))}
+    varying = _varying_coordinates(values)
+    if not varying:
+        return values.withColumns({"segment_id": F.lit(1), "distance": F.lit(0.0)})
+    point = varying | {"features": array_to_vector(F.array(*varying.values()))}
 
     # Equal points are learned from once, with their weight. A fixed layout makes the seeding repeatable.
     distinct = (
@@ -34,18 +33,19 @@ def value_segments(values: DataFrame, segments: int = 5, seed: int = 1) -> DataF
     assigned = k_means.fit(distinct.withColumns(point)).transform(values.withColumns(point))
 
     # This table has one row per segment.
-    means = assigned.groupBy("prediction").agg(*(F.avg(axis).alias(f"mean_{axis}") for axis in _AXES))
-    distance = F.sqrt(sum((F.col(axis) - F.col(f"mean_{axis}")) ** 2 for axis in _AXES))
+    means = assigned.groupBy("prediction").agg(*(F.avg(axis).alias(f"mean_{axis}") for axis in varying))
+    distance = F.sqrt(sum((F.col(axis) - F.col(f"mean_{axis}")) ** 2 for axis in varying))
     return assigned.join(F.broadcast(means), "prediction").select(
         *values.columns, (F.col("prediction") + 1).alias("segment_id"), distance.alias("distance")
     )
 
 
-def _coordinates(values: DataFrame) -> dict[str, Column]:
-    """Negative revenue counts as none, and a value that is the same for everyone becomes 0."""
-    logs = {axis: F.log1p(F.greatest(name, F.lit(0))) for axis, name in zip(_AXES, _VALUES, strict=True)}
-    summaries = (F.struct(F.avg(log), F.stddev_pop(log), F.min(log) == F.max(log)) for log in logs.values())
+def _varying_coordinates(values: DataFrame) -> dict[str, Column]:
+    """Negative revenue counts as none. A value that is the same for everyone adds to no distance."""
+    logs = {f"scaled_{name}": F.log1p(F.greatest(name, F.lit(0))) for name in _VALUES}
+    summaries = (F.struct(F.avg(log), F.stddev_pop(log), F.min(log) < F.max(log)) for log in logs.values())
     return {
-        axis: F.lit(0.0) if is_constant else (logs[axis] - mean) / deviation
-        for axis, (mean, deviation, is_constant) in zip(logs, values.agg(*summaries).first(), strict=True)
+        axis: (logs[axis] - mean) / deviation
+        for axis, (mean, deviation, varies) in zip(logs, values.agg(*summaries).first(), strict=True)
+        if varies
     }

@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import prepare_lookup
 from tillhouse.sources.scratch import materialize
 
 
+class _Pass(NamedTuple):
+    """The stored ``edges`` that a pass began with, and the ``target`` into which it merged each ``node``."""
+
+    edges: DataFrame
+    merges: DataFrame
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (one of its nodes) for every node that an edge ``a``, ``b`` ties to another.
 
@@ -17,17 +27,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     per pass, so a chain of n nodes takes about log n of them, and no node's neighbours are ever
     gathered in one place.
     """
+    passes: list[_Pass] = []
     edges = _simplified(edges)
-    passes: list[DataFrame] = []
     while not edges.isEmpty():
-        merges = materialize(_merge_targets(edges, seed=len(passes)), "merges")
-        edges = _simplified(_renamed(_renamed(edges, "a", merges), "b", merges))
-        passes.append(merges)
+        merges = _merge_targets(edges, seed=len(passes))
+        passes.append(_Pass(edges, merges))
+        contracted = edges
+        for end in ("a", "b"):
+            contracted = _renamed(contracted, end, merges, sized_like=edges, skewed_like=edges)
+        edges = _simplified(contracted)
 
-    labels = (passes[0] if passes else edges).toDF("node", "component")
-    for merges in passes[1:]:
-        labels = _renamed(labels, "component", merges)
-    return labels.select("node", "component")
+    # The merges are chained from the last pass back to the first, so that large tables are joined only once.
+    labels = passes[-1].merges if passes else edges
+    for later, earlier in pairwise(reversed(passes)):
+        labels = _renamed(earlier.merges, "target", labels, sized_like=later.edges, skewed_like=earlier.merges)
+    return labels.toDF("node", "component")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -42,6 +56,9 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("target"))
 
 
-def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    merged = lookup(rows, merges.withColumnRenamed("node", column), [column])
-    return merged.withColumn(column, F.coalesce("target", column)).drop("target")
+def _renamed(
+    rows: DataFrame, column: str, merges: DataFrame, sized_like: DataFrame, skewed_like: DataFrame
+) -> DataFrame:
+    """``rows`` with each node in ``column`` replaced by its target, if ``merges`` has one."""
+    merged = prepare_lookup(rows, sized_like, [column], "left", skewed_like)(merges.toDF(column, "new_name"))
+    return merged.withColumn(column, F.coalesce("new_name", column)).select(*rows.columns)

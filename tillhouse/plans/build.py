@@ -87,7 +87,8 @@ class _Build:
         state.load_id = state.load_id or next_load_id(self._warehouse)
         due = [entity for entity in ENTITIES if self._run.status(entity.bronze) in _NOT_STORED]
         bronze = stamped_snapshots(source, due, state.load_id)
-        concurrently(self._spark, lambda name: self._store(name, lambda: bronze[name], Status.PASSED), bronze)
+        # Bronze has no checks, so its verdict is known as soon as it is stored.
+        concurrently(self._spark, lambda name: self._store(name, lambda: bronze[name], _verdict([])), bronze)
 
     def build_models(self) -> BuildReport:
         """Store the models of each stage side by side, then run all their checks as one job."""
@@ -115,10 +116,10 @@ class _Build:
         return [model for model in due if parents[model] == {Status.PASSED}]
 
     def _store_model(self, model: Model) -> None:
-        self._store(model.name, lambda: model.derive(self._read), Status.UNCHECKED)
+        self._store(model.name, lambda: model.derive(self._read), {"status": Status.UNCHECKED, "problem": None})
 
-    def _store(self, name: str, rows: Callable[[], DataFrame], status: Status) -> None:
-        """Write one table, which then has ``status``, or is broken if every attempt raises an error."""
+    def _store(self, name: str, rows: Callable[[], DataFrame], outcome: Mapping[str, object]) -> None:
+        """Write one table and record ``outcome`` as its progress. It is broken if every attempt raises an error."""
         state = self._run.state
         for _ in range(1 + self._retries):
             attempts = state.tables[name].attempts + 1
@@ -130,7 +131,7 @@ class _Build:
             else:
                 _log.info("Stored %s", name)
                 built = {"built_in_run": state.run_number, "version": self._warehouse.table(name).version().number}
-                self._run.record({name: {"status": status, "attempts": attempts, "problem": None, **built}})
+                self._run.record({name: {"attempts": attempts, **built, **outcome}})
                 return
 
     def _check(self, names: Sequence[str]) -> None:

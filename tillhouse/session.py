@@ -9,25 +9,20 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Applied only where neither the caller nor spark-submit chose a value.
-TUNING = {
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Ad-hoc joins are not salted, so let Spark split their hot keys even at the cost of a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A build plans hundreds of queries. These spare each of them bookkeeping and repeated compilation.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Leave ``master`` out under spark-submit."""
-    builder = SparkSession.builder.appName("tillhouse").config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            **(settings or {}),
-        }
-    )
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    chosen = spark.sparkContext.getConf()
-    for name, value in TUNING.items():
-        if not chosen.contains(name):
-            spark.conf.set(name, value)
-    return spark
+    """Start or join a session. ``settings`` override the defaults. Leave ``master`` out under spark-submit."""
+    builder = SparkSession.builder.appName("tillhouse").config(map=DEFAULT_SETTINGS | dict(settings or {}))
+    return (builder.master(master) if master else builder).getOrCreate()

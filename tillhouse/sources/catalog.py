@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
+from pyspark.sql import SparkSession
 from pyspark.sql.catalog import Table as CatalogEntry
 
 from tillhouse.errors import CatalogConflictError
@@ -41,8 +42,12 @@ def _publish_table(warehouse: Warehouse, name: str) -> None:
 def _may_replace(entry: CatalogEntry, warehouse: Warehouse) -> bool:
     if entry.tableType != "EXTERNAL" or not (entry.description or "").startswith(_OURS):
         return False
-    is_shared = warehouse.spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
-    return not is_shared or entry.description in (_comment(warehouse), _TEMPORARY)
+    return not _is_shared(warehouse.spark) or entry.description in (_comment(warehouse), _TEMPORARY)
+
+
+def _is_shared(spark: SparkSession) -> bool:
+    """Whether other applications see the catalog too."""
+    return spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
 
 
 def _comment(warehouse: Warehouse) -> str:
