@@ -31,7 +31,7 @@ def start_session(scratch: Path) -> SparkSession:
     """A small local session that leaves files only in ``scratch``."""
     java_options = ("-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC")
     spark = create_session(
-        "local[4]",
+        "local[8]",
         {
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.driver.extraJavaOptions": " ".join([*java_options, f"-Dderby.system.home={scratch}"]),

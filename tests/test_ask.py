@@ -6,13 +6,14 @@ import json
 
 import pytest
 
-from tests.support import by_key, files_in
+from tests.support import by_key, files_in, product, region, sale
 from tillhouse.ask import jobs
 from tillhouse.ask.answers import answer, guard_for
 from tillhouse.ask.catalog import APPROVED_TABLES, SchemaDescription
 from tillhouse.ask.drafting import draft_sql
 from tillhouse.ask.evaluation import score_drafts
 from tillhouse.errors import MissingTableError
+from tillhouse.models.star import derived_star
 from tillhouse.operators.frames import local_frame
 
 DAYS = "SELECT date_day, year FROM gold.dim_date"
@@ -88,6 +89,36 @@ def test_drafts_name_their_assumptions_and_unclear_questions_get_none(spark, sho
     assert all(draft.explanation for draft in drafts.values())
 
 
+def test_each_template_answers_its_kind_of_question(spark, shop, warehouse):
+    lines = [
+        sale(1, order_date="2023-03-01", sales="10", profit="-4"),
+        sale(2, order_date="2023-03-01", sales="30", profit="5", product_code="P2"),
+        sale(3, order_date="2023-03-03", sales="25", profit="-1", region_code="R2"),
+    ]
+    folder = shop(
+        bronze_sales=lines,
+        bronze_product=[product("P1"), product("P2", product="Pot"), product("P3", category="Kid's Room")],
+        bronze_region=[region("R1"), region("R2", city="Birch", market="Westhollow")],
+    )
+    expected = {
+        "What is the revenue in Westhollow?": [["25.00"]],
+        "How many lines were sold at a loss?": [["2"]],
+        "Units per month": [["2023-03-01", "3"]],
+        "Which days made a loss?": [["2023-03-03", "-1.00"]],
+        "Which product has the most revenue?": [["P1", "Pan", "35.00"]],
+        "Best product in each market": [["P1", "Pan", "Westhollow", "25.00"], ["P2", "Pot", "Northreach", "30.00"]],
+        "List the cities of Westhollow.": [["Birch"]],
+        "How many products are in Kid's Room?": [["1"]],
+        "Show the lines in Birch.": [["3", "O3", "2023-03-03", "P1", "25.00", "-1.00"]],
+        "Which days had no sales?": [["2023-03-02"]],
+    }
+    derived_star(spark, folder).store(warehouse, ["fct_sales", "dim_date", "dim_product", "dim_region"])
+    drafts = draft_sql(local_frame(spark, [(question,) for question in expected], "question string"), warehouse.path)
+    guard = guard_for(warehouse)
+    answers = {draft.question: answer(guard, draft.generated_sql, "y") for draft in drafts.collect()}
+    assert {question: each.problem or sorted(each.rows) for question, each in answers.items()} == expected
+
+
 def test_a_language_model_sees_only_the_approved_schema_and_may_reply_nonsense(spark, small_warehouse):
     def made_up_model(prompt):
         assert "gold.fct_sales: row_id bigint" in prompt and "email_address" not in prompt

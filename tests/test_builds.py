@@ -6,13 +6,15 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, by_key, customer, failing_midway, files_in, sale
+from tests.support import assert_same_rows, by_key, customer, failing_midway, files_in, plain_sql, sale
+from tillhouse.definitions import definition
 from tillhouse.errors import ConcurrentWriteError, MissingTableError
 from tillhouse.models.lineage import CORE, MARTS, names_of
 from tillhouse.plans.build import build_warehouse, refresh_warehouse
 from tillhouse.plans.jobs import warehouse_daily_refresh
 from tillhouse.plans.runs import Run, Status
 from tillhouse.sources.inputs import InputFolder
+from tillhouse.sources.schemas import ENTITIES
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -43,6 +45,22 @@ def test_a_refresh_takes_the_greatest_of_conflicting_rows_and_is_not_stopped_by_
     assert by_key(spark.table("silver.silver_sales"), "row_id", "sales") == {1: 10, 2: 5}
 
 
+def test_a_refresh_from_awkward_rows_equals_the_definition_of_a_build_from_them(spark, awkward_shop, warehouse):
+    def over_source(name):
+        loaded = (
+            f"{each.bronze} AS (SELECT *, '1' AS _load_id, row_number() OVER"
+            f" (ORDER BY {' NULLS FIRST, '.join(each.schema.names)} NULLS FIRST) AS _row_id FROM {each.source})"
+            for each in ENTITIES
+        )
+        rows = plain_sql(awkward_shop, f"WITH {', '.join(loaded)} FROM ({definition(name)})").to_pylist()
+        return [[value for column, value in row.items() if column != "load_id"] for row in rows]
+
+    report = warehouse_daily_refresh(spark, awkward_shop, warehouse.path)
+    assert_same_rows(report.where("layer <> 'bronze'").drop("revenue"), over_source("warehouse_build_gated"))
+    for each in ENTITIES:
+        assert_same_rows(warehouse.read(each.silver).drop("load_id", "_row_id"), over_source(each.silver))
+
+
 def test_a_failed_check_skips_only_descendants_and_leaves_their_earlier_tables(spark, shop, warehouse):
     earlier = warehouse.replace("dim_customer", spark.range(3))
     folder = shop(bronze_sales=[sale(1)], bronze_customer=[customer("C1"), customer(" C1")])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -88,6 +89,13 @@ def test_published_tables_are_readable_by_layer_and_name(spark, warehouse):
         assert ids(spark.table("audit.audit_numbers")) == list(range(count))
 
 
+def test_a_warehouse_at_a_relative_path_with_a_space_can_be_published(spark, tmp_path):
+    warehouse = Warehouse(spark, os.path.relpath(tmp_path / "my warehouse"))
+    warehouse.replace("audit_numbers", spark.range(2))
+    publish(warehouse, ["audit_numbers"])
+    assert ids(spark.table("audit.audit_numbers")) == [0, 1]
+
+
 def test_publishing_leaves_a_table_of_someone_else_alone(spark, warehouse, tmp_path):
     spark.sql("CREATE DATABASE IF NOT EXISTS report")
     spark.range(1).write.saveAsTable("report.report_theirs", path=str(tmp_path / "theirs"))

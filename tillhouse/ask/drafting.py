@@ -9,27 +9,19 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.ask.catalog import APPROVED_TABLES, SchemaDescription
-from tillhouse.ask.vocabulary import MEASURES, vocabulary_of, words_of
+from tillhouse.ask.templates import draft_from_vocabulary
+from tillhouse.ask.vocabulary import JOIN_CONDITIONS, MEASURES, vocabulary_of
 from tillhouse.models.star import open_star, stored_star
 from tillhouse.operators.lookup import lookup
 from tillhouse.sources.scratch import materialize
 
 type LanguageModel = Callable[[str], str]
 
-# How the fact reaches each dimension.
-JOINS = {
-    "dim_product": "JOIN gold.dim_product USING (product_code)",
-    "dim_region": "JOIN gold.dim_region USING (region_code)",
-    "dim_date": "JOIN gold.dim_date ON order_date = date_day",
-}
-
 _REPLY = "sql string, explanation string, assumptions array<string>"
-_ROLES = ("measure", "grouping", "value", "direction", "count", "command", "unknown")
-_DEFAULT_MEASURE = "revenue"
 
 
 def draft_sql(questions: DataFrame, location: str, model: LanguageModel | None = None) -> DataFrame:
@@ -50,7 +42,7 @@ def instructions(schema_text: str) -> str:
             "These are the only tables and columns; write table names exactly as shown:",
             schema_text,
             "From gold.fct_sales, reach the dimensions like this:",
-            *JOINS.values(),
+            *(f"JOIN gold.{table} {condition}" for table, condition in JOIN_CONDITIONS.items()),
             "Compute measures over gold.fct_sales like this, and never average the lines' own ratios:",
             *(f"{name} = {sql}" for name, (sql, _) in MEASURES.items()),
             "Commands, table functions and anything that opens a file or URL will be refused.",
@@ -75,122 +67,3 @@ def draft_with_model(questions: DataFrame, schema_text: str, model: LanguageMode
     draft = F.from_json(F.regexp_extract("reply", r"(?s)\{.*\}", 0), _REPLY)
     drafts = replies.select("question", draft.alias("draft")).select("question", "draft.*")
     return lookup(questions, drafts.withColumnRenamed("sql", "generated_sql"), ["question"])
-
-
-def draft_from_vocabulary(questions: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Draft the SQL from the phrases that each question shares with the vocabulary.
-
-    This covers totals, breakdowns, rankings and lists, narrowed by any values the question names.
-    Words it does not know are reported among the assumptions. Where they are as many as the meaningful
-    ones it drafts nothing, since it would be answering another question; nor does it for a command.
-    """
-    terms = _terms(questions.select("question").distinct(), materialize(vocabulary, "vocabulary"))
-    is_answerable = F.isnull("refusal")
-    drafts = _readings(terms).select(
-        "question",
-        F.when(is_answerable, _statement()).alias("generated_sql"),
-        F.coalesce("refusal", _explanation()).alias("explanation"),
-        _assumptions(is_answerable).alias("assumptions"),
-    )
-    return lookup(questions, materialize(drafts, "drafts"), ["question"])
-
-
-def _terms(questions: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Each question's longest known phrases and its unknown words, with their first position."""
-    longest = vocabulary.agg(F.max(F.size(F.split("phrase", " ")))).first()[0]
-    start, length = F.col("start"), F.col("length")
-    phrases = (
-        questions.withColumn("words", words_of("question"))
-        .select("*", F.posexplode_outer("words").alias("start", "word"))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.size("words") - start))))
-        .select("question", start, length, F.array_join(F.slice("words", start + 1, length), " ").alias("phrase"))
-    )
-    earlier = Window.partitionBy("question").orderBy(start, length.desc()).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        lookup(phrases, vocabulary, ["phrase"])
-        .where(F.isnotnull("role") | (length == 1))
-        .withColumn("covered_to", F.max(start + length).over(earlier))
-        .where(F.isnull("covered_to") | (start + length > F.col("covered_to")))
-        .withColumns({"role": F.coalesce("role", F.lit("unknown")), "name": F.coalesce("name", "phrase")})
-        .groupBy("question", "role", "name", "source")
-        .agg(F.min(start).alias("start"), F.array_join(F.sort_array(F.collect_set("sql")), ", ").alias("sql"))
-    )
-
-
-def _readings(terms: DataFrame) -> DataFrame:
-    """One row per question: its terms by role, in the order they were used, and the kind of query they make."""
-    term = F.struct("start", "name", "sql")
-    by_role = (F.sort_array(F.collect_list(F.when(F.col("role") == role, term))).alias(f"{role}s") for role in _ROLES)
-    measures, groupings, values, directions, counts, commands, unknowns = (F.size(f"{role}s") for role in _ROLES)
-
-    understood = measures + groupings + values
-    is_unclear = (understood == 0) | (understood + directions + counts <= unknowns)
-    is_list = (measures + directions == 0) & (groupings > 0) & (F.size("sources") == 1)
-    default_sql = f"{MEASURES[_DEFAULT_MEASURE][0]} AS {_DEFAULT_MEASURE}"
-    default = F.struct(F.lit(0).alias("start"), F.lit(_DEFAULT_MEASURE).alias("name"), F.lit(default_sql).alias("sql"))
-    refusal = F.when(commands > 0, "This asks for a change, and the tables can only be read.").when(
-        is_unclear, "Too little of the question matches the approved tables."
-    )
-    kind = {
-        "refusal": refusal,
-        "is_list": is_list,
-        "is_ranking": (directions > 0) & (groupings > 0),
-        "shown": F.when((measures == 0) & ~is_list, F.array(default)).otherwise(F.col("measures")),
-    }
-    return terms.groupBy("question").agg(F.collect_set("source").alias("sources"), *by_role).withColumns(kind)
-
-
-def _statement() -> Column:
-    is_list, is_ranking, is_grouped = F.col("is_list"), F.col("is_ranking"), F.size("groupings") > 0
-    joins = (F.when(F.array_contains("sources", table), join) for table, join in JOINS.items())
-    ranking = F.format_string("ORDER BY %s %s NULLS LAST, 1", F.get("shown.name", 0), F.get("directions.sql", 0))
-    return F.concat_ws(
-        " ",
-        F.when(is_list, "SELECT DISTINCT").otherwise("SELECT"),
-        F.concat_ws(", ", "groupings.sql", "shown.sql"),
-        _led_by("FROM gold.", F.when(is_list, F.get("sources", 0)).otherwise("fct_sales")),
-        F.when(~is_list, F.array(*joins)),
-        _led_by("WHERE ", _conditions()),
-        F.when(is_grouped & ~is_list, "GROUP BY ALL"),
-        F.when(is_ranking, ranking).when(is_grouped, "ORDER BY ALL"),
-        _led_by("LIMIT ", _row_limit()),
-    )
-
-
-def _explanation() -> Column:
-    groups = F.array_join("groupings.name", " and ")
-    end = F.when(~F.col("is_ranking"), "first ").when(F.get("directions.sql", 0) == "DESC", "highest ")
-    sentence = F.concat_ws(
-        " ",
-        _led_by("Computes ", F.array_join("shown.name", ", ")),
-        F.when(F.col("is_list"), _led_by("Lists each ", groups)).otherwise(_led_by("per ", groups)),
-        _led_by("where ", _conditions()),
-        _led_by("and keeps the ", F.concat(end.otherwise("lowest "), _row_limit())),
-    )
-    return F.concat(sentence, F.lit("."))
-
-
-def _assumptions(is_answerable: Column) -> Column:
-    uses_default = is_answerable & (F.size("shown") > F.size("measures"))
-    joins_calendar = is_answerable & ~F.col("is_list") & F.array_contains("sources", "dim_date")
-    remarks = F.array(
-        F.when(uses_default, f"No measure was named, so {_DEFAULT_MEASURE} is used."),
-        F.when(joins_calendar, "Undated lines are left out."),
-        _led_by("Words not understood: ", F.array_join("unknowns.name", ", ")),
-    )
-    return F.array_compact(remarks)
-
-
-def _conditions() -> Column:
-    conditions = F.transform("values", lambda value: F.format_string("%s IN (%s)", value["name"], value["sql"]))
-    return F.array_join(conditions, " AND ")
-
-
-def _row_limit() -> Column:
-    """The number that a grouped question names. A ranking without one asks for the single best."""
-    return F.when(F.size("groupings") > 0, F.coalesce(F.get("counts.sql", 0), F.when(F.col("is_ranking"), "1")))
-
-
-def _led_by(lead: str, text: Column) -> Column:
-    """``lead`` and ``text``; null if there is no text."""
-    return F.concat(F.lit(lead), F.nullif(text, F.lit("")))

@@ -9,9 +9,16 @@ from tillhouse.models.core import PRODUCTS, REGIONS
 from tillhouse.models.star import Star
 from tillhouse.operators.frames import local_frame, union_all
 
+# How the fact is joined to each dimension.
+JOIN_CONDITIONS = {
+    "dim_product": "USING (product_code)",
+    "dim_region": "USING (region_code)",
+    "dim_date": "ON order_date = date_day",
+}
+
 # Output name: (SQL over the fact, phrases that ask for it).
 MEASURES = {
-    "revenue": ("SUM(revenue)", "revenue, sales, turnover"),
+    "revenue": ("SUM(revenue)", "revenue, sales, turnover, spend, spends, spent"),
     "profit": ("SUM(profit)", "profit, profits, earnings, profitable"),
     "estimated_cost": ("SUM(estimated_cost)", "cost, costs"),
     "units": ("SUM(quantity)", "units, units sold, quantity, pieces"),
@@ -23,14 +30,14 @@ MEASURES = {
     ),
     "orders": ("COUNT(DISTINCT order_id)", "orders"),
     "customers": ("COUNT(DISTINCT customer_id)", "customers, buyers"),
-    "lines": ("COUNT(*)", "lines, sales lines"),
+    "lines": ("COUNT(*)", "line, lines, sales line, sales lines"),
 }
 
 # Output name: (SQL, the table it comes from, phrases that ask to group by it).
 GROUPINGS = {
     "year": ("year", "dim_date", "year, years, yearly, annual"),
     "quarter": ("year, quarter", "dim_date", "quarter, quarters, quarterly"),
-    "month": ("trunc(date_day, 'MM') AS month", "dim_date", "month, months, monthly"),
+    "month": ("trunc(date_day, 'MM') AS month", "dim_date", "month, months, monthly, over time, trend, develop"),
     "day": ("date_day", "dim_date", "day, days, daily"),
     "weekday": ("day_name", "dim_date", "weekday, weekdays, day of the week"),
     "weekend": ("is_weekend", "dim_date", "weekend, weekends"),
@@ -40,13 +47,22 @@ GROUPINGS = {
     "market": ("market", "dim_region", "market, markets"),
     "region": ("region", "dim_region", "region, regions"),
     "country": ("country", "dim_region", "country, countries"),
-    "city": ("city", "dim_region", "city, cities"),
+    "city": ("city", "dim_region", "city, cities, place, places, where is, where are, where do"),
     "segment": ("segment", "fct_sales", "segment, segments, customer segment"),
+    "customer": ("customer_id", "fct_sales", "customer, who"),
 }
 
 DIRECTIONS = {
-    "DESC": "top, best, most, highest, largest, biggest, strongest, leads, leading",
-    "ASC": "bottom, worst, least, fewest, lowest, smallest, weakest",
+    "DESC": "top, best, most, highest, largest, biggest, strong, strongest, leads, leading",
+    "ASC": "bottom, worst, least, fewest, lowest, smallest, weak, weakest",
+}
+
+# Phrases that say what kind of answer is wanted.
+HINTS = {
+    "count": "count, how many, number of",
+    "each": "each, every, per, within",
+    "loss": "loss, losses, lost money, lose money, unprofitable",
+    "unsold": "unsold, never sold, not sold, nothing sold, no sales, without sales",
 }
 
 NUMBER_WORDS = "one two three four five six seven eight nine ten eleven twelve".split()
@@ -56,9 +72,9 @@ COMMANDS = "add copy create delete drop export forget hide insert remember remov
 
 # Words that carry no meaning for the query and need not be reported as ignored.
 FILLERS = """
-a all an and are at belong by did do does each earn earned earns every for from give go had has have how
-in is it list made make many me much name of on our out over per s sell show sold split sum tell that the
-there through to total us was we went were what when where which with
+a all an and are at belong by did do does earn earned earns find for from give go had has have how in into
+is it list made make many me much name of on our out over s see sell show sold split sum tell that the there
+through to total us was we went were what when where which with
 """.split()
 
 # The columns whose stored values a question can name. If one text occurs in several, the first wins.
@@ -116,11 +132,12 @@ def _values(rows: DataFrame, table: str) -> DataFrame:
 
 def _fixed_words() -> list[tuple]:
     entries = [
-        *((phrases, "measure", name, f"{sql} AS {name}", "fct_sales") for name, (sql, phrases) in MEASURES.items()),
+        *((phrases, "measure", name, sql, "fct_sales") for name, (sql, phrases) in MEASURES.items()),
         *((phrases, "grouping", name, sql, source) for name, (sql, source, phrases) in GROUPINGS.items()),
         *((phrases, "direction", sql, sql, None) for sql, phrases in DIRECTIONS.items()),
-        *((word, "count", word, str(number), None) for number, word in enumerate(NUMBER_WORDS, start=1)),
-        *((str(number), "count", str(number), str(number), None) for number in range(1, 101)),
+        *((word, "number", word, str(number), None) for number, word in enumerate(NUMBER_WORDS, start=1)),
+        *((str(number), "number", str(number), str(number), None) for number in range(1, 101)),
+        *((phrases, "hint", name, None, None) for name, phrases in HINTS.items()),
         *((word, "command", word, None, None) for word in COMMANDS),
         *((word, "filler", word, None, None) for word in FILLERS),
     ]

@@ -7,10 +7,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import shuffle_partitions
-
 _VALUES = ("recency_days", "order_count", "lifetime_revenue")
 
+_CUSTOMERS_PER_TASK = 1_000_000
+_MIN_TASKS = 8
+
 
 def value_segments(values: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
     """Add ``segment_id``, from k-means, and the ``distance`` to the mean of that segment.
@@ -23,12 +24,8 @@ def value_segments(values: DataFrame, segments: int = 5, seed: int = 1) -> DataF
     point = varying | {"features": array_to_vector(F.array(*varying.values()))}
 
     # Equal points are learned from once, with their weight. A fixed layout makes the seeding repeatable.
-    distinct = (
-        values.groupBy(*_VALUES)
-        .count()
-        .repartition(shuffle_partitions(values.sparkSession), *_VALUES)
-        .sortWithinPartitions(*_VALUES)
-    )
+    partitions = max(_MIN_TASKS, values.count() // _CUSTOMERS_PER_TASK)
+    distinct = values.groupBy(*_VALUES).count().repartition(partitions, *_VALUES).sortWithinPartitions(*_VALUES)
     k_means = KMeans(k=segments, seed=seed, initSteps=segments, maxIter=40, tol=0.005, weightCol="count")
     assigned = k_means.fit(distinct.withColumns(point)).transform(values.withColumns(point))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Collection
 
 from pyspark.sql import SparkSession
@@ -15,6 +16,8 @@ from tillhouse.sources.warehouse import Warehouse, layer_of
 _OURS = "Tillhouse table"
 _TEMPORARY = f"{_OURS} of a temporary warehouse"
 
+_PUBLISHING = threading.Lock()
+
 
 def publish(warehouse: Warehouse, names: Collection[str]) -> None:
     """Point the catalog at the current version of each named table. Publish again after each build.
@@ -23,20 +26,28 @@ def publish(warehouse: Warehouse, names: Collection[str]) -> None:
     made, or that another lasting warehouse has in a shared metastore, is not replaced.
     """
     spark = warehouse.spark
-    for layer in set(map(layer_of, names)):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION {{path}}", path=(warehouse.root / layer).path)
-    concurrently(spark, lambda name: _publish_table(warehouse, name), names)
+    with _PUBLISHING:
+        for layer in set(map(layer_of, names)):
+            folder = (warehouse.root / layer).qualified_path()
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION {{folder}}", folder=folder)
+        concurrently(spark, lambda name: _publish_table(warehouse, name), names)
 
 
 def _publish_table(warehouse: Warehouse, name: str) -> None:
     spark, table, qualified = warehouse.spark, warehouse.table(name), f"{layer_of(name)}.{name}"
-    location, schema = table.location(), table.version().schema.toNullable()
+    location, schema, comment = table.location(), table.version().schema.toNullable(), _comment(warehouse)
     if spark.catalog.tableExists(qualified):
         entry = spark.catalog.getTable(qualified)
         if not _may_replace(entry, warehouse):
             raise CatalogConflictError(f"{qualified} is taken in the catalog: {entry.description or entry.tableType}")
+        if spark.table(qualified).schema.simpleString() == schema.simpleString():
+            # Moving the entry leaves no moment in which a reader finds no table.
+            spark.sql(f"ALTER TABLE {qualified} SET LOCATION {{location}}", location=location)
+            spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES ('comment' = {{comment}})", comment=comment)
+            spark.catalog.refreshTable(qualified)
+            return
         spark.sql(f"DROP TABLE {qualified}")
-    spark.catalog.createTable(qualified, location, "parquet", schema, _comment(warehouse), recursiveFileLookup="true")
+    spark.catalog.createTable(qualified, location, "parquet", schema, comment, recursiveFileLookup="true")
 
 
 def _may_replace(entry: CatalogEntry, warehouse: Warehouse) -> bool:

@@ -21,6 +21,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def qualified_path(self) -> str:
+        """The path with its file system and from the root, so that it means the same everywhere."""
+        system, path = self._locate()
+        return system.makeQualified(path).toString()
+
     def children(self) -> list[str]:
         """The sorted names in this folder, hidden ones left out; none if it does not exist."""
         system, path = self._locate()

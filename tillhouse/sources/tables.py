@@ -138,10 +138,10 @@ class Table:
         version = self.version()
         roots = _roots(version)
         if not roots:
-            return (self.folder / "empty").path
+            return (self.folder / "empty").qualified_path()
         if len(roots) > 1 or self._partitions_in(*roots, version) != version.folders:
             raise ValueError(f"{self.folder.path} was changed in parts; compact it first")
-        return (self.folder / roots.pop()).path
+        return (self.folder / roots.pop()).qualified_path()
 
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
         """Data folders that none of the newest versions needs, for a retention job to expire.

@@ -36,6 +36,8 @@ class QualityWindows(StreamJob):
     is listed as finished.
     """
 
+    uses_spark_state = True
+
     def writer(self, streams: dict[str, DataFrame]) -> DataStreamWriter:
         products = keys_of(clean_products(self.read_input(PRODUCT.bronze)), PRODUCTS)
         listed = products.withColumn("is_listed", F.lit(True))
@@ -48,11 +50,10 @@ class QualityWindows(StreamJob):
         return self.warehouse.read(WINDOWS_TABLE)
 
     def _store(self, per_load: DataFrame) -> None:
-        day = utc_date("inserted_at")
         windows = (
             of_finished_loads(per_load, self.read_input("bronze_loads"))
-            .withColumn("window_start", F.explode(F.sequence(F.date_sub(day, WINDOW_DAYS - 1), day)))
-            .groupBy("window_start")
+            .withColumn("week", F.window("inserted_at", f"{WINDOW_DAYS} days", "1 day"))
+            .groupBy(utc_date("week.start").alias("window_start"))
             .agg(*(F.sum(name).alias(name) for name in _COUNTS))
             .withColumn("alert", F.col("invalid_rows") * 100 > F.col("row_count") * ALERT_PERCENT)
         )
