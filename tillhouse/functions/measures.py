@@ -76,11 +76,6 @@ def weighted_average_discount() -> Column:
     return rounded_ratio(discounted, F.sum("revenue"), 4).alias("weighted_average_discount")
 
 
-def average_order_value() -> Column:
-    """Revenue per distinct order, to the cent."""
-    return rounded_ratio(F.sum("revenue"), F.count_distinct("order_id"), 2).alias("average_order_value")
-
-
 def average_revenue_per_unit() -> Column:
     """Revenue per unit sold, to the cent."""
     return rounded_ratio(F.sum("revenue"), F.sum("quantity"), 2).alias("average_revenue_per_unit")

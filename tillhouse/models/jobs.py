@@ -60,31 +60,35 @@ def fct_sales(spark: SparkSession, location: str, destination: str | None = None
 
 def mart_sales_daily(spark: SparkSession, location: str, destination: str | None = None) -> DataFrame:
     """Store orders, customers, money, margin and discount per day."""
-    mart = marts.mart_sales_daily(derived_star(spark, location).lines())
+    mart = marts.mart_sales_daily(derived_star(spark, location).lines(), one_pass=True)
     return Warehouse.at(spark, destination).replace("mart_sales_daily", mart)
 
 
 def mart_sales_monthly(spark: SparkSession, location: str, destination: str | None = None) -> DataFrame:
     """Store the sales measures per month, with the growth of revenue and profit."""
-    mart = marts.mart_sales_monthly(derived_star(spark, location).lines())
+    mart = marts.mart_sales_monthly(derived_star(spark, location).lines(), one_pass=True)
     return Warehouse.at(spark, destination).replace("mart_sales_monthly", mart)
 
 
 def mart_customer_360(spark: SparkSession, location: str, destination: str | None = None) -> DataFrame:
     """Store each customer's attributes and lifetime figures."""
-    return _gold(spark, location, destination, "mart_customer_360")
+    star = derived_star(spark, location)
+    mart = marts.mart_customer_360(star.read("fct_sales"), star.read("dim_customer"), one_pass=True)
+    return Warehouse.at(spark, destination).replace("mart_customer_360", mart)
 
 
 def mart_product_performance(spark: SparkSession, location: str, destination: str | None = None) -> DataFrame:
     """Store each product's lifetime figures."""
     star = derived_star(spark, location)
-    mart = marts.mart_product_performance(star.lines("product_code"), star.read("dim_product"))
+    mart = marts.mart_product_performance(star.lines("product_code"), star.read("dim_product"), one_pass=True)
     return Warehouse.at(spark, destination).replace("mart_product_performance", mart)
 
 
 def mart_region_performance(spark: SparkSession, location: str, destination: str | None = None) -> DataFrame:
     """Store each place's lifetime figures."""
-    return _gold(spark, location, destination, "mart_region_performance")
+    star = derived_star(spark, location)
+    mart = marts.mart_region_performance(star.read("fct_sales"), star.read("dim_region"), one_pass=True)
+    return Warehouse.at(spark, destination).replace("mart_region_performance", mart)
 
 
 def _silver(spark: SparkSession, location: str, name: str) -> DataFrame:

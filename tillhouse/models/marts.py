@@ -2,73 +2,69 @@
 
 Each mart aggregates first and joins its dimension afterwards, one row to one row. Spark shuffles
 distinct counts by group and counted value together, so a dominant group is shared by all tasks.
+
+Totals and distinct counts are separate aggregations, each of which reads only its own columns of the
+stored fact. Together, every counted value would carry a full set of decimal totals through the shuffle.
+Ask for ``one_pass`` where the lines are not stored, and so cost more to compute twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import measures as M
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.numbers import rounded_ratio
+from tillhouse.operators.frames import join_nulls_equal
 
+_COUNTS = ("sales_line_count", "order_count", "customer_count")
+_TOTALS = ("units_sold", "revenue", "estimated_cost", "profit", "profit_margin")
 
-def mart_sales_daily(lines: DataFrame) -> DataFrame:
+
+def mart_sales_daily(lines: DataFrame, one_pass: bool = False) -> DataFrame:
     """One row per day with sales, and one for undated lines. ``day_of_week`` is 0 on Sundays."""
-    return lines.groupBy("order_date").agg(
+    return _per_period(lines, "order_date", one_pass).select(
+        "order_date",
         F.year("order_date").alias("year"),
         F.month("order_date").alias("month"),
         (F.dayofweek("order_date") - 1).alias("day_of_week"),
-        *_period_measures(),
-        M.unprofitable_line_count(),
+        *_COUNTS,
+        *_TOTALS,
+        "weighted_average_discount",
+        "unprofitable_line_count",
     )
 
 
-def mart_sales_monthly(lines: DataFrame) -> DataFrame:
+def mart_sales_monthly(lines: DataFrame, one_pass: bool = False) -> DataFrame:
     """One row per month with sales, with growth against the last earlier month that had any.
 
     Profit growth divides by the size of the earlier profit, so that leaving a loss counts as growth.
     """
-    months = (
-        lines.withColumn("month_start", month_start("order_date"))
-        .groupBy("month_start")
-        .agg(
-            F.year("month_start").alias("order_year"),
-            F.month("month_start").alias("order_month"),
-            *_period_measures(),
-        )
-    )
+    months = _per_period(lines.withColumn("month_start", month_start("order_date")), "month_start", one_pass)
     # This window sees one row per month.
     in_order = Window.orderBy(F.asc_nulls_last("month_start"))
     previous = {f"previous_{amount}": F.lag(amount).over(in_order) for amount in ("revenue", "profit")}
     revenue_growth = rounded_ratio(F.col("revenue") - F.col("previous_revenue"), "previous_revenue", 4)
     profit_growth = rounded_ratio(F.col("profit") - F.col("previous_profit"), F.abs("previous_profit"), 4)
     return months.withColumns(previous).select(
-        *months.columns,
+        "month_start",
+        F.year("month_start").alias("order_year"),
+        F.month("month_start").alias("order_month"),
+        *_COUNTS,
+        *_TOTALS,
+        "weighted_average_discount",
         revenue_growth.alias("month_over_month_revenue_growth"),
         profit_growth.alias("month_over_month_profit_growth"),
     )
 
 
-def mart_customer_360(lines: DataFrame, dim_customer: DataFrame) -> DataFrame:
+def mart_customer_360(lines: DataFrame, dim_customer: DataFrame, one_pass: bool = False) -> DataFrame:
     """Lifetime figures of each customer who has both a record and purchases."""
-    figures = lines.groupBy("customer_id").agg(
-        M.first_order_date(),
-        M.last_order_date(),
-        M.line_count().alias("sales_line_count"),
-        M.order_count(),
-        M.product_count().alias("distinct_products_purchased"),
-        M.region_count().alias("distinct_regions"),
-        M.units_sold().alias("lifetime_units"),
-        M.revenue().alias("lifetime_revenue"),
-        M.estimated_cost().alias("lifetime_estimated_cost"),
-        M.profit().alias("lifetime_profit"),
-        M.profit_margin().alias("lifetime_profit_margin"),
-        M.average_order_value(),
-        M.average_revenue_per_unit(),
-    )
-    customers = dim_customer.select(
+    counts = (M.order_count(), M.product_count(), M.region_count())
+    return _per_member(lines, dim_customer, "customer_id", counts, one_pass).select(
         "customer_id",
         "first_name",
         "last_name",
@@ -80,50 +76,85 @@ def mart_customer_360(lines: DataFrame, dim_customer: DataFrame) -> DataFrame:
         "education_level",
         "occupation",
         "is_home_owner",
+        "first_order_date",
+        "last_order_date",
+        "sales_line_count",
+        "order_count",
+        F.col("product_count").alias("distinct_products_purchased"),
+        F.col("region_count").alias("distinct_regions"),
+        F.col("units_sold").alias("lifetime_units"),
+        F.col("revenue").alias("lifetime_revenue"),
+        F.col("estimated_cost").alias("lifetime_estimated_cost"),
+        F.col("profit").alias("lifetime_profit"),
+        F.col("profit_margin").alias("lifetime_profit_margin"),
+        _average_order_value(),
+        "average_revenue_per_unit",
     )
-    return customers.join(figures, "customer_id")
 
 
-def mart_product_performance(lines: DataFrame, dim_product: DataFrame) -> DataFrame:
+def mart_product_performance(lines: DataFrame, dim_product: DataFrame, one_pass: bool = False) -> DataFrame:
     """Lifetime figures of each product that sold, the unknown member included."""
-    figures = lines.groupBy("product_code").agg(
-        M.line_count().alias("sales_line_count"),
-        M.order_count(),
-        M.customer_count(),
-        *_totals(),
-        M.average_revenue_per_unit(),
-        M.weighted_average_discount(),
+    return _per_member(lines, dim_product, "product_code", (M.order_count(), M.customer_count()), one_pass).select(
+        *dim_product.columns,
+        *_COUNTS,
+        *_TOTALS,
+        "average_revenue_per_unit",
+        "weighted_average_discount",
         *_selling_period(),
     )
-    return dim_product.join(figures, "product_code")
 
 
-def mart_region_performance(lines: DataFrame, dim_region: DataFrame) -> DataFrame:
+def mart_region_performance(lines: DataFrame, dim_region: DataFrame, one_pass: bool = False) -> DataFrame:
     """Lifetime figures of each place with sales, the unknown member included."""
-    figures = lines.groupBy("region_code").agg(
-        M.line_count().alias("sales_line_count"),
-        M.order_count(),
-        M.customer_count(),
-        M.product_count().alias("distinct_products_sold"),
-        *_totals(),
-        M.average_order_value(),
-        M.weighted_average_discount(),
+    place = ("region_code", "city", "state", "country", "region", "market", "country_latitude", "country_longitude")
+    counts = (M.order_count(), M.customer_count(), M.product_count())
+    return _per_member(lines, dim_region, "region_code", counts, one_pass).select(
+        *place,
+        *_COUNTS,
+        F.col("product_count").alias("distinct_products_sold"),
+        *_TOTALS,
+        _average_order_value(),
+        "weighted_average_discount",
         *_selling_period(),
     )
-    places = dim_region.select(
-        "region_code", "city", "state", "country", "region", "market", "country_latitude", "country_longitude"
-    )
-    return places.join(figures, "region_code")
 
 
-def _period_measures() -> list[Column]:
-    counts = [M.line_count().alias("sales_line_count"), M.order_count(), M.customer_count()]
-    return [*counts, *_totals(), M.weighted_average_discount()]
+def _per_period(lines: DataFrame, period: str, one_pass: bool) -> DataFrame:
+    groups, distinct_counts = lines.groupBy(period), (M.order_count(), M.customer_count())
+    if one_pass:
+        return groups.agg(*_all_totals(), *distinct_counts)
+    return join_nulls_equal(groups.agg(*_all_totals()), groups.agg(*distinct_counts), [period])
+
+
+def _per_member(
+    lines: DataFrame, dimension: DataFrame, key: str, distinct_counts: Sequence[Column], one_pass: bool
+) -> DataFrame:
+    groups = lines.groupBy(key)
+    if one_pass:
+        return groups.agg(*_all_totals(), *distinct_counts).join(dimension, key)
+    return groups.agg(*_all_totals()).join(groups.agg(*distinct_counts), key, "left").join(dimension, key)
+
+
+def _all_totals() -> list[Column]:
+    """Spark computes only those that a mart selects."""
+    return [
+        M.line_count().alias("sales_line_count"),
+        M.unprofitable_line_count(),
+        M.first_order_date(),
+        M.last_order_date(),
+        M.units_sold(),
+        M.revenue(),
+        M.estimated_cost(),
+        M.profit(),
+        M.profit_margin(),
+        M.weighted_average_discount(),
+        M.average_revenue_per_unit(),
+    ]
 
 
-def _totals() -> list[Column]:
-    return [M.units_sold(), M.revenue(), M.estimated_cost(), M.profit(), M.profit_margin()]
+def _average_order_value() -> Column:
+    return rounded_ratio("revenue", "order_count", 2).alias("average_order_value")
 
 
 def _selling_period() -> list[Column]:
-    return [M.first_order_date().alias("first_sale_date"), M.last_order_date().alias("last_sale_date")]
+    return [F.col("first_order_date").alias("first_sale_date"), F.col("last_order_date").alias("last_sale_date")]
