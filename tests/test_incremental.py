@@ -67,6 +67,14 @@ def test_a_backfill_empties_a_month_without_lines_and_leaves_other_months_their_
         backfill_months(warehouse, fresh, date(2024, 3, 1), date(2024, 2, 1))
 
 
+def test_maintenance_never_rolls_an_existing_fact_back_to_earlier_loads(spark, shop, warehouse):
+    folder = shop(bronze_sales=[sale(1, load="1730000000", order_date="2024-10-26")])
+    derived_star(spark, folder).store(warehouse, ["fct_sales"])
+    jobs.fact_month_backfill(spark, folder, warehouse.path)
+    assert jobs.fact_late_dimension_repair(spark, folder, warehouse.path).isEmpty()
+    assert_as_defined(warehouse.read("fct_sales"), "fct_sales", folder)
+
+
 def test_the_repaired_fact_equals_one_built_from_all_records(spark, awkward_shop, warehouse):
     assert not jobs.fact_late_dimension_repair(spark, awkward_shop, warehouse.path).isEmpty()
     assert_as_defined(warehouse.read("fct_sales"), "fct_sales", awkward_shop)

@@ -65,8 +65,6 @@ def test_compacting_leaves_one_folder_in_use_and_deletes_nothing(spark, warehous
     table = warehouse.table("numbers", BY_TENS)
     table.replace(spark.range(9, 11))
     table.append(spark.range(11, 12), table.version())
-    with pytest.raises(ValueError, match="compact"):
-        table.location()
     assert table.unused_folders(keep_versions=1) == []
 
     table.compact()
@@ -89,6 +87,15 @@ def test_published_tables_are_readable_by_layer_and_name(spark, warehouse):
         assert ids(spark.table("audit.audit_numbers")) == list(range(count))
 
 
+def test_a_table_changed_in_parts_is_published_without_a_rewrite(spark, warehouse):
+    table = warehouse.table("audit_patched", BY_TENS)
+    table.replace(spark.range(0, 40, 10))
+    for new_id, expected in ((11, [0, 11, 30]), (12, [0, 12, 30])):
+        table.replace_partitions(spark.range(new_id, new_id + 1), ["1", "2"], table.version())
+        publish(warehouse, ["audit_patched"])
+        assert [tuple(row) for row in spark.table("audit.audit_patched").orderBy("id").collect()] == [*zip(expected)]
+
+
 def test_a_warehouse_at_a_relative_path_with_a_space_can_be_published(spark, tmp_path):
     warehouse = Warehouse(spark, os.path.relpath(tmp_path / "my warehouse"))
     warehouse.replace("audit_numbers", spark.range(2))

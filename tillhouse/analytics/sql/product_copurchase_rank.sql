@@ -2,7 +2,10 @@ WITH RECURSIVE links AS (
     SELECT a.product_code AS source, b.product_code AS target, count(*) AS weight
     FROM basket_items a JOIN basket_items b ON a.order_id = b.order_id AND a.product_code <> b.product_code GROUP BY ALL
 ),
-nodes AS (SELECT source, count(*) AS neighbours, sum(weight)::BIGINT AS strength, count(*) OVER () AS n FROM links GROUP BY source),
+nodes AS (
+    SELECT source, count(*) AS neighbours, sum(weight)::BIGINT AS strength, count(*) OVER () AS n
+    FROM links GROUP BY source
+),
 scores(source, score, step) AS (
     SELECT source, 1 / n, 0 FROM nodes
     UNION ALL

@@ -7,12 +7,10 @@ be carried out, so that any scheduler can act on it.
 from __future__ import annotations
 
 import argparse
-import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
-from importlib import import_module
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,8 +27,9 @@ from tillhouse.models.star import StoredStar, bronze_reader
 from tillhouse.operators.frames import local_frame
 from tillhouse.plans.build import DEFAULT_RETRIES, MODEL_LAYERS, build_warehouse, refresh_warehouse
 from tillhouse.plans.report import BuildReport
-from tillhouse.plans.runs import last_state
+from tillhouse.plans.runs import Run, last_state
 from tillhouse.quality.report import CHECK_REPORT, check_warehouse
+from tillhouse.registry import jobs, parse_arguments
 from tillhouse.session import create_session
 from tillhouse.sources.catalog import publish
 from tillhouse.sources.database import DatabaseSettings, DatabaseSource
@@ -52,7 +51,6 @@ STREAMS = {
     "quality-windows": QualityWindows,
 }
 
-_JOB_PACKAGES = ("models", "plans", "quality", "dashboard", "ask", "incremental", "streaming", "analytics", "learning")
 _SHOWN_ROWS = 100
 
 type Command = Callable[[SparkSession, argparse.Namespace], bool]
@@ -73,20 +71,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return ERROR
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job that needs no more than a session and a location, by name."""
-    modules = (import_module(f"tillhouse.{package}.jobs") for package in _JOB_PACKAGES)
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Replace the bronze tables with a snapshot of the source."""
-    print(f"Loaded {ingest(_source(spark, options), Warehouse(spark, options.warehouse))}")
+    source, warehouse = _source(spark, options), Warehouse(spark, options.warehouse)
+    with Run(warehouse, tables=[]):
+        print(f"Loaded {ingest(source, warehouse)}")
     return True
 
 
@@ -159,7 +148,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Run one job or report, and show its first rows or write all of them."""
-    result = jobs()[options.job](spark, options.location)
+    job = jobs()[options.job]
+    result = job(spark, options.location, **parse_arguments(job, dict(options.settings)))
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -282,6 +272,15 @@ def _parser() -> argparse.ArgumentParser:
     run = add(_run, on_warehouse=False)
     run.add_argument("job", choices=jobs(), metavar="job", help="one of: %(choices)s")
     run.add_argument("location", help="a warehouse, or a folder of input tables")
+    run.add_argument(
+        "--set",
+        nargs=2,
+        action="append",
+        default=[],
+        dest="settings",
+        metavar=("NAME", "VALUE"),
+        help="a parameter of the job, such as destination or first_month",
+    )
     run.add_argument("--output", help="a new folder to write the result to, as Parquet")
 
     add(_compact).add_argument("table")

@@ -1,7 +1,7 @@
+-- The dated lines with their sale quality and discount band.
 SELECT *,
-       if(profit <= 0, 'Unprofitable',
-          ['Low margin', 'Good', 'Excellent'][1 + coalesce((profit_margin >= 0.1635)::INT + (profit_margin >= 0.4)::INT, 0)])
-           AS sale_quality,
+       coalesce((profit_margin >= 0.1635)::INT + (profit_margin >= 0.4)::INT, 0) AS thresholds_met,
+       if(profit <= 0, 'Unprofitable', ['Low margin', 'Good', 'Excellent'][1 + thresholds_met]) AS sale_quality,
        if(discount = 0, 1, coalesce(2 + (discount > 0.1)::INT + (discount > 0.2)::INT + (discount > 0.4)::INT, 5))
            AS band_order,
        ['No discount', '1-10%', '11-20%', '21-40%', 'Over 40%'][band_order] AS discount_band

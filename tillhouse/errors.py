@@ -17,6 +17,10 @@ class MissingSettingError(TillhouseError, ValueError):
     """A required setting is absent or empty."""
 
 
+class InvalidSettingError(TillhouseError, ValueError):
+    """A setting is unknown to the job, or its value cannot be read."""
+
+
 class MissingTableError(TillhouseError, LookupError):
     """A table that a job needs cannot be opened, or lacks a declared column."""
 

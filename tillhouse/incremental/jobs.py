@@ -1,7 +1,7 @@
 """Incremental maintenance, run over the load history in the input folder at ``location``.
 
-Jobs that take load ids first store the state as of those loads in the warehouse at ``destination``,
-and then bring it up to date. To maintain an existing warehouse, call the functions they use.
+A job that changes a table of the warehouse at ``destination`` first stores that table if it is missing,
+as it stood before the loads that the job is to apply.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import measures as M
 from tillhouse.functions.dates import date_literal, month_start
 from tillhouse.incremental import history
-from tillhouse.incremental.daily_mart import refresh_daily_mart
+from tillhouse.incremental.daily_mart import MART_TABLE, refresh_daily_mart
 from tillhouse.incremental.fact_repairs import backfill_months, repair_unknown_codes
 from tillhouse.incremental.loads import freshness_audit, roll_back_unfinished
 from tillhouse.incremental.merge import by_id_block, merge_sales
@@ -60,9 +60,10 @@ def sales_incremental_merge(
 def daily_mart_incremental(
     spark: SparkSession, location: str, destination: str | None = None, increment_from: str = DECEMBER_2024
 ) -> DataFrame:
-    """Store the daily mart of the earlier loads, then apply the rest by recomputing only touched days."""
+    """Apply the loads from ``increment_from`` on to the stored daily mart, recomputing only touched days."""
     bronze, warehouse = InputFolder(spark, location).read(SALES.bronze), Warehouse.at(spark, destination)
-    refresh_daily_mart(warehouse, _loaded(bronze, None, increment_from))
+    if not warehouse.table(MART_TABLE).exists():
+        refresh_daily_mart(warehouse, _loaded(bronze, None, increment_from))
     return refresh_daily_mart(warehouse, _loaded(bronze, increment_from, None))
 
 
@@ -74,9 +75,9 @@ def fact_month_backfill(
     first_month: date = date(2023, 10, 1),
     last_month: date = date(2024, 3, 1),
 ) -> DataFrame:
-    """Store the fact of the earlier loads, rebuild some months from all loads, and sum up each stored month."""
+    """Rebuild some months of the stored fact from all loads, and sum up each stored month."""
     inputs, warehouse = InputFolder(spark, location), Warehouse.at(spark, destination)
-    _star_before(inputs, stored_until, SALES).store(warehouse, ["fct_sales"])
+    _store_fact_if_missing(inputs, warehouse, stored_until, SALES)
     fact = backfill_months(warehouse, DerivedStar(inputs.read).read("fct_sales"), first_month, last_month)
     months = fact.groupBy(month_start("order_date").alias("month_start")).agg(
         M.line_count(),
@@ -91,9 +92,9 @@ def fact_month_backfill(
 def fact_late_dimension_repair(
     spark: SparkSession, location: str, destination: str | None = None, known_until: str = JANUARY_2024
 ) -> DataFrame:
-    """Store the fact as the earlier product and region loads allow, then repair it with the later ones."""
+    """Give stored lines the real codes of products and regions that arrived late, and list those lines."""
     inputs, warehouse = InputFolder(spark, location), Warehouse.at(spark, destination)
-    _star_before(inputs, known_until, PRODUCT, REGION).store(warehouse, ["fct_sales"])
+    _store_fact_if_missing(inputs, warehouse, known_until, PRODUCT, REGION)
     return repair_unknown_codes(warehouse, DerivedStar(inputs.read).read("fct_sales"))
 
 
@@ -150,6 +151,9 @@ def _loaded(bronze: DataFrame, start: str | None, end: str | None) -> DataFrame:
     return bronze.where(F.col("_load_id") < end) if end else bronze
 
 
-def _star_before(inputs: InputFolder, end: str, *held_back: Entity) -> DerivedStar:
-    names = {entity.bronze for entity in held_back}
-    return DerivedStar(lambda name: _loaded(inputs.read(name), None, end if name in names else None))
+def _store_fact_if_missing(inputs: InputFolder, warehouse: Warehouse, end: str, *held_back: Entity) -> None:
+    """Of the ``held_back`` tables, only the loads before ``end`` go into it."""
+    if not warehouse.table("fct_sales").exists():
+        names = {entity.bronze for entity in held_back}
+        earlier = DerivedStar(lambda name: _loaded(inputs.read(name), None, end if name in names else None))
+        earlier.store(warehouse, ["fct_sales"])

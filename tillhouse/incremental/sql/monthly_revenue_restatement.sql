@@ -1,5 +1,6 @@
 WITH listed AS (
-    SELECT *, date_trunc('month', order_date)::DATE AS month_start FROM bronze_sales JOIN load_days ON _load_id = load_id
+    SELECT *, date_trunc('month', order_date)::DATE AS month_start
+    FROM bronze_sales JOIN load_days ON _load_id = load_id
 ), judged AS (
     SELECT month_start, sales, month_start + INTERVAL '1 month 1 day' AS closes,
            finished_utc < closes AND coalesce(replaced_at >= closes, true) AS reported, replaced_at IS NULL AS final

@@ -1,7 +1,8 @@
 WITH fresh AS (
     SELECT *, count(*) OVER (PARTITION BY row_id) AS spellings
-    FROM (SELECT DISTINCT nullif(trim(COLUMNS(['order_id', 'customer_id', 'segment', 'region_code', 'product_code'])), ''),
-                 row_id, order_date, quantity, sales, discount, profit FROM source_sales)
+    FROM (SELECT DISTINCT row_id, order_date, quantity, sales, discount, profit,
+                 nullif(trim(COLUMNS(['order_id', 'customer_id', 'segment', 'region_code', 'product_code'])), '')
+          FROM source_sales)
 ), compared AS (
     SELECT row_id, coalesce(n.sales, 0) - coalesce(o.sales, 0) AS delta,
            concat_ws(',', if(o.order_id IS DISTINCT FROM n.order_id, 'order_id', NULL),

@@ -1,3 +1,4 @@
+-- Every version of every customer record, cleaned, with its raw key and stamps.
 SELECT nullif(trim(customer_id), '') AS customer_id,
        nullif(trim(first_name), '') AS first_name, nullif(trim(last_name), '') AS last_name, birth_date,
        MAP {'m': 'Married', 's': 'Single'}[lower(trim(marital_status))] AS marital_status,

@@ -1,3 +1,4 @@
+-- Every measure of the marts, per day, month, customer, product and region.
 SELECT *,
        round(profit * 1000000 / nullif(revenue * 100, 0)) / 10000 AS profit_margin,
        round(discounted * 1000000 / nullif(revenue * 100, 0)) / 10000 AS weighted_average_discount,

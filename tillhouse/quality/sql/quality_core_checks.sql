@@ -1,10 +1,13 @@
 WITH keys(model, column_name, value) AS (
     SELECT 'dim_customer', 'customer_id', list(customer_id) FROM (
-        SELECT customer_id FROM dim_customer UNION ALL SELECT customer_id FROM silver_customer WHERE customer_id = 'UNKNOWN')
+        SELECT customer_id FROM dim_customer
+        UNION ALL SELECT customer_id FROM silver_customer WHERE customer_id = 'UNKNOWN')
     UNION ALL SELECT 'dim_product', 'product_code', list(product_code) FROM (
-        SELECT product_code FROM dim_product UNION ALL SELECT product_code FROM silver_product WHERE product_code = 'UNKNOWN')
+        SELECT product_code FROM dim_product
+        UNION ALL SELECT product_code FROM silver_product WHERE product_code = 'UNKNOWN')
     UNION ALL SELECT 'dim_region', 'region_code', list(region_code) FROM (
-        SELECT region_code FROM dim_region UNION ALL SELECT region_code FROM silver_region WHERE region_code = 'UNKNOWN')
+        SELECT region_code FROM dim_region
+        UNION ALL SELECT region_code FROM silver_region WHERE region_code = 'UNKNOWN')
     UNION ALL SELECT 'dim_date', 'date_day', list(date_day::TEXT) FROM dim_date
     UNION ALL SELECT 'fct_sales', 'row_id', list(row_id::TEXT) FROM fct_sales
 )

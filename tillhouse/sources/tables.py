@@ -134,14 +134,16 @@ class Table:
         return self._publish(base, self._write(self.read(version=base), base))
 
     def location(self) -> str:
-        """A folder that holds the current rows and no others, which a catalog entry can point to."""
+        """A path to the current rows and no others, for a catalog entry. After partial changes it is a glob."""
         version = self.version()
         roots = _roots(version)
         if not roots:
-            return (self.folder / "empty").qualified_path()
-        if len(roots) > 1 or self._partitions_in(*roots, version) != version.folders:
-            raise ValueError(f"{self.folder.path} was changed in parts; compact it first")
-        return (self.folder / roots.pop()).qualified_path()
+            pattern = "empty"
+        elif len(roots) == 1 and self._partitions_in(*roots, version) == version.folders:
+            pattern = roots.pop()
+        else:
+            pattern = "{" + ",".join(name for names in version.folders.values() for name in names) + "}"
+        return f"{self.folder.qualified_path()}/{pattern}"
 
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
         """Data folders that none of the newest versions needs, for a retention job to expire.
