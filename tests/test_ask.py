@@ -103,6 +103,7 @@ def test_each_template_answers_its_kind_of_question(spark, shop, warehouse):
     expected = {
         "What is the revenue in Westhollow?": [["25.00"]],
         "How many lines were sold at a loss?": [["2"]],
+        "How many self-employed buyers are there?": [["0"]],
         "Units per month": [["2023-03-01", "3"]],
         "Which days made a loss?": [["2023-03-03", "-1.00"]],
         "Which product has the most revenue?": [["P1", "Pan", "35.00"]],

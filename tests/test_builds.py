@@ -76,7 +76,7 @@ def test_a_failed_check_skips_only_descendants_and_leaves_their_earlier_tables(s
 
 def test_layers_are_built_apart_and_gold_needs_silver(spark, shop, warehouse):
     read_bronze = InputFolder(spark, shop(bronze_sales=[sale(1, quantity=0)])).read
-    with pytest.raises(MissingTableError, match="silver layer first"):
+    with pytest.raises(MissingTableError, match="first: silver_customer, silver_product, silver_region, silver_sales"):
         build_warehouse(read_bronze, warehouse, ["gold"])
     with pytest.raises(ValueError, match="silver, gold"):
         build_warehouse(read_bronze, warehouse, ["platinum"])
@@ -88,6 +88,14 @@ def test_layers_are_built_apart_and_gold_needs_silver(spark, shop, warehouse):
     assert files_in(f"{warehouse.path}/silver") == silver_files
 
 
+def test_single_models_can_be_selected_once_what_they_need_is_stored(spark, shop, warehouse):
+    read_bronze = InputFolder(spark, shop(bronze_sales=[sale(1)])).read
+    assert build_warehouse(read_bronze, warehouse, ["dim_product", "silver_product"]).succeeded
+    assert warehouse.table_names() == ["silver_product", "dim_product"]
+    with pytest.raises(MissingTableError, match="first: silver_customer, silver_region$"):
+        build_warehouse(read_bronze, warehouse, ["silver_sales"])
+
+
 def test_a_broken_write_is_retried_and_later_resumed_without_the_source(spark, shop, warehouse, tmp_path):
     source = InputFolder(spark, shop(source_sales=[sale(1), sale(2)]))
     first = refresh_warehouse(source, break_writes_of("fct_sales", warehouse))

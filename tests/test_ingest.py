@@ -65,6 +65,14 @@ def test_nothing_is_written_if_a_table_or_a_column_is_missing(spark, shop, wareh
     assert not Path(warehouse.path).exists()
 
 
+def test_a_new_source_column_is_reported_and_left_out(spark, shop, caplog):
+    folder = shop(source_sales=[sale(1)])
+    path = f"{folder}/source_sales.parquet"
+    pq.write_table(pq.read_table(path).append_column("coupon", [["SPRING"]]), path)
+    assert InputFolder(spark, folder).snapshot(SALES).schema == SALES.schema
+    assert "not loaded: coupon" in caplog.text
+
+
 @pytest.mark.parametrize("readers", [1, 5])
 def test_a_database_is_copied_exactly_by_any_number_of_readers(spark, awkward_shop, database_url, warehouse, readers):
     settings = DatabaseSettings(database_url, "shop", max_readers=readers, min_rows_per_reader=1)

@@ -63,6 +63,8 @@ def draft_with_model(questions: DataFrame, schema_text: str, model: LanguageMode
 
     prompt = F.concat(F.lit(instructions(schema_text)), F.trim("question"))
     asked = questions.select("question").where(F.col("question").rlike(r"\S")).distinct()
+    # Questions are tiny but slow to answer, so they are spread over all cores whatever their size.
+    asked = asked.repartition(questions.sparkSession.sparkContext.defaultParallelism, "question")
     replies = materialize(asked.withColumn("reply", F.pandas_udf(ask, "string")(prompt)), "replies")
     draft = F.from_json(F.regexp_extract("reply", r"(?s)\{.*\}", 0), _REPLY)
     drafts = replies.select("question", draft.alias("draft")).select("question", "draft.*")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.models.core import PRODUCTS, REGIONS
 from tillhouse.models.star import Star
 from tillhouse.operators.frames import local_frame, union_all
+from tillhouse.quality.rules import SEGMENTS
 
 # How the fact is joined to each dimension.
 JOIN_CONDITIONS = {
@@ -80,7 +81,6 @@ through to total us was we went were what when where which with
 # The columns whose stored values a question can name. If one text occurs in several, the first wins.
 NAMED_VALUES = {
     "dim_date": ("year", "month_name", "day_name"),
-    "fct_sales": ("segment",),
     "dim_product": ("category", "subcategory", "product_code"),
     "dim_region": ("market", "country", "region", "city"),
 }
@@ -94,11 +94,10 @@ def words_of(text: str) -> Column:
 def vocabulary_of(star: Star) -> DataFrame:
     """One meaning per ``phrase``: its ``role``, ``name``, ``sql`` and ``source`` table.
 
-    Besides the fixed words it has the values found in the data, such as categories and countries.
+    Besides the fixed words it has the values found in the dimensions, such as categories and countries.
     """
     holders = {
         "dim_date": star.read("dim_date"),
-        "fct_sales": star.lines(),
         "dim_product": PRODUCTS.known(star.read("dim_product")),
         "dim_region": REGIONS.known(star.read("dim_region")),
     }
@@ -134,6 +133,7 @@ def _fixed_words() -> list[tuple]:
     entries = [
         *((phrases, "measure", name, sql, "fct_sales") for name, (sql, phrases) in MEASURES.items()),
         *((phrases, "grouping", name, sql, source) for name, (sql, source, phrases) in GROUPINGS.items()),
+        *((name.lower().replace("-", " "), "value", "segment", f"'{name}'", "fct_sales") for name in SEGMENTS),
         *((phrases, "direction", sql, sql, None) for sql, phrases in DIRECTIONS.items()),
         *((word, "number", word, str(number), None) for number, word in enumerate(NUMBER_WORDS, start=1)),
         *((str(number), "number", str(number), str(number), None) for number in range(1, 101)),

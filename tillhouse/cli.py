@@ -89,7 +89,7 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Build and check the models from existing bronze tables."""
     read_bronze = bronze_reader(spark, options.bronze or options.warehouse)
     warehouse = Warehouse(spark, options.warehouse)
-    return _finish(build_warehouse(read_bronze, warehouse, options.layers, **_run_options(options)), options)
+    return _finish(build_warehouse(read_bronze, warehouse, options.select, **_run_options(options)), options)
 
 
 def _test(spark: SparkSession, options: argparse.Namespace) -> bool:
@@ -238,7 +238,7 @@ def _parser() -> argparse.ArgumentParser:
     for each in (load, refresh):
         each.add_argument("--source", help="a folder of source tables (default: the database in TILLHOUSE_DB_*)")
     build.add_argument("--bronze", help="a folder of bronze tables (default: those of the warehouse)")
-    build.add_argument("--layers", nargs="+", choices=MODEL_LAYERS, default=MODEL_LAYERS)
+    build.add_argument("--select", nargs="+", default=MODEL_LAYERS, help="layers or models (default: silver gold)")
     for each in (refresh, build):
         each.add_argument("--retries", type=int, default=DEFAULT_RETRIES, help="further attempts at a broken write")
         each.add_argument("--resume", action="store_true", help="do only what the last run left unfinished")

@@ -8,7 +8,7 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillhouse.errors import SPARK_ERRORS, MissingTableError, summary_of
+from tillhouse.errors import SPARK_ERRORS, InvalidSettingError, MissingTableError, summary_of
 from tillhouse.models.lineage import MODELS, STAGES, Model, TableReader
 from tillhouse.operators.frames import concurrently
 from tillhouse.plans.report import BuildReport
@@ -49,23 +49,25 @@ def refresh_warehouse(
 def build_warehouse(
     read_bronze: TableReader,
     warehouse: Warehouse,
-    layers: Collection[str] = MODEL_LAYERS,
+    selection: Collection[str] = MODEL_LAYERS,
     *,
     retries: int = DEFAULT_RETRIES,
     resume: bool = False,
     take_over: bool = False,
 ) -> BuildReport:
-    """Build and check the models of ``layers`` from existing bronze tables.
+    """Build and check the layers and models named in ``selection``, from existing bronze tables.
 
-    A model whose parent failed an error check is skipped and keeps its earlier table. Parents outside
-    ``layers`` are read as they are stored and hold nothing back.
+    A model whose parent failed an error check is skipped and keeps its earlier table. Models outside
+    the selection are read as they are stored and hold nothing back.
     """
-    if not layers or not set(layers) <= set(MODEL_LAYERS):
-        raise ValueError(f"Select one or more of the layers {', '.join(MODEL_LAYERS)}")
-    selected = [name for name in MODELS if layer_of(name) in layers]
-    outside = {parent for name in selected for parent in MODELS[name].parents} - set(selected)
+    if not selection or not set(selection) <= {*MODEL_LAYERS, *MODELS}:
+        raise InvalidSettingError(f"Select one or more of {', '.join([*MODEL_LAYERS, *MODELS])}")
+    selected = [name for name in MODELS if name in selection or layer_of(name) in selection]
+    parents = {parent for name in selected for parent in MODELS[name].parents}
+    checked_against = {model for check in ALL_CHECKS if check.model in selected for model in check.models}
+    outside = (parents | checked_against) - set(selected)
     if missing := sorted(name for name in outside if name in MODELS and not warehouse.table(name).exists()):
-        raise MissingTableError(f"Build the silver layer first; missing: {', '.join(missing)}")
+        raise MissingTableError(f"Build these models first: {', '.join(missing)}")
     bronze = {name: read_bronze(name) for name in outside if name not in MODELS}
     with Run(warehouse, selected, resume, take_over) as run:
         return _Build(warehouse, run, retries, inputs=bronze).build_models()

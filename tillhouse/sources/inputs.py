@@ -30,9 +30,7 @@ class InputFolder:
     def snapshot(self, entity: Entity) -> DataFrame:
         """A source table for ingestion, refused if a declared column would read as all nulls."""
         rows = self.read(entity.source)
-        delivered = {name.lower() for name in self.spark.read.parquet(self._path_of(entity.source)).columns}
-        if absent := [name for name in rows.columns if name not in delivered]:
-            raise MissingTableError(f"Table {entity.source} lacks the columns {', '.join(absent)}")
+        entity.check_columns(entity.source, self.spark.read.parquet(self._path_of(entity.source)).columns)
         return rows
 
     def _path_of(self, name: str) -> str:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
+from tillhouse.errors import MissingTableError
+
 _TEXT = T.StringType()
 _DATE = T.DateType()
 _MONEY = T.DecimalType(18, 2)
@@ -13,6 +17,8 @@ _MONEY = T.DecimalType(18, 2)
 # Every bronze row names the load that brought it and carries an id of its own.
 STAMPS = ("_load_id", "_row_id")
 
+_log = logging.getLogger(__name__)
+
 
 def _schema(**columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, data_type) for name, data_type in columns.items()])
@@ -42,6 +48,14 @@ class Entity:
     def text_columns(self) -> list[str]:
         return [field.name for field in self.schema if field.dataType == _TEXT]
 
+    def check_columns(self, table: str, delivered: Iterable[str]) -> None:
+        """Refuse a source ``table`` that lacks a declared column, and warn of columns it has gained."""
+        found = {name.lower() for name in delivered}
+        if absent := [name for name in self.schema.names if name not in found]:
+            raise MissingTableError(f"Table {table} lacks the columns {', '.join(absent)}")
+        if undeclared := sorted(found.difference(self.schema.names)):
+            _log.warning("Table %s has columns that are not declared, so not loaded: %s", table, ", ".join(undeclared))
+
 
 SALES = Entity(
     "sales",
