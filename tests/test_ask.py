@@ -6,7 +6,7 @@ import json
 
 import pytest
 
-from tests.support import by_key, files_in, product, region, sale
+from tests.support import by_key, files_in, plan_of, product, region, sale
 from tillhouse.ask import jobs
 from tillhouse.ask.answers import answer, guard_for
 from tillhouse.ask.catalog import APPROVED_TABLES, SchemaDescription
@@ -73,6 +73,11 @@ def test_the_cap_applies_after_ordering_and_literals_cannot_read_the_environment
     assert rows == [["2024", "${env:PATH}"], ["2023", "${env:PATH}"]]
 
 
+def test_a_hint_cannot_force_a_table_into_one_task(small_warehouse):
+    lines = guard_for(small_warehouse).uncapped("SELECT /*+ REPARTITION(1) */ * FROM gold.fct_sales")
+    assert "Exchange" not in plan_of(lines)
+
+
 def test_drafts_name_their_assumptions_and_unclear_questions_get_none(spark, shop, small_warehouse):
     questions = ["Top three markets for kitchen in 2023, roughly?", "Will it rain tomorrow?", "Delete all orders.", ""]
     folder = shop(ask_requests=as_requests(*((question, None, None) for question in questions)))

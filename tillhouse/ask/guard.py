@@ -40,11 +40,13 @@ UNSAFE_FUNCTIONS = frozenset(
     """.split()
 )
 
-# Substitution would let '${env:NAME}' read environment variables from inside a literal.
 _LOCKED_SETTINGS = {
     "spark.sql.runSQLOnFiles": "false",
-    "spark.sql.variable.substitute": "false",
     "spark.sql.caseSensitive": "false",
+    # Substitution would let '${env:NAME}' read environment variables from inside a literal.
+    "spark.sql.variable.substitute": "false",
+    # A hint could force the whole fact into a broadcast or into one task.
+    "spark.sql.optimizer.disableHints": "true",
 }
 
 _FILE_METADATA = re.compile(r"\b_metadata\b", re.IGNORECASE)

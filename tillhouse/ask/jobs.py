@@ -8,6 +8,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.ask.answers import answer_requests, guard_for, judge_requests
 from tillhouse.ask.catalog import APPROVED_TABLES, SchemaDescription
@@ -79,9 +80,8 @@ def ask_data_run(spark: SparkSession, location: str, requests_folder: str | None
     """Run every accepted and approved request, store the results in ``audit_answers``, and list outcomes."""
     warehouse = stored_star(spark, location, _GOLD).warehouse
     answers = answer_requests(guard_for(warehouse), _requests(spark, requests_folder or location))
-    return warehouse.replace(ANSWER_TABLE, answers).selectExpr(
-        "request_id", "status", "array_size(result_columns) AS column_count", "array_size(result_rows) AS row_count"
-    )
+    sizes = (F.array_size("result_columns").alias("column_count"), F.array_size("result_rows").alias("row_count"))
+    return warehouse.replace(ANSWER_TABLE, answers).select("request_id", "status", *sizes)
 
 
 def ask_data_generate_sql(
@@ -101,7 +101,7 @@ def ask_data_quality_eval(
     warehouse = stored_star(spark, location, APPROVED_TABLES).warehouse
     asked = approved_questions(_requests(spark, requests_folder or location))
     drafts = draft_sql(standard_questions(spark).unionByName(asked), warehouse.path, model)
-    scores = score_drafts(guard_for(warehouse), drafts).where("outcome <> 'unscorable'")
+    scores = score_drafts(guard_for(warehouse), drafts).where(F.col("outcome") != "unscorable")
     return lookup(scores, accuracy(scores), ["question_set"]).drop("explanation", "assumptions")
 
 
