@@ -13,7 +13,7 @@ FROM (
            count(DISTINCT order_id) AS order_count, count(DISTINCT customer_id) AS customer_count,
            count(DISTINCT product_code) AS product_count, count(DISTINCT region_code) AS region_count,
            min(order_date) AS first_day, max(order_date) AS last_day, sum(quantity)::BIGINT AS units_sold,
-           sum(COLUMNS(['revenue', 'profit', 'estimated_cost'])), sum(discount * revenue) AS discounted
+           sum(COLUMNS(['revenue', 'profit', 'estimated_cost'])), sum(discount * revenue::DECIMAL(30, 2)) AS discounted
     FROM (SELECT *, date_trunc('month', order_date)::DATE AS month_start FROM fct_sales)
     GROUP BY GROUPING SETS (order_date, month_start, customer_id, product_code, region_code)
 )
