@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillhouse.definitions import definition
+from tillhouse.operators.lookup import BROADCAST_LIMIT_SETTING
 from tillhouse.session import create_session
 from tillhouse.sources.schemas import INPUT_SCHEMAS
 
-NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_LIMIT_SETTING: "0"}
 
 _row_ids = itertools.count()
 
@@ -157,14 +158,17 @@ def by_key(rows: DataFrame, key: str, *values: str) -> dict:
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in values}
+    before = spark.conf.getAll
     try:
         for name, value in values.items():
             spark.conf.set(name, value)
         yield
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        for name in values:
+            if name in before:
+                spark.conf.set(name, before[name])
+            else:
+                spark.conf.unset(name)
 
 
 def plan_of(rows: DataFrame) -> str:

@@ -80,6 +80,7 @@ def test_a_hint_cannot_force_a_table_into_one_task(small_warehouse):
 
 def test_drafts_name_their_assumptions_and_unclear_questions_get_none(spark, shop, small_warehouse):
     questions = ["Top three markets for kitchen in 2023, roughly?", "Will it rain tomorrow?", "Delete all orders.", ""]
+    questions.append("Count the days and the cities.")
     folder = shop(ask_requests=as_requests(*((question, None, None) for question in questions)))
     drafts = by_key(jobs.ask_data_generate_sql(spark, small_warehouse.path, folder), "request_id")
 
@@ -90,7 +91,7 @@ def test_drafts_name_their_assumptions_and_unclear_questions_get_none(spark, sho
         "Undated lines are left out.",
         "Words not understood: roughly",
     ]
-    assert [(drafts[n].generated_sql, drafts[n].accepted) for n in (1, 2, 3)] == [(None, False)] * 3
+    assert [(drafts[n].generated_sql, drafts[n].accepted) for n in (1, 2, 3, 4)] == [(None, False)] * 4
     assert all(draft.explanation for draft in drafts.values())
 
 

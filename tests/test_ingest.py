@@ -20,9 +20,8 @@ from tillhouse.sources.inputs import InputFolder
 from tillhouse.sources.schemas import ENTITIES, SALES, STAMPS
 
 
-@pytest.fixture(scope="module")
-def database_url(spark, awkward_shop):
-    """An in-memory Derby database with the source tables of the awkward shop."""
+def fill_database(spark, folder):
+    """An in-memory Derby database with the source tables of an input folder."""
     url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
     with closing(spark._jvm.java.sql.DriverManager.getConnection(f"{url};create=true")) as connection:
         for entity in ENTITIES:
@@ -30,13 +29,23 @@ def database_url(spark, awkward_shop):
             columns = entity.schema.toDDL().replace("STRING", "VARCHAR(2000)")
             connection.createStatement().execute(f"CREATE TABLE {table} ({columns})")
             insert = connection.prepareStatement(f"INSERT INTO {table} VALUES ({', '.join('?' * len(entity.schema))})")
-            for row in InputFolder(spark, awkward_shop).read(entity.source).collect():
+            for row in InputFolder(spark, folder).read(entity.source).collect():
                 for position, value in enumerate(row, start=1):
                     insert.setString(position, None if value is None else str(value))
                 insert.execute()
     return url
 
 
+@pytest.fixture(scope="module")
+def database_url(spark, awkward_shop):
+    return fill_database(spark, awkward_shop)
+
+
+def largest_share(rows):
+    shares = by_key(rows.groupBy(F.spark_partition_id().alias("reader")).count(), "reader", "count").values()
+    return max(shares) / sum(shares)
+
+
 def test_a_second_load_replaces_the_first_and_alters_no_value(spark, shop, warehouse):
     rows = [sale(1), sale(1), sale(1, order_id=" O1"), sale(None, order_id=""), sale(None, order_id=None)]
     folder = shop(source_sales=rows, source_region=[])
@@ -84,9 +93,16 @@ def test_a_database_is_copied_exactly_by_any_number_of_readers(spark, awkward_sh
 
 def test_readers_get_even_shares_although_some_ids_lie_far_out(spark, database_url):
     settings = DatabaseSettings(database_url, "shop", max_readers=5, min_rows_per_reader=1)
-    rows = DatabaseSource(spark, settings).snapshot(SALES).select(F.spark_partition_id().alias("reader"))
-    shares = by_key(rows.groupBy("reader").count(), "reader", "count").values()
-    assert max(shares) < sum(shares) / 4
+    assert largest_share(DatabaseSource(spark, settings).snapshot(SALES)) < 1 / 4
+
+
+@pytest.mark.parametrize(("order_id", "most"), [("O'{}", 1 / 6), ("the same", 0.34)], ids=["differing", "copies"])
+def test_a_dominant_key_is_shared_by_several_readers_as_far_as_its_rows_differ(spark, shop, order_id, most):
+    folder = shop(source_sales=[sale([n, 60, None][n % 3], order_id=order_id.format(n)) for n in range(61, 181)])
+    settings = DatabaseSettings(fill_database(spark, folder), "shop", max_readers=12, min_rows_per_reader=1)
+    rows = DatabaseSource(spark, settings).snapshot(SALES)
+    assert_same_rows(rows, InputFolder(spark, folder).read(SALES.source))
+    assert largest_share(rows) < most
 
 
 def test_a_missing_database_table_is_named(spark, database_url):

@@ -65,6 +65,10 @@ def test_a_table_is_broadcast_only_if_it_is_estimated_or_measured_to_be_small(sp
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
         assert fits_broadcast(labels)
         assert not fits_broadcast(large)
+        assert fits_broadcast(large.limit(10_000))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert fits_broadcast(labels)
+        assert not fits_broadcast(large.limit(10_000))
 
 
 def test_heavy_values_are_found_among_more_values_than_are_tracked(spark):

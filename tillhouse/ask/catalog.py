@@ -45,6 +45,7 @@ class SchemaDescription:
         ]
 
     def to_frame(self) -> DataFrame:
+        """One row per column, numbered from 1 within its table."""
         columns = "table_name string, ordinal int, column_name string, data_type string"
         return local_frame(self._spark, self._columns, columns)
 

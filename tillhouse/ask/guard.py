@@ -47,6 +47,10 @@ _LOCKED_SETTINGS = {
     "spark.sql.variable.substitute": "false",
     # A hint could force the whole fact into a broadcast or into one task.
     "spark.sql.optimizer.disableHints": "true",
+    # Ad-hoc joins are not salted, so Spark has to split their hot keys, even at the cost of a shuffle.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 _FILE_METADATA = re.compile(r"\b_metadata\b", re.IGNORECASE)

@@ -1,6 +1,6 @@
 """The headline figures for many selections at once.
 
-Sums can be added up from small cells of lines. Distinct orders and customers cannot, and repeating
+Sums can be added up from small groups of lines. Distinct orders and customers cannot, and repeating
 each line once per selection would multiply the largest shuffle. Both jobs here shuffle the order and
 customer ids first, and only then hand them to the selections they fall into.
 """
@@ -20,20 +20,33 @@ from tillhouse.sources.scratch import materialize
 
 CUBE_COLUMNS = ("order_year", *FILTERS)
 
+_FIGURE_COLUMNS = ("order_id", "customer_id", "revenue", "profit")
 _SELECTIONS_PER_MASK = 64
 
 
 def kpis_by_selection(star: Star, selections: DataFrame) -> DataFrame:
     """The headline figures for each row of ``selections``, by its unique ``filter_id``.
 
-    Lines that agree in date, category, market and segment form a cell, and a selection takes all of a
-    cell or none of it. So selections are matched against cells, never against lines.
+    Selections with neighbouring ids form a ``block``, and each owns one bit of the block's ``mask``. A
+    line's mask says which selections take it, and the union of an order's masks which count the order.
     """
-    lines = _dated_lines(star)
-    cells = lines.groupBy("order_date", *FILTERS).agg(*_additive_figures())
-    matches = materialize(_matches(cells, selections), "matches")
-    parts = [selections.select("filter_id"), matches.drop("cell"), _distinct_ids_by_selection(lines, matches)]
-    return union_all(parts).groupBy("filter_id").agg(*_headline_figures())
+    taken = _with_masks(EVERYTHING.lines(star, *FILTERS), selections)
+    lines = materialize(taken.select("block", "mask", *_FIGURE_COLUMNS), "lines")
+    sums = lines.groupBy("block", "mask").agg(*_additive_figures())
+    distinct = (
+        _ids(lines, "block", "mask")
+        .groupBy("is_order", "id", "block")
+        .agg(F.bit_or("mask").alias("mask"))
+        .groupBy("block", "mask")
+        .agg(*_id_counts())
+    )
+    handed_out = (
+        union_all([sums, distinct])
+        .withColumn("bit", _each_number_below(_SELECTIONS_PER_MASK))
+        .where(F.bit_get("mask", "bit") == 1)
+        .withColumn("filter_id", F.col("block") + F.col("bit"))
+    )
+    return union_all([selections.select("filter_id"), handed_out]).groupBy("filter_id").agg(*_headline_figures())
 
 
 def kpi_cube(star: Star) -> DataFrame:
@@ -42,7 +55,8 @@ def kpi_cube(star: Star) -> DataFrame:
     ``rolled_up`` adds 8, 4, 2 and 1 for each of these that is left out, which tells a total from a
     group whose value is null.
     """
-    lines = _dated_lines(star).withColumn("order_year", F.year("order_date"))
+    dated = EVERYTHING.lines(star, *FILTERS).withColumn("order_year", F.year("order_date"))
+    lines = materialize(dated.select(*CUBE_COLUMNS, *_FIGURE_COLUMNS), "lines")
     sums = _at_every_level(lines.groupBy(*CUBE_COLUMNS).agg(*_additive_figures()))
 
     # An id comes at most once per cell, so gathering an id's rows in one partition is safe. Its
@@ -56,65 +70,37 @@ def kpi_cube(star: Star) -> DataFrame:
     )
 
 
-def _dated_lines(star: Star) -> DataFrame:
-    lines = EVERYTHING.lines(star, *FILTERS)
-    return materialize(lines.select("order_date", *FILTERS, "order_id", "customer_id", "revenue", "profit"), "lines")
-
-
-def _cell() -> Column:
-    """Cells are joined as structs, in which null equals null."""
-    return F.struct("order_date", *FILTERS).alias("cell")
+def _with_masks(lines: DataFrame, selections: DataFrame) -> DataFrame:
+    """Each line once for every ``block`` in which a selection takes it, with the ``mask`` of those that do.
 
-
-def _matches(cells: DataFrame, selections: DataFrame) -> DataFrame:
-    """Each ``cell`` with its figures and the ``filter_id`` of each selection that takes it.
-
-    A cell is offered under its own values and with any of them left open, as null. That makes the match
-    an equality on year and values, with only the exact dates left to compare.
+    That is the mask of the line's day, less the selections that want another value of some filter.
     """
-    choice = F.struct("year", *FILTERS).alias("choice")
-    offers = cells.select(_cell(), F.year("order_date").alias("year"), "*")
-    for name in FILTERS:
-        offers = offers.withColumn(name, F.explode(F.array_distinct(F.array(name, F.lit(None)))))
-    requests = (
-        selections.where(F.col("start_date") <= F.col("end_date"))
-        .withColumns({name: F.when(~F.col(name).isin(*NO_FILTER), F.col(name)) for name in FILTERS})
-        .withColumn("year", F.explode(F.sequence(F.year("start_date"), F.year("end_date"))))
-        .select("filter_id", "start_date", "end_date", choice)
-    )
-    return (
-        offers.select(choice, "*")
-        .join(requests, "choice")
-        .where(F.col("order_date").between(F.col("start_date"), F.col("end_date")))
-        .select("cell", "filter_id", "line_count", "profitable_lines", "revenue", "profit")
+    selections = selections.withColumn("bit", F.pmod("filter_id", _SELECTIONS_PER_MASK).cast("int")).withColumns(
+        {"block": F.col("filter_id") - F.col("bit"), "mask": F.expr("shiftleft(1L, bit)")}
     )
+    lines = lookup(lines, _masks_by_day(selections), ["order_date"], "inner").select("*", F.inline("blocks"))
+    mask = F.col("mask")
+    for name in FILTERS:
+        by_value = selections.groupBy("block", name).agg(F.bit_or("mask").alias(f"this_{name}"))
+        lines = lookup(lines, by_value, ["block", name])
+        mask = mask.bitwiseAND(F.col(f"any_{name}").bitwiseOR(F.zeroifnull(f"this_{name}")))
+    return lines.withColumn("mask", mask).where(F.col("mask") != 0)
 
 
-def _distinct_ids_by_selection(lines: DataFrame, matches: DataFrame) -> DataFrame:
-    """Partial counts of distinct ``orders`` and ``customers``, which add up per ``filter_id``.
-
-    Selections with neighbouring ids form a block, and each owns one bit of the block's mask. The union
-    of the masks of an order's cells then says which selections count that order.
-    """
-    bit = F.pmod("filter_id", _SELECTIONS_PER_MASK).cast("int")
-    cell_masks = (
-        matches.select("cell", (F.col("filter_id") - bit).alias("block"), bit.alias("bit"))
-        .groupBy("cell", "block")
-        .agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("mask"))
-        .groupBy("cell")
-        .agg(F.collect_list(F.struct("block", "mask")).alias("masks"))
+def _masks_by_day(selections: DataFrame) -> DataFrame:
+    """Per day and block, the selections whose dates include it, and those of them that leave each filter open."""
+    left_open = (
+        F.bit_or(F.when(~F.col(name).isin(*NO_FILTER), 0).otherwise(F.col("mask"))).alias(f"any_{name}")
+        for name in FILTERS
     )
-    masked = lookup(lines.select(_cell(), "order_id", "customer_id"), cell_masks, ["cell"], "inner")
-    return (
-        _ids(masked.select("order_id", "customer_id", F.inline("masks")), "block", "mask")
-        .groupBy("is_order", "id", "block")
-        .agg(F.bit_or("mask").alias("mask"))
-        .groupBy("block", "mask")
-        .agg(*_id_counts())
-        .withColumn("bit", _each_number_below(_SELECTIONS_PER_MASK))
-        .where(F.bit_get("mask", "bit") == 1)
-        .select((F.col("block") + F.col("bit")).alias("filter_id"), "orders", "customers")
+    masks = (
+        selections.where(F.col("start_date") <= F.col("end_date"))
+        .withColumn("order_date", F.explode(F.sequence("start_date", "end_date")))
+        .groupBy("order_date", "block")
+        .agg(F.bit_or("mask").alias("mask"), *left_open)
     )
+    blocks = F.collect_list(F.struct(*masks.drop("order_date").columns))
+    return materialize(masks.groupBy("order_date").agg(blocks.alias("blocks")), "days")
 
 
 def _at_every_level(cells: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pathlib import Path
 
 
 def defined_names() -> list[str]:
+    """The names of all definitions, including those that only others build on."""
     return sorted(_texts())
 
 

@@ -12,14 +12,21 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_literal
 from tillhouse.functions.text import trimmed
-from tillhouse.models.core import FACT_COLUMNS, PRODUCTS, REGIONS, Dimension, as_lines, conform
-from tillhouse.models.lineage import MODELS, STAGES, TableReader
+from tillhouse.models.core import FACT_COLUMNS, PRODUCTS, REGIONS, Dimension, as_lines, conform, dim_date
+from tillhouse.models.lineage import CORE, MARTS, MODELS, SILVER, TableReader, names_of
 from tillhouse.operators.frames import concurrently
 from tillhouse.sources.inputs import InputFolder
 from tillhouse.sources.schemas import SALES
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import BY_ORDER_MONTH, Warehouse
 
+# The fact has the same dates as silver, so a calendar that waits for it needs no deduplication of its own.
+_STORING_ORDER = (
+    names_of(SILVER),
+    [name for name in names_of(CORE) if name != "dim_date"],
+    ["dim_date", *names_of(MARTS)],
+)
+
 
 class Star(ABC):
     """The models of one shop."""
@@ -102,13 +109,15 @@ class DerivedStar(Star):
         def store_model(name: str) -> None:
             self._plans[name] = warehouse.replace(name, self._derive(name))
 
-        for stage in STAGES:
-            concurrently(warehouse.spark, store_model, [model.name for model in stage if model.name in names])
+        for stage in _STORING_ORDER:
+            concurrently(warehouse.spark, store_model, [name for name in stage if name in names])
         return StoredStar(warehouse)
 
     def _derive(self, name: str) -> DataFrame:
         if name == "fct_sales":
             return self.lines(PRODUCTS.key, REGIONS.key).select(*FACT_COLUMNS)
+        if name == "dim_date" and "fct_sales" in self._plans:
+            return dim_date(self._plans["fct_sales"])
         return MODELS[name].derive(self.read) if name in MODELS else self._read_bronze(name)
 
     def _fact(self, first_day: date | None, last_day: date | None) -> DataFrame:

@@ -16,8 +16,11 @@ from tillhouse.functions.numbers import sum_or_zero
 from tillhouse.operators.frames import shuffle_partitions
 from tillhouse.operators.heavy_values import SMALLEST_SHARE, heavy_values
 
-# The most that is broadcast on the strength of a measurement, in uncompressed bytes.
-MEASURED_BROADCAST_LIMIT = 64 << 20
+# The most that is broadcast on the strength of a measurement, in uncompressed bytes. A session that has
+# switched automatic broadcasts off is taken to be short of memory.
+BROADCAST_LIMIT_SETTING = "spark.tillhouse.maxBroadcastBytes"
+_USUAL_LIMIT = 64 << 20
+_CAUTIOUS_LIMIT = 1 << 20
 
 # A stream cannot be searched for hot keys in advance, so each of its keys is spread this many ways.
 _STREAM_SPREAD = 16
@@ -60,16 +63,15 @@ def fits_broadcast(table: DataFrame) -> bool:
     """Whether ``table`` may go to every executor.
 
     It may if Spark's estimate is within the session's broadcast threshold or, since that estimate is
-    far too high after a join or an aggregation, if it measures little enough. A negative threshold
-    forbids all broadcasts.
+    far too high after a join or an aggregation, if it measures little enough.
     """
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if threshold < 0:
-        return False
+    spark = table.sparkSession
+    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold:
         return True
+    limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, None) or (_USUAL_LIMIT if threshold > 0 else _CAUTIOUS_LIMIT))
     row_bytes = sum(map(_bytes_of, table.schema), F.lit(16).cast("bigint"))
-    return table.agg(sum_or_zero(row_bytes)).first()[0] <= MEASURED_BROADCAST_LIMIT
+    return limit > 0 and table.agg(sum_or_zero(row_bytes)).first()[0] <= limit
 
 
 def _bytes_of(field: T.StructField) -> Column:

@@ -20,6 +20,8 @@ _RUNS = "_runs"
 
 
 class Status(StrEnum):
+    """The states of a table in a build."""
+
     WAITING = "waiting"  # Not stored yet.
     BROKEN = "broken"  # The last attempt to store it raised an error.
     UNCHECKED = "unchecked"  # Stored, but its checks have not run yet.

@@ -12,8 +12,6 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # Ad-hoc joins are not salted, so let Spark split their hot keys even at the cost of a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A build plans hundreds of queries. These spare each of them bookkeeping and repeated compilation.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
