@@ -30,12 +30,11 @@ _row_ids = itertools.count()
 
 def start_session(scratch: Path) -> SparkSession:
     """A small local session that leaves files only in ``scratch``."""
-    java_options = ("-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC")
     spark = create_session(
         "local[8]",
         {
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
-            "spark.driver.extraJavaOptions": " ".join([*java_options, f"-Dderby.system.home={scratch}"]),
+            "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.system.home={scratch}",
             "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
