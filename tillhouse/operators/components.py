@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import prepare_lookup
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.shipping import ship_library
+
+# A graph of this many edges takes about 100 MB in one task.
+TASK_EDGES = 1_000_000
 
 
 class _Pass(NamedTuple):
@@ -19,31 +26,55 @@ class _Pass(NamedTuple):
     merges: DataFrame
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """``node`` and ``component`` (one of its nodes) for every node that an edge ``a``, ``b`` ties to another.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): in each pass every node merges into the
     neighbour with the least hash, or stays if its own is less. The graph shrinks by a constant factor
     per pass, so a chain of n nodes takes about log n of them, and no node's neighbours are ever
-    gathered in one place.
+    gathered in one place. Once it has shrunk to ``task_edges`` edges, one task finishes it.
     """
     passes: list[_Pass] = []
     edges = _simplified(edges)
-    while not edges.isEmpty():
+    while edges.count() > task_edges:
         merges = _merge_targets(edges, seed=len(passes))
         passes.append(_Pass(edges, merges))
         contracted = edges
         for end in ("a", "b"):
             contracted = _renamed(contracted, end, merges, sized_like=edges, skewed_like=edges)
         edges = _simplified(contracted)
+    passes.append(_Pass(edges, _finished_in_one_task(edges)))
 
     # The merges are chained from the last pass back to the first, so that large tables are joined only once.
-    labels = passes[-1].merges if passes else edges
+    labels = passes[-1].merges
     for later, earlier in pairwise(reversed(passes)):
         labels = _renamed(earlier.merges, "target", labels, sized_like=later.edges, skewed_like=earlier.merges)
     return labels.toDF("node", "component")
 
 
+def joined_roots(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Union-find over arrays: ``roots``, the least node of each node's set, after adding edges ``a``, ``b``."""
+    roots = roots.copy()
+    while (apart := roots[a] != roots[b]).any():
+        a, b = roots[a[apart]], roots[b[apart]]
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(jumped := roots[roots], roots):
+            roots = jumped
+    return roots
+
+
+def _finished_in_one_task(edges: DataFrame) -> DataFrame:
+    def merges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in held]).dictionary_encode()
+            nodes = ends.dictionary
+            roots = joined_roots(np.arange(len(nodes)), *np.split(ends.indices.to_numpy(), 2))
+            yield pa.record_batch({"a": nodes, "b": nodes.take(roots)})
+
+    ship_library(edges.sparkSession)
+    return materialize(edges.coalesce(1).mapInArrow(merges, edges.schema).toDF("node", "target"), "merges")
+
+
 def _simplified(edges: DataFrame) -> DataFrame:
     """Without loops, and each edge only once."""
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))

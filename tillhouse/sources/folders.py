@@ -44,6 +44,10 @@ class Folder:
             stream.close()
 
     def create_json(self, name: str, content: Any) -> None:
+        """Add a JSON file, as :meth:`create_file` does."""
+        self.create_file(name, json.dumps(content, indent=1).encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Add a file that appears whole or not at all, and that never replaces another.
 
         HDFS guarantees the latter. Where a rename can overwrite, two writers in the same instant may
@@ -53,7 +57,7 @@ class Folder:
         _, draft = (self / f".{name}.{uuid.uuid4().hex}")._locate()
         stream = system.create(draft, False)
         try:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
         if system.exists(target) or not system.rename(draft, target):
