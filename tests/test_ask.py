@@ -157,5 +157,5 @@ def test_the_vocabulary_answers_most_standard_questions(spark, shop, small_wareh
     folder = shop(ask_requests=as_requests(("How many units?", units, "y"), ("How many units?", units, "no")))
     scores = jobs.ask_data_quality_eval(spark, small_warehouse.path, folder).collect()
     accuracy = {row.question_set: row.set_accuracy for row in scores}
-    assert len(scores) == 13
+    assert len(scores) == 29
     assert accuracy["approved-requests"] == 1 and accuracy["sales-questions-1"] >= 0.75

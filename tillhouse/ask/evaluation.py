@@ -29,11 +29,12 @@ class _Fingerprint(NamedTuple):
 
 
 def standard_questions(spark: SparkSession) -> DataFrame:
-    """The versioned question set that ships with the library, each with SQL known to be right."""
+    """The versioned question sets that ship with the library, each question with SQL known to be right."""
     content = json.loads(resources.files(__package__).joinpath("questions.json").read_text())
     rows = [
-        (content["version"], number, entry["question"], entry["expected_sql"])
-        for number, entry in enumerate(content["questions"], start=1)
+        (version, number, entry["question"], entry["expected_sql"])
+        for version, questions in content.items()
+        for number, entry in enumerate(questions, start=1)
     ]
     return local_frame(spark, rows, "question_set string, question_id bigint, question string, expected_sql string")
 
