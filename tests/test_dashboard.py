@@ -7,8 +7,8 @@ from datetime import date
 
 import pytest
 
-from tests.support import by_key, files_in, product, sale
-from tillhouse.dashboard import jobs
+from tests.support import NO_BROADCASTS, assert_same_rows, by_key, files_in, plan_of, product, sale, settings
+from tillhouse.dashboard import headlines, jobs
 from tillhouse.dashboard.headlines import kpis_by_selection
 from tillhouse.dashboard.panels import PANELS
 from tillhouse.dashboard.selection import Selection
@@ -76,3 +76,28 @@ def test_many_selections_at_once_equal_each_alone(spark, small_warehouse):
     alone = [tuple(PANELS["kpis"].load(star, selection).first()) for selection in kinds]
     together = {row.filter_id: row[1:] for row in kpis_by_selection(star, selections).collect()}
     assert together == {number: alone[number % 3] for number in range(150)}
+
+
+def test_sparse_ids_repeats_and_open_ended_dates_multiply_no_line(spark, small_warehouse, monkeypatch):
+    star, with_masks, masked = StoredStar(small_warehouse), headlines.with_masks, []
+    monkeypatch.setattr(headlines, "with_masks", lambda *frames: masked.append(with_masks(*frames)) or masked[-1])
+    kinds = [Selection(date(1900, 1, 1), date.max, segment=segment) for segment in (None, "All", "Corporate")]
+    rows = [(number * 10**9, *astuple(kinds[number % 3])) for number in range(-75, 75)]
+    selections = local_frame(spark, rows, INPUT_SCHEMAS["dashboard_filters"].toDDL())
+    together = {row.filter_id: row[1:] for row in kpis_by_selection(star, selections).collect()}
+
+    alone = [tuple(PANELS["kpis"].load(star, selection).first()) for selection in kinds]
+    assert together == {number * 10**9: alone[number % 3] for number in range(-75, 75)}
+    assert masked[0].count() == kinds[0].lines(star).count()
+
+
+def test_filters_reach_the_scans_even_where_hot_keys_are_salted(spark, small_warehouse):
+    selection = Selection(category="Kitchen", market="Northreach", segment="Consumer")
+    broadcast = selection.lines(StoredStar(small_warehouse)).collect()
+    with settings(spark, NO_BROADCASTS | {"spark.sql.shuffle.partitions": "50"}):
+        salted = selection.lines(StoredStar(small_warehouse))
+        plan = plan_of(salted)
+        assert_same_rows(salted, broadcast)
+    pushed = "".join(line for line in plan.splitlines() if line.startswith("PushedFilters"))
+    assert broadcast and "_salt" in plan and "Broadcast" not in plan and "LeftOuter" not in plan
+    assert all(f"EqualTo({name}," in pushed for name in ("segment", "category", "market"))

@@ -15,7 +15,8 @@ from tillhouse.functions import measures as M
 from tillhouse.functions.numbers import rounded_ratio, sum_or_zero
 from tillhouse.models.star import Star
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import lookup, prepare_lookup
+from tillhouse.operators.running import running_totals
 from tillhouse.sources.scratch import materialize
 
 CUBE_COLUMNS = ("order_year", *FILTERS)
@@ -27,11 +28,15 @@ _SELECTIONS_PER_MASK = 64
 def kpis_by_selection(star: Star, selections: DataFrame) -> DataFrame:
     """The headline figures for each row of ``selections``, by its unique ``filter_id``.
 
-    Selections with neighbouring ids form a ``block``, and each owns one bit of the block's ``mask``. A
-    line's mask says which selections take it, and the union of an order's masks which count the order.
+    The distinct selections are numbered without gaps. Each 64 form a ``block``, and each owns one bit of
+    the block's ``mask``. A line's mask says which selections take it, and the union of an order's masks
+    which count the order.
     """
-    taken = _with_masks(EVERYTHING.lines(star, *FILTERS), selections)
-    lines = materialize(taken.select("block", "mask", *_FIGURE_COLUMNS), "lines")
+    requests = selections.select("filter_id", _selection().alias("selection"))
+    numbered = running_totals(requests.select("selection").distinct(), [], ["selection"], {"number": F.lit(1)})
+    numbered = materialize(numbered.select("selection", (F.col("running_number") - 1).alias("number")), "selections")
+    dated = materialize(EVERYTHING.lines(star, *FILTERS).select("order_date", *FILTERS, *_FIGURE_COLUMNS), "lines")
+    lines = with_masks(dated, numbered.select("selection.*", "number"))
     sums = lines.groupBy("block", "mask").agg(*_additive_figures())
     distinct = (
         _ids(lines, "block", "mask")
@@ -44,9 +49,11 @@ def kpis_by_selection(star: Star, selections: DataFrame) -> DataFrame:
         union_all([sums, distinct])
         .withColumn("bit", _each_number_below(_SELECTIONS_PER_MASK))
         .where(F.bit_get("mask", "bit") == 1)
-        .withColumn("filter_id", F.col("block") + F.col("bit"))
+        .withColumn("number", F.col("block") + F.col("bit"))
     )
-    return union_all([selections.select("filter_id"), handed_out]).groupBy("filter_id").agg(*_headline_figures())
+    figures = union_all([numbered, handed_out]).groupBy("number")
+    figures = figures.agg(F.max("selection").alias("selection"), *_headline_figures())
+    return prepare_lookup(requests, numbered, ["selection"])(figures).drop("selection", "number")
 
 
 def kpi_cube(star: Star) -> DataFrame:
@@ -70,15 +77,16 @@ def kpi_cube(star: Star) -> DataFrame:
     )
 
 
-def _with_masks(lines: DataFrame, selections: DataFrame) -> DataFrame:
+def with_masks(lines: DataFrame, selections: DataFrame) -> DataFrame:
     """Each line once for every ``block`` in which a selection takes it, with the ``mask`` of those that do.
 
     That is the mask of the line's day, less the selections that want another value of some filter.
     """
-    selections = selections.withColumn("bit", F.pmod("filter_id", _SELECTIONS_PER_MASK).cast("int")).withColumns(
-        {"block": F.col("filter_id") - F.col("bit"), "mask": F.expr("shiftleft(1L, bit)")}
+    selections = selections.withColumn("bit", F.pmod("number", _SELECTIONS_PER_MASK).cast("int")).withColumns(
+        {"block": F.col("number") - F.col("bit"), "mask": F.expr("shiftleft(1L, bit)")}
     )
-    lines = lookup(lines, _masks_by_day(selections), ["order_date"], "inner").select("*", F.inline("blocks"))
+    by_day = _masks_by_day(selections, lines.select("order_date").distinct())
+    lines = lookup(lines, by_day, ["order_date"], "inner").select("*", F.inline("blocks"))
     mask = F.col("mask")
     for name in FILTERS:
         by_value = selections.groupBy("block", name).agg(F.bit_or("mask").alias(f"this_{name}"))
@@ -87,15 +95,27 @@ def _with_masks(lines: DataFrame, selections: DataFrame) -> DataFrame:
     return lines.withColumn("mask", mask).where(F.col("mask") != 0)
 
 
-def _masks_by_day(selections: DataFrame) -> DataFrame:
-    """Per day and block, the selections whose dates include it, and those of them that leave each filter open."""
-    left_open = (
-        F.bit_or(F.when(~F.col(name).isin(*NO_FILTER), 0).otherwise(F.col("mask"))).alias(f"any_{name}")
-        for name in FILTERS
-    )
+def _selection() -> Column:
+    """A row's choices, with every way of leaving a filter open written as null."""
+    choices = (F.when(~F.col(name).isin(*NO_FILTER), F.col(name)).alias(name) for name in FILTERS)
+    return F.struct("start_date", "end_date", *choices)
+
+
+def _masks_by_day(selections: DataFrame, days: DataFrame) -> DataFrame:
+    """Per day and block, the selections whose dates include it, and those of them that leave each filter open.
+
+    Only ``days`` with sales count, however far a selection reaches. They are listed by year, so that
+    the lists are as few and as short as the calendar allows.
+    """
+    start, end = F.col("start_date"), F.col("end_date")
+    by_year = days.groupBy(F.year("order_date").alias("year")).agg(F.collect_list("order_date").alias("days"))
+    by_year = materialize(by_year, "years")
+    years = F.lit([row.year for row in by_year.select("year").collect()]).cast("array<int>")
+    spanned = F.filter(years, lambda year: year.between(F.year(start), F.year(end)))
+    left_open = (F.bit_or(F.when(F.isnull(name), F.col("mask")).otherwise(0)).alias(f"any_{name}") for name in FILTERS)
     masks = (
-        selections.where(F.col("start_date") <= F.col("end_date"))
-        .withColumn("order_date", F.explode(F.sequence("start_date", "end_date")))
+        lookup(selections.withColumn("year", F.explode(spanned)), by_year, ["year"], "inner")
+        .withColumn("order_date", F.explode(F.filter("days", lambda day: day.between(start, end))))
         .groupBy("order_date", "block")
         .agg(F.bit_or("mask").alias("mask"), *left_open)
     )

@@ -34,9 +34,7 @@ class Selection:
     def lines(self, star: Star, *wanted: str) -> DataFrame:
         """The selected lines with the ``wanted`` product and region columns. Undated lines never are."""
         chosen = {name: getattr(self, name) for name in FILTERS if getattr(self, name) not in (None, *NO_FILTER)}
-        lines = star.lines(*wanted, *chosen, first_day=self.start_date, last_day=self.end_date)
-        for name, value in chosen.items():
-            lines = lines.where(F.col(name) == F.lit(value))
+        lines = star.lines(*wanted, first_day=self.start_date, last_day=self.end_date, **chosen)
         return lines.where(F.isnotnull("order_date"))
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from tillhouse.models.silver import VERSION
 from tillhouse.operators.calendar import days_spanned
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.lookup import lookup
-from tillhouse.sources.schemas import CUSTOMER, PRODUCT, REGION, Entity
+from tillhouse.sources.schemas import CUSTOMER, PRODUCT, REGION, SALES, Entity
 
 UNKNOWN_KEY = "UNKNOWN"
 UNKNOWN_LABEL = "Unknown"
@@ -163,16 +165,28 @@ def keys_of(records: DataFrame, dimension: Dimension) -> DataFrame:
 
 
 def conform(
-    rows: DataFrame, members: DataFrame, dimension: Dimension, skewed_like: DataFrame | None = None
+    rows: DataFrame,
+    members: DataFrame,
+    dimension: Dimension,
+    skewed_like: DataFrame | None = None,
+    having: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Add the columns of ``members`` to ``rows``; rows that match none go to the unknown member."""
-    joined = lookup(rows, members.withColumn("_matched", F.lit(True)), [dimension.key], skewed_like=skewed_like)
+    """Add the columns of ``members`` to sales ``rows``; rows that match none go to the unknown member.
+
+    With ``having``, only rows whose member has those values are kept. The members are filtered before
+    they are measured, so one category of a huge dimension can still be broadcast.
+    """
+    having = having or {}
+    is_chosen = reduce(and_, (F.col(name) == F.lit(value) for name, value in having.items()), F.lit(True))
+    if any(value != dimension.unknown_values.get(name) for name, value in having.items()):
+        return lookup(rows, members.where(is_chosen), [dimension.key], "inner", skewed_like, SALES.key)
+    joined = lookup(rows, members.withColumn("_matched", F.lit(True)), [dimension.key], "left", skewed_like, SALES.key)
     fallbacks = {
         name: F.when(F.col("_matched"), F.col(name)).otherwise(value)
         for name, value in dimension.unknown_values.items()
         if name in members.columns
     }
-    return joined.withColumns(fallbacks).drop("_matched")
+    return joined.withColumns(fallbacks).drop("_matched").where(is_chosen)
 
 
 def _members(silver: DataFrame, dimension: Dimension) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 from typing import Self
 
@@ -35,20 +35,26 @@ class Star(ABC):
     def read(self, name: str) -> DataFrame:
         """A model or a bronze table."""
 
-    def lines(self, *wanted: str, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
+    def lines(
+        self, *wanted: str, first_day: date | None = None, last_day: date | None = None, **having: str
+    ) -> DataFrame:
         """The sales fact with the ``wanted`` product and region columns, their codes included.
 
         A dimension is joined only if one of its columns is wanted. The days, if given, are included.
+        Any other keyword keeps the lines with that value in a column of the fact or of a dimension.
         """
         lines = self._fact(first_day, last_day)
+        for name in having.keys() & FACT_COLUMNS:
+            lines = lines.where(F.col(name) == F.lit(having[name]))
         if first_day:
             lines = lines.where(F.col("order_date") >= date_literal(first_day))
         if last_day:
             lines = lines.where(F.col("order_date") <= date_literal(last_day))
         for dimension in (PRODUCTS, REGIONS):
-            attributes = [name for name in dimension.attributes if name in wanted]
+            attributes = [name for name in dimension.attributes if name in wanted or name in having]
+            values = {name: having[name] for name in attributes if name in having}
             is_wanted = attributes or dimension.key in wanted
-            lines = self._described(lines, dimension, attributes) if is_wanted else lines.drop(dimension.key)
+            lines = self._described(lines, dimension, attributes, values) if is_wanted else lines.drop(dimension.key)
         return lines
 
     def sharing(self, name: str) -> Self:
@@ -60,8 +66,10 @@ class Star(ABC):
         """At least the lines between the two days; their codes may still be unmatched."""
 
     @abstractmethod
-    def _described(self, lines: DataFrame, dimension: Dimension, attributes: Sequence[str]) -> DataFrame:
-        """``lines`` with every code a key of ``dimension``, and with that member's ``attributes``."""
+    def _described(
+        self, lines: DataFrame, dimension: Dimension, attributes: Sequence[str], having: Mapping[str, str]
+    ) -> DataFrame:
+        """``lines`` with every code a key of ``dimension``, and the ``attributes`` of members ``having`` values."""
 
 
 class StoredStar(Star):
@@ -81,10 +89,12 @@ class StoredStar(Star):
         first, last = (first_day or date.min).replace(day=1).isoformat(), (last_day or date.max).isoformat()
         return table.read([month for month in version.folders if first <= month <= last], version)
 
-    def _described(self, lines: DataFrame, dimension: Dimension, attributes: Sequence[str]) -> DataFrame:
+    def _described(
+        self, lines: DataFrame, dimension: Dimension, attributes: Sequence[str], having: Mapping[str, str]
+    ) -> DataFrame:
         if not attributes:
             return lines
-        return conform(lines, self.read(dimension.name).select(dimension.key, *attributes), dimension)
+        return conform(lines, self.read(dimension.name).select(dimension.key, *attributes), dimension, having=having)
 
 
 class DerivedStar(Star):
@@ -124,14 +134,16 @@ class DerivedStar(Star):
         # A correction may move a line to another day, so days cannot be chosen before versions are.
         return as_lines(self.read(SALES.silver)).select(*FACT_COLUMNS)
 
-    def _described(self, lines: DataFrame, dimension: Dimension, attributes: Sequence[str]) -> DataFrame:
+    def _described(
+        self, lines: DataFrame, dimension: Dimension, attributes: Sequence[str], having: Mapping[str, str]
+    ) -> DataFrame:
         code = trimmed(dimension.key).alias(dimension.key)
         if attributes:
             members = self.read(dimension.name).select(dimension.key, *attributes)
         else:
             # Every raw key reaches silver, so the keys alone need no choice between versions.
             members = self.read(dimension.entity.bronze).select(code).distinct()
-        return conform(lines, members, dimension, skewed_like=self.read(SALES.bronze).select(code))
+        return conform(lines, members, dimension, self.read(SALES.bronze).select(code), having)
 
 
 def derived_star(spark: SparkSession, location: str) -> DerivedStar:

@@ -27,7 +27,12 @@ _STREAM_SPREAD = 16
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", skewed_like: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    skewed_like: DataFrame | None = None,
+    row_key: str | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``table``, which has one row per key, by a left, inner, semi or anti join.
 
@@ -35,18 +40,28 @@ def lookup(
     keys (null among them) are salted across all tasks, and only their table rows are repeated.
     Finding the hot keys takes one pass over them. If ``rows`` are costly to compute, name a cheaper
     table with about the same keys as ``skewed_like``; it affects the balance, never the result.
+
+    The salt is a hash of the column ``row_key``, which lets later filters still reach the scans. Rows
+    without such a key are salted by their partition, and Spark moves no filter past that.
     """
-    return prepare_lookup(rows, table, keys, how, skewed_like)(table)
+    return prepare_lookup(rows, table, keys, how, skewed_like, row_key)(table)
 
 
 def prepare_lookup(
-    rows: DataFrame, sized_like: DataFrame, keys: Sequence[str], how: str = "left", skewed_like: DataFrame | None = None
+    rows: DataFrame,
+    sized_like: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    skewed_like: DataFrame | None = None,
+    row_key: str | None = None,
 ) -> Callable[[DataFrame], DataFrame]:
     """Choose once how to join ``rows`` to any table as large as ``sized_like``, for joins in a loop."""
     if fits_broadcast(sized_like):
         return lambda table: rows.join(F.broadcast(table), list(keys), how)
+    # Unlike a random number, either of these is the same when a lost task runs again.
+    seed = F.xxhash64(row_key) if row_key else F.spark_partition_id()
     if rows.isStreaming:
-        return lambda table: _salted_join(rows, table, keys, how, F.lit(True), _STREAM_SPREAD)
+        return lambda table: _salted_join(rows, table, keys, how, F.lit(True), seed, _STREAM_SPREAD)
 
     # A key is hot if it would fill half a shuffle partition by itself. At most 1 / share keys can.
     partitions = shuffle_partitions(rows.sparkSession)
@@ -56,7 +71,7 @@ def prepare_lookup(
     hot_hashes = [row.value for row in heavy_values(hashes, ["key"], share).collect()]
     if not hot_hashes:
         return lambda table: rows.join(table, list(keys), how)
-    return lambda table: _salted_join(rows, table, keys, how, key_hash.isin(hot_hashes), 4 * partitions)
+    return lambda table: _salted_join(rows, table, keys, how, key_hash.isin(hot_hashes), seed, 4 * partitions)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -83,10 +98,9 @@ def _bytes_of(field: T.StructField) -> Column:
 
 
 def _salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, is_hot: Column, spread: int
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, is_hot: Column, seed: Column, spread: int
 ) -> DataFrame:
-    # Unlike a random number, the partition id is the same when a lost task runs again.
-    salt = F.when(is_hot, F.spark_partition_id() % spread).otherwise(0)
+    salt = F.when(is_hot, F.pmod(seed, spread).cast("int")).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, spread - 1).otherwise(0)))
     salted, repeated = rows.withColumn("_salt", salt), table.withColumn("_salt", every_salt)
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
