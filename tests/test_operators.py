@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import NO_BROADCASTS, assert_same_rows, by_key, clusters_of, plan_of, settings
-from tillhouse.analytics.copurchases import copurchase_rank
+from tillhouse.analytics.copurchases import copurchase_rank, hub_links
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.frames import local_frame, union_all
@@ -91,10 +91,12 @@ def test_running_totals_continue_from_range_to_range(spark):
     assert_same_rows(totals, expected)
 
 
-def test_components_of_a_long_chain_a_star_and_loops(spark):
+@pytest.mark.parametrize("task_edges", [0, 40, 1000])
+def test_components_of_a_long_chain_a_star_and_loops(spark, task_edges):
     chain = random.Random(1).sample(range(150), 150)
     edges = [*pairwise(chain), *((200, leaf) for leaf in range(201, 300)), (400, 401), (401, 400), (401, 401)]
-    found = by_key(connected_components(local_frame(spark, [*edges, (500, 500)], "a int, b int")), "node", "component")
+    graph = local_frame(spark, [*edges, (500, 500)], "a int, b int")
+    found = by_key(connected_components(graph, task_edges), "node", "component")
     assert clusters_of(found.items()) == clusters_of(edges)
     assert len(set(found.values())) == 3
 
@@ -130,3 +132,9 @@ def test_copurchase_rank_equals_brute_force(baskets, contents):
         scores = {item: 0.15 / len(scores) + 0.85 * received[item] for item in scores}
     expected = [(item, neighbours[item], strength[item], score) for item, score in scores.items()]
     assert_same_rows(copurchase_rank(baskets, iterations=3), expected)
+
+
+def test_scores_travel_over_one_link_per_member_however_many_baskets_are_large(spark):
+    members = spark.range(70 * 600).selectExpr("id DIV 600 AS basket", "id % 600 AS item")
+    products = spark.range(600).selectExpr("id AS item", "70 * 599 AS strength")
+    assert hub_links(members, products).count() == 70 * 600 + 600

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import ratio
 from tillhouse.models.core import PRODUCTS
-from tillhouse.operators.baskets import Baskets, both_ways
+from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.lookup import lookup, prepare_lookup
 from tillhouse.sources.scratch import materialize
@@ -18,6 +18,8 @@ from tillhouse.sources.scratch import materialize
 DAMPING = 0.85
 
 _ITERATIONS_PER_CHECKPOINT = 5
+# The sign of what is received keeps an item's own hub apart from a basket of the same name.
+_HUB = ("hub", "received")
 
 
 def order_baskets(lines: DataFrame) -> Baskets:
@@ -68,46 +70,33 @@ def frequent_product_sets(
 
 
 def copurchase_rank(baskets: Baskets, iterations: int = 10) -> DataFrame:
-    """Weighted PageRank of the products, where a link's weight is the number of shared baskets."""
-    pairs = materialize(baskets.pairs_outside_giants(), "pairs")
-    products = materialize(baskets.degrees(pairs).withColumn("node", _product_node("item")), "products")
+    """Weighted PageRank of the products, where a link's weight is the number of shared baskets.
+
+    Pairs are formed once, to count distinct neighbours. The scores never need them.
+    """
+    products = materialize(baskets.degrees(baskets.pairs_outside_giants()), "products")
     even_share = 1 / max(products.count(), 1)
-    scores = products.select("node", F.lit(even_share).alias("score"))
-    hops = [prepare_lookup(links, scores, ["node"], "inner") for links in _links(baskets, pairs, products)]
+    scores = products.select("item", F.lit(even_share).alias("score"))
+    links = materialize(hub_links(baskets.members, products), "links")
+    with_scores = prepare_lookup(links, scores, ["item"], "inner")
+    with_sums = prepare_lookup(links, links.select(*_HUB, "paid"), _HUB, "inner")
     for done in range(iterations):
         if done and done % _ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores, "scores")
-        for links_with in hops:
-            passed_on = links_with(scores).groupBy(F.col("target").alias("node"))
-            scores = passed_on.agg(F.sum(F.col("score") * F.col("share")).alias("score"))
-        scores = scores.withColumn("score", (1 - DAMPING) * even_share + DAMPING * F.col("score"))
-    return products.join(scores, "node").select(F.col("item").alias("product_code"), "neighbours", "strength", "score")
+        sums = with_scores(scores).groupBy(*_HUB).agg(F.sum(F.col("score") * F.col("paid")).alias("sum"))
+        received = F.sum(F.col("sum") * F.col("received"))
+        scores = with_sums(sums).groupBy("item").agg(((1 - DAMPING) * even_share + DAMPING * received).alias("score"))
+    return products.join(scores, "item").select(F.col("item").alias("product_code"), "neighbours", "strength", "score")
 
 
-def _links(baskets: Baskets, pairs: DataFrame, products: DataFrame) -> list[DataFrame]:
-    """The hops of one iteration, each as the ``share`` of a ``node``'s score that goes to a ``target``.
+def hub_links(members: DataFrame, products: DataFrame) -> DataFrame:
+    """The share of each item's score that is ``paid`` into a hub, and the share of the hub's sum it has ``received``.
 
-    The products of a giant basket are not linked pairwise. In a first hop they pay into one node for
-    the basket; in the second each receives that node's sum, less what it paid in itself.
+    Every basket is a hub, and each of its items receives the whole sum. That includes what the item paid
+    in itself, which a hub of the item's own takes back. So there is one link per member and per item.
     """
-
-    def link(rows: DataFrame, node: Column | str, target: Column | str, share: Column) -> DataFrame:
-        return rows.select(node, target, share).toDF("node", "target", "share")
-
-    strengths = products.select("item", "node", "strength")
-    weights = pairs.select(both_ways("item", "other").alias("item", "other"), "baskets")
-    if baskets.has_giants:
-        weights = weights.union(baskets.in_giants.select("item", "item", F.lit(-1)))
-    direct = link(lookup(weights, strengths, ["item"]), "node", _product_node("other"), ratio("baskets", "strength"))
-    if not baskets.has_giants:
-        return [materialize(direct, "links")]
-
-    members, hub = lookup(baskets.in_giants, strengths, ["item"]), F.concat(F.lit("g"), "giant")
-    keep, pay_in = link(products, "node", "node", F.lit(1.0)), link(members, "node", hub, 1 / F.col("strength"))
-    pay_out = link(members, hub, "node", F.lit(1.0))
-    return [materialize(keep.union(pay_in), "links"), materialize(direct.union(pay_out), "links")]
-
-
-def _product_node(code: str) -> Column:
-    """The prefix keeps products apart from the nodes of giant baskets."""
-    return F.concat(F.lit("p"), code)
+    shared = members.select("item", F.col("basket").cast("string").alias("hub"), F.lit(1).alias("payments"))
+    own = members.groupBy("item").agg(F.count("*").alias("payments")).withColumn("hub", F.col("item").cast("string"))
+    links = shared.withColumn("received", F.lit(1)).unionByName(own.withColumn("received", F.lit(-1)))
+    paid = ratio("payments", "strength").alias("paid")
+    return lookup(links, products.select("item", "strength"), ["item"], "inner").select("item", *_HUB, paid)
