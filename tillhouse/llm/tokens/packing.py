@@ -26,7 +26,7 @@ from tillhouse.llm.tokens.word_tokenizer import WordTokenizer, tokenizer_of
 from tillhouse.sources.scratch import materialize
 
 _TOPIC_BITS = 14
-_TEXT_BYTES_AT_ONCE = 1 << 22
+_TEXT_BYTES_AT_ONCE = 1 << 23
 _PASSAGES = "doc_id long, copy long, start long, doc_tokens long, topic long, ids binary"
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 

@@ -1,7 +1,8 @@
-"""Token ids from a ``tokenizers`` file, with each distinct word sent through the tokenizer only once."""
+"""Token ids from a ``tokenizers`` file, with each distinct word of a chunk encoded only once."""
 
 from __future__ import annotations
 
+import json
 import os
 from functools import lru_cache
 from itertools import chain
@@ -13,12 +14,16 @@ from tokenizers import Tokenizer
 
 from tillhouse.llm.common.arrays import offsets_of
 from tillhouse.llm.common.batches import binary_array, list_array, slices, text_bytes
+from tillhouse.llm.tokens.merges import MergeTable
 
-_REMEMBERED_BYTES = 12 << 20
 _TOKENIZED_AT_ONCE = 1 << 16
+# For these letters, Unicode normalisation changes nothing and lower-casing needs no context.
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿА-я]{1,32}$"
+_PROBE = "It's  the 3rd\tO'Neil's CAFÉ,\r\n(naïve)... é ́a ΟΔΟΣ. a-b_c 12.5% 東京 €.x ×. 'll'd!! Май camelCase"
 
 _OTHER, _BLANK, _LETTER, _PUNCTUATION = range(4)
-_PROBE = "It's  the 3rd\tO'Neil's CAFÉ,\r\n(naïve)... e\u0301 \u0301a ΟΔΟΣ. a-b_c 12.5% 東京 €.x 'll'd!! end"
+# In UTF-8 the accented Latin-1 letters begin with this byte, as do only the two signs named here.
+_LATIN_LEAD, _LATIN_SIGNS = 0xC3, tuple(sign.encode()[1] for sign in "×÷")
 
 
 def _byte_kind(byte: int) -> int:
@@ -28,14 +33,15 @@ def _byte_kind(byte: int) -> int:
     return _LETTER if character.isalpha() else _PUNCTUATION if 32 < byte < 127 and not character.isdigit() else _OTHER
 
 
-_BYTE_KINDS = np.array([_byte_kind(byte) for byte in range(256)], np.uint8)
+_BYTE_KINDS = bytes(map(_byte_kind, range(256)))
 
 
 class WordTokenizer:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, only faster.
 
-    A tokenizer that marks the ends of words and drops white space encodes every word on its own, so the
-    ids of words are remembered. Other tokenizers, and texts that spell a special token, go the plain way.
+    A byte-level BPE tokenizer that lower-cases, drops white space and marks the ends of words encodes
+    every word on its own. Any other tokenizer, which a probe reveals, gets whole texts, as do texts that
+    spell a special token.
     """
 
     def __init__(self, serialised: bytes):
@@ -45,30 +51,37 @@ class WordTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._special = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._forget()
 
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ""
         vocabulary = self._tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
-        self._by_word = bool(suffix)
+
+        self._merges = MergeTable(json.loads(serialised)["model"]) if suffix else None
         probe = pa.array([_PROBE])
-        self._by_word &= np.array_equal(self.encode(probe)[0], self._tokenized(probe).values)
+        if not np.array_equal(self.encode(probe)[0], self._tokenized(probe).values):
+            self._merges = None
+
+    @property
+    def works_by_word(self) -> bool:
+        return self._merges is not None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts``, null being empty, and the offsets that delimit them."""
         data, offsets = text_bytes(texts)
-        cuts = self._word_bounds(data, offsets) if self._by_word else np.unique(offsets)
-        words = pc.ascii_trim_whitespace(binary_array(data, cuts).view(pa.string())).dictionary_encode()
-        ids = self._ids_of(words.dictionary).take(words.indices)
+        cuts = self._word_bounds(data, offsets) if self.works_by_word else np.unique(offsets)
+        spans = binary_array(data, cuts).view(pa.string())
+        ids = self._ids_of_words(pc.ascii_rtrim_whitespace(spans)) if self.works_by_word else self._tokenized(spans)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)].astype(np.int64)
 
     def _word_bounds(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Words start after white space, and where ASCII punctuation follows an ASCII letter."""
-        kinds = _BYTE_KINDS.take(data)
-        is_bound = np.zeros(len(data) + 1, bool)
-        is_bound[1:-1] = (kinds[:-1] == _BLANK) | (kinds[:-1] == _LETTER) & (kinds[1:] == _PUNCTUATION)
+        """Words start after white space, and where ASCII punctuation follows a Latin letter."""
         content = data.tobytes()
+        kinds = np.frombuffer(content.translate(_BYTE_KINDS), np.uint8)
+        ends_letter, accented = kinds == _LETTER, np.flatnonzero(data[:-1] == _LATIN_LEAD) + 1
+        ends_letter[accented] = ~np.isin(data[accented], _LATIN_SIGNS)
+        is_bound = np.zeros(len(data) + 1, bool)
+        is_bound[1:-1] = (kinds[:-1] == _BLANK) | ends_letter[:-1] & (kinds[1:] == _PUNCTUATION)
         for token in self._special:
             end = 0
             while (place := content.find(token, end)) >= 0:
@@ -78,21 +91,14 @@ class WordTokenizer:
         is_bound[offsets] = True
         return np.flatnonzero(is_bound)
 
-    def _ids_of(self, words: pa.Array) -> pa.ListArray:
-        if self._held_bytes > _REMEMBERED_BYTES:
-            self._forget()
-        spelled = words.view(pa.binary()).to_numpy(zero_copy_only=False)
-        ids = pa.array(map(self._known.get, spelled), pa.binary(), size=len(words))
-        if ids.null_count:
-            is_new = ids.is_null()
-            new_words = words.filter(is_new)
-            lists = self._tokenized(new_words)
-            new_ids = binary_array(lists.values.to_numpy(), lists.offsets.to_numpy())
-            self._known.update(zip(spelled[is_new], new_ids.to_numpy(zero_copy_only=False), strict=True))
-            self._held_bytes += new_words.nbytes + new_ids.nbytes
-            ids = pc.replace_with_mask(ids, is_new, new_ids)
-        data, offsets = text_bytes(ids)
-        return list_array(data.view(np.int32), offsets // 4)
+    def _ids_of_words(self, words: pa.Array) -> pa.ListArray:
+        encoded = words.dictionary_encode()
+        distinct = encoded.dictionary
+        is_plain = pc.match_substring_regex(distinct, _PLAIN_WORD)
+        plain = list_array(*self._merges.encode(*text_bytes(pc.utf8_lower(distinct.filter(is_plain)))))
+        both = pa.concat_arrays([self._tokenized(distinct.filter(pc.invert(is_plain))), plain])
+        places = pc.inverse_permutation(pc.sort_indices(is_plain).cast(pa.int32()))
+        return both.take(places.take(encoded.indices))
 
     def _tokenized(self, texts: pa.Array) -> pa.ListArray:
         lists = []
@@ -101,12 +107,8 @@ class WordTokenizer:
             lists += (each.ids for each in self._tokenizer.encode_batch_fast(spelled, add_special_tokens=False))
         return list_array(np.fromiter(chain.from_iterable(lists), np.int32), offsets_of(list(map(len, lists))))
 
-    def _forget(self) -> None:
-        self._known: dict[bytes, bytes] = {}
-        self._held_bytes = 0
-
 
 @lru_cache(maxsize=1)
 def tokenizer_of(serialised: bytes) -> WordTokenizer:
-    """The loaded tokenizer with the words it has met, kept from task to task."""
+    """The loaded tokenizer, kept from task to task."""
     return WordTokenizer(serialised)
