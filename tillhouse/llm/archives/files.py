@@ -7,12 +7,14 @@ from __future__ import annotations
 
 import gzip
 import io
+import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from itertools import chain
 from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -67,7 +69,7 @@ def write_records(
     if folder.children():
         raise ConcurrentWriteError(f"{destination} is not empty")
     folder.create()
-    location = folder.uri()
+    location = folder.qualified_path()
 
     def write(batches: Batches) -> Batches:
         records = (row for batch in batches for part in pa.table(batch).to_batches(256) for row in part.to_pylist())
@@ -95,14 +97,15 @@ def read_declared(stream: BinaryIO, length: int) -> bytes:
 
 
 @contextmanager
-def _opened(uri: str) -> Iterator[BinaryIO]:
-    system, path = _locate(uri)
+def _opened(location: str) -> Iterator[BinaryIO]:
+    system, path = _locate(location)
     with io.BufferedReader(system.open_input_stream(path, compression=None), _BUFFER_BYTES) as stream:
         yield gzip.GzipFile(fileobj=stream) if stream.peek(2).startswith(_GZIP_MAGIC) else stream
 
 
-def _locate(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri("s3" + uri.removeprefix("s3a") if uri.startswith("s3a:") else uri)
+def _locate(location: str) -> tuple[FileSystem, str]:
+    """Hadoop leaves special characters unescaped, and has a scheme of its own for S3."""
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", location), safe="/:@"))
 
 
 def _in_batches(rows: Iterable[dict]) -> Iterator[list[dict]]:

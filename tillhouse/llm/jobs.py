@@ -23,6 +23,22 @@ QUANTISATION_SCALE = 64
 PIECE_MODEL = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 
+# What ``exact_neighbours`` returns for distinct ids and vectors of one length, in plain SQL for DuckDB.
+EXACT_NEIGHBOURS_SQL = f"""
+WITH vectors AS (
+    SELECT vec_id, [floor({QUANTISATION_SCALE} * x::DOUBLE) FOR x IN embedding] AS steps
+    FROM embeddings
+    WHERE list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding])
+), scores AS (
+    SELECT asked.vec_id AS query_id, offered.vec_id, list_inner_product(asked.steps, offered.steps)::BIGINT AS score
+    FROM vectors AS asked JOIN vectors AS offered ON asked.vec_id <> offered.vec_id
+    WHERE asked.vec_id % {QUERY_STRIDE} = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM scores
+QUALIFY rank <= {NEIGHBOURS}
+"""
+
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that an earlier one has, exactly or within two edits."""
