@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.support import documents, odd_rows, prose, with_clashing_columns
 from tests.llm.test_packing import assert_packed
@@ -45,6 +47,13 @@ def test_odd_rows_and_clashing_columns(spark):
     assert_packed(packed.collect(), filtered[-1].select("doc_id", "text").collect(), 2048)
 
 
+def test_bytes_that_are_not_utf8_stop_no_stage(spark):
+    # These texts are corrupted on purpose.
+    docs = documents(spark, [(doc_id, prose("same", 50) + "!" * doc_id, "aa") for doc_id in range(2)])
+    *_, packed = stage_results(spark, docs.withColumn("text", F.expr("concat(text, string(X'FFC3'))")))
+    assert_packed(packed.collect(), [(0, prose("same", 50) + "\ufffd\ufffd")], 2048)
+
+
 def test_an_empty_table(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

@@ -1,7 +1,8 @@
 """Running array code over Spark's Arrow batches, in chunks of bounded size.
 
 A chunk holds whole texts, so the memory of a task follows the chunk size or its longest text,
-whichever is greater, and never the size of its partition.
+whichever is greater, and never the size of its partition. Spark's strings need not be valid UTF-8, so
+bad bytes become U+FFFD on their way to a task.
 """
 
 from __future__ import annotations
@@ -23,23 +24,24 @@ type Batches = Iterator[pa.RecordBatch]
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a ``function`` that needs this library."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    valid = {name: F.make_valid_utf8(name) for name, kind in rows.dtypes if kind == "string"}
+    return rows.withColumns(valid).mapInArrow(function, schema)
 
 
 def text_function(
-    spark: SparkSession, function: Callable[[pa.Array], pa.Array], result_type: str, limit: int = CHUNK_BYTES
-) -> Callable[[Column | str], Column]:
-    """A column function that applies ``function`` to chunks of texts, or of structs that begin with one."""
+    spark: SparkSession, function: Callable[..., pa.Array], result_type: str, limit: int = CHUNK_BYTES
+) -> Callable[..., Column]:
+    """A column function that applies ``function`` to chunks of texts, and of any strings that go with them."""
     ship_library(spark)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for values in batches:
-            texts = values.field(0) if pa.types.is_struct(values.type) else values
-            for rows in slices(text_bytes(texts)[1], limit):
-                yield function(values[rows])
+        for arguments in batches:
+            for rows in slices(text_bytes(arguments.field(0))[1], limit):
+                yield function(*arguments[rows].flatten())
 
     # The mark keeps Spark from running the function a second time for a filter on its result.
-    return F.arrow_udf(apply, result_type).asNondeterministic()
+    applied = F.arrow_udf(apply, result_type).asNondeterministic()
+    return lambda *strings: applied(F.struct(*map(F.make_valid_utf8, strings)))
 
 
 def chunks(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = CHUNK_BYTES) -> Batches:

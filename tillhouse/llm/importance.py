@@ -71,12 +71,14 @@ def importance_resample(docs: DataFrame, log_ratios: np.ndarray, sample_size: in
     weigh = text_function(docs.sparkSession, weights_of, "features long, log_weight double")
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12) + 0.5) / 2.0**52
     weighed = docs.select("doc_id", weigh("text").alias("weight"), (-F.log(-F.log(uniform))).alias("gumbel"))
-    weighed = materialize(weighed.select("doc_id", "weight.*", "gumbel"), "weights")
+    # The row number lets even a mass of identical rows be ranked by many tasks.
+    row = F.monotonically_increasing_id().alias("row")
+    weighed = materialize(weighed.select("doc_id", "weight.*", "gumbel", row), "weights")
 
     order = [F.col("features") == 0, (F.col("log_weight") + F.col("gumbel")).desc(), F.asc_nulls_last("doc_id")]
-    ranked = running_totals(weighed, [], order, {"rank": F.lit(1)}).withColumnRenamed("running_rank", "sample_rank")
-    selected = (F.col("sample_rank") <= sample_size).alias("selected")
-    return ranked.select("doc_id", "features", "log_weight", "sample_rank", selected)
+    ranked, rank = running_totals(weighed, [], [*order, "row"], {"rank": F.lit(1)}), F.col("running_rank")
+    selected = (rank <= sample_size).alias("selected")
+    return ranked.select("doc_id", "features", "log_weight", rank.alias("sample_rank"), selected)
 
 
 def hashed_features(texts: pa.Array, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:

@@ -45,9 +45,9 @@ def scan_secrets(
     kept, except those with the three names above. An empty table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    scan = text_function(docs.sparkSession, lambda rows: _scanned(rows, shared.value, min_probability), _RESULT)
+    scan = text_function(docs.sparkSession, lambda *rows: _scanned(*rows, shared.value, min_probability), _RESULT)
     origin = (F.col(path) if path else F.lit(None)).cast("string")
-    return with_fields(docs, scan(F.struct("text", origin.alias("path"))))
+    return with_fields(docs, scan("text", origin))
 
 
 def redact_secrets(
@@ -59,8 +59,8 @@ def redact_secrets(
     return with_new_text(scanned, F.col("redacted")).select("row.*")
 
 
-def _scanned(rows: pa.StructArray, model: SecretModel, min_probability: float) -> pa.StructArray:
-    texts, paths = rows.field("text").fill_null("").to_pylist(), rows.field("path").to_pylist()
+def _scanned(documents: pa.Array, origins: pa.Array, model: SecretModel, min_probability: float) -> pa.StructArray:
+    texts, paths = documents.fill_null("").to_pylist(), origins.to_pylist()
     spans = [candidate_spans(text) for text in texts]
     candidates = (Candidate.at(texts[row], *span, paths[row]) for row, own in enumerate(spans) for span in own)
     probabilities = chain.from_iterable(map(model.probabilities, batched(candidates, _CANDIDATES_AT_ONCE)))
