@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from tillhouse.ask.answers import judge_requests
 from tillhouse.ask.guard import Guard
 from tillhouse.errors import RejectedStatementError
+from tillhouse.operators.frames import local_frame
 
 
 @pytest.fixture(scope="module")
@@ -31,6 +33,13 @@ def guard(spark):
         ("SELECT extract(YEAR FROM date_day), CASE WHEN year BETWEEN 1 AND 2 THEN 1 END FROM gold.dim_date", 100),
         ("SELECT n FROM gold.dim_date LATERAL VIEW explode(array(1, 2)) AS n", 100),
         ("FROM gold.dim_date |> WHERE is_weekend |> LIMIT 9", 9),
+        ("TABLE gold.dim_date LIMIT 3000000000", 100),
+        ("SELECT 1.5, 2Y, 1e3, X'00', DATE '2024-01-01' + INTERVAL 1 DAY, NULL FROM gold.dim_date LIMIT 5L", 5),
+        ("SELECT CAST(year AS DECIMAL(9, 2)) % 2, day_name LIKE 'M%' || 'y', 'a' RLIKE 'b' FROM gold.dim_date", 100),
+        ("SELECT sum(year) OVER (ORDER BY 1 ROWS 2 PRECEDING), filter(array(1), x -> x > 0) FROM gold.dim_date", 100),
+        ("SELECT * FROM gold.dim_date PIVOT (count(*) FOR year IN (2023)) JOIN gold.dim_date USING (date_day)", 100),
+        ("SELECT * FROM gold.dim_date TABLESAMPLE (5 PERCENT) UNPIVOT (n FOR part IN (year, quarter))", 100),
+        pytest.param(f"SELECT 1 FROM gold.dim_date WHERE year IN {tuple(range(5000))}", 100, id="long list"),
     ],
 )
 def test_queries_over_approved_tables_are_accepted_and_capped(guard, statement, row_cap):
@@ -67,6 +76,7 @@ OTHER_TABLES = [
     "TABLE gold.mart_customer_360",
     "TABLE spark_catalog.gold.dim_date",
     "TABLE `gold.dim_date`",
+    "TABLE `gold, dim_date`",
     "WITH unused AS (TABLE gold.dim_customer) TABLE gold.dim_date",
     "WITH a AS (TABLE b), b AS (TABLE gold.dim_date) TABLE a",
     "WITH secret AS (TABLE secret) SELECT * FROM secret, gold.dim_date",
@@ -95,6 +105,24 @@ FILES_AND_HOST_CODE = [
     "SELECT _metadata.file_path FROM gold.dim_date",
 ]
 
+# Places where the parser keeps an expression outside the children of a plan or of another expression.
+HIDING_PLACES = [
+    "SELECT CASE WHEN true THEN 1 ELSE {} END FROM gold.dim_date",
+    "SELECT CASE WHEN true THEN {} END FROM gold.dim_date",
+    "SELECT count(*) FROM gold.dim_date GROUP BY GROUPING SETS ((year), ({}))",
+    "SELECT * FROM gold.dim_date a JOIN gold.dim_date b ON a.year = {}",
+    "SELECT * FROM gold.dim_date, LATERAL (SELECT {})",
+    "SELECT * FROM gold.dim_date PIVOT (max({}) FOR year IN (1))",
+    "SELECT * FROM gold.dim_date PIVOT (count(*) FOR year IN ({}))",
+    "SELECT listagg(day_name) WITHIN GROUP (ORDER BY {}) FROM gold.dim_date",
+    "SELECT 1 FROM gold.dim_date WINDOW a AS (), b AS (), c AS (), d AS (), e AS (ORDER BY {})",
+    "SELECT /*+ REPARTITION({}) */ 1 FROM gold.dim_date",
+    "SELECT * FROM gold.dim_date TABLESAMPLE ({} ROWS)",
+    "SELECT * FROM gold.dim_date DISTRIBUTE BY {}",
+    "FROM gold.dim_date |> SET year = {}",
+    "FROM gold.dim_date |> EXTEND {} AS extra",
+]
+
 OPEN_LIMITS = ["TABLE gold.dim_date LIMIT 6 + 6", "TABLE gold.dim_date LIMIT '5'", "TABLE gold.dim_date LIMIT ALL"]
 
 
@@ -109,7 +137,32 @@ def test_everything_else_is_rejected_and_cannot_be_run(guard, statement):
         guard.query(statement)
 
 
+@pytest.mark.parametrize("place", HIDING_PLACES)
+def test_no_part_of_a_query_escapes_inspection(guard, place):
+    assert guard.judge(place.format("abs(1)")).reason is None
+    assert "not a safe" in guard.judge(place.format("reflect('java.lang.System', 'getenv')")).reason
+    assert "not an approved" in guard.judge(place.format("(SELECT max(1) FROM gold.dim_customer)")).reason
+
+
+def test_a_verdict_does_not_depend_on_the_queries_that_ran_before(spark, guard):
+    statement = """SELECT true, NULL, rank() OVER (ORDER BY id), sum(id) OVER (ORDER BY id ROWS UNBOUNDED PRECEDING)
+                   FROM {} WHERE (id > 1) <=> false"""
+    spark.sql(statement.format("range(3)")).semanticHash()
+    spark.sql(statement.format("range(3)")).collect()
+    assert guard.judge(statement.format("gold.dim_date")).reason is None
+
+
 def test_the_row_cap_is_a_parameter_of_at_least_one(spark):
     assert Guard(spark, max_rows=3).judge("TABLE gold.dim_date LIMIT 5").row_cap == 3
     with pytest.raises(ValueError, match="at least 1"):
         Guard(spark, max_rows=0)
+
+
+def test_a_table_of_statements_gets_the_verdicts_of_single_ones(spark, guard):
+    statements = [*NOT_ONE_STATEMENT, *WRITES_AND_COMMANDS, *OTHER_TABLES, *FILES_AND_HOST_CODE, *OPEN_LIMITS]
+    statements += ["TABLE gold.dim_date LIMIT 7", "/* DROP */ TABLE gold.fct_sales"] * 2
+    judged = judge_requests(guard, local_frame(spark, zip(statements), "proposed_sql string")).collect()
+    assert len(judged) == len(statements)
+    for row in judged:
+        alone = guard.judge(row.proposed_sql)
+        assert (row.accepted, row.reason is None, row.row_cap) == (alone.accepted, alone.accepted, alone.row_cap)

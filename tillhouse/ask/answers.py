@@ -2,26 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.ask.catalog import stored_approved_tables
-from tillhouse.ask.guard import DEFAULT_MAX_ROWS, Guard
-from tillhouse.errors import SPARK_ERRORS, summary_of
+from tillhouse.ask.guard import DEFAULT_MAX_ROWS, EMPTY_STATEMENT, Guard
+from tillhouse.ask.rules import Verdict
+from tillhouse.errors import SPARK_ERRORS, DeadlineError, RejectedStatementError, summary_of
 from tillhouse.operators.frames import concurrently, local_frame
 from tillhouse.operators.lookup import lookup
 from tillhouse.sources.catalog import publish
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.scratch import materialize, scratch_folder
+from tillhouse.sources.shipping import ship_library
 from tillhouse.sources.warehouse import Warehouse
 
 # The replies that approve a statement, once stripped and lower-cased.
 APPROVALS = ("y", "yes")
 
-_STATEMENTS_AT_ONCE = 500
+# No query begins with one of these words.
+_COMMAND = (
+    r"(?i)^\s*(add|alter|analyze|begin|cache|call|create|declare|delete|desc|describe|drop|execute|explain|grant"
+    r"|insert|load|merge|refresh|replace|reset|set|show|truncate|uncache|update|use)\b"
+)
+_STATEMENTS_AT_ONCE = 128
+_VERDICT = "accepted boolean, row_cap int, relations string, reason string"
+
+
+@dataclass(frozen=True)
+class Limits:
+    """How long one statement may run, and how large its result may be as text. Beyond either, it fails."""
+
+    seconds: float = 600
+    result_bytes: int = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -43,7 +62,7 @@ def guard_for(warehouse: Warehouse, max_rows: int = DEFAULT_MAX_ROWS) -> Guard:
     return Guard(warehouse.spark, max_rows)
 
 
-def answer(guard: Guard, statement: str | None, approval: str | None) -> Answer:
+def answer(guard: Guard, statement: str | None, approval: str | None, limits: Limits = Limits()) -> Answer:
     """Run ``statement`` if the guard accepts it and a person approved it. Approval overrides nothing."""
     verdict = guard.judge(statement)
     if not verdict.accepted:
@@ -51,12 +70,39 @@ def answer(guard: Guard, statement: str | None, approval: str | None) -> Answer:
     if (approval or "").strip().lower() not in APPROVALS:
         return Answer("declined")
     try:
-        result = guard.query(statement)
-        numbered = with_numbered_columns(result)
-        rows = numbered.select(*(F.col(name).cast("string") for name in numbered.columns)).collect()
-    except SPARK_ERRORS as error:
+        with deadline(guard.session, limits.seconds):
+            result = guard.query(statement)
+            rows = _text_rows(result, limits.result_bytes)
+    except (*SPARK_ERRORS, DeadlineError) as error:
         return Answer("failed", summary_of(error))
-    return Answer("executed", None, result.columns, [list(row) for row in rows])
+    if None in rows:
+        return Answer("failed", f"The result is larger than {limits.result_bytes} bytes")
+    return Answer("executed", None, result.columns, rows)
+
+
+@contextmanager
+def deadline(spark: SparkSession, seconds: float) -> Iterator[None]:
+    """Cancel the Spark jobs that this thread starts within the block, and no others, after ``seconds``."""
+    context, tag = spark.sparkContext, f"statement-{uuid.uuid4().hex}"
+    finished, expired = threading.Event(), threading.Event()
+
+    def watch() -> None:
+        # A query is a series of jobs, and the deadline may fall between two of them.
+        while not finished.wait(0.2 if expired.is_set() else seconds):
+            expired.set()
+            context.cancelJobsWithTag(tag)
+
+    context.addJobTag(tag)
+    threading.Thread(target=watch, daemon=True).start()
+    try:
+        yield
+    except SPARK_ERRORS as error:
+        if expired.is_set():
+            raise DeadlineError(f"The statement was cancelled after {seconds:g} seconds") from error
+        raise
+    finally:
+        finished.set()
+        context.removeJobTag(tag)
 
 
 def with_numbered_columns(result: DataFrame) -> DataFrame:
@@ -65,39 +111,86 @@ def with_numbered_columns(result: DataFrame) -> DataFrame:
 
 
 def judge_requests(guard: Guard, requests: DataFrame, statement: str = "proposed_sql") -> DataFrame:
-    """Add the guard's verdict on the column ``statement`` to each request."""
+    """Add the guard's verdict on the column ``statement`` to each request.
 
-    def judge(text: str) -> tuple:
-        verdict = guard.judge(text)
+    Blank text and plain commands are settled where they are read. Each other distinct statement visits
+    the application once, to be parsed; the rules are then applied to the parse trees on the executors.
+    """
+    rules, text = guard.rules, F.coalesce(statement, F.lit(""))
+    ship_library(requests.sparkSession)
+
+    def parse(each: str) -> tuple:
+        try:
+            return guard.parser.tree(each), None
+        except RejectedStatementError as rejection:
+            return None, str(rejection)
+
+    @F.udf(_VERDICT, useArrow=True)
+    def judge(tree: str | None, reason: str | None) -> tuple:
+        verdict = rules.judge(tree) if tree else Verdict(reason=reason)
         return verdict.accepted, verdict.row_cap, ",".join(verdict.relations) or None, verdict.reason
 
-    return per_statement(requests, [statement], judge, "accepted boolean, row_cap int, relations string, reason string")
+    refusal = F.when(~text.rlike(r"(?U)\S"), EMPTY_STATEMENT).when(text.rlike(_COMMAND), "Only queries are allowed")
+    keyed = requests.withColumns({"refusal": refusal, "digest": _digest([statement])})
+    trees = _handled(keyed.where(F.isnull("refusal")), [statement], parse, "tree string, reason string")
+    verdicts = trees.select("digest", judge("tree", "reason").alias("verdict")).select("digest", "verdict.*")
+    settled = {"accepted": F.coalesce("accepted", F.lit(False)), "reason": F.coalesce("refusal", "reason")}
+    return lookup(keyed, materialize(verdicts, "verdicts"), ["digest"]).withColumns(settled).drop("digest", "refusal")
 
 
-def answer_requests(guard: Guard, requests: DataFrame) -> DataFrame:
-    """Add to each request its status and, if it ran, its column names and capped rows."""
+def answer_requests(guard: Guard, requests: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """Add to each request its status and, if it ran within ``limits``, its column names and capped rows.
+
+    The statements run one after another, so that a runaway cannot use up the time of the others.
+    """
 
     def run(statement: str, approval: str) -> tuple:
-        result = answer(guard, statement, approval)
+        result = answer(guard, statement, approval, limits)
         return result.status, result.problem, result.columns, result.rows
 
     added = "status string, problem string, result_columns array<string>, result_rows array<array<string>>"
-    return per_statement(requests, ["proposed_sql", "approval"], run, added)
+    return per_statement(requests, ["proposed_sql", "approval"], run, added, in_turn=True)
 
 
-def per_statement(requests: DataFrame, texts: list[str], handle: Callable[..., tuple], added: str) -> DataFrame:
+def per_statement(
+    requests: DataFrame, texts: list[str], handle: Callable[..., tuple], added: str, in_turn: bool = False
+) -> DataFrame:
     """Call ``handle`` once per distinct value of the ``texts`` columns, and join its results back.
 
     Only a Spark session can parse SQL and start jobs, and tasks have none. So the distinct statements
     are streamed to the application in pages, each of which is written out before the next is taken.
     Null text is handled as empty text. ``added`` declares the columns that ``handle`` returns.
     """
+    results = _handled(requests, texts, handle, added, in_turn)
+    return lookup(requests.withColumn("digest", _digest(texts)), results, ["digest"]).drop("digest")
+
+
+def _handled(
+    requests: DataFrame, texts: list[str], handle: Callable[..., tuple], added: str, in_turn: bool = False
+) -> DataFrame:
+    def handled(row: Row) -> tuple:
+        return row.digest, *handle(*row.arguments)
+
     spark = requests.sparkSession
-    arguments = F.array(*(F.coalesce(name, F.lit("")) for name in texts))
-    keyed = requests.withColumn("digest", F.sha2(F.to_json(arguments), 256))
-    distinct = keyed.select("digest", arguments.alias("arguments")).distinct()
+    distinct = requests.select(_digest(texts).alias("digest"), _arguments(texts).alias("arguments")).distinct()
     folder, columns = scratch_folder(spark, "statements"), f"digest string, {added}"
     for page in batched(distinct.toLocalIterator(), _STATEMENTS_AT_ONCE):
-        results = concurrently(spark, lambda row: (row.digest, *handle(*row.arguments)), page)
-        local_frame(spark, results, columns).coalesce(1).write.mode("append").parquet(folder)
-    return lookup(keyed, spark.read.schema(columns).parquet(folder), ["digest"]).drop("digest")
+        results = map(handled, page) if in_turn else concurrently(spark, handled, page)
+        local_frame(spark, results, columns).write.mode("append").parquet(folder)
+    return spark.read.schema(columns).parquet(folder)
+
+
+def _arguments(texts: list[str]) -> Column:
+    return F.array(*(F.coalesce(name, F.lit("")) for name in texts))
+
+
+def _digest(texts: list[str]) -> Column:
+    return F.sha2(F.to_json(_arguments(texts)), 256)
+
+
+def _text_rows(capped: DataFrame, most_bytes: int) -> list[list[str | None] | None]:
+    """The rows of a result that has few. They are measured on an executor, and withheld as nulls if too large."""
+    numbered = with_numbered_columns(capped)
+    rows = numbered.select(F.array(*(F.col(name).cast("string") for name in numbered.columns)).alias("cells"))
+    size = F.sum(F.octet_length(F.array_join("cells", " "))).over(Window.partitionBy())
+    return [row[0] for row in rows.select(F.when(size <= most_bytes, F.col("cells"))).collect()]

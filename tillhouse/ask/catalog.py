@@ -55,3 +55,7 @@ class SchemaDescription:
             f"{table}: " + ", ".join(f"{name} {data_type}" for _, _, name, data_type in columns)
             for table, columns in groupby(self._columns, key=lambda column: column[0])
         )
+
+    def to_lines(self) -> DataFrame:
+        """The lines of :meth:`to_text` as rows, numbered from 1."""
+        return local_frame(self._spark, enumerate(self.to_text().split("\n"), start=1), "position int, line string")

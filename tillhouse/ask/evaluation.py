@@ -4,30 +4,22 @@ from __future__ import annotations
 
 import json
 from collections import Counter
+from collections.abc import Sequence
 from importlib import resources
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillhouse.ask.answers import APPROVALS, per_statement, with_numbered_columns
+from tillhouse.ask.answers import APPROVALS, Limits, deadline, per_statement, with_numbered_columns
 from tillhouse.ask.guard import Guard
-from tillhouse.errors import SPARK_ERRORS, RejectedStatementError
+from tillhouse.errors import SPARK_ERRORS, DeadlineError, RejectedStatementError, summary_of
 from tillhouse.operators.frames import local_frame
 
 # Numbers are compared to this many places, whatever their type.
 _PLACES = 4
 
 
-class _Fingerprint(NamedTuple):
-    """A whole result in a few numbers that ignore the order of rows and the names of columns."""
-
-    row_count: int
-    rows: int
-    columns: list[int]
-
-
 def standard_questions(spark: SparkSession) -> DataFrame:
     """The versioned question sets that ship with the library, each question with SQL known to be right."""
     content = json.loads(resources.files(__package__).joinpath("questions.json").read_text())
@@ -50,31 +42,35 @@ def approved_questions(requests: DataFrame) -> DataFrame:
     )
 
 
-def score_drafts(guard: Guard, drafts: DataFrame) -> DataFrame:
+def score_drafts(guard: Guard, drafts: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Run ``generated_sql`` and ``expected_sql`` in full, and add how well their results agree.
 
-    ``outcome`` is ``correct`` for the same rows, ``partly_correct`` if only some expected columns have
-    the same values, or else ``wrong``, ``abstained``, ``rejected`` or ``failed``. ``column_recall`` is
-    the share of expected columns found. A question whose expected SQL is itself rejected or fails is
-    ``unscorable``.
+    ``outcome`` is ``correct`` if one order of the generated columns gives exactly the expected rows,
+    ``partly_correct`` if only some expected columns have the same values, or else ``wrong``,
+    ``abstained``, ``rejected`` or ``failed``. ``column_recall`` is the share of expected columns found.
+    A question whose expected SQL is itself rejected or fails is ``unscorable``; ``problem`` says why.
     """
 
     def score(expected_sql: str, generated_sql: str) -> tuple:
         try:
-            expected = _fingerprint(guard.uncapped(expected_sql))
-        except (RejectedStatementError, *SPARK_ERRORS):
-            return "unscorable", None, None, None
+            with deadline(guard.session, limits.seconds):
+                expected = _Result(guard.uncapped(expected_sql))
+        except (RejectedStatementError, DeadlineError, *SPARK_ERRORS) as error:
+            return "unscorable", None, None, None, summary_of(error)
         try:
-            generated = _fingerprint(guard.uncapped(generated_sql))
-        except RejectedStatementError:
-            return "rejected" if generated_sql else "abstained", 0.0, expected.row_count, None
-        except SPARK_ERRORS:
-            return "failed", 0.0, expected.row_count, None
-        recall = (Counter(expected.columns) & Counter(generated.columns)).total() / len(expected.columns)
-        outcome = "correct" if generated.rows == expected.rows else "partly_correct" if recall else "wrong"
-        return outcome, recall, expected.row_count, generated.row_count
-
-    added = "outcome string, column_recall double, expected_rows bigint, generated_rows bigint"
+            with deadline(guard.session, limits.seconds):
+                generated = _Result(guard.uncapped(generated_sql))
+                is_correct = generated.has_rows_of(expected)
+        except RejectedStatementError as error:
+            return "rejected" if generated_sql else "abstained", 0.0, expected.row_count, None, summary_of(error)
+        except (DeadlineError, *SPARK_ERRORS) as error:
+            return "failed", 0.0, expected.row_count, None, summary_of(error)
+        shared = (Counter(expected.columns) & Counter(generated.columns)).total()
+        recall = shared / len(expected.columns) if is_correct or expected.row_count else 0.0
+        outcome = "correct" if is_correct else "partly_correct" if recall else "wrong"
+        return outcome, recall, expected.row_count, generated.row_count, None
+
+    added = "outcome string, column_recall double, expected_rows bigint, generated_rows bigint, problem string"
     return per_statement(drafts, ["expected_sql", "generated_sql"], score, added)
 
 
@@ -91,15 +87,40 @@ def accuracy(scores: DataFrame) -> DataFrame:
     )
 
 
-def _fingerprint(result: DataFrame) -> _Fingerprint:
-    def digest(field: T.StructField) -> Column:
-        value = F.col(field.name)
-        is_number = isinstance(field.dataType, T.NumericType)
-        return F.xxhash64(F.round(value.cast("double"), _PLACES) if is_number else value.cast("string"))
-
-    result = with_numbered_columns(result)
-    cells = [digest(field) for field in result.schema]
-    row = F.xxhash64(F.sort_array(F.array(*cells)))
-    sums = (F.sum(value.cast("decimal(28,0)")) for value in (row, *cells))
-    row_count, rows, *columns = result.agg(F.count("*"), *sums).first()
-    return _Fingerprint(row_count, rows, columns)
+class _Result:
+    """A whole result in a few sums of hashes, which ignore the order of rows and the names of columns."""
+
+    def __init__(self, result: DataFrame):
+        self._result = with_numbered_columns(result)
+        self._cells = [_cell_hash(field) for field in self._result.schema]
+        places = range(len(self._cells))
+        column_sets = [*([place] for place in places), *(places[: place + 1] for place in places)]
+        self.row_count, *sums = self._result.agg(F.count("*"), *map(self._sum, column_sets)).first()
+        self.columns, self._prefixes = sums[: len(places)], sums[len(places) :]
+
+    def has_rows_of(self, expected: _Result) -> bool:
+        """Whether the columns can be put in an order, the same for all rows, that gives the ``expected`` rows."""
+        if self.row_count != expected.row_count or Counter(self.columns) != Counter(expected.columns):
+            return False
+        return self._prefixes == expected._prefixes or self._extends_to_match([], expected)
+
+    def _extends_to_match(self, order: list[int], expected: _Result) -> bool:
+        """Columns with the same values are tried in turn, and kept only if they pair up with those before."""
+        if len(order) == len(self.columns):
+            return True
+        wanted = expected.columns[len(order)]
+        trials = [[*order, place] for place, each in enumerate(self.columns) if each == wanted and place not in order]
+        if len(trials) == 1 and len(trials[0]) < len(self.columns):
+            return self._extends_to_match(trials[0], expected)
+        sums = self._result.agg(*map(self._sum, trials)).first()
+        fitting = (trial for trial, total in zip(trials, sums, strict=True) if total == expected._prefixes[len(order)])
+        return any(self._extends_to_match(trial, expected) for trial in fitting)
+
+    def _sum(self, places: Sequence[int]) -> Column:
+        return F.sum(F.xxhash64(*(self._cells[place] for place in places)).cast("decimal(28,0)"))
+
+
+def _cell_hash(field: T.StructField) -> Column:
+    value = F.col(field.name)
+    is_number = isinstance(field.dataType, T.NumericType)
+    return F.xxhash64(F.round(value.cast("double"), _PLACES) if is_number else value.cast("string"))

@@ -6,39 +6,21 @@ and words inside literals therefore cannot mislead the guard. Whatever it does n
 
 from __future__ import annotations
 
-import re
-from collections.abc import Collection, Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Collection
 
-from py4j.java_gateway import JavaObject, is_instance_of
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.ask.catalog import APPROVED_SCHEMA, APPROVED_TABLES
-from tillhouse.errors import SPARK_ERRORS, RejectedStatementError, summary_of
+from tillhouse.ask.catalog import APPROVED_TABLES
+from tillhouse.ask.parsing import Parser
+from tillhouse.ask.rules import Rules, Verdict
+from tillhouse.errors import RejectedStatementError
+from tillhouse.session import session_like
 
 DEFAULT_MAX_ROWS = 100
+EMPTY_STATEMENT = "The statement is empty"
 
-# What a query may be made of, by the names Spark's parser uses. Writes, commands, scripts, table
-# functions and table names computed at run time are all something else.
-QUERY_PARTS = frozenset(
-    """
-    Aggregate Distinct Except Filter Generate GlobalLimit Intersect Join LateralJoin LimitAll LocalLimit
-    LocalRelation Offset OneRowRelation PipeOperator Pivot Project RepartitionByExpression Sample Sort
-    SubqueryAlias Union Unpivot UnresolvedHaving UnresolvedHint UnresolvedInlineTable UnresolvedRelation
-    UnresolvedSubqueryColumnAliases UnresolvedWith WithWindowDefinition
-    """.split()
-)
-
-# Built-in functions that call host code, reveal paths, or can be made to open a file or a URL.
-UNSAFE_FUNCTIONS = frozenset(
-    """
-    java_method reflect try_reflect
-    input_file_name input_file_block_start input_file_block_length
-    from_avro to_avro schema_of_avro from_protobuf to_protobuf from_xml schema_of_xml
-    xpath xpath_boolean xpath_double xpath_float xpath_int xpath_long xpath_number xpath_short xpath_string
-    """.split()
-)
+# Spark takes no LIMIT beyond a 32-bit number.
+_LARGEST_LIMIT = 2**31 - 1
 
 _LOCKED_SETTINGS = {
     "spark.sql.runSQLOnFiles": "false",
@@ -53,25 +35,6 @@ _LOCKED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-_FILE_METADATA = re.compile(r"\b_metadata\b", re.IGNORECASE)
-
-_PLAN = "org.apache.spark.sql.catalyst.plans.logical.LogicalPlan"
-_COLLECTION = "scala.collection.Iterable"
-_RECORD = "scala.Product"
-
-
-@dataclass(frozen=True)
-class Verdict:
-    """``row_cap`` and ``relations`` are set if the statement is accepted, ``reason`` if it is not."""
-
-    row_cap: int | None = None
-    relations: tuple[str, ...] = ()
-    reason: str | None = None
-
-    @property
-    def accepted(self) -> bool:
-        return self.reason is None
-
 
 class Guard:
     """Judges statements, and runs the accepted ones in a session of its own.
@@ -84,141 +47,31 @@ class Guard:
     ):
         if max_rows < 1:
             raise ValueError("max_rows must be at least 1")
-        self.max_rows = max_rows
-        self.tables = frozenset(tables)
-        self.session = _locked_session(spark)
-        self._state = self.session._jsparkSession.sessionState()
-        self._families: dict[str, str | None] = {}
+        self.session = session_like(spark, _LOCKED_SETTINGS)
+        self.parser = Parser(self.session)
+        self.rules = Rules(max_rows, frozenset(tables), self.parser.functions())
 
     def judge(self, statement: str | None) -> Verdict:
         """Whether ``statement`` may run. Nothing of it is run, and no table has to exist."""
+        if not (statement or "").strip():
+            return Verdict(reason=EMPTY_STATEMENT)
         try:
-            plan = self._parse(statement)
-            relations = self._relations(plan)
-            return Verdict(self._row_cap(plan), relations)
+            return self.rules.judge(self.parser.tree(statement))
         except RejectedStatementError as rejection:
             return Verdict(reason=str(rejection))
 
     def query(self, statement: str | None) -> DataFrame:
         """The statement's result, cut to the row cap after any ordering. Raises if it is rejected."""
-        return self.uncapped(statement).limit(self.max_rows)
+        return self._with_limit_lowered(statement, self.rules.max_rows).limit(self.rules.max_rows)
 
     def uncapped(self, statement: str | None) -> DataFrame:
         """The statement's whole result, for jobs that summarise it and show none of its rows."""
+        return self._with_limit_lowered(statement, _LARGEST_LIMIT)
+
+    def _with_limit_lowered(self, statement: str | None, most: int) -> DataFrame:
         verdict = self.judge(statement)
         if not verdict.accepted:
             raise RejectedStatementError(verdict.reason)
+        if verdict.limit is not None:
+            statement = self.parser.with_limit(statement, min(verdict.limit, most))
         return self.session.sql(statement)
-
-    def _parse(self, statement: str | None) -> JavaObject:
-        if not (statement or "").strip():
-            raise RejectedStatementError("The statement is empty")
-        try:
-            with _settings_of(self.session):
-                return self._state.sqlParser().parsePlan(statement)
-        except SPARK_ERRORS as error:
-            raise RejectedStatementError(f"Not one well-formed statement: {summary_of(error)}") from error
-
-    def _relations(self, plan: JavaObject) -> tuple[str, ...]:
-        """Visit every field of every part, since subqueries and calls can sit outside a part's children."""
-        relations: set[str] = set()
-        pending: list[tuple[object, frozenset[str]]] = [(plan, frozenset())]
-        while pending:
-            node, with_names = pending.pop()
-            if not isinstance(node, JavaObject):
-                continue
-            kind, family = self._classify(node)
-            self._refuse_if_unsafe(node, kind, family)
-            if kind == "UnresolvedRelation":
-                relations.update(self._approved_table(node, with_names))
-            elif kind == "UnresolvedWith":
-                pending.extend(_scopes(node, with_names))
-            elif family and kind not in ("Literal", "UnresolvedAttribute"):
-                fields = _items(node.iterator() if family == _COLLECTION else node.productIterator())
-                pending.extend((field, with_names) for field in fields)
-        if not relations:
-            raise RejectedStatementError("The query reads no approved table")
-        return tuple(sorted(relations))
-
-    def _approved_table(self, relation: JavaObject, with_names: frozenset[str]) -> list[str]:
-        parts = [part.lower() for part in _items(relation.multipartIdentifier().iterator())]
-        if relation.isStreaming() or len(relation.options()):
-            raise RejectedStatementError(f"Table {'.'.join(parts)} must be read as it is, without options")
-        if len(parts) == 1 and parts[0] in with_names:
-            return []
-        if parts[:-1] != [APPROVED_SCHEMA] or parts[-1] not in self.tables:
-            raise RejectedStatementError(f"{'.'.join(parts)} is not an approved table, written {APPROVED_SCHEMA}.name")
-        return parts[-1:]
-
-    def _refuse_if_unsafe(self, node: JavaObject, kind: str, family: str | None) -> None:
-        if (family == _PLAN and kind not in QUERY_PARTS) or kind == "ExpressionWithUnresolvedIdentifier":
-            raise RejectedStatementError(f"Only plain queries over tables are allowed; found {kind}")
-        if kind == "UnresolvedFunction":
-            self._check_function(node.nameParts().mkString(".").lower())
-        elif kind == "UnresolvedGenerator":
-            self._check_function(node.name().unquotedString().lower())
-        elif kind in ("UnresolvedAttribute", "UnresolvedStar") and _FILE_METADATA.search(node.toString()):
-            raise RejectedStatementError("The hidden column _metadata would reveal file paths")
-
-    def _check_function(self, name: str) -> None:
-        identifier = getattr(self.session._jvm, "org.apache.spark.sql.catalyst.FunctionIdentifier")(name)
-        if name in UNSAFE_FUNCTIONS or not self._state.functionRegistry().functionExists(identifier):
-            raise RejectedStatementError(f"{name} is not a safe built-in function")
-
-    def _row_cap(self, plan: JavaObject) -> int:
-        while (kind := self._classify(plan)[0]) in ("UnresolvedWith", "WithWindowDefinition"):
-            plan = plan.child()
-        if kind not in ("GlobalLimit", "LimitAll"):
-            return self.max_rows
-        if kind == "GlobalLimit" and self._classify(limit := plan.limitExpr())[0] == "Literal":
-            if limit.dataType().typeName() in ("byte", "short", "integer", "long") and limit.value() >= 0:
-                return min(limit.value(), self.max_rows)
-        raise RejectedStatementError("The outermost LIMIT must be a whole number, written out")
-
-    def _classify(self, node: JavaObject) -> tuple[str, str | None]:
-        """The name of the node's class, and whether it is a plan, a collection or a record."""
-        name = node.getClass().getName()
-        if name not in self._families:
-            gateway = self.session.sparkContext._gateway
-            families = (each for each in (_PLAN, _COLLECTION, _RECORD) if is_instance_of(gateway, node, each))
-            self._families[name] = next(families, None)
-        return name.rpartition(".")[2], self._families[name]
-
-
-def _locked_session(spark: SparkSession) -> SparkSession:
-    session = spark.newSession()
-    inherited = session.conf.getAll
-    for name, value in (spark.conf.getAll | _LOCKED_SETTINGS).items():
-        if inherited.get(name) != value and session.conf.isModifiable(name):
-            session.conf.set(name, value)
-    return session
-
-
-def _scopes(query: JavaObject, outer: frozenset[str]) -> Iterator[tuple[JavaObject, frozenset[str]]]:
-    """The parts of a WITH query, each with the names it can see: those defined before it."""
-    visible = outer
-    for definition in _items(query.cteRelations().iterator()):
-        with_own = visible | {definition.productElement(0).lower()}
-        yield definition.productElement(1), with_own if query.allowRecursion() else visible
-        visible = with_own
-    yield query.child(), visible
-
-
-def _items(iterator: JavaObject) -> Iterator:
-    while iterator.hasNext():
-        yield iterator.next()
-
-
-@contextmanager
-def _settings_of(session: SparkSession) -> Iterator[None]:
-    """The parser takes its settings from the thread's active session, whichever session it belongs to."""
-    sessions = getattr(session._jvm, "org.apache.spark.sql.SparkSession")
-    previous = sessions.getActiveSession()
-    sessions.setActiveSession(session._jsparkSession)
-    try:
-        yield
-    finally:
-        if previous.isDefined():
-            sessions.setActiveSession(previous.get())
-        else:
-            sessions.clearActiveSession()

@@ -5,12 +5,10 @@ Requests come from the table ``ask_requests`` in ``requests_folder``, by default
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.ask.answers import answer_requests, guard_for, judge_requests
+from tillhouse.ask.answers import Limits, answer_requests, guard_for, judge_requests
 from tillhouse.ask.catalog import APPROVED_TABLES, SchemaDescription
 from tillhouse.ask.drafting import LanguageModel, draft_sql
 from tillhouse.ask.evaluation import accuracy, approved_questions, score_drafts, standard_questions
@@ -19,8 +17,10 @@ from tillhouse.models.lineage import CORE, MARTS, names_of
 from tillhouse.models.star import stored_star
 from tillhouse.operators.lookup import lookup
 from tillhouse.sources.inputs import InputFolder
+from tillhouse.sources.warehouse import Warehouse
 
 ANSWER_TABLE = "audit_answers"
+SCHEMA_TEXT_TABLE = "report_schema_text"
 
 QUARTERLY_BREAKDOWN = """
     SELECT year, quarter, market, category,
@@ -48,13 +48,15 @@ WORST_LOSSES = """
 
 _GOLD = names_of(CORE, MARTS)
 
-_log = logging.getLogger(__name__)
 
+def gold_schema_description(spark: SparkSession, location: str, destination: str | None = None) -> DataFrame:
+    """The columns of the stored tables that ad-hoc SQL may read.
 
-def gold_schema_description(spark: SparkSession, location: str) -> DataFrame:
-    """The columns of the stored tables that ad-hoc SQL may read. The text form goes to the log."""
-    description = SchemaDescription(stored_star(spark, location, _GOLD).warehouse)
-    _log.info("Approved tables:\n%s", description.to_text())
+    One line of text per table is stored as ``report_schema_text`` beside them, or at ``destination``.
+    """
+    warehouse = stored_star(spark, location, _GOLD).warehouse
+    description = SchemaDescription(warehouse)
+    (Warehouse(spark, destination) if destination else warehouse).replace(SCHEMA_TEXT_TABLE, description.to_lines())
     return description.to_frame()
 
 
@@ -76,10 +78,19 @@ def governed_detail_cap(spark: SparkSession, location: str) -> DataFrame:
     return guard_for(star.warehouse).query(WORST_LOSSES)
 
 
-def ask_data_run(spark: SparkSession, location: str, requests_folder: str | None = None) -> DataFrame:
-    """Run every accepted and approved request, store the results in ``audit_answers``, and list outcomes."""
-    warehouse = stored_star(spark, location, _GOLD).warehouse
-    answers = answer_requests(guard_for(warehouse), _requests(spark, requests_folder or location))
+def ask_data_run(
+    spark: SparkSession,
+    location: str,
+    requests_folder: str | None = None,
+    max_seconds: int = Limits.seconds,
+    max_result_bytes: int = Limits.result_bytes,
+) -> DataFrame:
+    """Run every accepted and approved request, store the results in ``audit_answers``, and list outcomes.
+
+    A statement that runs too long or returns too much fails with that reason, and the others go on.
+    """
+    warehouse, requests = stored_star(spark, location, _GOLD).warehouse, _requests(spark, requests_folder or location)
+    answers = answer_requests(guard_for(warehouse), requests, Limits(max_seconds, max_result_bytes))
     sizes = (F.array_size("result_columns").alias("column_count"), F.array_size("result_rows").alias("row_count"))
     return warehouse.replace(ANSWER_TABLE, answers).select("request_id", "status", *sizes)
 
@@ -97,11 +108,14 @@ def ask_data_generate_sql(
 def ask_data_quality_eval(
     spark: SparkSession, location: str, requests_folder: str | None = None, model: LanguageModel | None = None
 ) -> DataFrame:
-    """Score drafted SQL on the standard questions and on approved requests, by comparing results."""
+    """Score drafted SQL on the standard questions and on approved requests, by comparing results.
+
+    Every question is listed. One whose own SQL cannot run is ``unscorable`` and stays out of its set's score.
+    """
     warehouse = stored_star(spark, location, APPROVED_TABLES).warehouse
     asked = approved_questions(_requests(spark, requests_folder or location))
     drafts = draft_sql(standard_questions(spark).unionByName(asked), warehouse.path, model)
-    scores = score_drafts(guard_for(warehouse), drafts).where(F.col("outcome") != "unscorable")
+    scores = score_drafts(guard_for(warehouse), drafts)
     return lookup(scores, accuracy(scores), ["question_set"]).drop("explanation", "assumptions")
 
 

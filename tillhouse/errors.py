@@ -37,6 +37,10 @@ class RejectedStatementError(TillhouseError, ValueError):
     """An ad-hoc statement is not a read-only query over approved tables."""
 
 
+class DeadlineError(TillhouseError, TimeoutError):
+    """An ad-hoc statement was cancelled because it ran too long."""
+
+
 def summary_of(error: Exception) -> str:
     """What went wrong in one line, without the stack trace that Spark's messages carry."""
     message = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)

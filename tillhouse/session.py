@@ -24,3 +24,13 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. ``settings`` override the defaults. Leave ``master`` out under spark-submit."""
     builder = SparkSession.builder.appName("tillhouse").config(map=DEFAULT_SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def session_like(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session with the catalog and tuning of ``spark`` and with ``settings``, which do not affect ``spark``."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in (spark.conf.getAll | dict(settings)).items():
+        if inherited.get(name) != value and (session.conf.isModifiable(name) or name.startswith("spark.tillhouse.")):
+            session.conf.set(name, value)
+    return session
