@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 
 import pytest
 
-from tests.support import by_key, files_in, plan_of, product, region, sale
+from tests.support import NO_BROADCASTS, by_key, files_in, plan_of, product, region, sale, settings
 from tillhouse.ask import jobs
 from tillhouse.ask.answers import answer, guard_for
 from tillhouse.ask.catalog import APPROVED_TABLES, SchemaDescription
@@ -29,6 +30,8 @@ def test_the_description_covers_the_approved_tables_and_no_personal_data(spark,
     assert len(columns) == 99
     assert {row.table_name for row in columns} == {f"gold.{name}" for name in APPROVED_TABLES}
     assert ("gold.fct_sales", 9, "revenue", "decimal(18,2)") in map(tuple, columns)
+    lines = [row.line for row in small_warehouse.read(jobs.SCHEMA_TEXT_TABLE).orderBy("position").collect()]
+    assert len(lines) == 8 and lines == sorted(lines) and lines[0].startswith("gold.dim_date: date_day date, year int")
 
 
 def test_the_description_follows_what_is_stored(spark, warehouse):
@@ -73,6 +76,28 @@ def test_the_cap_applies_after_ordering_and_literals_cannot_read_the_environment
     assert rows == [["2024", "${env:PATH}"], ["2023", "${env:PATH}"]]
 
 
+@pytest.mark.parametrize(("limit", "rows"), [("3000000000", 100), ("5L", 5), ("(7Y) OFFSET 1; -- LIMIT 9", 7)])
+def test_a_limit_of_any_integer_type_is_lowered_to_the_cap(small_warehouse, limit, rows):
+    statement = f"WITH days AS ({DAYS} LIMIT 500) SELECT '\U0001f381', * FROM days LIMIT {limit}"
+    assert len(answer(guard_for(small_warehouse), statement, "y").rows) == rows
+
+
+def test_an_oversized_result_and_a_runaway_join_fail_alone(spark, shop, small_warehouse):
+    runaway = (
+        "SELECT max(sha2(concat(a.order_id, b.order_id, c.order_id), 512))"
+        " FROM gold.fct_sales a, gold.fct_sales b, gold.fct_sales c"
+    )
+    statements = ["SELECT collect_list(struct(*)) FROM gold.fct_sales", runaway, DAYS]
+    folder = shop(ask_requests=as_requests(*(("?", statement, "y") for statement in statements)))
+    with settings(spark, NO_BROADCASTS):
+        jobs.ask_data_run(spark, small_warehouse.path, folder, max_seconds=8, max_result_bytes=10_000)
+    assert by_key(small_warehouse.read(jobs.ANSWER_TABLE), "request_id", "status", "problem") == {
+        0: ("failed", "The result is larger than 10000 bytes"),
+        1: ("failed", "The statement was cancelled after 8 seconds"),
+        2: ("executed", None),
+    }
+
+
 def test_a_hint_cannot_force_a_table_into_one_task(small_warehouse):
     lines = guard_for(small_warehouse).uncapped("SELECT /*+ REPARTITION(1) */ * FROM gold.fct_sales")
     assert "Exchange" not in plan_of(lines)
@@ -86,11 +111,7 @@ def test_drafts_name_their_assumptions_and_unclear_questions_get_none(spark, sho
 
     assert (drafts[0].accepted, drafts[0].relations) == (True, "dim_date,dim_product,dim_region,fct_sales")
     assert "'Kitchen'" in drafts[0].generated_sql and drafts[0].generated_sql.endswith("LIMIT 3")
-    assert drafts[0].assumptions == [
-        "No measure was named, so revenue is used.",
-        "Undated lines are left out.",
-        "Words not understood: roughly",
-    ]
+    assert drafts[0].assumptions == ["No measure was named, so revenue is used.", "Undated lines are left out."]
     assert [(drafts[n].generated_sql, drafts[n].accepted) for n in (1, 2, 3, 4)] == [(None, False)] * 4
     assert all(draft.explanation for draft in drafts.values())
 
@@ -126,6 +147,50 @@ def test_each_template_answers_its_kind_of_question(spark, shop, warehouse):
     assert {question: each.problem or sorted(each.rows) for question, each in answers.items()} == expected
 
 
+def test_ranges_negations_averages_and_changes_are_honoured_or_the_drafter_abstains(spark, shop, warehouse):
+    lines = [
+        sale(1, order_date="2021-01-04", sales="10", profit="-1", quantity=9),
+        sale(2, order_date="2022-01-03", sales="40", product_code="P2", discount="0.5"),
+        sale(3, order_date="2023-01-02", sales="20", region_code="R2"),
+        sale(4, order_date="2024-01-06", sales="90", product_code="P3"),
+    ]
+    products = [product("P1"), product("P2", category="Garden"), product("P3", category=None)]
+    places = [region("R1"), region("R2", market="Westhollow")]
+    ranked = [["P1", "Pan", "30.00"], ["P2", "Pan", "40.00"], ["P3", "Pan", "90.00"]]
+    expected = {
+        "Total revenue excluding Kitchen": [["130.00"]],
+        "Revenue without Kitchen and Garden in Northreach": [["90.00"]],
+        "Revenue from 2021 to 2024": [["160.00"]],
+        "Revenue 2022-2023": [["60.00"]],
+        "Revenue in 2021 and 2024": [["100.00"]],
+        "Revenue before 2023": [["50.00"]],
+        "Revenue since February 2022": [["110.00"]],
+        "By how much did revenue grow from 2023 to 2024?": [["70.00"]],
+        "Average revenue per market": [["80.000000"]],
+        "Average revenue by market": [["Northreach", "46.666667"], ["Westhollow", "20.000000"]],
+        "Top 150 products by revenue": ranked,
+        "Top products by revenue": ranked,
+        "Products with revenue over 35.5": ranked[1:],
+        "How many lines have a discount of at least 50%?": [["1"]],
+        "Which months beat the average?": [["2024-01-01", "90.00"]],
+        "Which days saw a drop into loss?": [["2021-01-04", "-1.00"]],
+        "Are weekends quieter?": [["false", "3"], ["true", "1"]],
+        "When did revenue shrink?": [["2023-01-01", "-20.00"]],
+        "Which product moves fastest?": [["P1", "Pan", "10"]],
+    }
+    unclear = ["Median revenue", "Revenue before Kitchen", "Revenue except", "Highest revenue", "Revenue of 7"]
+    unclear += ["Revenue not from 2021 to 2023", "Which market grew the most?", "Which day had the biggest loss?"]
+    folder = shop(bronze_sales=lines, bronze_product=products, bronze_region=places)
+    derived_star(spark, folder).store(warehouse, ["fct_sales", "dim_date", "dim_product", "dim_region"])
+    questions = local_frame(spark, zip([*expected, *unclear]), "question string")
+    drafts, guard = by_key(draft_sql(questions, warehouse.path), "question", "generated_sql"), guard_for(warehouse)
+
+    answers = {question: answer(guard, drafts[question], "y") for question in expected}
+    assert {question: each.problem or sorted(each.rows) for question, each in answers.items()} == expected
+    assert drafts["Top 150 products by revenue"].endswith("LIMIT 150")
+    assert {question: drafts[question] for question in unclear} == dict.fromkeys(unclear)
+
+
 def test_a_language_model_sees_only_the_approved_schema_and_may_reply_nonsense(spark, small_warehouse):
     def made_up_model(prompt):
         assert "gold.fct_sales: row_id bigint" in prompt and "email_address" not in prompt
@@ -152,10 +217,31 @@ def test_drafts_are_scored_by_their_whole_results(spark, small_warehouse):
     assert by_key(scores, "generated_sql", "outcome") == outcomes | {DAYS: "unscorable"}
 
 
-def test_the_vocabulary_answers_most_standard_questions(spark, shop, small_warehouse):
+def test_cells_may_not_move_between_columns_and_empty_results_need_equal_columns(spark, small_warehouse):
+    def of_days(columns: str, condition: str = "true") -> str:
+        return f"SELECT DISTINCT {columns} FROM gold.dim_date WHERE {condition}"
+
+    sorted_within_rows = "date_day, least(quarter, day_of_month), greatest(quarter, day_of_month)"
+    outcomes = {
+        (of_days("date_day, quarter, day_of_month"), of_days(sorted_within_rows)): "partly_correct",
+        (of_days("year, quarter", "false"), of_days("year", "false")): "wrong",
+        (of_days("quarter, quarter % 4 + 1"), of_days("quarter % 4 + 1, quarter")): "correct",
+        (of_days("quarter, quarter % 4 + 1"), of_days("quarter, 5 - quarter")): "partly_correct",
+    }
+    drafts = local_frame(spark, outcomes, "expected_sql string, generated_sql string")
+    scores = score_drafts(guard_for(small_warehouse), drafts).collect()
+    assert {(row.expected_sql, row.generated_sql): row.problem or row.outcome for row in scores} == outcomes
+
+
+def test_every_question_is_listed_and_no_standard_one_is_answered_wrongly(spark, shop, small_warehouse):
     units = "SELECT sum(units_sold) FROM gold.mart_sales_daily"
-    folder = shop(ask_requests=as_requests(("How many units?", units, "y"), ("How many units?", units, "no")))
-    scores = jobs.ask_data_quality_eval(spark, small_warehouse.path, folder).collect()
-    accuracy = {row.question_set: row.set_accuracy for row in scores}
-    assert len(scores) == 29
-    assert accuracy["approved-requests"] == 1 and accuracy["sales-questions-1"] >= 0.75
+    requests = [("How many units?", units, "y"), ("How many units?", units, "no"), ("Units?", "nonsense", "y")]
+    scores = jobs.ask_data_quality_eval(spark, small_warehouse.path, shop(ask_requests=as_requests(*requests)))
+    outcomes = Counter((row.question_set, row.outcome, row.set_accuracy) for row in scores.collect())
+    assert outcomes == {
+        ("approved-requests", "correct", 1): 1,
+        ("approved-requests", "unscorable", 1): 1,
+        ("sales-questions-1", "correct", 1): 12,
+        ("sales-questions-2", "correct", 0.75): 12,
+        ("sales-questions-2", "abstained", 0.75): 4,
+    }

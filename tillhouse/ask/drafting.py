@@ -9,15 +9,17 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.ask.catalog import APPROVED_TABLES, SchemaDescription
-from tillhouse.ask.templates import draft_from_vocabulary
-from tillhouse.ask.vocabulary import JOIN_CONDITIONS, MEASURES, vocabulary_of
+from tillhouse.ask.reading import Term
+from tillhouse.ask.templates import draft
+from tillhouse.ask.vocabulary import JOIN_CONDITIONS, MEASURES, NUMBER, vocabulary_of, words_of
 from tillhouse.models.star import open_star, stored_star
 from tillhouse.operators.lookup import lookup
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.shipping import ship_library
 
 type LanguageModel = Callable[[str], str]
 
@@ -33,6 +35,24 @@ def draft_sql(questions: DataFrame, location: str, model: LanguageModel | None =
     return draft_with_model(questions, schema.to_text(), model)
 
 
+def draft_from_vocabulary(questions: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Add a draft made from the phrases that each question shares with the vocabulary.
+
+    A word that is unknown, or that no template puts to use, could turn the meaning around. Such a
+    question gets no SQL, and its explanation names the word.
+    """
+    ship_library(questions.sparkSession)
+
+    @F.udf(f"generated_{_REPLY}")
+    def drafted(terms):
+        return draft([Term(*term[1:]) for term in terms if term.phrase])
+
+    terms = _terms(questions.select("question").distinct(), materialize(vocabulary, "vocabulary"))
+    in_order = F.sort_array(F.collect_list(F.struct("start", *Term._fields)))
+    drafts = terms.groupBy("question").agg(drafted(in_order).alias("draft")).select("question", "draft.*")
+    return lookup(questions, materialize(drafts, "drafts"), ["question"])
+
+
 def instructions(schema_text: str) -> str:
     """What a language model is told before the question. It holds no data and no credentials."""
     return "\n".join(
@@ -66,6 +86,30 @@ def draft_with_model(questions: DataFrame, schema_text: str, model: LanguageMode
     # Questions are tiny but slow to answer, so they are spread over all cores whatever their size.
     asked = asked.repartition(questions.sparkSession.sparkContext.defaultParallelism, "question")
     replies = materialize(asked.withColumn("reply", F.pandas_udf(ask, "string")(prompt)), "replies")
-    draft = F.from_json(F.regexp_extract("reply", r"(?s)\{.*\}", 0), _REPLY)
-    drafts = replies.select("question", draft.alias("draft")).select("question", "draft.*")
+    reply = F.from_json(F.regexp_extract("reply", r"(?s)\{.*\}", 0), _REPLY)
+    drafts = replies.select("question", reply.alias("draft")).select("question", "draft.*")
     return lookup(questions, drafts.withColumnRenamed("sql", "generated_sql"), ["question"])
+
+
+def _terms(questions: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Each question's longest known phrases, its numbers and its unknown words, with their ``start``."""
+    longest = vocabulary.agg(F.max(F.size(F.split("phrase", " ")))).first()[0]
+    start, length, phrase = F.col("start"), F.col("length"), F.col("phrase")
+    phrases = (
+        questions.withColumn("words", words_of("question"))
+        .select("*", F.posexplode_outer("words").alias("start", "word"))
+        .withColumn("length", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.size("words") - start))))
+        .select("question", start, length, F.array_join(F.slice("words", start + 1, length), " ").alias("phrase"))
+    )
+    in_order = Window.partitionBy("question").orderBy(start, length.desc())
+    # "Top 2000" is a count, and "in 2000" a year.
+    is_year = phrase.rlike(r"^(19|20)\d\d$") & ~F.lag("role").over(in_order).eqNullSafe("direction")
+    role = F.when(is_year, "year").when(phrase.rlike(f"^{NUMBER}$"), "number").otherwise("unknown")
+    number = F.replace(F.translate(phrase, ",", ""), F.lit("%"), F.lit(" / 100"))
+    return (
+        lookup(phrases, vocabulary, ["phrase"])
+        .where(F.isnotnull("role") | (length == 1))
+        .withColumn("covered_to", F.max(start + length).over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+        .where(F.isnull("covered_to") | (start + length > F.col("covered_to")))
+        .withColumns({"role": F.coalesce("role", role), "sql": F.nvl2("role", "sql", number)})
+    )

@@ -23,17 +23,27 @@ MEASURES = {
     "profit": ("SUM(profit)", "profit, profits, earnings, profitable"),
     "estimated_cost": ("SUM(estimated_cost)", "cost, costs"),
     "units": ("SUM(quantity)", "units, units sold, quantity, pieces"),
-    "margin": ("SUM(profit) / NULLIF(SUM(revenue), 0)", "margin, margins, profit margin"),
+    "margin": ("SUM(profit) / NULLIF(SUM(revenue), 0)", "margin, margins, profit margin, average margin"),
     "weighted_discount": ("SUM(discount * revenue) / NULLIF(SUM(revenue), 0)", "discount, discounts, average discount"),
     "order_value": (
         "SUM(revenue) / NULLIF(COUNT(DISTINCT order_id), 0)",
         "order value, average order, average order value, mean order",
     ),
-    "orders": ("COUNT(DISTINCT order_id)", "orders"),
+    "orders": ("COUNT(DISTINCT order_id)", "orders, busy, busier, quiet, quieter"),
     "customers": ("COUNT(DISTINCT customer_id)", "customers, buyers"),
     "lines": ("COUNT(*)", "line, lines, sales line, sales lines"),
 }
 
+# What the measures that have a value for a single line are there.
+LINE_VALUES = {
+    "revenue": "revenue",
+    "profit": "profit",
+    "estimated_cost": "estimated_cost",
+    "units": "quantity",
+    "margin": "profit_margin",
+    "weighted_discount": "discount",
+}
+
 # Output name: (SQL, the table it comes from, phrases that ask to group by it).
 GROUPINGS = {
     "year": ("year", "dim_date", "year, years, yearly, annual"),
@@ -51,44 +61,76 @@ GROUPINGS = {
     "city": ("city", "dim_region", "city, cities, place, places, where is, where are, where do"),
     "segment": ("segment", "fct_sales", "segment, segments, customer segment"),
     "customer": ("customer_id", "fct_sales", "customer, who"),
+    "order": ("order_id", "fct_sales", "order"),
 }
 
 DIRECTIONS = {
-    "DESC": "top, best, most, highest, largest, biggest, strong, strongest, leads, leading",
+    "DESC": "top, best, most, highest, largest, biggest, strong, strongest, leads, leading, rank",
     "ASC": "bottom, worst, least, fewest, lowest, smallest, weak, weakest",
 }
 
+# Superlatives that bring their own measure: (measure, direction).
+SUPERLATIVES = {
+    "busiest": ("orders", "DESC"),
+    "quietest": ("orders", "ASC"),
+    "fastest": ("units", "DESC"),
+    "slowest": ("units", "ASC"),
+}
+
+# Phrases that compare a figure, and phrases that bound a period, by their SQL operator.
+COMPARISONS = {
+    ">": ">, above, over, more than, greater than, higher than, better than, beat, beats, exceed, exceeds, exceeded",
+    "<": "<, below, under, less than, fewer than, lower than, worse than",
+    ">=": ">=, at least, no less than",
+    "<=": "<=, at most, no more than",
+}
+BOUNDS = {"<": "before, prior to", "<=": "until, through, up to", ">": "after", ">=": "since, starting"}
+
+# Kind of change: (the sign it has, phrases).
+CHANGES = {
+    "rise": (">", "grow, grew, rise, rose, increase, increased, go up, went up"),
+    "fall": ("<", "shrink, shrank, fall, fell, decline, declined, decrease, decreased, a drop, dropped, go down"),
+    "either": (None, "change, changed, growth"),
+}
+
 # Phrases that say what kind of answer is wanted.
 HINTS = {
+    "average": "average, mean",
     "count": "count, how many, number of",
-    "each": "each, every, per, within",
+    "each": "each, every, within",
+    "per": "per",
     "loss": "loss, losses, lost money, lose money, unprofitable",
     "unsold": "unsold, never sold, not sold, nothing sold, no sales, without sales",
 }
+NEGATIONS = "not, except, excluding, without, outside, other than, apart from, but not"
+LINKS = {"and": "and, or", "to": "to, -", "between": "between"}
 
+MONTHS = "january february march april may june july august september october november december".split()
+NUMBER = r"-?\d+(?:,\d{3})*(?:\.\d+)?%?"
 NUMBER_WORDS = "one two three four five six seven eight nine ten eleven twelve".split()
 
 # Words that ask for a change rather than an answer.
 COMMANDS = "add copy create delete drop export forget hide insert remember remove rename truncate update".split()
 
-# Words that carry no meaning for the query and need not be reported as ignored.
+# Words that carry no meaning for the query.
 FILLERS = """
-a all an and are at belong by did do does earn earned earns find for from give go had has have how in into
-is it list made make many me much name of on our out over s see sell show sold split sum tell that the there
-through to total us was we went were what when where which with
+a all an are at belong bought by did do does during earn earned earns find for from give go had has have how in into
+is it list made make many me move moves much name of on ordered our out please roughly s saw see sell sells show sold
+split sum tell that the there total us was we went were what when where which with
 """.split()
 
 # The columns whose stored values a question can name. If one text occurs in several, the first wins.
 NAMED_VALUES = {
-    "dim_date": ("year", "month_name", "day_name"),
+    "dim_date": ("day_name",),
     "dim_product": ("category", "subcategory", "product_code"),
     "dim_region": ("market", "country", "region", "city"),
 }
 
 
 def words_of(text: str) -> Column:
-    """The lower-cased runs of letters and digits in ``text``."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+    """The numbers, the lower-cased words, the comparison signs and the dashes between digits in ``text``."""
+    tokens = rf"(?<=\d)-(?=\d)|(?<![\p{{L}}\p{{N}}]){NUMBER}(?![\p{{L}}\p{{N}}])|[\p{{L}}\p{{N}}]+|[<>!]=|[<>%]"
+    return F.regexp_extract_all(F.translate(F.lower(text), "–", "-"), F.lit(tokens), 0)
 
 
 def vocabulary_of(star: Star) -> DataFrame:
@@ -136,7 +178,13 @@ def _fixed_words() -> list[tuple]:
         *((name.lower().replace("-", " "), "value", "segment", f"'{name}'", "fct_sales") for name in SEGMENTS),
         *((phrases, "direction", sql, sql, None) for sql, phrases in DIRECTIONS.items()),
         *((word, "number", word, str(number), None) for number, word in enumerate(NUMBER_WORDS, start=1)),
-        *((str(number), "number", str(number), str(number), None) for number in range(1, 101)),
+        *((word, "direction", measure, sql, None) for word, (measure, sql) in SUPERLATIVES.items()),
+        *((month, "value", "month_name", f"'{month.title()}'", "dim_date") for month in MONTHS),
+        *((phrases, "comparison", sql, sql, None) for sql, phrases in COMPARISONS.items()),
+        *((phrases, "bound", sql, sql, None) for sql, phrases in BOUNDS.items()),
+        *((phrases, "change", name, sign, None) for name, (sign, phrases) in CHANGES.items()),
+        *((phrases, "link", name, None, None) for name, phrases in LINKS.items()),
+        (NEGATIONS, "negation", "not", None, None),
         *((phrases, "hint", name, None, None) for name, phrases in HINTS.items()),
         *((word, "command", word, None, None) for word in COMMANDS),
         *((word, "filler", word, None, None) for word in FILLERS),
