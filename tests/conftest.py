@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -10,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.awkward_shop import write_awkward_shop
-from tests.support import start_session, write_inputs
+from tests.support import sample_folder, start_session, write_inputs
 from tillhouse.models.lineage import MODELS
 from tillhouse.models.star import derived_star
 from tillhouse.sources.inputs import InputFolder
@@ -26,8 +25,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def samples() -> Path:
-    """The folder that holds the sample shops sf0.001, sf0.01 and sf0.1."""
-    return Path(os.environ["TEST_DATA_DIR"])
+    return sample_folder()
 
 
 @pytest.fixture(scope="session")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import itertools
 import math
+import os
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime
@@ -15,6 +16,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -45,6 +47,13 @@ def start_session(scratch: Path) -> SparkSession:
     return spark
 
 
+def sample_folder() -> Path:
+    """The folder that holds the sample shops sf0.001, sf0.01 and sf0.1. Without it, the run ends."""
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytest.ExitCode.USAGE_ERROR)
+    return Path(folder)
+
+
 def stamped(load: str = "100", **values: object) -> dict:
     """A bronze row. Within one load, a row built later is the later version."""
     return {"_load_id": load, "_row_id": f"{next(_row_ids):014d}", **values}

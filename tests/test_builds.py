@@ -6,16 +6,26 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, by_key, customer, failing_midway, files_in, plain_sql, sale
+from tests.support import (
+    assert_as_defined,
+    assert_same_rows,
+    by_key,
+    customer,
+    failing_midway,
+    files_in,
+    plain_sql,
+    sale,
+)
 from tillhouse.definitions import definition
 from tillhouse.errors import ConcurrentWriteError, MissingTableError
-from tillhouse.models.lineage import CORE, MARTS, names_of
+from tillhouse.models.lineage import CORE, MARTS, MODELS, names_of
 from tillhouse.plans.build import build_warehouse, refresh_warehouse
 from tillhouse.plans.jobs import warehouse_daily_refresh
 from tillhouse.plans.runs import Run, Status
+from tillhouse.sources.catalog import publish
 from tillhouse.sources.inputs import InputFolder
 from tillhouse.sources.schemas import ENTITIES
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Warehouse, layer_of
 
 
 def with_status(report, status):
@@ -58,7 +68,15 @@ def test_a_refresh_from_awkward_rows_equals_the_definition_of_a_build_from_them(
     report = warehouse_daily_refresh(spark, awkward_shop, warehouse.path)
     assert_same_rows(report.where("layer <> 'bronze'").drop("revenue"), over_source("warehouse_build_gated"))
     for each in ENTITIES:
-        assert_same_rows(warehouse.read(each.silver).drop("load_id", "_row_id"), over_source(each.silver))
+        assert_same_rows(warehouse.read(each.silver).drop("load_id"), over_source(each.silver))
+
+
+@pytest.mark.parametrize("name", MODELS)
+def test_each_model_is_stored_and_published_with_exactly_its_columns_and_rows(spark, small_shop, small_warehouse, name):
+    publish(small_warehouse, [name])
+    published = spark.table(f"{layer_of(name)}.{name}")
+    assert small_warehouse.read(name).columns == published.columns
+    assert_as_defined(published, name, small_shop)
 
 
 def test_a_failed_check_skips_only_descendants_and_leaves_their_earlier_tables(spark, shop, warehouse):

@@ -13,13 +13,12 @@ from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillhouse.functions.dates import date_literal, months_from
 from tillhouse.functions.numbers import money_sum, money_sum_or_zero, rounded_ratio
-from tillhouse.functions.sort_keys import row_sort_key
 from tillhouse.functions.text import SPACE_SEPARATORS, decoded, names_that_hold, trimmed
 from tillhouse.operators.frames import local_frame
+from tillhouse.sources.stamps import stamp
 
 LARGEST_AMOUNT = Decimal("9999999999999999.99")
 
@@ -91,11 +90,13 @@ def test_money_sums_are_exact_and_tell_nothing_from_zero(spark):
         ("string", ["", "\0", "\0\0", "\0a", "\t", " a", "-", "=", "a", "a\0", "a=", "ab", "é", "\uffff", "🎁"]),
     ],
 )
-def test_row_keys_differ_and_sort_as_their_rows_do(spark, kind, ascending):
-    rows = list(itertools.product([None, *ascending], repeat=2))
-    columns = f"a {kind}, b {kind}"
-    keys = evaluate(spark, row_sort_key(T.StructType.fromDDL(columns)), rows, columns)
-    assert keys == sorted(set(keys))
+def test_row_ids_of_one_key_differ_and_sort_as_their_rows_do(spark, monkeypatch, kind, ascending):
+    monkeypatch.setattr("tillhouse.operators.running.TASK_ROWS", 100)
+    rows = list(itertools.product([None], [None, *ascending], [None, *ascending]))
+    numbered = [(*row, -number) for number, row in enumerate(rows)]
+    stamped = stamp(local_frame(spark, numbered[::-1] * 2, f"key int, a {kind}, b {kind}, number int"), "key", "1")
+    ids = [row._row_id for row in stamped.distinct().orderBy("number", ascending=False).collect()]
+    assert ids == sorted(set(ids)) and len(ids) == len(rows) and set(map(len, ids)) == {26}
 
 
 def test_date_literals_keep_days_that_the_julian_calendar_lacks(spark):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,9 +12,10 @@ from tests.support import assert_as_defined, assert_same_rows, by_key, customer,
 from tillhouse.incremental import jobs
 from tillhouse.incremental.daily_mart import LINES_TABLE, refresh_daily_mart
 from tillhouse.incremental.fact_repairs import backfill_months
-from tillhouse.incremental.merge import by_id_block, merge_latest, merge_sales
+from tillhouse.incremental.merge import by_id_block, by_key_hash, merge_latest, merge_sales, replace_keys
 from tillhouse.models.silver import clean_sales
 from tillhouse.models.star import derived_star
+from tillhouse.operators.frames import local_frame
 from tillhouse.sources.inputs import InputFolder
 
 
@@ -23,18 +25,56 @@ def test_large_batches_in_any_order_add_up_to_silver(spark, awkward_shop, wareho
     table = warehouse.table("silver_lines", by_id_block(ids_per_block=50))
     for part in (1, 0, 1):
         merge_sales(table, rows.where(F.pmod(F.hash("_row_id"), 2) == part))
-    assert_as_defined(table.read().drop("_row_id"), "sales_incremental_merge", awkward_shop)
+    assert_as_defined(table.read(), "sales_incremental_merge", awkward_shop)
 
 
-def test_a_merge_rewrites_only_the_blocks_it_touches_and_an_old_version_never_wins(bronze, warehouse):
+def test_an_old_version_never_wins_but_counts_as_the_first_load(bronze, warehouse):
     table = warehouse.table("silver_lines", by_id_block(ids_per_block=10))
     merge_sales(table, bronze(*(sale(row_id, load="200") for row_id in (1, 11, 12, 13))))
     merged = merge_sales(table, bronze(sale(11, load="100", quantity=5), sale(12, load="300", quantity=7)))
 
     lines = by_key(merged, "row_id", "quantity", "first_load_id")
     assert lines == {1: (1, "200"), 11: (1, "100"), 12: (7, "200"), 13: (1, "200")}
-    before, after = table.version(1).folders, table.version(2).folders
-    assert before["0"] == after["0"] and before["1"] != after["1"]
+
+
+def test_a_merge_writes_only_what_changes_and_a_replay_writes_nothing(spark, bronze, warehouse):
+    table = warehouse.table("silver_lines", by_id_block(ids_per_block=100))
+    merge_sales(table, bronze(*map(sale, range(1000))))
+    before, scattered = files_in(warehouse.path), range(0, 1000, 100)
+    corrections = bronze(*(sale(row_id, quantity=2) for row_id in scattered), sale(1000))
+    merge_sales(table, corrections)
+
+    after = files_in(warehouse.path)
+    written = [str(path) for path in after.keys() - before.keys() if path.suffix == ".parquet"]
+    assert before.items() <= after.items() and spark.read.parquet(*written).count() == 21
+    merged = merge_sales(table, corrections)
+    assert files_in(warehouse.path) == after
+    assert by_key(merged, "row_id", "quantity") == {row_id: 1 + (row_id in scattered) for row_id in range(1001)}
+
+    changes = table.changes(1, table.version())
+    assert {Path(name).name for name in changes.inputFiles()} == {Path(name).name for name in written}
+
+
+def test_changes_survive_a_compaction_and_a_row_may_return_to_an_earlier_value(spark, warehouse):
+    table = warehouse.table("figures", by_key_hash("id"))
+
+    def put(keys, *rows):
+        return replace_keys(table, local_frame(spark, zip(keys), "id int"), local_frame(spark, rows, "id int, n int"))
+
+    put([1, 2, None], (1, 10), (2, 20), (None, 30))
+    put([1, None], (1, 11))
+    assert_same_rows(put([1], (1, 10)), [(1, 10), (2, 20)])
+    assert_same_rows(table.compact(), [(1, 10), (2, 20)])
+    assert_same_rows(put([2], (2, 21)), [(1, 10), (2, 21)])
+    assert_same_rows(table.changes(2, table.version()), [(1, 11, -1), (1, 10, 1), (2, 20, -1), (2, 21, 1)])
+
+
+def test_a_replayed_increment_still_flags_its_days(bronze, warehouse):
+    refresh_daily_mart(warehouse, bronze(sale(1, order_date="2024-01-01")))
+    increment = bronze(sale(2, order_date="2024-01-02"))
+    for _ in range(2):
+        flags = by_key(refresh_daily_mart(warehouse, increment), "order_date", "refreshed")
+        assert flags == {date(2024, 1, 1): False, date(2024, 1, 2): True}
 
 
 def test_the_daily_mart_follows_moved_lines_even_after_a_run_that_broke_off(bronze, warehouse):

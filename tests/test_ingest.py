@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, by_key, sale
-from tillhouse.errors import MissingSettingError, MissingTableError
+from tillhouse.errors import SPARK_ERRORS, MissingSettingError, MissingTableError
 from tillhouse.plans.jobs import ingest_bronze_replace
 from tillhouse.sources.database import SHOP_TABLES, DatabaseSettings, DatabaseSource
 from tillhouse.sources.ingest import ingest, next_load_id
@@ -105,6 +105,19 @@ def test_a_dominant_key_is_shared_by_several_readers_as_far_as_its_rows_differ(s
     assert largest_share(rows) < most
 
 
+def test_money_with_more_places_than_declared_is_loaded_only_if_no_value_changes(spark, shop):
+    url = fill_database(spark, shop(source_sales=[sale(1)]))
+    source = DatabaseSource(spark, DatabaseSettings(url, "shop"))
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(url)) as connection:
+        run = connection.createStatement().execute
+        run("ALTER TABLE shop.ecom_sales DROP COLUMN sales")
+        run("ALTER TABLE shop.ecom_sales ADD COLUMN sales DECIMAL(19, 4) DEFAULT 1.25")
+        assert source.snapshot(SALES).first().sales == 1.25
+        run("UPDATE shop.ecom_sales SET sales = 1.2549")
+    with pytest.raises(SPARK_ERRORS, match="cannot hold exactly"):
+        source.snapshot(SALES).collect()
+
+
 def test_a_missing_database_table_is_named(spark, database_url):
     with pytest.raises(MissingTableError, match="elsewhere.ecom_sales"):
         DatabaseSource(spark, DatabaseSettings(database_url, "elsewhere")).snapshot(SALES)

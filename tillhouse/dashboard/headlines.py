@@ -16,7 +16,7 @@ from tillhouse.functions.numbers import rounded_ratio, sum_or_zero
 from tillhouse.models.star import Star
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.lookup import lookup, prepare_lookup
-from tillhouse.operators.running import running_totals
+from tillhouse.operators.running import row_numbers
 from tillhouse.sources.scratch import materialize
 
 CUBE_COLUMNS = ("order_year", *FILTERS)
@@ -33,8 +33,7 @@ def kpis_by_selection(star: Star, selections: DataFrame) -> DataFrame:
     which count the order.
     """
     requests = selections.select("filter_id", _selection().alias("selection"))
-    numbered = running_totals(requests.select("selection").distinct(), [], ["selection"], {"number": F.lit(1)})
-    numbered = materialize(numbered.select("selection", (F.col("running_number") - 1).alias("number")), "selections")
+    numbered = materialize(row_numbers(requests.select("selection").distinct(), ["selection"], "number"), "selections")
     dated = materialize(EVERYTHING.lines(star, *FILTERS).select("order_date", *FILTERS, *_FIGURE_COLUMNS), "lines")
     lines = with_masks(dated, numbered.select("selection.*", "number"))
     sums = lines.groupBy("block", "mask").agg(*_additive_figures())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.incremental.merge import by_id_block, merge_latest, touched_values
+from tillhouse.incremental.merge import by_id_block, merge_latest, rows_with_keys
 from tillhouse.models.core import as_lines
 from tillhouse.models.marts import mart_sales_daily
 from tillhouse.models.silver import clean_sales
@@ -16,23 +16,25 @@ MART_TABLE = "mart_sales_daily_live"
 
 
 def refresh_daily_mart(warehouse: Warehouse, bronze_increment: DataFrame) -> DataFrame:
-    """Merge the increment into the stored lines, then recompute the days that lines joined or left.
+    """Merge the increment into the stored lines, then recompute the days that its lines are on or left.
 
-    Those days have ``refreshed`` set. The mart notes which version of the lines it reflects, so a run
-    that stops between the two writes is made up for by the next.
+    Those days have ``refreshed`` set, even if no figure changed. The mart notes which version of the
+    lines it reflects, so a run that stops between the two writes is made up for by the next.
     """
     lines_table, mart_table = warehouse.table(LINES_TABLE, by_id_block()), warehouse.table(MART_TABLE)
     merge_latest(lines_table, clean_sales(bronze_increment), "row_id")
     current = lines_table.version()
-    lines = as_lines(lines_table.read(version=current))
 
     if mart_table.exists():
         stored = mart_table.version()
-        is_touched = _is_one_of(touched_values(lines_table, "order_date", stored.note["lines_version"], current))
+        changed = lines_table.changes(stored.note["lines_version"], current)
+        delivered = rows_with_keys(lines_table, bronze_increment.select("row_id"), current)
+        is_touched = _is_one_of(changed.select("order_date").union(delivered.select("order_date")).distinct())
+        lines = as_lines(lines_table.read(version=current, only=lambda rows: rows.where(is_touched)))
         untouched = mart_table.read(version=stored).where(~is_touched.eqNullSafe(True))
-        days = _flagged(mart_sales_daily(lines.where(is_touched)), True).unionByName(_flagged(untouched, False))
+        days = _flagged(mart_sales_daily(lines), True).unionByName(_flagged(untouched, False))
     else:
-        days = _flagged(mart_sales_daily(lines), True)
+        days = _flagged(mart_sales_daily(as_lines(lines_table.read(version=current))), True)
     return mart_table.replace(days, lines_version=current.number)
 
 

@@ -54,7 +54,7 @@ def sales_incremental_merge(
     table = Warehouse.at(spark, destination).table(MERGED_SALES_TABLE, by_id_block())
     for start, end in batches:
         merge_sales(table, _loaded(bronze, start, end))
-    return table.read().drop("_row_id")
+    return table.read()
 
 
 def daily_mart_incremental(

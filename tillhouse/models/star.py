@@ -117,7 +117,8 @@ class DerivedStar(Star):
         """Store the named models without checks, parents first, each from its stored parents if any."""
 
         def store_model(name: str) -> None:
-            self._plans[name] = warehouse.replace(name, self._derive(name))
+            warehouse.replace(name, self._derive(name))
+            self._plans[name] = warehouse.read_as_parent(name)
 
         for stage in _STORING_ORDER:
             concurrently(warehouse.spark, store_model, [name for name in stage if name in names])

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tillhouse.operators.frames import join_nulls_equal
 from tillhouse.sources.scratch import materialize
 
+TASK_ROWS = 100_000
+
 
 def running_totals(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], amounts: Mapping[str, Column | str]
@@ -42,6 +44,15 @@ def running_totals(
     return join_nulls_equal(ranged, starts, [*groups, "_range"]).withColumns(running).drop("_range")
 
 
+def row_numbers(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """``rows`` numbered from 1 in ``order``. They are stored and counted, and only few are left to one task."""
+    rows = materialize(rows, "numbered")
+    if rows.count() <= TASK_ROWS:
+        return rows.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
+    numbered = running_totals(rows, [], order, {name: F.lit(1)})
+    return numbered.select(*rows.columns, F.col(f"running_{name}").alias(name))
+
+
 def cumulative_counts(counts: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
     """Prepare a histogram, one ``row_count`` per group and value, for :func:`exact_percentile`."""
     return running_totals(counts, groups, [value], {"rows": "row_count"})

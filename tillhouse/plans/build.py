@@ -15,7 +15,7 @@ from tillhouse.plans.report import BuildReport
 from tillhouse.plans.runs import Run, Status
 from tillhouse.quality.checks import ERROR, WARN, Check, run_checks
 from tillhouse.quality.rules import ALL_CHECKS
-from tillhouse.sources.ingest import Source, next_load_id, stamped_snapshots
+from tillhouse.sources.ingest import Source, next_load_id, open_snapshots
 from tillhouse.sources.schemas import ENTITIES
 from tillhouse.sources.warehouse import Warehouse, layer_of
 
@@ -88,9 +88,9 @@ class _Build:
         state = self._run.state
         state.load_id = state.load_id or next_load_id(self._warehouse)
         due = [entity for entity in ENTITIES if self._run.status(entity.bronze) in _NOT_STORED]
-        bronze = stamped_snapshots(source, due, state.load_id)
+        bronze = open_snapshots(source, due, state.load_id)
         # Bronze has no checks, so its verdict is known as soon as it is stored.
-        concurrently(self._spark, lambda name: self._store(name, lambda: bronze[name], _verdict([])), bronze)
+        concurrently(self._spark, lambda name: self._store(name, bronze[name], _verdict([])), bronze)
 
     def build_models(self) -> BuildReport:
         """Store the models of each stage side by side, then run all their checks as one job."""
@@ -107,7 +107,9 @@ class _Build:
         return report
 
     def _read(self, name: str) -> DataFrame:
-        return self._opened[name] if name in self._opened else self._warehouse.read(name)
+        if name not in self._opened:
+            self._opened[name] = self._warehouse.read_as_parent(name)
+        return self._opened[name]
 
     def _pass_gate(self, models: Sequence[Model]) -> list[Model]:
         """Skip the models below a failure, and return those whose parents have all passed."""
@@ -126,7 +128,8 @@ class _Build:
         for _ in range(1 + self._retries):
             attempts = state.tables[name].attempts + 1
             try:
-                self._opened[name] = self._warehouse.replace(name, rows(), load_id=state.load_id)
+                self._warehouse.replace(name, rows(), load_id=state.load_id)
+                self._opened[name] = self._warehouse.read_as_parent(name)
             except (*SPARK_ERRORS, OSError) as error:
                 _log.warning("Attempt %d to store %s broke: %s", attempts, name, summary_of(error))
                 self._run.record({name: {"status": Status.BROKEN, "attempts": attempts, "problem": summary_of(error)}})

@@ -7,6 +7,7 @@ from collections.abc import Collection
 
 from pyspark.sql import SparkSession
 from pyspark.sql.catalog import Table as CatalogEntry
+from pyspark.sql.types import StructType
 
 from tillhouse.errors import CatalogConflictError
 from tillhouse.operators.frames import concurrently
@@ -29,13 +30,16 @@ def publish(warehouse: Warehouse, names: Collection[str]) -> None:
     with _PUBLISHING:
         for layer in set(map(layer_of, names)):
             folder = (warehouse.root / layer).qualified_path()
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION {{folder}}", folder=folder)
+            # In a shared metastore the database would outlive a temporary folder.
+            location = "" if warehouse.is_temporary and _is_shared(spark) else "LOCATION {folder}"
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} {location}", folder=folder)
         concurrently(spark, lambda name: _publish_table(warehouse, name), names)
 
 
 def _publish_table(warehouse: Warehouse, name: str) -> None:
     spark, table, qualified = warehouse.spark, warehouse.table(name), f"{layer_of(name)}.{name}"
-    location, schema, comment = table.location(), table.version().schema.toNullable(), _comment(warehouse)
+    location, comment = table.location(), _comment(warehouse)
+    schema = StructType([field for field in table.version().schema.toNullable() if field.name not in table.hidden])
     if spark.catalog.tableExists(qualified):
         entry = spark.catalog.getTable(qualified)
         if not _may_replace(entry, warehouse):

@@ -26,11 +26,6 @@ class Folder:
         system, path = self._locate()
         return system.makeQualified(path).toString()
 
-    def uri(self) -> str:
-        """The qualified path with its special characters escaped."""
-        system, path = self._locate()
-        return system.makeQualified(path).toUri().toASCIIString()
-
     def create(self) -> None:
         """Make this folder and its parents, where they are missing."""
         system, path = self._locate()

@@ -3,24 +3,32 @@
 Spark's overwrite mode empties a folder before it refills it: readers see half a table, a failed job
 loses the old one, and a merge cannot read the table it writes. Here Spark writes to a new folder every
 time, and a small numbered file then says which folders make up the table. Nothing is ever deleted.
+
+A revision rewrites nothing either. It adds the new rows and a copy of those they replace, which readers
+subtract until the table is compacted.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field, replace
+from itertools import pairwise
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillhouse.errors import MissingTableError
+from tillhouse.errors import CatalogConflictError, MissingTableError
+from tillhouse.operators.frames import join_nulls_equal, union_all
 from tillhouse.sources.folders import Folder
 
 # The label of the only partition of a table that is not split.
 _WHOLE_TABLE = ""
+# The label of the folders of replaced rows, and the column that tells the stored rows of one key apart.
+_REPLACED = "replaced"
+ADDED_IN = "_added_in"
 
 # Up to this many partitions, every task may write a file to each, which saves a shuffle.
 _FILES_PER_TASK = 4
@@ -42,13 +50,17 @@ class Partitioning:
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table: its folders by partition label, and a note from its writer."""
+    """One published state of a table: its folders by partition label, and a note from its writer.
+
+    ``key`` is the column by which rows have been revised, if any have.
+    """
 
     number: int
     schema: T.StructType
     partitioning: Partitioning | None
     folders: dict[str, list[str]] = field(default_factory=dict)
     note: dict[str, Any] = field(default_factory=dict)
+    key: str | None = None
 
     @classmethod
     def from_json(cls, content: dict[str, Any]) -> Self:
@@ -68,11 +80,12 @@ class Table:
     """A stored table. Of two writers that start from the same version, the second one fails.
 
     ``partitioning`` applies when the table is created or replaced as a whole. Changes to a part of it
-    keep the layout that it is stored in.
+    keep the layout that it is stored in. ``hidden`` columns are stored, but shown only on request.
     """
 
-    def __init__(self, folder: Folder, partitioning: Partitioning | None = None):
+    def __init__(self, folder: Folder, partitioning: Partitioning | None = None, hidden: Collection[str] = ()):
         self.folder = folder
+        self.hidden = hidden
         self._partitioning = partitioning
         self._versions = folder / "_versions"
 
@@ -91,33 +104,46 @@ class Table:
         number = self._latest_number()
         return self.version(number) if number else Version(0, schema, self._partitioning)
 
-    def read(self, partitions: Collection[str] | None = None, version: Version | None = None) -> DataFrame:
-        """The rows of the table, or of some partitions. Later writes do not affect the result."""
+    def read(
+        self,
+        partitions: Collection[str] | None = None,
+        version: Version | None = None,
+        only: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        internal: bool = False,
+    ) -> DataFrame:
+        """The rows of the table, or of some partitions. Later writes do not affect the result.
+
+        ``only`` filters the rows before replaced ones are subtracted. ``internal`` shows hidden columns.
+        """
         version = version or self.version()
-        spark = self.folder.spark
-        paths = [
-            (self.folder / name).path
-            for label, names in version.folders.items()
-            if partitions is None or label in partitions
-            for name in names
-        ]
-        if not paths:
-            return spark.range(0).select(*(F.lit(None).cast(each.dataType).alias(each.name) for each in version.schema))
-        return spark.read.schema(version.schema).parquet(*paths)
+        labels = version.folders.keys() - {_REPLACED} if partitions is None else version.folders.keys() & partitions
+        rows = only(self._scan((name for label in sorted(labels) for name in version.folders[label]), version))
+        if _REPLACED in version.folders:
+            identity = [version.key, ADDED_IN]
+            replaced = only(self._scan(version.folders[_REPLACED], version)).select(*identity)
+            rows = join_nulls_equal(rows, replaced, identity, "anti")
+        return rows if internal else rows.drop(ADDED_IN, *self.hidden)
+
+    def changes(self, since: int, until: Version) -> DataFrame:
+        """The rows that revisions after version ``since`` added, with ``sign`` 1, or replaced, with -1."""
+        folders: dict[int, list[str]] = {1: [], -1: []}
+        for before, after in pairwise(map(self.version, range(since, until.number + 1))):
+            if not _roots(before) <= _roots(after):
+                # A compaction moves rows and changes none.
+                continue
+            for label, names in after.folders.items():
+                folders[-1 if label == _REPLACED else 1] += names[len(before.folders.get(label, [])) :]
+        signed = (self._scan(names, until).withColumn("sign", F.lit(sign)) for sign, names in folders.items())
+        return union_all(signed).drop(ADDED_IN, *self.hidden)
 
     def replace(self, rows: DataFrame, **note: Any) -> DataFrame:
         """Make ``rows`` the whole content of the table, and return them as stored."""
         base = Version(self._latest_number(), rows.schema, self._partitioning, note=note)
         return self._publish(base, self._write(rows, base))
 
-    def replace_partitions(
-        self, rows: DataFrame, partitions: Collection[str], base: Version, is_clustered: bool = False
-    ) -> DataFrame:
-        """Make ``rows`` the content of ``partitions``; all others keep the files they have in ``base``.
-
-        ``is_clustered`` says that each task already has rows of few partitions, so none need be moved.
-        """
-        written = self._write(rows, base, rebalance=len(partitions) > _FILES_PER_TASK and not is_clustered)
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[str], base: Version) -> DataFrame:
+        """Make ``rows`` the content of ``partitions``; all others keep the files they have in ``base``."""
+        written = self._write(rows, base, rebalance=len(partitions) > _FILES_PER_TASK)
         if strays := sorted(written.keys() - set(partitions)):
             raise ValueError(f"Rows fall outside the partitions being replaced, into {strays}")
         kept = {label: names for label, names in base.folders.items() if label not in partitions}
@@ -125,17 +151,29 @@ class Table:
 
     def append(self, rows: DataFrame, base: Version, **note: Any) -> DataFrame:
         """Add ``rows`` to those of ``base``."""
-        added = {label: base.folders.get(label, []) + names for label, names in self._write(rows, base).items()}
-        return self._publish(replace(base, note=base.note | note), base.folders | added)
+        return self._extend(replace(base, note=base.note | note), self._write(rows, base))
+
+    def revise(self, added: DataFrame, replaced: DataFrame, key: str, base: Version, **note: Any) -> DataFrame:
+        """In a partitioned table with one row per ``key``, add rows and retire others, as read with ``internal``."""
+        rows = added.withColumn(ADDED_IN, F.lit(base.number + 1)).unionByName(replaced)
+        label = f"IF({ADDED_IN} <=> {base.number + 1}, CAST({base.partitioning.expression} AS STRING), '{_REPLACED}')"
+        written = self._write(rows, replace(base, partitioning=replace(base.partitioning, expression=label)))
+        return self._extend(replace(base, note=base.note | note, key=key), written)
+
+    def annotate(self, base: Version, **note: Any) -> DataFrame:
+        """Change only the note."""
+        return self._extend(replace(base, note=base.note | note), {})
 
     def compact(self) -> DataFrame:
-        """Rewrite the table into one folder, after many appends or partial replacements."""
+        """Rewrite the table into one folder, after many appends, revisions or partial replacements."""
         base = self.version()
-        return self._publish(base, self._write(self.read(version=base), base))
+        return self._publish(base, self._write(self.read(version=base, internal=True).drop(ADDED_IN), base))
 
     def location(self) -> str:
         """A path to the current rows and no others, for a catalog entry. After partial changes it is a glob."""
         version = self.version()
+        if _REPLACED in version.folders:
+            raise CatalogConflictError(f"Compact {self.folder.path} first, since a catalog would show replaced rows")
         roots = _roots(version)
         if not roots:
             pattern = "empty"
@@ -156,6 +194,17 @@ class Table:
         names = (name for name in self.folder.children() if name.startswith("data-") and name not in used)
         return [(self.folder / name).path for name in names]
 
+    def _scan(self, names: Iterable[str], version: Version) -> DataFrame:
+        spark, paths = self.folder.spark, [(self.folder / name).path for name in names]
+        schema = T.StructType([*version.schema, T.StructField(ADDED_IN, T.IntegerType())])
+        if not paths:
+            return spark.range(0).select(*(F.lit(None).cast(each.dataType).alias(each.name) for each in schema))
+        return spark.read.schema(schema).parquet(*paths).withColumn(ADDED_IN, F.zeroifnull(ADDED_IN))
+
+    def _extend(self, base: Version, written: dict[str, list[str]]) -> DataFrame:
+        added = {label: base.folders.get(label, []) + names for label, names in written.items()}
+        return self._publish(base, base.folders | added)
+
     def _write(self, rows: DataFrame, base: Version, rebalance: bool = True) -> dict[str, list[str]]:
         root = f"data-{uuid.uuid4().hex}"
         writer = rows.write

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.errors import MissingSettingError
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.scratch import scratch_folder
-from tillhouse.sources.tables import Partitioning, Table
+from tillhouse.sources.tables import ADDED_IN, Partitioning, Table
 
 LAYERS = ("bronze", "silver", "gold", "audit", "report")
 
@@ -58,14 +58,19 @@ class Warehouse:
         return [name for layer in LAYERS for name in (self.root / layer).children() if self.table(name).exists()]
 
     def table(self, name: str, partitioning: Partitioning | None = None) -> Table:
-        """The table ``name``, stored or not."""
+        """The table ``name``, stored or not. Silver keeps the ids of bronze rows only to break ties."""
         default = self.fact_partitioning if name == "fct_sales" else None
-        return Table(self.root / layer_of(name) / name, partitioning or default)
+        hidden = ["_row_id"] if layer_of(name) == "silver" else []
+        return Table(self.root / layer_of(name) / name, partitioning or default, hidden)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a stored table."""
         return self.table(name).read()
 
+    def read_as_parent(self, name: str) -> DataFrame:
+        """A stored table with its hidden columns, for the models that are made from it."""
+        return self.table(name).read(internal=True).drop(ADDED_IN)
+
     def replace(self, name: str, rows: DataFrame, **note: object) -> DataFrame:
         """Store ``rows`` as the table ``name`` in one step, and return them as stored."""
         return self.table(name).replace(rows, **note)
