@@ -89,10 +89,14 @@ def test_on_clustered_vectors_a_small_effort_finds_the_cluster():
     vectors = np.repeat(random.standard_normal((200, 32)), 25, axis=0) + 0.1 * random.standard_normal((5000, 32))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     forest = PrefixForest(vectors, trees=16, seed=0)
-    starts, sizes = forest.descend(vectors[:1])
-    offered = forest.ascend(starts[0], sizes[0], effort=300)
+    (path,) = forest.descend(vectors[:1])
+    offered = forest.ascend(path, effort=300)
     assert set(range(25)) <= set(offered) and len(offered) < 100
 
+    rows = np.arange(3, 5000, 50)
+    for row, effort in zip(rows, forest.effort_to_reach(path, rows), strict=True):
+        assert row in forest.ascend(path, effort) and (effort == 1 or row not in forest.ascend(path, effort - 1))
+
 
 def test_odd_rows_and_clashing_columns(spark):
     rows = with_clashing_columns(embeddings(spark, ODD_VECTORS), "score", "rank", "low")

@@ -5,22 +5,25 @@ subtree is a range of that array. A query descends to its longest matching prefi
 then ascend together, a level at a time, until they have offered enough candidates.
 
 How many are enough depends on the data: few where vectors cluster, many where they are spread evenly.
-So each shard measures recall against brute force for a small sample of queries, and takes the least
-number that reaches the target.
+So a small sample of queries is first answered by brute force, and the search takes the least effort that
+finds the wanted share of their true neighbours.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.common.arrays import mixed, ranges
+from tillhouse.llm.common.arrays import ranges
 from tillhouse.llm.search.vectors import BlockSizes, Tiling, finite_vectors, matrix_of, one_per_id, ranked
+from tillhouse.operators.latest import first_per_key
 
 _HASH_BITS = 32
 _QUERIES_AT_ONCE = 512
@@ -28,11 +31,11 @@ _QUERIES_AT_ONCE = 512
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size of each shard's forest, and the recall to which ``sampled_queries`` queries tune its search."""
+    """The size of each shard's forest, and the recall to which ``sampled_queries`` queries tune the search."""
 
     trees: int = 64
     target_recall: float = 0.95
-    sampled_queries: int = 64
+    sampled_queries: int = 200
     seed: int = 0
 
 
@@ -56,8 +59,24 @@ def approximate_neighbours(
         raise ValueError("count must be at least 1")
     is_nonzero = F.exists("vector", lambda x: x != 0)
     asked, offered = (one_per_id(finite_vectors(rows).where(is_nonzero)) for rows in (queries, candidates))
-    search = partial(_search_shard, count, settings)
-    return ranked(Tiling(asked, offered, sizes).apply(asked, search, "query_id long, vec_id long, score double"), count)
+    tiling, matches = Tiling(asked, offered, sizes), "query_id long, vec_id long, score double"
+
+    sample = asked.orderBy(F.xxhash64(F.lit(settings.seed), "vec_id")).limit(settings.sampled_queries)
+    nearest = tiling.apply(sample, partial(_brute_force, count, settings), f"{matches}, effort long")
+    truth = first_per_key(nearest, ["query_id"], [F.desc("score"), "vec_id"], count)
+    effort = truth.agg(F.ceil(F.percentile("effort", settings.target_recall))).first()[0] or 0
+    return ranked(tiling.apply(asked, partial(_search, count, settings, effort), matches), count)
+
+
+class Path(NamedTuple):
+    """The range of each tree that shares a prefix with one query, in a row per level from the leaves up."""
+
+    starts: np.ndarray
+    sizes: np.ndarray
+
+    def efforts(self) -> np.ndarray:
+        """The entries on offer after each step, where the trees take turns to go up one level."""
+        return np.diff(self.sizes, axis=0, prepend=0).cumsum()
 
 
 class PrefixForest:
@@ -73,87 +92,85 @@ class PrefixForest:
         self._rows = np.argsort(strings, axis=1).astype(np.int32)
         self._sorted = np.take_along_axis(strings, self._rows, 1)
 
-    def descend(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The start and the size of the range that shares each prefix, by query, prefix length and tree."""
-        free_bits = ((1 << np.arange(_HASH_BITS, -1, -1)) - 1).astype(np.uint32)
-        strings = self._strings(queries / np.abs(queries).max(1, keepdims=True), np.zeros(len(queries)))
-        starts, ends = [], []
-        for tree, string in zip(self._sorted, strings[:, :, None], strict=True):
-            starts.append(np.searchsorted(tree, string & ~free_bits))
-            ends.append(np.searchsorted(tree, string | free_bits, "right"))
-        starts = np.stack(starts, axis=2)
-        return starts, np.stack(ends, axis=2) - starts
-
-    def ascend(self, starts: np.ndarray, sizes: np.ndarray, effort: int) -> np.ndarray:
-        """The rows under one query's longest prefixes that have ``effort`` entries among all trees."""
+    def descend(self, queries: np.ndarray) -> Iterator[Path]:
+        """The path of each of ``queries``."""
+        free_bits = ((1 << np.arange(_HASH_BITS + 1)) - 1).astype(np.uint32)
+        for part in np.split(queries, range(_QUERIES_AT_ONCE, len(queries), _QUERIES_AT_ONCE)):
+            strings = self._strings(part / np.abs(part).max(1, keepdims=True), np.zeros(len(part)))
+            trees = list(zip(self._sorted, strings[:, :, None], strict=True))
+            starts = np.stack([np.searchsorted(tree, string & ~free_bits) for tree, string in trees], axis=2)
+            ends = np.stack([np.searchsorted(tree, string | free_bits, "right") for tree, string in trees], axis=2)
+            yield from map(Path, starts, ends - starts)
+
+    def ascend(self, path: Path, effort: int) -> np.ndarray:
+        """The rows on offer once the trees have gone up far enough to hold ``effort`` entries between them."""
         trees, rows = self._rows.shape
-        level = np.count_nonzero(sizes.sum(1) >= effort) - 1
-        if level < 0:
-            return np.arange(rows)
-        # The last step up is taken by only as many trees as it needs.
-        below = min(level + 1, _HASH_BITS)
-        raised = np.searchsorted(np.cumsum(sizes[level] - sizes[below]), effort - sizes[below].sum())
-        tree = np.arange(trees)
-        levels = np.where(tree <= raised, level, below)
+        level, last_tree = divmod(int(np.searchsorted(path.efforts()[:-1], effort)), trees)
+        tree = np.arange(trees if level else last_tree + 1)
+        levels = level - (tree > last_tree)
         offered = np.zeros(rows, bool)
-        offered[self._rows.take(ranges(starts[levels, tree] + tree * rows, sizes[levels, tree]))] = True
+        offered[self._rows.take(ranges(path.starts[levels, tree] + tree * rows, path.sizes[levels, tree]))] = True
         return np.flatnonzero(offered)
 
+    def effort_to_reach(self, path: Path, rows: np.ndarray) -> np.ndarray:
+        """The least effort at which :meth:`ascend` offers each of ``rows``."""
+        places = self._places[:, rows] - path.starts[:, :, None]
+        holds = (places >= 0) & (places < path.sizes[:, :, None])
+        return np.r_[0, path.efforts()][holds.reshape(path.sizes.size, len(rows)).argmax(0)] + 1
+
+    @cached_property
+    def _places(self) -> np.ndarray:
+        return np.argsort(self._rows, axis=1)
+
     def _strings(self, vectors: np.ndarray, last_component: np.ndarray) -> np.ndarray:
         points = np.column_stack([vectors, last_component]).astype(np.float32)
         bits = (np.packbits(points @ planes > 0).view(">u4") for planes in self._planes)
         return np.array(list(bits), np.uint32)
 
 
-def _search_shard(count: int, settings: ForestSettings, asked: pa.Table, offered: pa.Table) -> pa.Table:
-    query_ids, queries = asked["vec_id"].to_numpy(), matrix_of(asked)
-    ids, vectors = offered["vec_id"].to_numpy(), matrix_of(offered)
-    forest = PrefixForest(vectors, settings.trees, settings.seed)
-    sample = np.argsort(mixed(query_ids))[: settings.sampled_queries]
-    # One more than ``count`` is sought throughout, because one may be the query itself.
-    effort = _least_effort(forest, queries[sample], vectors, count + 1, settings.target_recall)
-    largest = np.abs(vectors).max(0)
-
-    found, scores = [], []
-    for first in range(0, len(queries), _QUERIES_AT_ONCE):
-        part = slice(first, first + _QUERIES_AT_ONCE)
-        for query_id, query, *path in zip(query_ids[part], queries[part], *forest.descend(queries[part]), strict=True):
-            rows = _at_least(forest, path, effort, min(count + 1, len(ids)))
-            rows, exact = _best(query, vectors, rows[ids[rows] != query_id], count, largest)
-            found.append(ids[rows])
-            scores.append(exact)
-    query_id = np.repeat(query_ids, list(map(len, found)))
-    return pa.table({"query_id": query_id, "vec_id": np.concatenate(found), "score": np.concatenate(scores)})
-
-
-def _at_least(forest: PrefixForest, path: list[np.ndarray], effort: int, wanted: int) -> np.ndarray:
-    while len(rows := forest.ascend(*path, effort)) < wanted:
-        effort *= 2
-    return rows
-
-
-def _least_effort(forest: PrefixForest, sample: np.ndarray, vectors: np.ndarray, count: int, recall: float) -> int:
-    """The entries that a query must visit for the ``sample`` to find ``recall`` of its true neighbours."""
-    count = min(count, len(vectors))
-    scores = sample @ vectors.T
-    is_neighbour = scores >= np.partition(scores, -count, axis=1)[:, -count, None]
-    paths, effort = list(zip(*forest.descend(sample), strict=True)), 4 * count
-    while True:
-        offers = [forest.ascend(*path, effort) for path in paths]
-        hits = sum(min(count, truth[rows].sum()) for truth, rows in zip(is_neighbour, offers, strict=True))
-        if hits >= recall * count * len(sample) or min(map(len, offers)) == len(vectors):
-            return effort
-        effort += effort // 4
-
-
-def _best(
-    query: np.ndarray, vectors: np.ndarray, rows: np.ndarray, count: int, largest: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The best ``rows`` and their scores, summed in component order so that equal vectors tie exactly."""
-    if len(rows) > count:
-        rough = vectors.take(rows, axis=0) @ query
-        rounding = 4 * len(query) * np.finfo(float).eps * (np.abs(query) @ largest)
-        rows = rows[~(rough < np.partition(rough, -count)[-count] - rounding)]
-    scores = np.cumsum(vectors[rows] * query, axis=1)[:, -1]
-    order = np.argsort(-scores, kind="stable")[:count]
-    return rows[order], scores[order]
+class _Shard:
+    """One block of candidates, sorted by id, with its forest."""
+
+    def __init__(self, offered: pa.Table, settings: ForestSettings):
+        self.ids, self._vectors = offered["vec_id"].to_numpy(), matrix_of(offered)
+        self._largest = np.abs(self._vectors).max(0)
+        self.forest = PrefixForest(self._vectors, settings.trees, settings.seed)
+
+    def queries(self, asked: pa.Table) -> Iterator[tuple[int, np.ndarray, Path]]:
+        vectors = matrix_of(asked)
+        return zip(asked["vec_id"].to_pylist(), vectors, self.forest.descend(vectors), strict=True)
+
+    def best(self, query_id: int, query: np.ndarray, rows: np.ndarray, count: int) -> dict[str, np.ndarray]:
+        """The best of ``rows``. Scores are summed in component order, so that equal vectors tie exactly."""
+        rows = rows[self.ids[rows] != query_id]
+        if len(rows) > count:
+            rough = self._vectors.take(rows, axis=0) @ query
+            rounding = 4 * len(query) * np.finfo(float).eps * (np.abs(query) @ self._largest)
+            rows = rows[~(rough < np.partition(rough, -count)[-count] - rounding)]
+        scores = np.cumsum(self._vectors[rows] * query, axis=1)[:, -1]
+        order = np.argsort(-scores, kind="stable")[:count]
+        return {"query_id": np.full(len(order), query_id), "vec_id": self.ids[rows[order]], "score": scores[order]}
+
+
+def _search(count: int, settings: ForestSettings, effort: int, asked: pa.Table, offered: pa.Table) -> pa.Table:
+    shard, found = _Shard(offered, settings), []
+    for query_id, query, path in shard.queries(asked):
+        # One of the rows on offer may be the query itself.
+        needed = max(effort, count + 1)
+        while len(rows := shard.forest.ascend(path, needed)) < min(count + 1, len(offered)):
+            needed *= 2
+        found.append(shard.best(query_id, query, rows, count))
+    return _table(found)
+
+
+def _brute_force(count: int, settings: ForestSettings, asked: pa.Table, offered: pa.Table) -> pa.Table:
+    """The true best candidates of a shard, each with the ``effort`` that the search would need to find it."""
+    shard, found = _Shard(offered, settings), []
+    for query_id, query, path in shard.queries(asked):
+        best = shard.best(query_id, query, np.arange(len(offered)), count)
+        found.append(best | {"effort": shard.forest.effort_to_reach(path, np.searchsorted(shard.ids, best["vec_id"]))})
+    return _table(found)
+
+
+def _table(parts: list[dict[str, np.ndarray]]) -> pa.Table:
+    return pa.table({name: np.concatenate([part[name] for part in parts]) for name in parts[0]})
