@@ -53,13 +53,18 @@ def test_damage_is_reported_and_reading_goes_on():
 def test_a_conversion_keeps_every_capture_and_stores_a_large_payload_once(spark, tmp_path, session):
     source, target = tmp_path / "old files", tmp_path / "new files"
     source.mkdir()
-    plain = [record("http://later.example/", HEAD + TRICKY, "20000101000000"), record("http://s1.example/", HEAD + b"s")]
+    plain = [
+        record("http://later.example/", HEAD + TRICKY, "20000101000000"),
+        record("http://s1.example/", HEAD + b"s"),
+        b"junk\n",
+        record("ftp://c.example", TRICKY)[:-9],
+    ]
     packed = [
         record("http://first.example/a b", HEAD + TRICKY, version=2),
         record("http://s2.example/", HEAD + b"s", "19991231", version=2),
         record("-", b"", "20011399000000", version=2, kind="no-type"),
     ]
-    (source / "1.arc").write_bytes(b"".join([description(1), *plain, b"junk\n", record("ftp://c.example", TRICKY)[:-9]]))
+    (source / "1.arc").write_bytes(b"".join([description(1), *plain]))
     (source / "2.arc.gz").write_bytes(b"".join(map(gzip.compress, [description(2), *packed])))
 
     captures = with_clashing_columns(read_arc(spark, str(source)).withColumnRenamed("position", "at"), "content")

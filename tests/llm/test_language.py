@@ -68,3 +68,4 @@ def test_an_empty_table_teaches_no_language(spark, model):
     ignorant = train_language_model(documents(spark, []))
     assert by_key(identify_languages(documents(spark, [(1, "kalo")]), ignorant), "doc_id", "lang_pred") == {1: "und"}
     assert identify_languages(documents(spark, []), model).isEmpty()
+    assert by_key(keep_identified(documents(spark, [(1, "kalo"), (2, "42")]), ignorant, 0.5), "doc_id").keys() == {1}

@@ -34,7 +34,7 @@ def test_each_stage_takes_effect_and_clean_documents_pass_untouched(spark):
     assert all(each.dtypes == docs.dtypes for each in filtered)
 
     texts = [by_key(each, "doc_id", "text") for each in filtered]
-    assert [sorted(each.keys() - clean.keys()) for each in texts] == [[11, 12, 13, 14], [12, 13, 14], [12, 14], [12, 14]]
+    assert [sorted(each.keys() & flawed) for each in texts] == [[11, 12, 13, 14], [12, 13, 14], [12, 14], [12, 14]]
     assert texts[-1] == clean | {12: prose(12, 50), 14: flawed[14].replace(TOKEN, "[REDACTED]")}
     assert_packed(packed.collect(), texts[-1].items(), 2048)
 

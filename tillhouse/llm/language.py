@@ -25,11 +25,12 @@ UNDETERMINED = "und"
 # A model takes 512 KiB per language, so one of this many can still be broadcast.
 MAX_LANGUAGES = 256
 
+_LETTER = r"\p{L}"
 _ORDERS = (2, 4)
 _BUCKET_BITS = 17
 _BACKGROUND_SHARE = 0.01
 _SPAN_BYTES = 32
-_EM_ROUNDS = 50
+_EM_ITERATIONS = 50
 _EM_TOLERANCE = 1e-3
 _RESULT = "lang_pred string, score double, languages array<struct<lang: string, share: double>>"
 
@@ -89,7 +90,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 1
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float) -> DataFrame:
-    """The rows of ``docs`` that have a language with at least ``min_score``; a null ``lang`` becomes it."""
+    """The rows of ``docs`` that have a language with at least ``min_score``; a null ``lang`` becomes it.
+
+    A model without languages has no grounds to reject any text that has a letter.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(_LETTER))
     judged = identify_languages(docs.select(F.struct("*").alias("row"), "text"), model)
     accepted = judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
     labelled = F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))
@@ -116,7 +122,7 @@ def _grams(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
 
 
 def _identified(texts: pa.Array, model: LanguageModel, penalty: float) -> pa.StructArray:
-    has_letter = pc.match_substring_regex(texts, r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False)
+    has_letter = pc.match_substring_regex(texts, _LETTER).fill_null(False).to_numpy(zero_copy_only=False)
     shares, scores = np.zeros((len(texts), len(model.languages) + 1)), np.zeros(len(texts))
     if model.languages and has_letter.any():
         spans = _Spans.of(texts.filter(pa.array(has_letter)), model)
@@ -166,7 +172,7 @@ def _estimated_shares(spans: _Spans, allowed: np.ndarray) -> np.ndarray:
     """Expectation-maximisation over the ``allowed`` languages of each text, until that text's shares settle."""
     shares = allowed / allowed.sum(0)
     unsettled = np.arange(len(spans.counts))
-    for _ in range(_EM_ROUNDS):
+    for _ in range(_EM_ITERATIONS):
         joint = spans.joint(shares[:, unsettled])
         updated = spans.per_text(joint / joint.sum(0)) / spans.counts
         moving = np.abs(updated - shares[:, unsettled]).max(0) > _EM_TOLERANCE

@@ -13,13 +13,14 @@ state remembers the last piece, and an arc weighs infinity after one that it can
 
 from __future__ import annotations
 
+from functools import cache
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from tillhouse.llm.common.arrays import buckets_of, offsets_of, ranges, run_bounds
+from tillhouse.llm.common.arrays import buckets_of, offsets_of, run_bounds
 
 Piece = ModelProto.SentencePiece
 
@@ -28,6 +29,7 @@ _FALLBACK = -1
 # SentencePiece scores an unknown character this far below its worst piece.
 _UNKNOWN_PENALTY = 10.0
 _REMEMBERED_PAIR_BITS = 21
+_FEW_ARCS = 16
 
 
 class _Arcs(NamedTuple):
@@ -112,7 +114,15 @@ class PieceTransducer:
 
         distances, best_arcs = np.r_[0.0, np.full(size, np.inf)], np.zeros(size + 1, np.int64)
         last_pieces = np.full(size + 1, _FALLBACK)
+        weight = cache(lambda previous, piece: self._arc_weights(np.array([previous]), np.array([piece]))[0])
         for first, last in pairwise(run_bounds(depths[order]).tolist()):
+            if last - first <= _FEW_ARCS:
+                # Deep in one long stretch, such as a ruled line, arrays cost more than they save.
+                for arc in range(first, last):
+                    total = distances[sources[arc]] + weight(last_pieces[sources[arc]], pieces[arc])
+                    if total <= distances[end := ends[arc]]:
+                        distances[end], best_arcs[end], last_pieces[end] = total, arc, pieces[arc]
+                continue
             source, end, piece = sources[first:last], ends[first:last], pieces[first:last]
             totals = distances[source] + self._arc_weights(last_pieces[source], piece)
             np.minimum.at(distances, end, totals)
