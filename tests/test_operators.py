@@ -53,6 +53,13 @@ def test_salted_lookup_shares_hot_keys_among_tasks(spark, skewed, labels):
     assert max(Counter(map(tuple, placed)).values()) <= 1001
 
 
+def test_a_stored_table_is_searched_for_hot_keys_only_once(spark, skewed, labels, warehouse, monkeypatch):
+    with settings(spark, NO_BROADCASTS):
+        lookup(warehouse.replace("skewed", skewed), labels, ["key"])
+        monkeypatch.delattr("tillhouse.operators.lookup.heavy_values")
+        assert "_salt" in plan_of(lookup(warehouse.read("skewed"), labels, ["key"]))
+
+
 def test_a_misleading_skew_hint_changes_no_result(spark, skewed, labels):
     with settings(spark, NO_BROADCASTS):
         joined = lookup(skewed, labels, ["key"], skewed_like=labels.where("key IN (4, 5)"))

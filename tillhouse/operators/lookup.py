@@ -25,6 +25,10 @@ _CAUTIOUS_LIMIT = 1 << 20
 # A stream cannot be searched for hot keys in advance, so each of its keys is spread this many ways.
 _STREAM_SPREAD = 16
 
+# The hot keys of the latest plans. They affect only the balance of a join, so a stale list does no harm.
+_REMEMBERED_PLANS = 256
+_hot_by_plan: dict[tuple[int, float], list[int]] = {}
+
 
 def lookup(
     rows: DataFrame,
@@ -68,8 +72,7 @@ def prepare_lookup(
     share = max(0.5 / partitions, SMALLEST_SHARE)
     key_hash = F.xxhash64(*keys)
     hashes = (rows if skewed_like is None else skewed_like).select(key_hash.alias("key"))
-    hot_hashes = [row.value for row in heavy_values(hashes, ["key"], share).collect()]
-    if not hot_hashes:
+    if not (hot_hashes := _hot_values(hashes, share)):
         return lambda table: rows.join(table, list(keys), how)
     return lambda table: _salted_join(rows, table, keys, how, key_hash.isin(hot_hashes), seed, 4 * partitions)
 
@@ -89,6 +92,16 @@ def fits_broadcast(table: DataFrame) -> bool:
     return limit > 0 and table.agg(sum_or_zero(row_bytes)).first()[0] <= limit
 
 
+def _hot_values(hashes: DataFrame, share: float) -> list[int]:
+    """Each version of a stored table has a plan of its own, and so is searched only once."""
+    plan = hashes.semanticHash(), share
+    if (hot := _hot_by_plan.get(plan)) is None:
+        if len(_hot_by_plan) >= _REMEMBERED_PLANS:
+            _hot_by_plan.clear()
+        hot = _hot_by_plan[plan] = [row.value for row in heavy_values(hashes, ["key"], share).collect()]
+    return hot
+
+
 def _bytes_of(field: T.StructField) -> Column:
     if isinstance(field.dataType, (T.StringType, T.BinaryType)):
         return F.zeroifnull(F.octet_length(field.name)) + 16
