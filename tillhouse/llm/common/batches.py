@@ -7,6 +7,8 @@ bad bytes become U+FFFD on their way to a task.
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -24,8 +26,13 @@ type Batches = Iterator[pa.RecordBatch]
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a ``function`` that needs this library."""
     ship_library(rows.sparkSession)
+
+    def apply(batches: Batches) -> Batches:
+        yield from function(batches)
+        release_memory()
+
     valid = {name: F.make_valid_utf8(name) for name, kind in rows.dtypes if kind == "string"}
-    return rows.withColumns(valid).mapInArrow(function, schema)
+    return rows.withColumns(valid).mapInArrow(apply, schema)
 
 
 def text_function(
@@ -38,12 +45,21 @@ def text_function(
         for arguments in batches:
             for rows in slices(text_bytes(arguments.field(0))[1], limit):
                 yield function(*arguments[rows].flatten())
+            del arguments
+            release_memory()
 
     # The mark keeps Spark from running the function a second time for a filter on its result.
     applied = F.arrow_udf(apply, result_type).asNondeterministic()
     return lambda *strings: applied(F.struct(*map(F.make_valid_utf8, strings)))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark keeps idle workers, and each would hold on to its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def chunks(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = CHUNK_BYTES) -> Batches:
     """``batches`` cut so that each holds one row or at most ``limit`` bytes in ``column``."""
     for batch in batches:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.common.arrays import buckets_of, mixed, offsets_of, owners_of, ranges
-from tillhouse.llm.common.batches import Batches, binary_array, chunks, map_batches, text_bytes
+from tillhouse.llm.common.batches import Batches, binary_array, chunks, map_batches, release_memory, text_bytes
 from tillhouse.llm.common.counts import Tallies, corpus_counts
 from tillhouse.llm.tokens.bm25 import TERM_BITS, Bm25Index, CorpusStatistics, postings_of, terms_of
 from tillhouse.llm.tokens.files import read_vocabulary
@@ -62,7 +62,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, settings: PackingSettin
     shared = spark.sparkContext.broadcast(corpus)
 
     def pack(shard: pa.Table) -> pa.Table:
-        return packer.pack(shard, shared.value)
+        pieces = packer.pack(shard, shared.value)
+        release_memory()
+        return pieces
 
     return _with_shards(passages, topic_tokens, settings.shard_tokens).groupBy("shard").applyInArrow(pack, _PIECES)
 
