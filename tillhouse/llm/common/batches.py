@@ -19,13 +19,15 @@ from pyspark.sql import functions as F
 from tillhouse.sources.shipping import ship_library
 
 CHUNK_BYTES = 1 << 19
+BATCH_BYTES = 4_000_000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 type Batches = Iterator[pa.RecordBatch]
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a ``function`` that needs this library."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
 
     def apply(batches: Batches) -> Batches:
         yield from function(batches)
@@ -39,7 +41,7 @@ def text_function(
     spark: SparkSession, function: Callable[..., pa.Array], result_type: str, limit: int = CHUNK_BYTES
 ) -> Callable[..., Column]:
     """A column function that applies ``function`` to chunks of texts, and of any strings that go with them."""
-    ship_library(spark)
+    _prepare(spark)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for arguments in batches:
@@ -98,3 +100,14 @@ def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray, nulls: pa.Arr
 def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """One struct for each position of ``fields``."""
     return pa.record_batch(fields).to_struct_array()
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Ship the library, and ask for small batches unless the session has chosen a size.
+
+    Spark's default is meant for narrow rows. Of documents it makes batches of 64 MB, which each task
+    holds several times over outside the heap.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
