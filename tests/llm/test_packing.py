@@ -59,24 +59,25 @@ def test_encoding_by_word_gives_the_ids_of_the_library(name, texts):
 
 
 def test_scores_follow_the_bm25_formula():
-    passages = [[1, 2, 2, 3], [2, 3, 3, 3, 4, 4], [4, 5], [1]]
+    passages = [[1, 2, 2, 3], [2, 3, 3, 3, 4, 4], [4, 5], [1], *[[3, 6]] * 60]
     lengths = np.array([len(each) for each in passages])
     postings = postings_of(np.concatenate(passages).astype(np.uint16), offsets_of(lengths), np.ones(9, bool))
-    corpus = CorpusStatistics.of(np.bincount(postings.term, minlength=1 << TERM_BITS), 4, lengths.sum())
+    corpus = CorpusStatistics.of(np.bincount(postings.term, minlength=1 << TERM_BITS), 64, lengths.sum())
 
     def weight(word: int, passage: list[int]) -> float:
         holders, uses = sum(word in each for each in passages), passage.count(word)
-        rarity = math.log(1 + (4 - holders + 0.5) / (holders + 0.5))
+        rarity = math.log(1 + (64 - holders + 0.5) / (holders + 0.5))
         return rarity * uses * 2.2 / (uses + 1.2 * (0.25 + 0.75 * len(passage) / lengths.mean()))
 
     expected = [sum(weight(word, passage) for word in {1, 2, 3}) for passage in passages]
-    assert Bm25Index(postings, lengths, corpus, 64).scores(0) == pytest.approx(expected)
+    assert Bm25Index(postings, lengths, corpus).scores(0) == pytest.approx(expected)
 
 
-def test_the_corpus_is_packed_with_only_its_last_window_padded(spark, corpus, corpus_texts):
+def test_the_corpus_is_packed_with_only_the_last_window_of_a_shard_padded(spark, corpus, corpus_texts):
     pieces = jobs.packing_plan(jobs.read_table(spark, corpus, "documents")).collect()
     filled = assert_packed(pieces, corpus_texts.items(), 2048)
-    assert sum(size < 2048 for size in filled.values()) <= 1
+    assert all(size == 2048 or sequence_id + 1 not in filled for sequence_id, size in filled.items())
+    assert sum(filled.values()) > 0.995 * 2048 * len(filled)
     assert all(piece.ids_crc32 == zlib.crc32(piece.ids) for piece in pieces)
     assert sorted(jobs.retrieval_packing(spark, corpus).collect()) == sorted(piece[:-1] for piece in pieces)
 
@@ -98,6 +99,13 @@ def test_masses_of_one_row_are_spread_over_even_shards(spark):
     assert max(windows_by_shard.values()) * 64 < 1.5 * small.shard_tokens
 
 
+def test_masses_of_empty_documents_do_not_share_one_index(spark):
+    docs = spark.range(60_000).selectExpr("id AS doc_id", "string(NULL) AS text")
+    shards = pack_documents(docs, tokenizer_path(jobs.PACKING_TOKENIZER)).selectExpr("sequence_id >> 32 AS shard")
+    sizes = [row["count"] for row in shards.groupBy("shard").count().collect()]
+    assert sum(sizes) == 60_000 and max(sizes) < 10_000
+
+
 def test_odd_rows_clashing_columns_and_an_empty_table(spark):
     path = tokenizer_path(jobs.PACKING_TOKENIZER)
     docs = with_clashing_columns(documents(spark, odd_rows()), "ids")

@@ -14,6 +14,7 @@ TERM_BITS = 18
 # The customary constants for the saturation of term frequency and the effect of length.
 _K1, _B = 1.2, 0.75
 _IDS_AT_ONCE = 1 << 17
+_COMMON_SHARE = 1 / 16
 
 
 class Postings(NamedTuple):
@@ -65,31 +66,33 @@ def postings_of(ids: np.ndarray, offsets: np.ndarray, ends_word: np.ndarray) ->
 
 
 class Bm25Index:
-    """Scores the passages of one shard against any one of them.
+    """Scores the passages of one shard against all the words of any one of them.
 
-    A passage asks with its ``query_terms`` weightiest words among those that another passage has too.
+    The posting lists of common words are held as full rows, which are faster to add up.
     """
 
-    def __init__(self, postings: Postings, lengths: np.ndarray, corpus: CorpusStatistics, query_terms: int):
-        self._size, self._query_terms = len(lengths), query_terms
+    def __init__(self, postings: Postings, lengths: np.ndarray, corpus: CorpusStatistics):
         holders = np.bincount(postings.term)
         shared = holders[postings.term] > 1
         passages, self._terms, frequencies = (column[shared] for column in postings)
         saturation = (_K1 * (1 - _B + _B * lengths / corpus.mean_length))[passages]
-        self._weights = corpus.inverse_frequencies[self._terms] * (_K1 + 1) * frequencies / (frequencies + saturation)
-        self._passage_starts = np.searchsorted(passages, np.arange(self._size + 1))
-
-        by_term = np.sort(self._terms << 32 | np.arange(len(passages))) & 0xFFFFFFFF
-        self._listed_passages, self._listed_weights = passages[by_term], self._weights[by_term]
-        self._list_sizes = np.where(holders > 1, holders, 0)
+        weights = corpus.inverse_frequencies[self._terms] * (_K1 + 1) * frequencies / (frequencies + saturation)
+        self._passage_starts = np.searchsorted(passages, np.arange(len(lengths) + 1))
+
+        self._is_common = holders > max(1, len(lengths) * _COMMON_SHARE)
+        self._row_of, in_rows = np.cumsum(self._is_common) - 1, self._is_common[self._terms]
+        self._rows = np.zeros((np.count_nonzero(self._is_common), len(lengths)), np.float32)
+        self._rows[self._row_of[self._terms[in_rows]], passages[in_rows]] = weights[in_rows]
+
+        listed = np.flatnonzero(~in_rows)
+        by_term = np.sort(self._terms[listed] << 32 | listed) & 0xFFFFFFFF
+        self._listed_passages, self._listed_weights = passages[by_term], weights[by_term]
+        self._list_sizes = np.where((holders > 1) & ~self._is_common, holders, 0)
         self._list_starts = offsets_of(self._list_sizes)
 
     def scores(self, seed: int) -> np.ndarray:
-        """The BM25 score of every passage for the words of passage ``seed``."""
-        own = slice(self._passage_starts[seed], self._passage_starts[seed + 1])
-        terms = self._terms[own]
-        if len(terms) > self._query_terms:
-            terms = terms[np.argpartition(self._weights[own], -self._query_terms)[-self._query_terms :]]
+        """The BM25 score of every passage for the words that passage ``seed`` shares with any other."""
+        terms = self._terms[self._passage_starts[seed] : self._passage_starts[seed + 1]]
+        common = self._rows[self._row_of[terms[self._is_common[terms]]]].sum(0)
         entries = ranges(self._list_starts[terms], self._list_sizes[terms])
-        scores = np.bincount(self._listed_passages[entries], self._listed_weights[entries], self._size)
-        return scores.astype(np.float64, copy=False)
+        return common + np.bincount(self._listed_passages[entries], self._listed_weights[entries], len(common))

@@ -26,6 +26,8 @@ from tillhouse.llm.tokens.word_tokenizer import WordTokenizer, tokenizer_of
 from tillhouse.sources.scratch import materialize
 
 _TOPIC_BITS = 14
+# However short they are, no more passages than about this share a shard.
+_SHARD_PASSAGES = 1 << 13
 _TEXT_BYTES_AT_ONCE = 1 << 22
 _PASSAGES = "doc_id long, copy long, start long, doc_tokens long, topic long, ids binary"
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -33,12 +35,11 @@ _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id lo
 
 @dataclass(frozen=True)
 class PackingSettings:
-    """The sequence length, the id that ends a document, the size of a shard and the length of a query."""
+    """The sequence length, the id that ends a document, and the size of a shard."""
 
     window: int = 2048
     end_id: int = 1
-    shard_tokens: int = 1 << 21
-    query_terms: int = 64
+    shard_tokens: int = 1 << 20
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, settings: PackingSettings = PackingSettings()) -> DataFrame:
@@ -52,8 +53,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, settings: PackingSettin
     null ``doc_id``. Equal scores go to the smaller ``doc_id``. Other columns are ignored, and an empty
     table gives an empty result.
     """
-    if min(settings.window, settings.shard_tokens, settings.query_terms) < 1 or settings.end_id < 0:
-        raise ValueError("window, shard_tokens and query_terms must be positive, and end_id not negative")
+    if min(settings.window, settings.shard_tokens) < 1 or settings.end_id < 0:
+        raise ValueError("window and shard_tokens must be positive, and end_id not negative")
     spark = docs.sparkSession
     vocabulary = spark.sparkContext.broadcast(read_vocabulary(spark, tokenizer_path))
     packer = _Packer(settings, WordTokenizer(vocabulary.value).ends_word)
@@ -115,25 +116,26 @@ class _Packer:
         return map_batches(rows, tokenised, _PASSAGES)
 
     def statistics(self, passages: DataFrame) -> tuple[CorpusStatistics, np.ndarray]:
-        """The statistics of all ``passages``, and the tokens of each topic."""
-        first_topic, passage_count = 1 << TERM_BITS, (1 << TERM_BITS) + (1 << _TOPIC_BITS)
+        """The statistics of all ``passages``, and the room in tokens that each topic takes in shards."""
+        first_topic, first_total = 1 << TERM_BITS, (1 << TERM_BITS) + (1 << _TOPIC_BITS)
+        least_room = self.settings.shard_tokens // _SHARD_PASSAGES
 
         def tallies(batches: Batches) -> Tallies:
             for chunk in chunks(batches, "ids"):
                 ids, offsets = self._ids_of(chunk["ids"])
                 yield postings_of(ids, offsets, self.ends_word).term, 1
-                yield first_topic + chunk["topic"].to_numpy(), np.diff(offsets)
-                yield passage_count, len(chunk)
+                yield first_topic + chunk["topic"].to_numpy(), np.maximum(np.diff(offsets), least_room)
+                yield first_total + np.arange(2), np.array([len(chunk), len(ids)])
 
-        counts = corpus_counts(passages.select("topic", "ids"), tallies, passage_count + 1)
-        by_term, by_topic, (total,) = np.split(counts, [first_topic, passage_count])
-        return CorpusStatistics.of(by_term, total, by_topic.sum()), by_topic
+        counts = corpus_counts(passages.select("topic", "ids"), tallies, first_total + 2)
+        by_term, by_topic, totals = np.split(counts, [first_topic, first_total])
+        return CorpusStatistics.of(by_term, *totals), by_topic
 
     def pack(self, shard: pa.Table, corpus: CorpusStatistics) -> pa.Table:
         shard = shard.sort_by([(name, "ascending") for name in ("doc_id", "copy", "start")])
         ids, offsets = self._ids_of(shard["ids"].combine_chunks())
         lengths = np.diff(offsets)
-        index = Bm25Index(postings_of(ids, offsets, self.ends_word), lengths, corpus, self.settings.query_terms)
+        index = Bm25Index(postings_of(ids, offsets, self.ends_word), lengths, corpus)
         passages, starts, sizes = np.array(list(fill_windows(index, lengths.tolist(), self.settings.window))).T
         places = offsets_of(sizes)
         spans = zip(offsets[passages] + starts, sizes, strict=True)
