@@ -14,7 +14,7 @@ from tillhouse.dashboard.selection import EVERYTHING, FILTERS, NO_FILTER
 from tillhouse.functions import measures as M
 from tillhouse.functions.numbers import rounded_ratio, sum_or_zero
 from tillhouse.models.star import Star
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import concurrently, union_all
 from tillhouse.operators.lookup import lookup, prepare_lookup
 from tillhouse.operators.running import row_numbers
 from tillhouse.sources.scratch import materialize
@@ -33,8 +33,11 @@ def kpis_by_selection(star: Star, selections: DataFrame) -> DataFrame:
     which count the order.
     """
     requests = selections.select("filter_id", _selection().alias("selection"))
-    numbered = materialize(row_numbers(requests.select("selection").distinct(), ["selection"], "number"), "selections")
-    dated = materialize(EVERYTHING.lines(star, *FILTERS).select("order_date", *FILTERS, *_FIGURE_COLUMNS), "lines")
+    plans = {
+        "selections": lambda: row_numbers(requests.select("selection").distinct(), ["selection"], "number"),
+        "lines": lambda: EVERYTHING.lines(star, *FILTERS).select("order_date", *FILTERS, *_FIGURE_COLUMNS),
+    }
+    numbered, dated = concurrently(selections.sparkSession, lambda name: materialize(plans[name](), name), plans)
     lines = with_masks(dated, numbered.select("selection.*", "number"))
     sums = lines.groupBy("block", "mask").agg(*_additive_figures())
     distinct = (
@@ -108,8 +111,9 @@ def _masks_by_day(selections: DataFrame, days: DataFrame) -> DataFrame:
     """
     start, end = F.col("start_date"), F.col("end_date")
     by_year = days.groupBy(F.year("order_date").alias("year")).agg(F.collect_list("order_date").alias("days"))
-    by_year = materialize(by_year, "years")
-    years = F.lit([row.year for row in by_year.select("year").collect()]).cast("array<int>")
+    calendar = by_year.toArrow()
+    by_year = days.sparkSession.createDataFrame(calendar, by_year.schema)
+    years = F.lit(calendar["year"].to_pylist()).cast("array<int>")
     spanned = F.filter(years, lambda year: year.between(F.year(start), F.year(end)))
     left_open = (F.bit_or(F.when(F.isnull(name), F.col("mask")).otherwise(0)).alias(f"any_{name}") for name in FILTERS)
     masks = (
