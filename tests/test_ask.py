@@ -162,6 +162,9 @@ def test_ranges_negations_averages_and_changes_are_honoured_or_the_drafter_absta
         "Revenue without Kitchen and Garden in Northreach": [["90.00"]],
         "Revenue from 2021 to 2024": [["160.00"]],
         "Revenue 2022-2023": [["60.00"]],
+        "Revenue 2021 through 2023": [["70.00"]],
+        "How did revenue develop through 2022?": [["2022-01-01", "40.00"]],
+        "Which countries belong to Westhollow?": [["Elm"]],
         "Revenue in 2021 and 2024": [["100.00"]],
         "Revenue before 2023": [["50.00"]],
         "Revenue since February 2022": [["110.00"]],
@@ -180,6 +183,7 @@ def test_ranges_negations_averages_and_changes_are_honoured_or_the_drafter_absta
     }
     unclear = ["Median revenue", "Revenue before Kitchen", "Revenue except", "Highest revenue", "Revenue of 7"]
     unclear += ["Revenue not from 2021 to 2023", "Which market grew the most?", "Which day had the biggest loss?"]
+    unclear += ["Revenue from January to March", "Revenue January through March", "Revenue from May to June 2022"]
     folder = shop(bronze_sales=lines, bronze_product=products, bronze_region=places)
     derived_star(spark, folder).store(warehouse, ["fct_sales", "dim_date", "dim_product", "dim_region"])
     questions = local_frame(spark, zip([*expected, *unclear]), "question string")

@@ -9,7 +9,9 @@ from typing import NamedTuple
 
 from tillhouse.ask.vocabulary import MONTHS
 
-_TO = "link:to bound:<="
+_TO = "link:to link:through bound:<="
+# The terms that may go unused.
+_IDLE = "link:gap link:and link:to hint:each hint:per"
 
 
 class Term(NamedTuple):
@@ -63,6 +65,10 @@ class Reading:
         while run := self.take("link:between", "period", "link", "period") or self.take("period", _TO, "period"):
             days = sorted(day for term in run if term.role == "period" for day in term.sql.split(" AND "))
             conditions.append(f"date_day BETWEEN {days[0]} AND {days[-1]}")
+        if run := self.take("link:to link:between", "period value"):
+            raise UnclearError(f"It is unclear what range ends or begins with {run[1].phrase}.")
+        if run := self.take("link:through", "period", leaving=1):
+            self.assumptions.append(f"Through {run[1].phrase} is read as during it, not as up to it.")
         while run := self.take("bound", "period"):
             first, last = run[1].sql.split(" AND ")
             conditions.append(f"date_day {run[0].sql} {first if run[0].sql in ('<', '>=') else last}")
@@ -77,7 +83,7 @@ class Reading:
 
     def finish(self) -> None:
         """Refuse a reading that has left a meaningful term aside."""
-        if unused := [term.phrase for term in self._terms if not term.fits("link hint:each hint:per")]:
+        if unused := [term.phrase for term in self._terms if not term.fits(_IDLE)]:
             raise UnclearError(f"It is unclear how these words bear on the rest: {', '.join(unused)}.")
 
     def _list_from(self, first: Term) -> list[Term]:

@@ -84,7 +84,7 @@ COMPARISONS = {
     ">=": ">=, at least, no less than",
     "<=": "<=, at most, no more than",
 }
-BOUNDS = {"<": "before, prior to", "<=": "until, through, up to", ">": "after", ">=": "since, starting"}
+BOUNDS = {"<": "before, prior to", "<=": "until, up to", ">": "after", ">=": "since, starting"}
 
 # Kind of change: (the sign it has, phrases).
 CHANGES = {
@@ -103,7 +103,7 @@ HINTS = {
     "unsold": "unsold, never sold, not sold, nothing sold, no sales, without sales",
 }
 NEGATIONS = "not, except, excluding, without, outside, other than, apart from, but not"
-LINKS = {"and": "and, or", "to": "to, -", "between": "between"}
+LINKS = {"and": "and, or", "to": "to, -", "through": "through", "between": "between"}
 
 MONTHS = "january february march april may june july august september october november december".split()
 NUMBER = r"-?\d+(?:,\d{3})*(?:\.\d+)?%?"
@@ -187,6 +187,6 @@ def _fixed_words() -> list[tuple]:
         (NEGATIONS, "negation", "not", None, None),
         *((phrases, "hint", name, None, None) for name, phrases in HINTS.items()),
         *((word, "command", word, None, None) for word in COMMANDS),
-        *((word, "filler", word, None, None) for word in FILLERS),
+        *((word, "filler", word, None, None) for word in (*FILLERS, "belong to")),
     ]
     return [(phrase, *meaning) for phrases, *meaning in entries for phrase in phrases.split(", ")]
