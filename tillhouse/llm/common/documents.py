@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookup import lookup
+from tillhouse.llm.common.screening import screened_lookup
 
 DOCUMENT_KEY = ("doc_order", "doc_hash")
 _LAST_ID = (1 << 63) - 1
@@ -27,7 +27,7 @@ def with_decisions(docs: DataFrame, decisions: DataFrame) -> DataFrame:
 
     Inside the struct, no column of the caller can clash with one of the operator.
     """
-    return lookup(docs.select(F.struct("*").alias("row"), *document_key()), decisions, DOCUMENT_KEY)
+    return screened_lookup(docs.select(F.struct("*").alias("row"), *document_key()), decisions, DOCUMENT_KEY)
 
 
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:

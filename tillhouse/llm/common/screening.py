@@ -1,0 +1,70 @@
+"""Joins in which wide rows, such as documents, meet a large table that holds only some of their keys.
+
+A Bloom filter of the table's keys tells most rows where they lie that they have no partner, so their text
+never enters the shuffle. The filter only saves work: all rows that pass it still go through an exact join.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+from typing import Literal
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.llm.common.batches import list_array
+from tillhouse.operators.lookup import fits_broadcast, lookup
+
+# The largest filter, in 64-bit words: 32 MiB. It stops 97% of the strangers to 30 million keys.
+FILTER_WORDS = 1 << 22
+
+_BITS_PER_KEY = 4
+_USUAL_KEYS_PER_WORD = 4
+# A filter fuller than this passes over half of all strangers, and does not repay another scan.
+_MOST_KEYS_PER_WORD = 32
+
+
+def screened_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: Literal["left", "semi"] = "left",
+    filter_words: int = FILTER_WORDS,
+) -> DataFrame:
+    """The result of ``lookup``, for ``keys`` that have the same types on both sides.
+
+    If ``table`` is too large to broadcast, a left join reads ``rows`` twice: once for those that may have
+    a partner, and once for the others.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    key_count = table.count()
+    if key_count > filter_words * _MOST_KEYS_PER_WORD:
+        return lookup(rows, table, keys, how)
+    passes = bloom_filter(table, keys, min(filter_words, key_count // _USUAL_KEYS_PER_WORD + 1))
+    joined = lookup(rows.where(passes), table, keys, how)
+    return joined.unionByName(rows.where(~passes), allowMissingColumns=True) if how == "left" else joined
+
+
+def bloom_filter(table: DataFrame, keys: Sequence[str], words: int) -> Column:
+    """A condition, never null, that holds for all ``keys`` in ``table`` and for few others.
+
+    All the bits of a key lie in one of the ``words``, so a test reads memory once and stays in generated code.
+    """
+    key_hash = F.xxhash64(*keys)
+    word = (F.shiftrightunsigned(key_hash, 6 * _BITS_PER_KEY) % words).cast("int")
+    places = (F.shiftrightunsigned(key_hash, 6 * bit).bitwiseAND(63).cast("int") for bit in range(_BITS_PER_KEY))
+    mask = reduce(
+        lambda bits, bit: bits.bitwiseOR(bit),
+        (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places),
+    )
+
+    filled = table.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits")).toArrow()
+    bits = np.zeros(words, np.int64)
+    bits[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+    # As a subquery the filter travels with the tasks; as a literal it would be spelled out in every plan.
+    shared = table.sparkSession.createDataFrame(pa.table({"bits": list_array(bits, np.array([0, words]))})).scalar()
+    return F.get(shared, word).bitwiseAND(mask).eqNullSafe(mask)

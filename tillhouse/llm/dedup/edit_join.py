@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.common.arrays import SpanHasher, mixed, offsets_of, run_bounds
 from tillhouse.llm.common.batches import CHUNK_BYTES, Batches, binary_array, chunks, map_batches, slices, text_bytes
+from tillhouse.llm.common.screening import screened_lookup
 from tillhouse.llm.dedup.edit_distance import within_edits
 from tillhouse.llm.dedup.linking import SLICE_WEIGHT, spanning_links
 from tillhouse.operators.frames import shuffle_partitions
-from tillhouse.operators.lookup import lookup
 from tillhouse.sources.scratch import materialize
 
 # The lowest bit of ``segment`` tells an index entry from a probe. ``handle`` is a hash of the line.
@@ -64,7 +64,8 @@ def similar_line_links(
     """
     lines = lines.select("line_id", "line", F.xxhash64("line").bitwiseOR(1).alias("handle"))
     met = materialize(_meetings(lines, line_count, threshold), "meetings")
-    texts = materialize(lookup(lines, met.select("handle").distinct(), ["handle"], "semi").distinct(), "lines")
+    wanted = materialize(met.select("handle").distinct(), "wanted")
+    texts = materialize(screened_lookup(lines, wanted, ["handle"], "semi").distinct(), "lines")
     entries = met.join(texts, "handle").select("key", F.col("line_id").alias("node"), "indexed", "line")
     return spanning_links(entries, partial(_verifier, threshold), 1 + F.octet_length("line") / 2048, slice_weight)
 
