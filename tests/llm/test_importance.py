@@ -11,23 +11,38 @@ import pytest
 from tests.llm.support import documents, odd_rows, with_clashing_columns
 from tests.support import by_key
 from tillhouse.llm import jobs
-from tillhouse.llm.importance import BUCKET_BITS, fit_log_ratios, hashed_features, importance_resample
+from tillhouse.llm.importance import (
+    BUCKETS,
+    PASSAGE_FEATURES,
+    backed_off_log_ratios,
+    fit_log_ratios,
+    hashed_features,
+    importance_resample,
+)
 
 
 def test_a_weight_is_the_ratio_of_the_two_models(spark):
-    raw = documents(spark, [(1, "good text"), (2, "bad!!"), (3, "good")])
+    raw = documents(spark, [(1, "good text"), (2, "bad!!"), (3, "good")] * 70)
     ratios = fit_log_ratios(raw.where("doc_id = 1"), raw)
 
-    def term(in_target: int, in_raw: int) -> float:
-        return math.log(0.99 * (in_target / 3) / (in_raw / 7) + 0.01)
+    # The target has 3/7 of all features, so it is expected to hold 30 of each 70 raw occurrences.
+    good, only_in_target, never_in_target = math.log(70.5 / 60.5), math.log(70.5 / 30.5), math.log(0.5 / 30.5)
+    sums = {1: good + 2 * only_in_target, 2: 3 * never_in_target, 3: good}
+    for passage, expected in ((None, sums), (6, {1: 2 * sums[1], 2: 2 * sums[2], 3: 6 * sums[3]})):
+        weighed = importance_resample(raw.distinct(), ratios, 1, passage_features=passage)
+        assert by_key(weighed, "doc_id", "log_weight") == pytest.approx(expected)
 
-    expected = {1: term(1, 2) + 2 * term(1, 1), 2: 3 * term(0, 1), 3: term(1, 2)}
-    assert by_key(importance_resample(raw, ratios, 1), "doc_id", "log_weight") == pytest.approx(expected)
+
+def test_only_large_and_certain_differences_get_a_ratio_of_their_own():
+    target, raw = np.array([5500, 4500, 0, 0]), np.array([9950, 9950, 2, 98])
+    slight, slight_too, rare, telling = ratios = np.exp(backed_off_log_ratios(target, raw))
+    assert slight == slight_too == rare > 1 and telling == pytest.approx(0.5 / 49.5)
+    assert ratios @ raw / raw.sum() == pytest.approx(1, abs=1e-3)
 
 
 def test_documents_are_drawn_in_proportion_to_their_weights_whatever_the_partitioning(spark):
-    ratios = np.zeros(1 << BUCKET_BITS)
-    ratios[hashed_features(pa.array(["heavy"]), BUCKET_BITS)[0]] = math.log(3)
+    ratios = np.zeros(BUCKETS)
+    ratios[hashed_features(pa.array(["heavy"]))[0]] = math.log(3) / PASSAGE_FEATURES
     docs = documents(spark, [(doc_id, "heavy" if doc_id % 2 else "light") for doc_id in range(40_000)])
 
     def drawn(rows, seed):
@@ -44,8 +59,9 @@ def test_held_out_labels_are_matched(spark, samples, tmp_path):
     (tmp_path / "documents.parquet").symlink_to(samples / "sf0.1/documents.parquet")
     selected = by_key(jobs.quality_resampling(spark, str(tmp_path)), "doc_id", "selected")
     held_out = labels.where("doc_id % 2 = 1").collect()
-    assert np.mean([selected[row.doc_id] for row in held_out if row.quality]) > 0.95
-    assert np.mean([selected[row.doc_id] for row in held_out if not row.quality]) < 0.25
+    assert np.mean([selected[row.doc_id] for row in held_out if row.quality and not row.toxic]) > 0.95
+    assert np.mean([selected[row.doc_id] for row in held_out if row.quality and row.toxic]) < 0.25
+    assert np.mean([selected[row.doc_id] for row in held_out if not row.quality]) < 0.05
 
 
 def test_odd_rows_and_clashing_columns(spark):

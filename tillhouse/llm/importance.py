@@ -1,9 +1,9 @@
 """Choosing documents that resemble a target set, by importance resampling (Xie et al., 2023).
 
 The target texts and the raw corpus each get a generative model: a distribution over hashed unigrams
-and bigrams. A document's importance weight is the ratio of its probabilities under the two. Adding
-Gumbel noise to the log weights and taking the top k samples k documents without replacement, in
-proportion to their weights.
+and bigrams. A document's importance weight is the ratio of its probabilities under the two, scaled to
+a passage of standard length. Adding Gumbel noise to the log weights and taking the top k samples k
+documents without replacement, in proportion to their weights.
 """
 
 from __future__ import annotations
@@ -19,9 +19,17 @@ from tillhouse.llm.common.counts import Tallies, corpus_counts
 from tillhouse.operators.running import running_totals
 from tillhouse.sources.scratch import materialize
 
-BUCKET_BITS = 16
-# The share of the raw distribution in the target model. It bounds the loss from one unseen feature.
-_SMOOTHING = 0.01
+# Unigrams have buckets of their own, where the far more numerous bigrams cannot drown a telling word.
+_UNIGRAM_BITS = 20
+_BIGRAM_BITS = 18
+BUCKETS = (1 << _UNIGRAM_BITS) + (1 << _BIGRAM_BITS)
+# The features of about 400 words.
+PASSAGE_FEATURES = 1024
+
+# A bucket tells the target from raw text if its rates differ by this factor, and a G-test agrees at p = 0.001.
+_TELLING_FACTOR = 2
+_TELLING_DEVIANCE = 10.83
+_PSEUDOCOUNT = 0.5
 
 # A token is a run of word bytes (letters, digits and all beyond ASCII) or a run of punctuation.
 _BLANK, _WORD, _PUNCTUATION = range(3)
@@ -31,7 +39,7 @@ _BYTE_KINDS = np.array(
 )
 
 
-def fit_log_ratios(target: DataFrame, raw: DataFrame, bucket_bits: int = BUCKET_BITS) -> np.ndarray:
+def fit_log_ratios(target: DataFrame, raw: DataFrame) -> np.ndarray:
     """For each feature bucket, the logarithm of its probability in ``target`` texts over that in ``raw`` ones.
 
     Both are counted in full, repeated rows included; null texts add nothing. If either has no token,
@@ -40,18 +48,41 @@ def fit_log_ratios(target: DataFrame, raw: DataFrame, bucket_bits: int = BUCKET_
 
     def tallies(batches: Batches) -> Tallies:
         for chunk in chunks(batches):
-            yield hashed_features(chunk["text"], bucket_bits)[0], 1
+            yield hashed_features(chunk["text"])[0], 1
+
+    return backed_off_log_ratios(*(corpus_counts(rows.select("text"), tallies, BUCKETS) for rows in (target, raw)))
 
-    wanted, given = (corpus_counts(rows.select("text"), tallies, 1 << bucket_bits) for rows in (target, raw))
-    if not (wanted.any() and given.any()):
-        return np.zeros(1 << bucket_bits)
-    ratios = (wanted / wanted.sum()) / (np.maximum(given, 1) / given.sum())
-    return np.log((1 - _SMOOTHING) * ratios + _SMOOTHING)
 
+def backed_off_log_ratios(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
+    """The log ratios of the two models that the counts ``target`` and ``raw`` give.
 
-def importance_resample(docs: DataFrame, log_ratios: np.ndarray, sample_size: int, seed: int = 0) -> DataFrame:
+    The target model has its own estimate only for the telling buckets. The others share the rest of its
+    mass in their raw proportions, since the chance differences of a thousand common words would
+    otherwise outweigh the few words that the target never uses.
+    """
+    if not (target.any() and raw.any()):
+        return np.zeros(len(raw))
+    expected = raw * (target.sum() / raw.sum())
+    log_ratios = np.log((target + _PSEUDOCOUNT) / (expected + _PSEUDOCOUNT))
+    with np.errstate(divide="ignore", invalid="ignore"):
+        deviance = 2 * (np.where(target > 0, target * np.log(target / expected), 0) - (target - expected))
+    common = (deviance < _TELLING_DEVIANCE) | (np.abs(log_ratios) < np.log(_TELLING_FACTOR))
+    log_ratios[common] = np.log((target[common].sum() + _PSEUDOCOUNT) / (expected[common].sum() + _PSEUDOCOUNT))
+    return log_ratios
+
+
+def importance_resample(
+    docs: DataFrame,
+    log_ratios: np.ndarray,
+    sample_size: int,
+    seed: int = 0,
+    passage_features: int | None = PASSAGE_FEATURES,
+) -> DataFrame:
     """For each row: ``doc_id``, ``features``, ``log_weight``, ``sample_rank`` from 1, and ``selected``.
 
+    The log weight is the mean log ratio of all the features of a text, times ``passage_features``, so that
+    length alone earns nothing. With None it is their plain sum.
+
     Exactly ``sample_size`` rows are selected, or all if there are fewer. The noise is a hash of ``seed``,
     ``doc_id`` and ``text``, so neither partitioning nor a repeated task changes the sample.
 
@@ -62,11 +93,11 @@ def importance_resample(docs: DataFrame, log_ratios: np.ndarray, sample_size: in
     shared = docs.sparkSession.sparkContext.broadcast(log_ratios)
 
     def weights_of(texts: pa.Array) -> pa.StructArray:
-        buckets, owners = hashed_features(texts, len(shared.value).bit_length() - 1)
-        return struct_array(
-            features=np.bincount(owners, minlength=len(texts)),
-            log_weight=np.bincount(owners, shared.value[buckets], len(texts)).astype(np.float64),
-        )
+        buckets, owners = hashed_features(texts)
+        features = np.bincount(owners, minlength=len(texts))
+        scale = 1.0 if passage_features is None else passage_features / np.maximum(features, 1)
+        sums = np.bincount(owners, shared.value[buckets], len(texts))
+        return struct_array(features=features, log_weight=sums * scale)
 
     weigh = text_function(docs.sparkSession, weights_of, "features long, log_weight double")
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12) + 0.5) / 2.0**52
@@ -81,7 +112,7 @@ def importance_resample(docs: DataFrame, log_ratios: np.ndarray, sample_size: in
     return ranked.select("doc_id", "features", "log_weight", rank.alias("sample_rank"), selected)
 
 
-def hashed_features(texts: pa.Array, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:
+def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bucket of every unigram and bigram of ``texts``, and the position of the text it is from.
 
     Case is kept, since shouting is a sign of junk.
@@ -99,4 +130,5 @@ def hashed_features(texts: pa.Array, bucket_bits: int) -> tuple[np.ndarray, np.n
     owners = owners_of(np.diff(np.searchsorted(starts, offsets)))
     follows = owners[1:] == owners[:-1]
     bigrams = (unigrams[:-1] * np.uint64(3) + unigrams[1:])[follows]
-    return buckets_of(np.concatenate([unigrams, bigrams]), bucket_bits), np.concatenate([owners, owners[1:][follows]])
+    buckets = buckets_of(unigrams, _UNIGRAM_BITS), buckets_of(bigrams, _BIGRAM_BITS) + (1 << _UNIGRAM_BITS)
+    return np.concatenate(buckets), np.concatenate([owners, owners[1:][follows]])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.common.screening import screened_lookup
 from tillhouse.llm.dedup.lines import deduplicate_lines
 from tillhouse.llm.dedup.simhash import near_duplicate_groups
 from tillhouse.llm.importance import fit_log_ratios, importance_resample
@@ -15,7 +16,6 @@ from tillhouse.llm.secrets.scan import fit_secret_model, scan_secrets
 from tillhouse.llm.tokens.files import tokenizer_path
 from tillhouse.llm.tokens.packing import pack_documents
 from tillhouse.llm.tokens.sentence_pieces import encode_pieces
-from tillhouse.operators.lookup import lookup
 
 NEIGHBOURS = 20
 QUERY_STRIDE = 20
@@ -49,12 +49,13 @@ def quality_resampling(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's importance weight, and whether it is drawn into a sample of good documents.
 
     The target is the documents labelled as good and not toxic. The sample takes the share of the corpus
-    that the labels find good; without labels it takes everything.
+    that the labels find to be so; without labels it takes everything.
     """
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
-    exemplary = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)).select("doc_id").distinct()
-    target = lookup(docs.select("doc_id", "text"), exemplary, ["doc_id"], "semi")
-    good_share = labels.agg(F.coalesce(F.avg("quality"), F.lit(1.0))).first()[0]
+    is_exemplary = (F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)
+    exemplary = labels.where(is_exemplary).select(F.col("doc_id").cast(docs.schema["doc_id"].dataType)).distinct()
+    target = screened_lookup(docs.select("doc_id", "text"), exemplary, ["doc_id"], "semi")
+    good_share = labels.agg(F.coalesce(F.avg(is_exemplary.cast("int")), F.lit(1.0))).first()[0]
     return importance_resample(docs, fit_log_ratios(target, docs), round(good_share * docs.count()))
 
 
