@@ -2,33 +2,54 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.llm.common.batches import Batches, map_batches
 
+BLOCK_CELLS = 1024
+_BLOCKS = "block long, counts binary"
+
 type Tallies = Iterator[tuple[np.ndarray, np.ndarray | int]]
 
 
 def corpus_counts(rows: DataFrame, tallies: Callable[[Batches], Tallies], cells: int) -> np.ndarray:
-    """The sum, over all ``rows``, of the amounts that ``tallies`` yields for cells ``0`` to ``cells - 1``.
+    """The sum, over all ``rows``, of the amounts, never negative, that ``tallies`` yields for each of ``cells``.
 
-    Each task sums its own rows first, so a frequent feature costs the shuffle one row per task.
+    Each task sums its own rows first and sends the sums in blocks of neighbouring cells. So the shuffle
+    takes a byte or two per cell and task, however frequent a feature is.
     """
+    blocks = -(-cells // BLOCK_CELLS)
 
     def partial_counts(batches: Batches) -> Batches:
-        counts = np.zeros(cells, np.int64)
+        counts = np.zeros(blocks * BLOCK_CELLS, np.int64)
         for places, amounts in tallies(batches):
             np.add.at(counts, places, amounts)
-        filled = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": filled, "amount": counts[filled]})
-
-    partial = map_batches(rows, partial_counts, "cell long, amount long")
-    totals = partial.groupBy("cell").agg(F.sum("amount").alias("amount")).toArrow()
-    counts = np.zeros(cells, np.int64)
-    counts[totals["cell"].to_numpy()] = totals["amount"].to_numpy()
-    return counts
+        yield _packed(counts)
+
+    def total_counts(batches: Batches) -> Batches:
+        yield _packed(_summed(batches, blocks))
+
+    partial = map_batches(rows, partial_counts, _BLOCKS)
+    totals = map_batches(partial.repartition("block"), total_counts, _BLOCKS)
+    return _summed(totals.toArrow().to_batches(), blocks)[:cells]
+
+
+def _packed(counts: np.ndarray) -> pa.RecordBatch:
+    """The blocks of ``counts`` that are not all zero, each in the narrowest type that holds it."""
+    blocks = counts.reshape(-1, BLOCK_CELLS)
+    largest = blocks.max(1)
+    filled = np.flatnonzero(largest)
+    packed = [blocks[block].astype(f"<u{np.min_scalar_type(largest[block]).itemsize}").tobytes() for block in filled]
+    return pa.record_batch({"block": filled, "counts": pa.array(packed, pa.binary())})
+
+
+def _summed(batches: Iterable[pa.RecordBatch], blocks: int) -> np.ndarray:
+    counts = np.zeros((blocks, BLOCK_CELLS), np.int64)
+    for batch in batches:
+        for block, packed in zip(batch["block"].to_pylist(), batch["counts"].to_pylist(), strict=True):
+            counts[block] += np.frombuffer(packed, f"<u{len(packed) // BLOCK_CELLS}").astype(np.int64)
+    return counts.ravel()
