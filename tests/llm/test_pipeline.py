@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.support import documents, odd_rows, prose, with_clashing_columns
+from tests.llm.support import documents, in_order, odd_rows, prose, with_clashing_columns
 from tests.llm.test_packing import assert_packed
-from tests.support import by_key
+from tests.support import NO_BROADCASTS, by_key, settings
 from tillhouse.sources.scratch import materialize
 
 # This credential is made up for the test.
@@ -47,6 +48,16 @@ def test_odd_rows_and_clashing_columns(spark):
     assert_packed(packed.collect(), filtered[-1].select("doc_id", "text").collect(), 2048)
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.remove_repeated_lines, corpus_pipeline.remove_near_duplicates])
+def test_decisions_too_many_to_broadcast_have_the_same_effect(spark, stage):
+    copies = [(doc_id, prose("copied", 40)) for doc_id in (None, 10, *range(10, 30))]
+    docs = with_clashing_columns(documents(spark, [*odd_rows(), *copies]), "bits", "word")
+    expected = stage(spark, docs, "unused").collect()
+    assert {row.doc_id for row in expected if row.text == prose("copied", 40)} == {10}
+    with settings(spark, NO_BROADCASTS):
+        assert in_order(stage(spark, docs, "unused").collect()) == in_order(expected)
+
+
 def test_bytes_that_are_not_utf8_stop_no_stage(spark):
     # These texts are corrupted on purpose.
     docs = documents(spark, [(doc_id, prose("same", 50) + "!" * doc_id, "aa") for doc_id in range(2)])
