@@ -28,7 +28,7 @@ from tillhouse.sources.scratch import materialize
 _TOPIC_BITS = 14
 # However short they are, no more passages than about this share a shard.
 _SHARD_PASSAGES = 1 << 13
-_TEXT_BYTES_AT_ONCE = 1 << 22
+_TEXT_BYTES_AT_ONCE = 1 << 20
 _PASSAGES = "doc_id long, copy long, start long, doc_tokens long, topic long, ids binary"
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
