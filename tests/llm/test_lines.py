@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 from tests import support
 from tests.llm.support import CLASHING, documents, in_order, odd_rows, prose, with_clashing_columns
 from tillhouse.llm import jobs
-from tillhouse.llm.dedup.edit_distance import within_edits
+from tillhouse.llm.dedup.edit_distance import pairs_within_edits, within_edits
 from tillhouse.llm.dedup.edit_join import EditThreshold, segment_keys, similar_line_links
 from tillhouse.llm.dedup.lines import deduplicate_lines, drop_repeated_lines
 from tillhouse.operators.frames import local_frame
@@ -42,18 +43,32 @@ def matching_pairs(lines: set[str], threshold: EditThreshold) -> list[tuple[str,
     return [pair for pair in combinations(lines, 2) if match(*pair)]
 
 
+def within_rate(a: str, b: str) -> bool:
+    return within_edits(a, b, min(len(a), len(b)) // 16)
+
+
 @settings(max_examples=2000, deadline=None, database=None)
 @given(st.text("abé", max_size=12), st.text("abé", max_size=12), st.integers(0, 5))
 def test_the_banded_distance_agrees_with_the_full_matrix(a, b, limit):
     assert within_edits(a, b, limit) == (edit_distance(a, b) <= limit)
 
 
-@pytest.mark.parametrize("threshold", [EditThreshold(), EditThreshold(1, 2), EditThreshold(4, 3)])
+def test_many_bands_side_by_side_agree_with_the_full_matrix():
+    draw = random.Random(3)
+    for _ in range(150):
+        lines = ["".join(draw.choices("abé", k=draw.randrange(40))) for _ in range(6)]
+        pairs = [sorted((line, edited(line, draw.randrange(20), draw)), key=len) for line in lines]
+        limits = [max(len(b) - len(a), edit_distance(a, b) - draw.randrange(2)) for a, b in pairs]
+        found = pairs_within_edits([b for _, b in pairs], [a for a, _ in pairs], np.array(limits))
+        assert found.tolist() == [edit_distance(*pair) <= limit for pair, limit in zip(pairs, limits, strict=True)]
+
+
+@pytest.mark.parametrize("threshold", [EditThreshold(), EditThreshold(2), EditThreshold(1, 2), EditThreshold(4, 3)])
 def test_a_matching_line_always_probes_a_segment_of_the_other(threshold):
     draw = random.Random(0)
     for number in range(1500):
         line = prose(number, draw.randint(1, 8))
-        for pair in matching_pairs({line, edited(line, draw.randint(1, threshold.max_edits), draw)}, threshold):
+        for pair in matching_pairs({line, edited(line, draw.randint(1, threshold.max_edits or 4), draw)}, threshold):
             shorter, longer = (segment_keys([each], threshold)[0].tolist() for each in sorted(pair, key=len))
             assert {key >> 1 for key in shorter if key & 1} & {key >> 1 for key in longer}
 
@@ -78,6 +93,34 @@ def test_the_first_line_of_each_class_stays_as_by_brute_force(spark, slice_weigh
         assert support.by_key(deduplicate_lines(docs, slice_weight=slice_weight), "doc_id", "text") == expected
 
 
+def test_the_allowed_edits_keep_growing_with_the_line(spark):
+    # Made-up lines, corrupted on purpose: once by as many edits as their length allows, once by one more.
+    rows = []
+    for length in (47, 48, 63, 160, 919, 5000):
+        line = prose(length, length)[:length]
+        near, far = list(line), list(line)
+        for place in range(length // 16):
+            near[16 * place + 7] += "#"
+            far[16 * place + 9] = "%"
+        rows.append((length, "\n".join([line, "".join(near), "".join(far) + "%"])))
+    removed = support.by_key(deduplicate_lines(documents(spark, rows)), "doc_id", "removed_lines")
+    assert removed == {length: [1] for length, _ in rows}
+
+
+@pytest.mark.parametrize("slice_weight", [4096, 1])
+def test_lines_of_all_lengths_are_linked_as_by_brute_force(spark, slice_weight):
+    # Made-up lines, corrupted on purpose by about as many edits as they tolerate.
+    draw, texts = random.Random(2), []
+    for number, length in enumerate([*range(40, 140), *range(600, 720, 4)]):
+        line = prose(number, length)[:length]
+        texts += [line, line, *(edited(line, length // 16 + draw.randint(-1, 4), draw) for _ in range(3))]
+        texts += [line + "#" * (length // 16), "%" * (length // 16) + line]
+    lines = local_frame(spark, zip(texts), "line string").selectExpr("line", "line AS line_id")
+    links = similar_line_links(lines, len(texts), EditThreshold(), slice_weight).collect()
+    expected = {pair for pair in combinations(set(texts), 2) if within_rate(*pair)}
+    assert support.clusters_of(set(links)) == support.clusters_of(expected)
+
+
 def test_a_crowd_of_near_copies_is_connected_by_few_edges_and_reaches_lines_in_other_partitions(spark):
     crowd = [f"You are reading page {page:03d} of this rather long archive" for page in range(1000)]
     stray, stranger = "You are reading page 777 of this rather long archive!", prose("stranger", 10)
@@ -111,5 +154,9 @@ def test_no_line_of_the_corpus_stays_twice_and_nearly_every_one_stays_once(spark
     cleaned = support.by_key(jobs.line_dedup(spark, corpus), "doc_id", "text")
     kept = [line for text in cleaned.values() for line in text.split("\n") if line]
     assert cleaned.keys() == corpus_texts.keys() and len(kept) == len(set(kept))
-    for gone in {line for text in corpus_texts.values() for line in text.split("\n")} - set(kept):
-        assert any(within_edits(gone, line, 4) for line in kept)
+    lines = {line for text in corpus_texts.values() for line in text.split("\n") if line}
+    for gone in lines - set(kept):
+        reached = [gone]
+        for line in reached:
+            reached += [other for other in lines.difference(reached) if within_rate(line, other)]
+        assert len(set(reached) & set(kept)) == 1

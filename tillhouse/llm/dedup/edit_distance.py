@@ -3,6 +3,37 @@
 from __future__ import annotations
 
 from bisect import bisect_left
+from dataclasses import dataclass
+
+import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
+from tillhouse.llm.common.arrays import offsets_of
+
+_CELLS_AT_ONCE = 1 << 21
+# Neither is the UTF-32 of any character.
+_BEFORE_START, _AFTER_END = b"\xfe" * 4, b"\xff" * 4
+
+
+@dataclass(frozen=True)
+class EditThreshold:
+    """Two lines match within one edit per ``chars_per_edit`` characters of the shorter.
+
+    So very short lines, which a single edit turns into something else, match only their exact copies.
+    The edits grow with the length without end, unless ``max_edits`` is given.
+    """
+
+    max_edits: int | None = None
+    chars_per_edit: int = 16
+
+    def __post_init__(self) -> None:
+        if (self.max_edits or 0) < 0 or self.chars_per_edit < 2:
+            raise ValueError("max_edits must not be negative, and chars_per_edit must be at least 2")
+
+    def edits(self, lengths: np.ndarray) -> np.ndarray:
+        """The edits allowed where the shorter line has one of these ``lengths``."""
+        edits = lengths // self.chars_per_edit
+        return edits if self.max_edits is None else np.minimum(edits, self.max_edits)
 
 
 def within_edits(a: str, b: str, limit: int) -> bool:
@@ -41,6 +72,56 @@ def within_edits(a: str, b: str, limit: int) -> bool:
     return True
 
 
+def pairs_within_edits(longer: list[str], shorter: list[str], limits: np.ndarray) -> np.ndarray:
+    """:func:`within_edits` for many pairs of about one length, none of which differ in it by more than their limit.
+
+    The bands of all pairs lie side by side in one integer, each below a bit that takes its carry. A band
+    needs only the ``limit + 1`` diagonals from which the last one can still be reached.
+    """
+    if len(limits) < 2:
+        return np.fromiter(map(within_edits, longer, shorter, limits.tolist()), bool)
+    surplus = np.array([len(a) - len(b) for a, b in zip(longer, shorter, strict=True)])
+    above, columns = (limits - surplus) // 2, max(map(len, shorter))
+    lane = (max(int(limits.max()) + 1, columns.bit_length()) // 8 + 1) * 8
+    # An end that two strings share leaves their distance as it is, so all are filled up to one length.
+    windows = sliding_window_view(_padded(longer, above.tolist(), columns + lane), lane, axis=1)
+    characters = _padded(shorter, [0] * len(limits), columns)
+
+    def packed(bits: np.ndarray) -> int:
+        return int.from_bytes(np.packbits(np.broadcast_to(bits, (len(limits), lane)), bitorder="little"), "little")
+
+    bit = np.arange(lane)
+    band, carries = packed(bit < lane - 1), packed(bit == lane - 1)
+    last_diagonal, falls = packed(bit == (above + surplus)[:, None]), packed(bit < above[:, None])
+    rises, level_steps = band ^ falls, 0
+    step = max(1, _CELLS_AT_ONCE // (len(limits) * lane))
+    for first in range(0, columns, step):
+        cells = windows[:, first : min(first + step, columns)] == characters[:, first : first + step, None]
+        lanes = np.packbits(cells, bitorder="little").view(f"V{lane // 8}").reshape(len(limits), -1)
+        for column in np.ascontiguousarray(lanes.T):
+            equal = int.from_bytes(column.tobytes(), "little")
+            level = (((equal & rises) + rises) ^ rises | equal | falls) & band
+            level_steps += (level & last_diagonal) + band & carries
+            grows, lowered = falls | band ^ (level | rises), level >> 1 & band
+            rises, falls = level & rises | band ^ (lowered | grows), lowered & grows
+    counts = np.frombuffer((level_steps >> lane - 1).to_bytes(len(limits) * lane // 8, "little"), f"V{lane // 8}")
+    return surplus + columns - np.array([int.from_bytes(count, "little") for count in counts.tolist()]) <= limits
+
+
+def code_points(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of all ``lines``, and the offsets that delimit each line's."""
+    codes = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32)
+    return codes, offsets_of(np.fromiter(map(len, lines), np.int64))
+
+
+def _padded(lines: list[str], indents: list[int], width: int) -> np.ndarray:
+    rows = (
+        _BEFORE_START * indent + line.encode("utf-32-le") + _AFTER_END * (width - indent - len(line))
+        for line, indent in zip(lines, indents, strict=True)
+    )
+    return np.frombuffer(b"".join(rows), np.uint32).reshape(len(lines), width)
+
+
 def _without_common_ends(longer: str, shorter: str) -> tuple[str, str]:
     start = bisect_left(range(len(shorter)), True, key=lambda end: not longer.startswith(shorter[: end + 1]))
     tail = bisect_left(range(len(shorter) - start), True, key=lambda size: not longer.endswith(shorter[-size - 1 :]))

@@ -5,13 +5,14 @@ a matching line holds one of the segments unchanged, at one of the few places th
 allow. Each line probes exactly those substrings, and the lines that meet are verified.
 
 Most lines meet no other. The index and the probes therefore travel as 12 bytes each, and text follows
-only for the lines that met.
+only for the lines that met. Lines that tolerate many edits have too many probes for that, and are joined
+in :mod:`~tillhouse.llm.dedup.length_bands`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import replace
 from functools import cache, partial
 from itertools import product
 
@@ -23,7 +24,8 @@ from pyspark.sql import functions as F
 from tillhouse.llm.common.arrays import SpanHasher, mixed, offsets_of, run_bounds
 from tillhouse.llm.common.batches import CHUNK_BYTES, Batches, binary_array, chunks, map_batches, slices, text_bytes
 from tillhouse.llm.common.screening import screened_lookup
-from tillhouse.llm.dedup.edit_distance import within_edits
+from tillhouse.llm.dedup.edit_distance import EditThreshold, code_points, within_edits
+from tillhouse.llm.dedup.length_bands import long_line_links
 from tillhouse.llm.dedup.linking import SLICE_WEIGHT, spanning_links
 from tillhouse.operators.frames import shuffle_partitions
 from tillhouse.sources.scratch import materialize
@@ -34,25 +36,8 @@ _SHARD_ENTRIES = 1 << 19
 _CROWD = 8
 # Stands for "several lines, among them an indexed one". No line has it, since all handles are odd.
 _CROWD_HANDLE = 0
-
-
-@dataclass(frozen=True)
-class EditThreshold:
-    """Two lines match within one edit per ``chars_per_edit`` characters of the shorter, up to ``max_edits``.
-
-    So very short lines, which a single edit turns into something else, match only their exact copies.
-    """
-
-    max_edits: int = 2
-    chars_per_edit: int = 16
-
-    def __post_init__(self) -> None:
-        if self.max_edits < 0 or self.chars_per_edit < 2:
-            raise ValueError("max_edits must not be negative, and chars_per_edit must be at least 2")
-
-    def edits(self, lengths: np.ndarray) -> np.ndarray:
-        """The edits allowed where the shorter line has one of these ``lengths``."""
-        return np.minimum(lengths // self.chars_per_edit, self.max_edits)
+# Up to this many edits the probes travel, and beyond it the lines. The matches are the same either way.
+_PROBED_EDITS = 2
 
 
 def similar_line_links(
@@ -60,8 +45,18 @@ def similar_line_links(
 ) -> DataFrame:
     """Edges ``a``, ``b`` that connect the ``line_id`` of every two different, matching values of ``line``.
 
-    ``lines`` may repeat, and are read twice. ``line_count`` is about their number, and sizes the shards.
+    ``lines`` may repeat, and are read several times. ``line_count`` is about their number, and sizes the shards.
     """
+    if threshold.max_edits is not None and threshold.max_edits <= _PROBED_EDITS:
+        return _probed_links(lines, line_count, threshold, slice_weight)
+    # A pair belongs to the join of its shorter line, so the lines just past the border take part in both.
+    length, border = F.length(F.make_valid_utf8("line")), (_PROBED_EDITS + 1) * threshold.chars_per_edit
+    short = materialize(lines.where(length < border + _PROBED_EDITS).select("line_id", "line"), "short")
+    links = _probed_links(short, line_count, replace(threshold, max_edits=_PROBED_EDITS), slice_weight)
+    return links.unionByName(long_line_links(lines.where(length >= border), threshold, slice_weight))
+
+
+def _probed_links(lines: DataFrame, line_count: int, threshold: EditThreshold, slice_weight: int) -> DataFrame:
     lines = lines.select("line_id", "line", F.xxhash64("line").bitwiseOR(1).alias("handle"))
     met = materialize(_meetings(lines, line_count, threshold), "meetings")
     wanted = materialize(met.select("handle").distinct(), "wanted")
@@ -76,10 +71,10 @@ def segment_keys(lines: list[str], threshold: EditThreshold) -> tuple[np.ndarray
     A key hashes a substring with the length of the indexed line and the number of the segment. Its
     lowest bit is set for a line's own segments, which serve as probes too.
     """
-    codes, offsets = _code_points(lines)
+    codes, offsets = code_points(lines)
     span_hash, lengths = SpanHasher(codes), np.diff(offsets)
     keys, owners = [], []
-    for surplus, segment in product(range(threshold.max_edits + 1), repeat=2):
+    for surplus, segment in product(range(threshold.edits(lengths).max(initial=0) + 1), repeat=2):
         indexed_lengths = lengths - surplus
         edits = threshold.edits(indexed_lengths)
         for shift in range(-segment, segment + 1):
@@ -87,7 +82,7 @@ def segment_keys(lines: list[str], threshold: EditThreshold) -> tuple[np.ndarray
             chosen = np.flatnonzero((edits > 0) & (abs(surplus - shift) <= edits - segment))
             length, parts, origin = indexed_lengths[chosen], edits[chosen] + 1, offsets[chosen] + shift
             substring = span_hash(origin + segment * length // parts, origin + (segment + 1) * length // parts)
-            key = mixed(substring + mixed(length * (threshold.max_edits + 1) + segment))
+            key = mixed(substring + mixed(length << 32 | segment))
             keys.append(key << np.uint64(1) | np.uint64(surplus == shift == 0))
             owners.append(chosen)
     return np.concatenate(keys), np.concatenate(owners)
@@ -188,13 +183,8 @@ def _verifier(threshold: EditThreshold, entries: pa.RecordBatch) -> Callable[[np
 
 def _bigram_parities(lines: list[str]) -> np.ndarray:
     """Each pair of adjacent characters flips one of 64 bits, so that one edit changes at most four."""
-    codes, offsets = _code_points(lines)
+    codes, offsets = code_points(lines)
     places = (codes[:-1] * np.uint32(0x10DCD) + codes[1:]) * np.uint32(0x9E3779B1) >> np.uint32(26)
     flips = np.append(np.uint64(1) << places, np.uint64(0))
     flips[offsets[1:] - 1] = 0
     return np.bitwise_xor.reduceat(flips, offsets[:-1])
-
-
-def _code_points(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    codes = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32)
-    return codes, offsets_of(np.fromiter(map(len, lines), np.int64))

@@ -33,7 +33,7 @@ def spanning_links(entries: DataFrame, verifier: Verifier, weight: Column, slice
     A key whose entries weigh more than ``slice_weight`` is spread over several tasks; no pair is lost.
     """
     node_type = entries.schema["node"].dataType.simpleString()
-    tiles = _tiled(entries, weight, slice_weight).repartition("key").sortWithinPartitions("key")
+    tiles = tiled(entries, weight, slice_weight).repartition("key").sortWithinPartitions("key")
 
     def links(batches: Batches) -> Batches:
         for groups in _whole_groups(batches):
@@ -42,7 +42,7 @@ def spanning_links(entries: DataFrame, verifier: Verifier, weight: Column, slice
     return map_batches(tiles, links, f"a {node_type}, b {node_type}")
 
 
-def _tiled(entries: DataFrame, weight: Column, slice_weight: int) -> DataFrame:
+def tiled(entries: DataFrame, weight: Column, slice_weight: int) -> DataFrame:
     """Deal the entries of a crowded key into slices, and give every two slices a key of their own."""
     sizes = entries.groupBy("key").agg(F.ceil(F.sum(weight) / slice_weight).alias("slices"))
     crowded = materialize(sizes.where(F.col("slices") > 1), "crowded")

@@ -41,7 +41,7 @@ QUALIFY rank <= {NEIGHBOURS}
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that an earlier one has, exactly or within two edits."""
+    """Every document without the lines that an earlier one has, exactly or within one edit per 16 characters."""
     return deduplicate_lines(read_table(spark, folder, "documents"))
 
 
