@@ -7,6 +7,7 @@ import math
 import duckdb
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.llm.support import with_clashing_columns
 from tests.support import NO_BROADCASTS, assert_same_rows, settings
@@ -103,8 +104,19 @@ def test_odd_rows_and_clashing_columns(spark):
     queries = rows.where("vec_id NOT IN (1, 2)")
     assert_same_rows(approximate_neighbours(queries, rows, 20), [(0, 1, 1, 0.5), (0, 2, 2, 0.5)])
     exact = [(0, 1, 1, 8), (0, 2, 2, 8), (0, 3, 3, 0), (3, 1, 0, 0), (3, 2, 1, 0), (3, 3, 2, 0)]
-    overflowing = embeddings(spark, [(10, [1e300, 1.0])])
-    assert_same_rows(exact_top_k(queries, rows.unionByName(overflowing, True), 20, scale=4), exact)
+    assert_same_rows(exact_top_k(queries, rows, 20, scale=4), exact)
+
+
+def test_huge_vectors_take_part_as_long_as_their_scores_fit(spark):
+    rows = embeddings(spark, [(0, [2.0**61, 0.0]), (1, [3.0, 9.0]), (2, [-3.0, 1.0])])
+    expected = [(0, 1, 1, 3 * 2**61), (0, 2, 2, -3 * 2**61), (1, 1, 0, 3 * 2**61), (1, 2, 2, 0)]
+    assert_same_rows(exact_top_k(rows.where("vec_id < 2"), rows, 2, 1, bins=1 << 22), expected)
+
+
+@pytest.mark.parametrize("component", [2.0**62, 1e300])
+def test_a_score_or_component_beyond_64_bits_is_an_error(spark, component):
+    with pytest.raises(PySparkException, match="vector 1 does not fit in 64 bits"):
+        exact_top_k(embeddings(spark, [(0, [2.0, 0.0])]), embeddings(spark, [(1, [component, 1.0])]), 1, 1).collect()
 
 
 def test_empty_tables(spark):

@@ -21,8 +21,7 @@ from tillhouse.sources.scratch import materialize
 
 BINS = 1024
 
-# Below this squared norm, scores and their differences fit in 64 bits.
-_SQUARED_NORM_LIMIT = 2.0**61
+_LARGEST_SCORE = 2**63 - 1
 _SCORES_AT_ONCE = 1 << 20
 
 
@@ -40,9 +39,9 @@ def exact_top_k(
     ``floor(scale * x)``, and the score is the integer inner product. A query never finds its own id or a
     vector of another length, and ties go to the smaller ``vec_id``.
 
-    Rows take no part if the id is null, if the vector is null or has a null or non-finite component, or
-    if its scores could overflow 64 bits (a norm above 1.5e9 after scaling). Of rows with one id, the
-    greatest vector counts, once. An empty table gives an empty result.
+    Rows take no part if the id is null, or if the vector is null or has a null or non-finite component.
+    Of rows with one id, the greatest vector counts, once. An empty table gives an empty result. The job
+    fails if a scaled component or a score reaches 2**63 in size.
     """
     if count < 1 or bins < 2:
         raise ValueError("count must be at least 1, and bins at least 2")
@@ -51,7 +50,8 @@ def exact_top_k(
 
     # The k-th score of a query lies from ``low`` to ``high``, and ``wanted`` of its best lie in that range.
     largest = offered.agg(F.max(_squared_norm())).first()[0] or 0.0
-    reach = F.ceil(F.sqrt(_squared_norm() * largest) * (1 + 1e-9))
+    bound = F.sqrt(_squared_norm() * largest) * (1 + 1e-9)
+    reach = F.when(bound < 2.0**63, F.ceil(bound)).otherwise(_LARGEST_SCORE)
     cutoffs = asked.select("vec_id", (-reach).alias("low"), reach.alias("high"), F.lit(count).alias("wanted"))
     is_open = F.col("low") < F.col("high")
     while not (unsettled := cutoffs.where(is_open)).isEmpty():
@@ -63,9 +63,11 @@ def exact_top_k(
 
 
 def _quantised(vectors: DataFrame, scale: float) -> DataFrame:
-    scaled = vectors.withColumn("vector", F.transform("vector", lambda x: x * float(scale)))
-    bounded = scaled.where(_squared_norm() < _SQUARED_NORM_LIMIT)
-    return bounded.withColumn("vector", F.transform("vector", lambda x: F.floor(x)))
+    def steps(x: Column) -> Column:
+        problem = F.format_string("A scaled component of vector %d does not fit in 64 bits", "vec_id")
+        return F.when(F.abs(x * float(scale)) < 2.0**63, F.floor(x * float(scale))).otherwise(F.raise_error(problem))
+
+    return vectors.withColumn("vector", F.transform("vector", steps))
 
 
 def _squared_norm() -> Column:
@@ -86,11 +88,13 @@ def _top_bins(bins: int, asked: pa.Table, offered: pa.Table) -> pa.Table:
     parts = []
     for (query_id, low, high, wanted), scores in _score_rows(asked, offered):
         shift = ((high - low) // bins).bit_length()
-        histogram = np.bincount(scores[(scores >= low) & (scores <= high)] - low >> shift)
+        # The difference of two scores may need all 64 bits.
+        above_low = (scores[(scores >= low) & (scores <= high)] - low).view(np.uint64)
+        histogram = np.bincount((above_low >> shift).view(np.int64))
         filled = np.flatnonzero(histogram)[::-1]
         filled = filled[: np.searchsorted(np.cumsum(histogram[filled]), wanted) + 1]
         lows = low + (filled << shift)
-        highs = np.minimum(lows + ((1 << shift) - 1), high)
+        highs = lows + np.minimum((high - lows).view(np.uint64), (1 << shift) - 1).view(np.int64)
         parts.append(np.stack(np.broadcast_arrays(query_id, wanted, lows, highs, histogram[filled])))
     return pa.table(list(np.hstack(parts)), ["vec_id", "wanted", "low", "high", "scores"])
 
@@ -109,7 +113,15 @@ def _from_cutoff(asked: pa.Table, offered: pa.Table) -> pa.Table:
 def _score_rows(asked: pa.Table, offered: pa.Table) -> Iterator[tuple[tuple[int, ...], np.ndarray]]:
     """Each query's id, range and wanted number, with its scores; that of its own id is below any range."""
     queries, vectors, ids = matrix_of(asked), matrix_of(offered), offered["vec_id"].to_numpy()
-    if np.linalg.norm(queries, axis=1).max() * np.linalg.norm(vectors, axis=1).max() < 2.0**52:
+    query_norms, norms = np.linalg.norm(queries, axis=1), np.linalg.norm(vectors, axis=1)
+    # Sums that wrap around on the way still end right if the score fits. Only large norms leave that in doubt.
+    for row in np.flatnonzero(query_norms * norms.max() >= 2.0**62).tolist():
+        query_id = asked["vec_id"][row].as_py()
+        doubtful = (query_norms[row] * norms >= 2.0**62) & (ids != query_id)
+        for vec_id, score in zip(ids[doubtful], vectors[doubtful] @ queries[row].astype(object), strict=True):
+            if abs(score) > _LARGEST_SCORE:
+                raise OverflowError(f"The score of query {query_id} and vector {vec_id} does not fit in 64 bits")
+    if query_norms.max() * norms.max() < 2.0**52:
         # Doubles hold all sums exactly here, and multiply much faster.
         queries, vectors = queries.astype(np.float64), vectors.astype(np.float64)
     states = zip(*(asked[name].to_pylist() for name in ("vec_id", "low", "high", "wanted")), strict=True)
