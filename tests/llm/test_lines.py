@@ -6,6 +6,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,8 +14,10 @@ from hypothesis import strategies as st
 from tests import support
 from tests.llm.support import CLASHING, documents, in_order, odd_rows, prose, with_clashing_columns
 from tillhouse.llm import jobs
+from tillhouse.llm.dedup import segment_index
 from tillhouse.llm.dedup.edit_distance import pairs_within_edits, within_edits
 from tillhouse.llm.dedup.edit_join import EditThreshold, segment_keys, similar_line_links
+from tillhouse.llm.dedup.length_bands import long_line_links
 from tillhouse.llm.dedup.lines import deduplicate_lines, drop_repeated_lines
 from tillhouse.operators.frames import local_frame
 
@@ -131,6 +134,67 @@ def test_a_crowd_of_near_copies_is_connected_by_few_edges_and_reaches_lines_in_o
     assert len(links) < 20 * len(crowd)
 
 
+@pytest.mark.parametrize("length", [30, 200, 900])
+def test_bands_in_machine_words_agree_with_single_bands(length):
+    # Made-up lines, corrupted on purpose by about as many edits as they tolerate.
+    draw, limit = random.Random(length), length // 16
+    lines = ["".join(draw.choices("ab \0é", k=length - draw.randrange(9))) for _ in range(900)]
+    pairs = [sorted((line, edited(line, draw.randint(limit, 2 * limit), draw)), key=len) for line in lines]
+    shorter, longer = zip(*((a, b) for a, b in pairs if len(b) - len(a) <= limit), strict=True)
+    found = pairs_within_edits(list(longer), list(shorter), np.full(len(shorter), limit))
+    assert found.tolist() == [within_edits(a, b, limit) for a, b in zip(shorter, longer, strict=True)]
+    assert len(found) > 400 and found.any() and not found.all()
+
+
+@pytest.mark.parametrize("threshold", [EditThreshold(), EditThreshold(3), EditThreshold(9, 2), EditThreshold(None, 7)])
+def test_an_index_links_repetitive_and_foreign_lines_as_by_brute_force(threshold, monkeypatch):
+    for name in ("_PAIRS_AT_ONCE", "_PENDING_PAIRS", "_HASHED_AT_ONCE"):
+        monkeypatch.setattr(segment_index, name, 500)
+    # Made-up lines, corrupted on purpose.
+    draw = random.Random(4)
+    bases = ["ab " * 40, "a" * 90, "жук и ёж 字 " * 9, prose(1, 200)[:110], prose(2, 200)[:60]]
+    edits = [int(threshold.edits(len(base))) for base in bases]
+    lines = {edited(base, draw.randrange(3 * most), draw) for base, most in zip(bases * 50, edits * 50, strict=True)}
+    lines = sorted(lines, key=lambda line: (len(line), line))
+    rows, own = pa.record_batch({"node": lines, "line": lines}), 2 * len(lines) // 3
+    shorter, longer = (segment_index.SegmentIndex(each, threshold) for each in (rows[:own], rows[own:]))
+    shorter.join_own_lines()
+    longer.join_own_lines()
+    links = pa.concat_batches([shorter.links_of(rows[own:]), shorter.own_links(), longer.own_links()]).to_pylist()
+    expected = [(a, b) for a, b in combinations(lines, 2) if within_edits(a, b, int(threshold.edits(len(a))))]
+    assert support.clusters_of(tuple(link.values()) for link in links) == support.clusters_of(expected)
+
+
+def test_near_copies_that_match_only_their_original_are_not_compared_pair_by_pair(monkeypatch):
+    # A made-up line, and copies of it that are corrupted on purpose by just as many edits as it tolerates.
+    draw, original, compared = random.Random(5), prose(5, 400)[:320], []
+    spots = [set(draw.sample(range(0, 320, 5), 4)) for _ in range(500)]
+    copies = {"".join("#" if at - at % 5 in each else letter for at, letter in enumerate(original)) for each in spots}
+    lines = [*sorted(copies), original]
+
+    def counting(longer, shorter, limits):
+        compared.append(len(limits))
+        return pairs_within_edits(longer, shorter, limits)
+
+    monkeypatch.setattr(segment_index, "pairs_within_edits", counting)
+    index = segment_index.SegmentIndex(pa.record_batch({"node": lines, "line": lines}), EditThreshold())
+    index.join_own_lines()
+    assert len(index.own_links()) == len(copies) and sum(compared) < 40 * len(lines)
+
+
+def test_a_band_of_many_slices_is_shuffled_once_and_joined_by_many_tasks(spark):
+    # Made-up lines of one length, each with a copy that is corrupted on purpose.
+    originals = [prose(number, 400)[:400] for number in range(250)]
+    pairs = [(line, f"#{line[1:]}") for line in originals]
+    texts = [line for pair in pairs for line in pair]
+    lines = local_frame(spark, enumerate(texts), "line_id long, line string").coalesce(1)
+    with support.stages_run(spark) as stages:
+        links = long_line_links(lines, EditThreshold(), slice_weight=1).collect()
+    assert support.clusters_of((texts[a], texts[b]) for a, b in links) == support.clusters_of(pairs)
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < sum(map(len, texts))
+    assert max(stage.numTasks() for stage in stages) > 12
+
+
 def test_odd_rows_and_clashing_columns(spark):
     notice = "All rights reserved by the authors"
     rows = [*odd_rows(), (7, f"{notice}\n\nown\n{notice}."), (8, f"{notice}\n"), (None, f"new\n{notice}")]

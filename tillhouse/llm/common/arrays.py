@@ -63,11 +63,6 @@ class SpanHasher:
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return (self._sums[ends] - self._sums[starts]) * self._inverses[starts]
 
-    def windows(self, width: int) -> np.ndarray:
-        """The hashes of all spans of ``width``, by their start."""
-        sums = self._sums[width:] - self._sums[:-width]
-        return sums * self._inverses[: len(sums)]
-
 
 def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.cumprod(np.full(count, base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 1 << 64)))

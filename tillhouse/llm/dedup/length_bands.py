@@ -1,14 +1,17 @@
 """The segment-partition join for long lines, run where their text is.
 
 The probes of a line grow with the cube of the edits that it tolerates, and soon outweigh the line. So
-long lines travel themselves, to the task of their band of lengths. It indexes their segments, looks up
-every substring, and verifies the pairs that their places and their bigram counts do not rule out.
+long lines travel themselves: once, compressed, into stored slices of similar lengths. A task indexes one
+slice and streams past it the slices that can hold its matches. It scans those where they are stored, so
+shuffle and disk hold each line once, however many slices it has to meet.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import batched, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -16,15 +19,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.common.arrays import SpanHasher, buckets_of, offsets_of, owners_of, ranges
-from tillhouse.llm.common.batches import Batches, map_batches, release_memory, slices
-from tillhouse.llm.dedup.edit_distance import EditThreshold, code_points, pairs_within_edits
-from tillhouse.llm.dedup.linking import tiled
-from tillhouse.operators.components import joined_roots
+from tillhouse.llm.common.arrays import offsets_of, run_bounds
+from tillhouse.llm.common.batches import Batches, map_batches, release_memory
+from tillhouse.llm.dedup.edit_distance import EditThreshold
+from tillhouse.llm.dedup.segment_index import SegmentIndex
+from tillhouse.operators.frames import union_all
+from tillhouse.sources.scratch import materialize, scratch_folder
 
-_CHARS_AT_ONCE = 1 << 18
-_PAIRS_AT_ONCE = 1 << 18
-_COMPARED_AT_ONCE = 1 << 20
+# No slice holds lengths further apart than this ratio.
+_BAND_RATIO = 1.25
+_BYTES_PER_WEIGHT = 1 << 14
+_MOST_SLICE_BYTES = 1 << 29
+_PACKED_AT_ONCE = 1 << 24
+_PROBED_AT_ONCE = 1 << 22
+_VISITORS_PER_TASK = 8
+_TASKS_PER_JOB = 96
 
 
 def long_line_links(lines: DataFrame, threshold: EditThreshold, slice_weight: int) -> DataFrame:
@@ -32,166 +41,120 @@ def long_line_links(lines: DataFrame, threshold: EditThreshold, slice_weight: in
 
     No line may be empty. A band heavier than ``slice_weight`` is spread over several tasks; no pair is lost.
     """
-    node_type = lines.schema["line_id"].dataType.simpleString()
-
-    def without_repeats(batches: Batches) -> Batches:
-        for batch in batches:
-            yield batch.filter(_is_first(batch["node"]))
-
-    def links(tile: pa.Table) -> pa.Table:
-        forest = _forest(tile, threshold)
-        release_memory()
-        return forest
-
-    nodes = lines.select(F.col("line_id").alias("node"), "line")
-    # A step is a little more than the ratio of two matching lengths, and a band is two steps. The lines of
-    # its lower step also visit the band below, where they only probe.
-    step = F.floor(F.log(F.length("line")) / math.log1p(1.001 / threshold.chars_per_edit))
-    bands = F.array_distinct(F.array(F.shiftright("step", 1), F.shiftright(F.col("step") - 1, 1)))
-    entries = (
-        map_batches(nodes, without_repeats, f"node {node_type}, line string")
-        .withColumn("step", step)
-        .select("node", "line", F.posexplode(bands).alias("visit", "key"))
-        .select("key", "node", (F.col("visit") == 0).alias("indexed"), "line")
-    )
-    tiles = tiled(entries, (32 + F.octet_length("line")) / 8192, slice_weight)
-    return tiles.groupBy("key").applyInArrow(links, f"a {node_type}, b {node_type}")
-
-
-def _is_first(nodes: pa.Array) -> np.ndarray:
-    is_first = np.zeros(len(nodes), bool)
-    is_first[np.unique(nodes.dictionary_encode().indices.to_numpy(), return_index=True)[1]] = True
-    return is_first
-
-
-def _forest(tile: pa.Table, threshold: EditThreshold) -> pa.Table:
-    nodes, roots = tile["node"].combine_chunks(), np.arange(len(tile))
-    distinct = _is_first(nodes)
-    indexed = distinct & tile["indexed"].to_numpy()
-    if indexed.any():
-        index = _SegmentIndex(tile["line"], indexed, threshold)
-        for hits in index.hits(distinct):
-            roots = index.joined(roots, hits)
-    linked = np.flatnonzero(roots != np.arange(len(tile)))
-    return pa.table({"a": nodes.take(linked), "b": nodes.take(roots[linked])})
-
-
-class _SegmentIndex:
-    """The segments of the ``indexed`` lines of a tile, all cut to the width of the shortest.
-
-    A key holds the hash of a segment in its high bits and the segment's place in the low ones, so the
-    equal segments near a place are one range of the sorted keys.
-    """
-
-    def __init__(self, lines: pa.ChunkedArray, indexed: np.ndarray, threshold: EditThreshold):
-        self._lines, self._lengths = lines, pc.utf8_length(lines).to_numpy().astype(np.int64)
-        self._edits = threshold.edits(self._lengths)
-        self._width = int((self._lengths // (self._edits + 1))[indexed].min())
-        self._reach, longest = int(self._edits[indexed].max()), int(self._lengths.max())
-        self._place_bits = (longest + self._reach).bit_length()
-        segments = np.where(indexed, self._edits + 1, 0)
-        self._first_segment = offsets_of(segments)
-        total = int(self._first_segment[-1])
-
-        # Most substrings are no segment, and one look at ``_is_taken`` says so.
-        self._slot_bits, bigram_bits = (8 * total).bit_length(), max(6, (longest // 4).bit_length())
-        self._is_taken = np.zeros(1 << self._slot_bits, bool)
-        self._keys, self._bigrams = np.empty(total, np.int64), np.empty((len(lines), 1 << bigram_bits), np.int8)
-        for rows, codes, offsets in self._chunks():
-            line = owners_of(segments[rows])
-            places = ranges(0, segments[rows]) * self._lengths[rows][line] // segments[rows][line]
-            starts = offsets[line] + places
-            hashes = SpanHasher(codes)(starts, starts + self._width)
-            self._is_taken[buckets_of(hashes, self._slot_bits)] = True
-            self._keys[self._first_segment[rows.start] : self._first_segment[rows.stop]] = self._key(hashes, places)
-            self._bigrams[rows] = _bigram_counts(codes, offsets, bigram_bits)
-        self._segment_of = np.argsort(self._keys).astype(np.int32)
-        self._line_of = np.repeat(np.arange(len(lines), dtype=np.int32), segments)[self._segment_of]
-        self._line_changes = np.cumsum(np.r_[False, self._line_of[1:] != self._line_of[:-1]], dtype=np.int32)
-        self._keys.sort()
-
-    def hits(self, probing: np.ndarray) -> Iterator[np.ndarray]:
-        """A column for each substring that equals segments near its place: line, key, first such segment, count."""
-        place_mask = (1 << self._place_bits) - 1
-        for rows, codes, offsets in self._chunks():
-            hashes = SpanHasher(codes).windows(self._width)
-            starts = np.flatnonzero(self._is_taken.take(buckets_of(hashes, self._slot_bits)))
-            line = owners_of(np.diff(np.searchsorted(starts, offsets)))
-            usable = probing[rows][line] & (starts + self._width <= offsets[line + 1])
-            probes = self._key(hashes[starts], starts - offsets[line])[usable]
-            order = np.argsort(probes)
-            probes, line = probes[order], line[usable][order] + rows.start
-            first = np.searchsorted(self._keys, probes - np.minimum(probes & place_mask, self._reach))
-            gap = self._keys.take(first, mode="clip") - probes
-            found = np.flatnonzero((first < len(self._keys)) & (gap <= self._reach))
-            probes, line, first = probes[found], line[found], first[found]
-            counts = np.ones(len(first), np.int64)
-            several = np.flatnonzero(self._keys.take(first + 1, mode="clip") - probes <= self._reach)
-            counts[several] = np.searchsorted(self._keys, probes[several] + self._reach, "right") - first[several]
-            # A line that repeats itself would otherwise meet each of its own segments at every place.
-            is_own, start = self._line_of[first] == line, first[several]
-            is_own[several] &= self._line_changes[start] == self._line_changes[start + counts[several] - 1]
-            yield np.stack([line, probes, first, counts])[:, ~is_own]
-
-    def joined(self, roots: np.ndarray, hits: np.ndarray) -> np.ndarray:
-        """``roots`` after joining the lines of ``hits`` with those that they match."""
-        while hits.size:
-            line, _, _, counts = hits
-            pairs = np.bincount(roots[line], counts)
-            if pairs.max() > max(len(self._keys), _PAIRS_AT_ONCE) and np.count_nonzero(roots == pairs.argmax()) > 1:
-                # Near copies that are connected already meet only the segments of lines outside their class.
-                chosen = np.flatnonzero(roots[line] == pairs.argmax())
-                outside = np.flatnonzero(roots[self._line_of] != pairs.argmax())
-                first, end = np.searchsorted(outside, hits[2:, chosen].cumsum(0))
-                counts = end - first
-                part = next(slices(offsets_of(counts), _PAIRS_AT_ONCE))
-                done, entries = chosen[part], outside[ranges(first[part], counts[part])]
-            else:
-                done = part = next(slices(offsets_of(counts), _PAIRS_AT_ONCE))
-                entries = ranges(*hits[2:, part])
-            roots = self._verified(roots, *self._candidates(entries, *hits[:2, done].repeat(counts[part], 1)))
-            hits = np.delete(hits, done, 1)
-        return roots
-
-    def _candidates(self, entries: np.ndarray, right: np.ndarray, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Indexed lines, each with a probing one that is no shorter and holds a segment where a match could."""
-        left = self._line_of[entries]
-        surplus = self._lengths[right] - self._lengths[left]
-        fitting = np.flatnonzero((surplus >= 0) & (surplus <= self._reach))
-        entries, probes, left, right, surplus = (each[fitting] for each in (entries, probes, left, right, surplus))
-        # The segments before this one absorb ``shift`` characters, and those after it the rest.
-        segment, shift = self._segment_of[entries] - self._first_segment[left], probes - self._keys[entries]
-        possible = (abs(shift) <= segment) & (abs(surplus - shift) <= self._edits[left] - segment)
-        return left[possible], right[possible]
-
-    def _verified(self, roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """``roots`` after joining the pairs that match. Those connected by then are not compared."""
-        apart = roots[left] != roots[right]
-        right, left = np.divmod(np.unique(right[apart] * len(roots) + left[apart]), len(roots))
-        for part in slices(offsets_of(self._lengths[right]), _COMPARED_AT_ONCE):
-            a, b = left[part], right[part]
-            # An edit changes at most four bigram counts, each by one.
-            gaps = np.abs(self._bigrams[a] - self._bigrams[b]).view(np.uint8).sum(1, dtype=np.uint32)
-            close = (roots[a] != roots[b]) & (gaps <= 4 * self._edits[a])
-            a, b = a[close], b[close]
-            shorter, longer = ([self._lines[line].as_py() for line in side.tolist()] for side in (a, b))
-            matched = pairs_within_edits(longer, shorter, self._edits[a])
-            if matched.any():
-                roots = joined_roots(roots, a[matched], b[matched])
-        return roots
-
-    def _key(self, hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
-        return buckets_of(hashes, 63 - self._place_bits) << self._place_bits | places
-
-    def _chunks(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        for rows in slices(offsets_of(self._lengths), _CHARS_AT_ONCE):
-            yield rows, *code_points(self._lines[rows].to_pylist())
-
-
-def _bigram_counts(codes: np.ndarray, offsets: np.ndarray, bits: int) -> np.ndarray:
-    """Each line's pairs of adjacent characters by bucket. The counts wrap around, which only narrows their gaps."""
-    buckets = (codes[:-1] * np.uint32(0x10DCD) + codes[1:]) * np.uint32(0x9E3779B1) >> np.uint32(32 - bits)
-    size = len(offsets) - 1 << bits
-    cells = np.repeat(np.arange(0, size, 1 << bits), np.diff(offsets))[:-1] + buckets
-    cells[offsets[1:-1] - 1] = size
-    return np.bincount(cells, minlength=size)[:size].astype(np.int8).reshape(-1, 1 << bits)
+    spark, node_type = lines.sparkSession, lines.schema["line_id"].dataType
+    # Spark would run a union of nothing but single partitions as one task. This member keeps them apart.
+    no_links = spark.range(0).select(*(F.lit(None).cast(node_type).alias(end) for end in ("a", "b")))
+    slicing = _Slicing(lines, min(slice_weight * _BYTES_PER_WEIGHT, _MOST_SLICE_BYTES))
+    stored = _stored_by_slice(lines, slicing)
+
+    def task(own: int, visitors: range) -> DataFrame:
+        def links(batches: Batches) -> Batches:
+            yield from _forest(batches, own, own in visitors, threshold)
+            release_memory()
+
+        is_needed = f"slice = {own} OR slice >= {visitors.start} AND slice < {visitors.stop}"
+        return stored.where(is_needed).coalesce(1).sortWithinPartitions("slice").mapInArrow(links, no_links.schema)
+
+    jobs = batched(slicing.meetings(threshold), max(_TASKS_PER_JOB, 4 * spark.sparkContext.defaultParallelism))
+    found = [materialize(union_all([no_links, *(task(*each) for each in job)]), "links") for job in jobs]
+    return union_all(found or [no_links])
+
+
+class _Slicing:
+    """All different lines, laid end to end by length and then by hash, and cut into slices of about even size."""
+
+    def __init__(self, lines: DataFrame, slice_bytes: int):
+        size = F.ceil(F.approx_count_distinct("line") * (32 + F.avg(F.octet_length("line"))))
+        by_length = lines.groupBy(F.length(F.make_valid_utf8("line")).cast("long").alias("length"))
+        sizes = by_length.agg(F.greatest(size, F.lit(1)).alias("size")).toArrow().sort_by("length")
+        self._lengths, self._offsets = sizes["length"].to_numpy(), offsets_of(sizes["size"].to_numpy())
+        cuts = [0]
+        for start, end in pairwise(self._offsets[run_bounds(np.log(self._lengths) // math.log(_BAND_RATIO))].tolist()):
+            parts = math.ceil((end - start) / slice_bytes)
+            cuts += [start + (end - start) * (part + 1) // parts for part in range(parts)]
+        self._cuts = np.array(cuts)
+
+    def slices_of(self, lengths: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """The slice of each line. That of a longer line is never an earlier one."""
+        rank = np.searchsorted(self._lengths, lengths)
+        start, end = self._offsets[rank], self._offsets[rank + 1]
+        return np.searchsorted(self._cuts, start + hashes % (end - start), "right") - 1
+
+    def meetings(self, threshold: EditThreshold) -> Iterator[tuple[int, range]]:
+        """Each slice with those, from itself on and a few at a time, that hold lengths which it can match."""
+        longest = self._lengths[np.searchsorted(self._offsets, self._cuts[1:]) - 1]
+        reach = self._offsets[np.searchsorted(self._lengths, longest + threshold.edits(longest), "right")]
+        for own, end in enumerate(np.searchsorted(self._cuts, reach).tolist()):
+            for first in range(own, end, _VISITORS_PER_TASK):
+                yield own, range(first, min(first + _VISITORS_PER_TASK, end))
+
+
+def _stored_by_slice(lines: DataFrame, slicing: _Slicing) -> DataFrame:
+    """One folder for each ``slice``, in which every ``pack`` is a compressed table of ``node`` and ``line``."""
+
+    def packs(batches: Batches) -> Batches:
+        for rows in _gathered(batches, _PACKED_AT_ONCE):
+            numbers = slicing.slices_of(pc.utf8_length(rows["line"]).to_numpy(), rows["hash"].to_numpy())
+            order = _firsts(rows["node"])
+            order = order[np.argsort(numbers[order], kind="stable")]
+            rows, bounds = rows.drop_columns("hash"), run_bounds(numbers[order])
+            packed = [_packed(rows.take(order[start:end])) for start, end in pairwise(bounds)]
+            yield pa.record_batch({"pack": packed, "slice": numbers[order[bounds[:-1]]]})
+
+    nodes = lines.select(F.col("line_id").alias("node"), "line", F.xxhash64("line").alias("hash"))
+    packed, path = map_batches(nodes, packs, "pack binary, slice long"), scratch_folder(lines.sparkSession, "slices")
+    packed.repartition("slice").write.parquet(f"{path}/rows", partitionBy="slice", compression="none")
+    return lines.sparkSession.read.schema(packed.schema).parquet(f"{path}/rows")
+
+
+def _forest(batches: Batches, own: int, meets_itself: bool, threshold: EditThreshold) -> Batches:
+    """The links of the slice ``own``, whose packs come first, with all slices in ``batches``."""
+    packs = (row for batch in batches for row in zip(batch["slice"].to_pylist(), batch["pack"], strict=True))
+    index = None
+    for number, rows in groupby(packs, itemgetter(0)):
+        parts = _distinct_lines(map(itemgetter(1), rows))
+        if number == own:
+            index = SegmentIndex(pa.concat_batches(list(parts)), threshold)
+            release_memory()
+            if meets_itself:
+                index.join_own_lines()
+        elif index:
+            yield from map(index.links_of, parts)
+    if index:
+        yield index.own_links()
+
+
+def _packed(rows: pa.RecordBatch) -> bytes:
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+        writer.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def _distinct_lines(packs: Iterable[pa.BinaryScalar]) -> Batches:
+    """The rows of ``packs``, a few megabytes at a time, each node only once."""
+    options, seen = pa.ipc.IpcReadOptions(use_threads=False), []
+    unpacked = (pa.ipc.open_stream(pack.as_py(), options=options).read_next_batch() for pack in packs)
+    for rows in _gathered(unpacked, _PROBED_AT_ONCE):
+        firsts = _firsts(rows["node"])
+        nodes = rows["node"].take(firsts)
+        repeated = pc.index_in(pa.chunked_array(seen, nodes.type), nodes).drop_null().to_numpy()
+        if len(rows := rows.take(np.delete(firsts, repeated))):
+            seen.append(rows["node"])
+            yield rows
+
+
+def _gathered(batches: Batches, size: int) -> Batches:
+    """``batches`` put together until they hold ``size`` bytes."""
+    held, total = [], 0
+    for batch in filter(len, batches):
+        held.append(batch)
+        if (total := total + batch.nbytes) >= size:
+            whole, held, total = pa.concat_batches(held), [], 0
+            yield whole
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _firsts(nodes: pa.Array) -> np.ndarray:
+    return np.unique(nodes.dictionary_encode().indices.to_numpy(), return_index=True)[1]
