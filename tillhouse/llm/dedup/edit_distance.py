@@ -11,8 +11,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from tillhouse.llm.common.arrays import offsets_of
 
 _CELLS_AT_ONCE = 1 << 21
-# Neither is the UTF-32 of any character.
-_BEFORE_START, _AFTER_END = b"\xfe" * 4, b"\xff" * 4
+_PAIRS_FOR_WORDS = 400
 
 
 @dataclass(frozen=True)
@@ -75,20 +74,28 @@ def within_edits(a: str, b: str, limit: int) -> bool:
 def pairs_within_edits(longer: list[str], shorter: list[str], limits: np.ndarray) -> np.ndarray:
     """:func:`within_edits` for many pairs of about one length, none of which differ in it by more than their limit.
 
-    The bands of all pairs lie side by side in one integer, each below a bit that takes its carry. A band
-    needs only the ``limit + 1`` diagonals from which the last one can still be reached.
+    The bands of all pairs lie side by side, each below a bit that takes its carry: in an array of machine
+    words if they are many and narrow, else in one integer. A band needs only the ``limit + 1`` diagonals
+    from which the last one can still be reached.
     """
     if len(limits) < 2:
         return np.fromiter(map(within_edits, longer, shorter, limits.tolist()), bool)
     surplus = np.array([len(a) - len(b) for a, b in zip(longer, shorter, strict=True)])
-    above, columns = (limits - surplus) // 2, max(map(len, shorter))
+    above, columns = (limits - surplus) // 2, max(1, *map(len, shorter))
     lane = (max(int(limits.max()) + 1, columns.bit_length()) // 8 + 1) * 8
+    if in_words := lane <= 64 and len(limits) >= _PAIRS_FOR_WORDS:
+        lane = 1 << (lane - 1).bit_length()
     # An end that two strings share leaves their distance as it is, so all are filled up to one length.
-    windows = sliding_window_view(_padded(longer, above.tolist(), columns + lane), lane, axis=1)
-    characters = _padded(shorter, [0] * len(limits), columns)
+    # What stands before the start is reached only at the price of skipping it, so it may be anything.
+    indented = [" " * indent + line for indent, line in zip(above.tolist(), longer, strict=True)]
+    diagonals = sliding_window_view(_by_place(indented, columns + lane), lane, axis=0)[:columns].transpose(2, 0, 1)
+    characters = _by_place(shorter, columns)
 
-    def packed(bits: np.ndarray) -> int:
-        return int.from_bytes(np.packbits(np.broadcast_to(bits, (len(limits), lane)), bitorder="little"), "little")
+    def side_by_side(lanes: np.ndarray) -> np.ndarray | int:
+        return lanes.ravel().view(f"<u{lane // 8}") if in_words else int.from_bytes(lanes.tobytes(), "little")
+
+    def packed(bits: np.ndarray) -> np.ndarray | int:
+        return side_by_side(np.packbits(np.broadcast_to(bits, (len(limits), lane)), bitorder="little"))
 
     bit = np.arange(lane)
     band, carries = packed(bit < lane - 1), packed(bit == lane - 1)
@@ -96,16 +103,16 @@ def pairs_within_edits(longer: list[str], shorter: list[str], limits: np.ndarray
     rises, level_steps = band ^ falls, 0
     step = max(1, _CELLS_AT_ONCE // (len(limits) * lane))
     for first in range(0, columns, step):
-        cells = windows[:, first : min(first + step, columns)] == characters[:, first : first + step, None]
-        lanes = np.packbits(cells, bitorder="little").view(f"V{lane // 8}").reshape(len(limits), -1)
-        for column in np.ascontiguousarray(lanes.T):
-            equal = int.from_bytes(column.tobytes(), "little")
+        for column in _equal_bits(diagonals[:, first : first + step], characters[first : first + step]):
+            equal = side_by_side(column)
             level = (((equal & rises) + rises) ^ rises | equal | falls) & band
-            level_steps += (level & last_diagonal) + band & carries
+            level_steps += ((level & last_diagonal) + band & carries) >> lane - 1
             grows, lowered = falls | band ^ (level | rises), level >> 1 & band
             rises, falls = level & rises | band ^ (lowered | grows), lowered & grows
-    counts = np.frombuffer((level_steps >> lane - 1).to_bytes(len(limits) * lane // 8, "little"), f"V{lane // 8}")
-    return surplus + columns - np.array([int.from_bytes(count, "little") for count in counts.tolist()]) <= limits
+    if not in_words:
+        counts = np.frombuffer(level_steps.to_bytes(len(limits) * lane // 8, "little"), f"V{lane // 8}")
+        level_steps = [int.from_bytes(count, "little") for count in counts.tolist()]
+    return surplus + columns - np.array(level_steps, np.int64) <= limits
 
 
 def code_points(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -114,12 +121,20 @@ def code_points(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return codes, offsets_of(np.fromiter(map(len, lines), np.int64))
 
 
-def _padded(lines: list[str], indents: list[int], width: int) -> np.ndarray:
-    rows = (
-        _BEFORE_START * indent + line.encode("utf-32-le") + _AFTER_END * (width - indent - len(line))
-        for line, indent in zip(lines, indents, strict=True)
-    )
-    return np.frombuffer(b"".join(rows), np.uint32).reshape(len(lines), width)
+def _by_place(lines: list[str], width: int) -> np.ndarray:
+    """A column of ``width`` characters for each line, filled up with zeros, in the narrowest type that holds them."""
+    codes = np.array(lines, f"U{width}").view(np.uint32).reshape(len(lines), width)
+    return np.ascontiguousarray(codes.astype(np.min_scalar_type(codes.max())).T)
+
+
+def _equal_bits(diagonals: np.ndarray, characters: np.ndarray) -> np.ndarray:
+    """By column and pair, bytes with a bit for each of the ``diagonals`` that holds the column's character."""
+    planes = np.zeros(diagonals[::8].shape, np.uint8)
+    equal = np.empty(planes.shape, bool)
+    for bit in reversed(range(8)):
+        planes += planes
+        planes |= np.equal(diagonals[bit::8], characters, out=equal).view(np.uint8)
+    return np.stack(planes, axis=-1)
 
 
 def _without_common_ends(longer: str, shorter: str) -> tuple[str, str]:
