@@ -7,6 +7,7 @@ from datetime import date
 
 import pytest
 
+from tests import support
 from tests.support import NO_BROADCASTS, assert_same_rows, by_key, files_in, plan_of, product, sale, settings
 from tillhouse.dashboard import headlines, jobs
 from tillhouse.dashboard.headlines import kpis_by_selection
@@ -101,3 +102,12 @@ def test_filters_reach_the_scans_even_where_hot_keys_are_salted(spark, small_war
     pushed = "".join(line for line in plan.splitlines() if line.startswith("PushedFilters"))
     assert broadcast and "_salt" in plan and "Broadcast" not in plan and "LeftOuter" not in plan
     assert all(f"EqualTo({name}," in pushed for name in ("segment", "category", "market"))
+
+
+def test_the_cube_counts_an_id_once_per_group_without_aggregating_it_at_every_level(spark, shop):
+    lines = [sale(1), sale(2, order_id="O1", segment=None), sale(3, segment=None), sale(4, order_id=None)]
+    folder = shop(bronze_sales=[*lines, sale(5, order_date="2024-01-01", customer_id="O1", product_code="P9")])
+    cube = jobs.dashboard_kpi_cube(spark, folder)
+    keys = [line for line in plan_of(cube).splitlines() if line.startswith("Keys")]
+    assert keys and not any("rolled_up#" in line and "is_order#" in line for line in keys)
+    support.assert_as_defined(cube, "dashboard_kpi_cube", folder)

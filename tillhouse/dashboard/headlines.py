@@ -66,17 +66,27 @@ def kpi_cube(star: Star) -> DataFrame:
     """
     dated = EVERYTHING.lines(star, *FILTERS).withColumn("order_year", F.year("order_date"))
     lines = materialize(dated.select(*CUBE_COLUMNS, *_FIGURE_COLUMNS), "lines")
-    sums = _at_every_level(lines.groupBy(*CUBE_COLUMNS).agg(*_additive_figures()))
-
-    # An id comes at most once per cell, so gathering an id's rows in one partition is safe. Its
-    # sixteenfold copies are then made distinct where they are, without crossing the network.
-    placed = _ids(lines, *CUBE_COLUMNS).distinct().repartition("is_order", "id")
-    distinct = _at_every_level(placed).distinct().groupBy("rolled_up", *CUBE_COLUMNS).agg(*_id_counts())
-    return (
-        union_all([sums, distinct])
-        .groupBy("rolled_up", *CUBE_COLUMNS)
-        .agg(F.sum("line_count").alias("sales_count"), *_headline_figures())
+    cell, level = F.struct(*CUBE_COLUMNS).alias("cell"), F.struct("rolled_up", *CUBE_COLUMNS).alias("level")
+    cells = lines.groupBy(*CUBE_COLUMNS).agg(*_additive_figures()).select("*", cell)
+    sums = materialize(_at_every_level(cells).select("*", level), "sums")
+    numbers = row_numbers(sums.select("level").distinct(), ["level"], "group")
+    sums = materialize(sums.join(numbers, "level"), "numbered")
+    groups = materialize(sums.groupBy("cell").agg(F.collect_list("group").alias("groups")), "groups")
+
+    # An id comes at most once per cell, so gathering an id's rows in one partition is safe. The numbers
+    # of its groups are made distinct in one small array, so no task holds sixteen copies of all its ids.
+    placed = _ids(lines, *CUBE_COLUMNS).distinct().repartition("is_order", "id").select("is_order", "id", cell)
+    distinct = (
+        lookup(placed, groups, ["cell"], "inner", skewed_like=lines.select(cell))
+        .groupBy("is_order", "id")
+        .agg(F.array_distinct(F.flatten(F.collect_list("groups"))).alias("groups"))
+        .select("is_order", F.explode_outer("groups").alias("group"))
+        .groupBy("group")
+        .agg(*_id_counts())
     )
+    figures = union_all([sums, distinct]).groupBy("group")
+    figures = figures.agg(F.max("level").alias("level"), F.sum("line_count").alias("sales_count"), *_headline_figures())
+    return figures.select("level.*", *figures.drop("group", "level").columns)
 
 
 def with_masks(lines: DataFrame, selections: DataFrame) -> DataFrame:
