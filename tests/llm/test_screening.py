@@ -6,7 +6,7 @@ import pytest
 
 from tests import support
 from tests.llm.support import in_order
-from tillhouse.llm.common.screening import FILTER_WORDS, bloom_filter, screened_lookup
+from tillhouse.operators.screening import FILTER_WORDS, bloom_filter, screened_lookup
 
 
 @pytest.mark.parametrize("words", [500, FILTER_WORDS])

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tests import support
 from tests.support import assert_as_defined, assert_same_rows, by_key, customer, files_in, finished_load, sale
 from tillhouse.incremental import jobs
 from tillhouse.incremental.daily_mart import LINES_TABLE, refresh_daily_mart
@@ -157,3 +158,17 @@ def test_a_rollback_loses_no_row_and_a_second_one_changes_no_table(spark, shop,
     before = files_in(warehouse.path)
     assert jobs.load_rollback_unfinished(spark, folder, warehouse.path).isEmpty()
     assert files_in(warehouse.path) == before
+
+
+def test_a_large_batch_shuffles_only_the_stored_rows_that_it_touches(spark, bronze, warehouse, monkeypatch):
+    monkeypatch.setattr("tillhouse.incremental.merge.SMALL_BATCH_ROWS", 0)
+    table = warehouse.table("silver_lines", by_id_block())
+    merge_sales(table, bronze(*map(sale, range(5000)), sale(None)))
+    batch = bronze(*(sale(row_id, quantity=2) for row_id in (*range(4980, 5020), None)))
+    with support.settings(spark, support.NO_BROADCASTS), support.stages_run(spark) as stages:
+        merge_sales(table, batch)
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 1000
+
+    expected = {row_id: 1 + (row_id >= 4980) for row_id in range(5020)} | {None: 2}
+    assert by_key(merge_sales(table, batch), "row_id", "quantity") == expected
+    assert table.version().number == 2

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.common.screening import screened_lookup
+from tillhouse.operators.screening import screened_lookup
 
 DOCUMENT_KEY = ("doc_order", "doc_hash")
 _LAST_ID = (1 << 63) - 1

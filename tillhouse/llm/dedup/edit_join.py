@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.common.arrays import SpanHasher, mixed, offsets_of, run_bounds
 from tillhouse.llm.common.batches import CHUNK_BYTES, Batches, binary_array, chunks, map_batches, slices, text_bytes
-from tillhouse.llm.common.screening import screened_lookup
 from tillhouse.llm.dedup.edit_distance import EditThreshold, code_points, within_edits
 from tillhouse.llm.dedup.length_bands import long_line_links
 from tillhouse.llm.dedup.linking import SLICE_WEIGHT, spanning_links
 from tillhouse.operators.frames import shuffle_partitions
+from tillhouse.operators.screening import screened_lookup
 from tillhouse.sources.scratch import materialize
 
 # The lowest bit of ``segment`` tells an index entry from a probe. ``handle`` is a hash of the line.

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.common.screening import screened_lookup
 from tillhouse.llm.dedup.lines import deduplicate_lines
 from tillhouse.llm.dedup.simhash import near_duplicate_groups
 from tillhouse.llm.importance import fit_log_ratios, importance_resample
@@ -16,6 +15,7 @@ from tillhouse.llm.secrets.scan import fit_secret_model, scan_secrets
 from tillhouse.llm.tokens.files import tokenizer_path
 from tillhouse.llm.tokens.packing import pack_documents
 from tillhouse.llm.tokens.sentence_pieces import encode_pieces
+from tillhouse.operators.screening import screened_lookup
 
 NEIGHBOURS = 20
 QUERY_STRIDE = 20
