@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tests import support
 from tests.support import assert_same_rows, by_key, customer, defined, plain_sql, product, sale
 from tillhouse.definitions import definition
 from tillhouse.learning import jobs
@@ -156,3 +157,13 @@ def test_a_flat_margin_has_no_break_even_point_and_one_discount_gives_no_line(sp
         "Kitchen": (0.0, None, None),
         "Unknown": (None, None, None),
     }
+
+
+def test_more_purchases_are_scored_by_more_tasks_with_the_same_result(spark, shop, monkeypatch):
+    lines = [sale(row_id, customer_id=f"C{row_id % 7}", product_code=f"P{row_id % 15}") for row_id in range(30)]
+    folder = shop(bronze_sales=lines, bronze_product=[product(f"P{number}") for number in range(15)])
+    expected = jobs.product_recommendations(spark, folder).collect()
+    monkeypatch.setattr("tillhouse.learning.recommendations.OFFERS_PER_TASK", 30)
+    with support.stages_run(spark) as stages:
+        assert_same_rows(jobs.product_recommendations(spark, folder), expected)
+    assert len(expected) == 70 and max(stage.numTasks() for stage in stages) >= 22

@@ -19,6 +19,9 @@ from tillhouse.sources.scratch import materialize
 # The taste of all customers together weighs as much as this many of a customer's own purchases.
 SHOP_WEIGHT = 5
 
+# Offers are dealt to so many tasks that none is expected to hold more than this in memory.
+OFFERS_PER_TASK = 1_000_000
+
 _WHOLE_SHOP = "*"
 _RANKS_PER_RUN = 1024
 
@@ -37,12 +40,16 @@ def recommend(lines: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
     purchases = materialize(purchases.select("customer_id", "product_code", own_shelf), "purchases")
     shelved = purchases.withColumn("shelf", F.explode(F.array("shelf", F.lit(_WHOLE_SHOP))))
 
-    offers = lookup(_ranks_to_try(shelved, count), _shelves(shelved, purchases.count()), ["shelf", "rank"], "inner")
+    # A purchase brings at most ``count`` + 1 offers on each of its two shelves.
+    all_purchases = purchases.count()
+    tasks = max(shuffle_partitions(lines.sparkSession), 2 * (count + 1) * all_purchases // OFFERS_PER_TASK)
+    offers = lookup(_ranks_to_try(shelved, count, tasks), _shelves(shelved, all_purchases), ["shelf", "rank"], "inner")
     score = F.col("taste") * F.col("shelf_share") + SHOP_WEIGHT * F.col("shop_share")
     scored = offers.select("customer_id", "product_code", score.alias("score"))
     bought = purchases.select("customer_id", "product_code", F.lit(True).alias("is_bought"))
     new = (
         union_all([scored, bought])
+        .repartition(tasks, "customer_id", "product_code")
         .groupBy("customer_id", "product_code")
         .agg(F.max("score").alias("score"), F.max("is_bought").alias("is_bought"))
         .where(F.isnull("is_bought"))
@@ -65,7 +72,7 @@ def _shelves(shelved: DataFrame, all_purchases: int) -> DataFrame:
     return materialize(ranked, "shelves")
 
 
-def _ranks_to_try(shelved: DataFrame, count: int) -> DataFrame:
+def _ranks_to_try(shelved: DataFrame, count: int, tasks: int) -> DataFrame:
     """The ranks are dealt out in runs, so that a customer who has bought everything is shared by many tasks."""
     tastes = shelved.groupBy("customer_id", "shelf").agg(
         F.count_if(F.col("shelf") != _WHOLE_SHOP).alias("taste"), (F.count("*") + count).alias("depth")
@@ -73,6 +80,6 @@ def _ranks_to_try(shelved: DataFrame, count: int) -> DataFrame:
     run_end = F.least(F.col("depth"), F.col("run_start") + _RANKS_PER_RUN - 1)
     return (
         tastes.withColumn("run_start", F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_RUN))))
-        .repartition(shuffle_partitions(shelved.sparkSession), "customer_id", "shelf", "run_start")
+        .repartition(tasks, "customer_id", "shelf", "run_start")
         .withColumn("rank", F.explode(F.sequence("run_start", run_end)))
     )
