@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from pathlib import Path
 
 import pytest
@@ -15,6 +16,7 @@ from tests.support import (
     files_in,
     plain_sql,
     sale,
+    stages_run,
 )
 from tillhouse.definitions import definition
 from tillhouse.errors import ConcurrentWriteError, MissingTableError
@@ -150,3 +152,14 @@ def test_resuming_after_a_finished_build_starts_afresh(warehouse):
         first.record({"a": {"status": Status.FAILED}})
     with Run(warehouse, ["a"], resume=True) as second:
         assert (second.state.run_number, second.status("a")) == (1, Status.WAITING)
+
+
+def test_a_build_shuffles_only_the_sales_lines_that_have_several_versions(spark, shop, warehouse):
+    draw = random.Random(0)
+    orders = {row_id: draw.randbytes(400).hex() for row_id in (None, *range(2000))}
+    lines = [sale(row_id, load="200", order_id=order) for row_id, order in orders.items()]
+    folder = shop(bronze_sales=[*lines, lines[9], sale(1), sale(None)])
+    with stages_run(spark) as stages:
+        build_warehouse(InputFolder(spark, folder).read, warehouse, ["silver"])
+    assert by_key(warehouse.read("silver_sales"), "row_id", "order_id") == orders
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < sum(map(len, orders.values())) / 4

@@ -78,3 +78,10 @@ def test_quarantine_keeps_every_line_once_and_the_accepted_pass_all_error_checks
     suite = [check for check in rules.SILVER_CHECKS if (check.model, check.severity) == ("silver_sales", checks.ERROR)]
     assert not accepted.isEmpty()
     assert checks.failing_values(lambda name: accepted if name == "silver_sales" else star.read(name), suite).isEmpty()
+
+
+def test_stored_models_fail_by_the_same_values_when_their_keys_are_counted_apart(spark, awkward_shop, warehouse):
+    star = derived_star(spark, awkward_shop).store(warehouse, {check.model for check in rules.ALL_CHECKS})
+    expected = checks.failing_values(star.read, rules.ALL_CHECKS).collect()
+    assert {"unique", "not_null", "relationships"} <= {row.test for row in expected}
+    assert_same_rows(checks.failing_values(star.read, rules.ALL_CHECKS, stored=True), expected)

@@ -14,10 +14,14 @@ type TableReader = Callable[[str], DataFrame]
 
 @dataclass(frozen=True)
 class Model:
-    """A transformation, named after its function, and the tables it takes as arguments."""
+    """A transformation, named after its function, and the tables it takes as arguments.
+
+    ``to_store`` gives the same rows after some work in advance, which pays only if all columns are needed.
+    """
 
     transform: Callable[..., DataFrame]
     parents: tuple[str, ...]
+    to_store: Callable[..., DataFrame] | None = None
 
     @property
     def name(self) -> str:
@@ -27,9 +31,13 @@ class Model:
         """The model's rows, as a plan over its parents."""
         return self.transform(*map(read, self.parents))
 
+    def derive_to_store(self, read: TableReader) -> DataFrame:
+        """The model's rows, for a caller that is about to write them all."""
+        return (self.to_store or self.transform)(*map(read, self.parents))
+
 
 SILVER = (
-    Model(silver.silver_sales, ("bronze_sales",)),
+    Model(silver.silver_sales, ("bronze_sales",), silver.silver_sales_to_store),
     Model(silver.silver_customer, ("bronze_customer",)),
     Model(silver.silver_product, ("bronze_product",)),
     Model(silver.silver_region, ("bronze_region",)),

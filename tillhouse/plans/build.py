@@ -120,7 +120,8 @@ class _Build:
         return [model for model in due if parents[model] == {Status.PASSED}]
 
     def _store_model(self, model: Model) -> None:
-        self._store(model.name, lambda: model.derive(self._read), {"status": Status.UNCHECKED, "problem": None})
+        outcome = {"status": Status.UNCHECKED, "problem": None}
+        self._store(model.name, lambda: model.derive_to_store(self._read), outcome)
 
     def _store(self, name: str, rows: Callable[[], DataFrame], outcome: Mapping[str, object]) -> None:
         """Write one table and record ``outcome`` as its progress. It is broken if every attempt raises an error."""
@@ -144,7 +145,7 @@ class _Build:
         ready = [name for name in names if all(map(self._can_run, self._checks_of(name)))]
         if not ready:
             return
-        results = run_checks(self._read, [check for name in ready for check in self._checks_of(name)])
+        results = run_checks(self._read, [check for name in ready for check in self._checks_of(name)], stored=True)
         findings = results.where(F.col("failures") > 0).collect()
         self._run.record({name: _verdict(sorted(row for row in findings if row.model == name)) for name in ready})
 

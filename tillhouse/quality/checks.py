@@ -3,6 +3,9 @@
 Every check names some suspect values and says when one of them fails. The runner counts the suspects
 of all checks in one aggregation. So a foreign key is checked without a join, a dominant value is
 counted before it is shuffled, and a row that no check suspects is not shuffled at all.
+
+Models that are ``stored`` cost little to scan again. There each key is counted in its own column and type,
+and the remaining checks see only the rows that one of them suspects.
 """
 
 from __future__ import annotations
@@ -23,13 +26,15 @@ WARN = "warn"
 
 CHECK_COLUMNS = ("model", "column_name", "test", "severity")
 
+_ALL_ROWS = "true"
+
 
 class Values(NamedTuple):
     """The non-null values of an SQL ``expression`` in the rows of ``model`` that meet ``condition``."""
 
     model: str
     expression: str
-    condition: str = "true"
+    condition: str = _ALL_ROWS
 
 
 @dataclass(frozen=True)
@@ -82,9 +87,9 @@ def no_rows_where(model: str, test: str, conditions: dict[str, str]) -> Check:
     return Check(model, "*", test, (Values(model, f"concat_ws(',', {broken})", " OR ".join(conditions.values())),))
 
 
-def run_checks(read: TableReader, checks: Sequence[Check]) -> DataFrame:
+def run_checks(read: TableReader, checks: Sequence[Check], stored: bool = False) -> DataFrame:
     """One row per check: ``model``, ``column_name``, ``test``, ``severity`` and ``failures``."""
-    failing = failing_values(read, checks)
+    failing = failing_values(read, checks, stored)
     return (
         union_all([_declarations(failing.sparkSession, checks), failing])
         .groupBy(*CHECK_COLUMNS)
@@ -92,12 +97,13 @@ def run_checks(read: TableReader, checks: Sequence[Check]) -> DataFrame:
     )
 
 
-def failing_values(read: TableReader, checks: Sequence[Check]) -> DataFrame:
+def failing_values(read: TableReader, checks: Sequence[Check], stored: bool = False) -> DataFrame:
     """One row per check and failing ``value``, as text, with its ``row_count`` and ``failures``."""
+    suspect_rows = F.sum(F.when(F.col("in_parent"), 0).otherwise(F.col("rows")))
     tallies = (
-        union_all(_sightings(read, checks))
+        union_all(_sightings(read, checks, stored))
         .groupBy("check_number", "value")
-        .agg(F.count_if(~F.col("in_parent")).alias("row_count"), F.bool_or("in_parent").alias("in_parent"))
+        .agg(F.coalesce(suspect_rows, F.lit(0)).alias("row_count"), F.bool_or("in_parent").alias("in_parent"))
     )
     return (
         tallies.join(F.broadcast(_declarations(tallies.sparkSession, checks)), "check_number")
@@ -133,9 +139,14 @@ def _declarations(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
     )
 
 
-def _sightings(read: TableReader, checks: Sequence[Check]) -> Iterator[DataFrame]:
-    """For each model, the values that any check needs of it: ``check_number``, ``in_parent``, ``value``."""
-    needed = [(number, False, values) for number, check in enumerate(checks) for values in check.suspects]
+def _sightings(read: TableReader, checks: Sequence[Check], stored: bool) -> Iterator[DataFrame]:
+    """The values that any check needs: ``check_number``, ``in_parent``, ``value``, and the ``rows`` that hold it."""
+    needed = []
+    for number, check in enumerate(checks):
+        if stored and [values.condition for values in check.suspects] == [_ALL_ROWS]:
+            yield _counted(read, number, check)
+        else:
+            needed += [(number, False, values) for values in check.suspects]
     needed += [(number, True, check.parent) for number, check in enumerate(checks) if check.parent]
     for model in dict.fromkeys(values.model for _, _, values in needed):
         cells = [
@@ -143,5 +154,18 @@ def _sightings(read: TableReader, checks: Sequence[Check]) -> Iterator[DataFrame
             for number, in_parent, values in needed
             if values.model == model
         ]
-        stacked = read(model).selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (check_number, in_parent, value)")
-        yield stacked.where(F.isnotnull("value"))
+        rows = read(model)
+        if stored:
+            rows = rows.where(" OR ".join(f"({values.condition})" for _, _, values in needed if values.model == model))
+        stacked = rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (check_number, in_parent, value)")
+        yield stacked.where(F.isnotnull("value")).withColumn("rows", F.lit(1))
+
+
+def _counted(read: TableReader, number: int, check: Check) -> DataFrame:
+    """The sightings for a check of one whole column, without the values that too few rows hold to fail."""
+    (values,) = check.suspects
+    counts = read(values.model).selectExpr(f"{values.expression} AS value").groupBy("value").count()
+    suspects = counts.where(F.isnotnull("value") & (F.col("count") > check.allowed_rows))
+    return suspects.selectExpr(
+        f"{number} AS check_number", "false AS in_parent", "CAST(value AS STRING) AS value", "count AS rows"
+    )
