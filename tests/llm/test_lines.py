@@ -182,6 +182,39 @@ def test_near_copies_that_match_only_their_original_are_not_compared_pair_by_pai
     assert len(index.own_links()) == len(copies) and sum(compared) < 40 * len(lines)
 
 
+def test_an_original_that_comes_last_connects_a_crowd_whose_pairs_are_too_many_to_hold(monkeypatch):
+    # A made-up line, and copies of it that are corrupted on purpose by just as many edits as it tolerates.
+    draw, original, compared = random.Random(6), prose(6, 400)[:320], []
+    spots = [set(draw.sample(range(0, 320, 5), 4)) for _ in range(1000)]
+    copies = {"".join("#" if at - at % 5 in each else letter for at, letter in enumerate(original)) for each in spots}
+    lines = ["".join(draw.choice("0123456789") if each == "#" else each for each in copy) for copy in sorted(copies)]
+    lines.append(original)
+
+    def counting(longer, shorter, limits):
+        compared.append(len(limits))
+        return pairs_within_edits(longer, shorter, limits)
+
+    monkeypatch.setattr(segment_index, "pairs_within_edits", counting)
+    monkeypatch.setattr(segment_index, "_PENDING_PAIRS", 1000)
+    index = segment_index.SegmentIndex(pa.record_batch({"node": lines, "line": lines}), EditThreshold())
+    index.join_own_lines()
+    assert support.clusters_of(tuple(link.values()) for link in index.own_links().to_pylist()) == {frozenset(lines)}
+    assert sum(compared) < 10 * len(lines)
+
+
+@pytest.mark.parametrize("length", [30, 200, 900])
+def test_lines_that_recur_in_many_pairs_agree_with_single_bands(length):
+    # Copies of a made-up line, corrupted on purpose so that about half of their pairs match.
+    draw, limit = random.Random(length), length // 16
+    original = "".join(draw.choices("ab \0é字", k=length))
+    lines = [edited(original, draw.randint(0, limit + 2), draw) for _ in range(50)]
+    lines += [original, original[limit:], original[:-limit], original[limit // 2 :] + "\U0010ffff" * (limit // 2)]
+    pairs = [(a, b) for b in lines for a in lines if 0 <= len(b) - len(a) <= limit]
+    found = pairs_within_edits([b for _, b in pairs], [a for a, _ in pairs], np.full(len(pairs), limit))
+    assert found.tolist() == [within_edits(a, b, limit) for a, b in pairs]
+    assert len(found) > 400 and found.any() and not found.all()
+
+
 def test_a_band_of_many_slices_is_shuffled_once_and_joined_by_many_tasks(spark):
     # Made-up lines of one length, each with a copy that is corrupted on purpose.
     originals = [prose(number, 400)[:400] for number in range(250)]

@@ -11,7 +11,12 @@ from numpy.lib.stride_tricks import sliding_window_view
 from tillhouse.llm.common.arrays import offsets_of
 
 _CELLS_AT_ONCE = 1 << 21
+_CHARACTERS_AT_ONCE = 5 << 18
+_MASK_BYTES_AT_ONCE = 1 << 24
 _PAIRS_FOR_WORDS = 400
+_PAIRS_PER_MASKED_LINE = 4
+# A word that is read from a whole byte holds at least this many bits from any place in that byte.
+_MASK_BITS = 57
 
 
 @dataclass(frozen=True)
@@ -74,12 +79,78 @@ def within_edits(a: str, b: str, limit: int) -> bool:
 def pairs_within_edits(longer: list[str], shorter: list[str], limits: np.ndarray) -> np.ndarray:
     """:func:`within_edits` for many pairs of about one length, none of which differ in it by more than their limit.
 
-    The bands of all pairs lie side by side, each below a bit that takes its carry: in an array of machine
-    words if they are many and narrow, else in one integer. A band needs only the ``limit + 1`` diagonals
-    from which the last one can still be reached.
+    A band needs only the ``limit + 1`` diagonals from which the last one can still be reached. Pairs with
+    the same longer line are compared fastest if they follow each other.
     """
     if len(limits) < 2:
         return np.fromiter(map(within_edits, longer, shorter, limits.tolist()), bool)
+    lines = set(longer)
+    length = max(map(len, lines))
+    if len(limits) >= max(_PAIRS_FOR_WORDS, _PAIRS_PER_MASKED_LINE * len(lines)) and limits.max() < _MASK_BITS:
+        if (len(lines) * len(set().union(*lines)) + 8 * len(set(shorter))) * length <= _MASK_BYTES_AT_ONCE:
+            return _compared_by_masks(longer, shorter, limits)
+    elif len(limits) * length <= _CHARACTERS_AT_ONCE:
+        return _compared_side_by_side(longer, shorter, limits)
+    halves = slice(len(limits) // 2), slice(len(limits) // 2, None)
+    return np.concatenate([pairs_within_edits(longer[half], shorter[half], limits[half]) for half in halves])
+
+
+def _compared_by_masks(longer: list[str], shorter: list[str], limits: np.ndarray) -> np.ndarray:
+    """For lines that recur: each is read once, and a pair is given up as soon as it has used more than its edits."""
+    (longer, long_of), (shorter, short_of) = _numbered(longer), _numbered(shorter)
+    long_lengths, short_lengths = (np.fromiter(map(len, lines), np.int64) for lines in (longer, shorter))
+    surplus, columns = long_lengths[long_of] - short_lengths[short_of], max(1, short_lengths.max())
+    above = (limits - surplus) // 2
+    masks, line_starts, character_starts = _place_masks(longer, columns + _MASK_BITS)
+    characters = _by_place(shorter, columns)
+
+    pairs, spare, starts = np.arange(len(limits)), limits - surplus, line_starts[long_of] - above
+    last, falls = (above + surplus).astype(np.uint64), ((1 << above) - 1).astype(np.uint64)
+    rises = ~falls
+    for first in range(0, columns, 32):
+        block, last_diagonal, level_steps = characters[first : first + 32], 1 << last, np.zeros_like(last)
+        for column, offsets in enumerate(character_starts.take(block, mode="clip"), first):
+            places = (offsets + column).take(short_of) + starts
+            equal = masks.take(places >> 3) >> (places & 7).view(np.uint64)
+            level = ((equal & rises) + rises) ^ rises | equal | falls
+            level_steps += level & last_diagonal
+            grows, lowered = falls | ~(level | rises), level >> 1
+            rises, falls = level & rises | ~(lowered | grows), lowered & grows
+        spare -= len(block) - (level_steps >> last).view(np.int64)
+        if not len(kept := np.flatnonzero(spare >= 0)):
+            return np.zeros(len(limits), bool)
+        state = pairs, spare, starts, short_of, last, rises, falls
+        pairs, spare, starts, short_of, last, rises, falls = (each.take(kept) for each in state)
+    return np.bincount(pairs, minlength=len(limits)) > 0
+
+
+def _place_masks(lines: list[str], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each line and character, a bit for every place that holds it, as a word from each byte on.
+
+    The first such bit is the sum of the line's start and the start for the code point, which are returned too.
+    The last of those stands for all greater code points.
+    """
+    codes, size = _by_place(lines, width), width // 8 + 16
+    is_held = np.append(np.bincount(codes.ravel()) > 0, False)
+    character_starts = 8 * size * np.cumsum(is_held) * is_held
+    line_size = size * (np.count_nonzero(is_held) + 1)
+    line_starts, bits = 8 * line_size * np.arange(len(lines)) + 32, np.zeros(line_size * len(lines) + 7, np.uint8)
+    for bit in range(8):
+        bits[character_starts[codes[bit::8]] + line_starts + np.arange(bit, width, 8)[:, None] >> 3] |= 1 << bit
+    return np.ndarray(len(bits) - 7, "<u8", bits, strides=1).copy(), line_starts, character_starts
+
+
+def _numbered(lines: list[str]) -> tuple[list[str], np.ndarray]:
+    """The different ``lines``, and the position of each line among them."""
+    numbers = {line: number for number, line in enumerate(dict.fromkeys(lines))}
+    return list(numbers), np.fromiter(map(numbers.get, lines), np.int64)
+
+
+def _compared_side_by_side(longer: list[str], shorter: list[str], limits: np.ndarray) -> np.ndarray:
+    """The bands of all pairs lie side by side, each below a bit that takes its carry.
+
+    They fill an array of machine words if they are many and narrow, else one integer.
+    """
     surplus = np.array([len(a) - len(b) for a, b in zip(longer, shorter, strict=True)])
     above, columns = (limits - surplus) // 2, max(1, *map(len, shorter))
     lane = (max(int(limits.max()) + 1, columns.bit_length()) // 8 + 1) * 8

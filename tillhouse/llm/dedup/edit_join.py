@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.common.arrays import SpanHasher, mixed, offsets_of, run_bounds
 from tillhouse.llm.common.batches import CHUNK_BYTES, Batches, binary_array, chunks, map_batches, slices, text_bytes
 from tillhouse.llm.dedup.edit_distance import EditThreshold, code_points, within_edits
-from tillhouse.llm.dedup.length_bands import long_line_links
+from tillhouse.llm.dedup.length_bands import long_line_links, with_sizes
 from tillhouse.llm.dedup.linking import SLICE_WEIGHT, spanning_links
 from tillhouse.operators.frames import shuffle_partitions
 from tillhouse.operators.screening import screened_lookup
@@ -40,20 +40,40 @@ _CROWD_HANDLE = 0
 _PROBED_EDITS = 2
 
 
+def outline_of(lines: DataFrame, threshold: EditThreshold) -> DataFrame:
+    """``lines`` with their sizes, and with null in place of each ``line`` that is too long to send out probes."""
+    # A pair belongs to the join of its shorter line, so the lines just past the border take part in both.
+    is_short = F.col("length") < _border(threshold) + _PROBED_EDITS
+    return with_sizes(lines).withColumn("line", F.when(is_short, F.col("line")))
+
+
 def similar_line_links(
-    lines: DataFrame, line_count: int, threshold: EditThreshold, slice_weight: int = SLICE_WEIGHT
+    lines: DataFrame,
+    line_count: int,
+    threshold: EditThreshold,
+    slice_weight: int = SLICE_WEIGHT,
+    outline: DataFrame | None = None,
 ) -> DataFrame:
     """Edges ``a``, ``b`` that connect the ``line_id`` of every two different, matching values of ``line``.
 
     ``lines`` may repeat, and are read several times. ``line_count`` is about their number, and sizes the shards.
+    A caller that has stored their :func:`outline_of` saves a pass by giving that ``outline``.
     """
     if threshold.max_edits is not None and threshold.max_edits <= _PROBED_EDITS:
         return _probed_links(lines, line_count, threshold, slice_weight)
-    # A pair belongs to the join of its shorter line, so the lines just past the border take part in both.
-    length, border = F.length(F.make_valid_utf8("line")), (_PROBED_EDITS + 1) * threshold.chars_per_edit
-    short = materialize(lines.where(length < border + _PROBED_EDITS).select("line_id", "line"), "short")
+    if outline is None:
+        outline = materialize(outline_of(lines.select("line_id", "line"), threshold), "outline")
+    short, border = outline.where(F.isnotnull("line")).select("line_id", "line"), _border(threshold)
+    short = materialize(short, "short")
     links = _probed_links(short, line_count, replace(threshold, max_edits=_PROBED_EDITS), slice_weight)
-    return links.unionByName(long_line_links(lines.where(length >= border), threshold, slice_weight))
+    # No character has more than four bytes, which spares most lines the count.
+    long = lines.where((F.octet_length("line") >= 4 * border) | (F.length(F.make_valid_utf8("line")) >= border))
+    return links.unionByName(long_line_links(long, threshold, slice_weight, outline.where(F.col("length") >= border)))
+
+
+def _border(threshold: EditThreshold) -> int:
+    """The length from which lines travel instead of their probes."""
+    return (_PROBED_EDITS + 1) * threshold.chars_per_edit
 
 
 def _probed_links(lines: DataFrame, line_count: int, threshold: EditThreshold, slice_weight: int) -> DataFrame:

@@ -36,15 +36,24 @@ _VISITORS_PER_TASK = 8
 _TASKS_PER_JOB = 96
 
 
-def long_line_links(lines: DataFrame, threshold: EditThreshold, slice_weight: int) -> DataFrame:
+def with_sizes(lines: DataFrame) -> DataFrame:
+    """``lines`` with the ``length`` of each ``line`` in characters, and its ``bytes``."""
+    return lines.withColumns({"length": F.length(F.make_valid_utf8("line")), "bytes": F.octet_length("line")})
+
+
+def long_line_links(
+    lines: DataFrame, threshold: EditThreshold, slice_weight: int, sized: DataFrame | None = None
+) -> DataFrame:
     """Edges ``a``, ``b`` that connect the ``line_id`` of every two different, matching values of ``line``.
 
     No line may be empty. A band heavier than ``slice_weight`` is spread over several tasks; no pair is lost.
+    ``sized`` saves a pass over the text: the same lines from :func:`with_sizes`, stored with or without it.
     """
     spark, node_type = lines.sparkSession, lines.schema["line_id"].dataType
     # Spark would run a union of nothing but single partitions as one task. This member keeps them apart.
     no_links = spark.range(0).select(*(F.lit(None).cast(node_type).alias(end) for end in ("a", "b")))
-    slicing = _Slicing(lines, min(slice_weight * _BYTES_PER_WEIGHT, _MOST_SLICE_BYTES))
+    sized = with_sizes(lines) if sized is None else sized
+    slicing = _Slicing(sized, min(slice_weight * _BYTES_PER_WEIGHT, _MOST_SLICE_BYTES))
     stored = _stored_by_slice(lines, slicing)
 
     def task(own: int, visitors: range) -> DataFrame:
@@ -63,9 +72,9 @@ def long_line_links(lines: DataFrame, threshold: EditThreshold, slice_weight: in
 class _Slicing:
     """All different lines, laid end to end by length and then by hash, and cut into slices of about even size."""
 
-    def __init__(self, lines: DataFrame, slice_bytes: int):
-        size = F.ceil(F.approx_count_distinct("line") * (32 + F.avg(F.octet_length("line"))))
-        by_length = lines.groupBy(F.length(F.make_valid_utf8("line")).cast("long").alias("length"))
+    def __init__(self, sized: DataFrame, slice_bytes: int):
+        size = F.ceil(F.approx_count_distinct("line_id") * (32 + F.avg("bytes")))
+        by_length = sized.groupBy(F.col("length").cast("long").alias("length"))
         sizes = by_length.agg(F.greatest(size, F.lit(1)).alias("size")).toArrow().sort_by("length")
         self._lengths, self._offsets = sizes["length"].to_numpy(), offsets_of(sizes["size"].to_numpy())
         cuts = [0]

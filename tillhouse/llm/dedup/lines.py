@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.common.documents import DOCUMENT_KEY, document_key, with_decisions, with_new_text
-from tillhouse.llm.dedup.edit_join import EditThreshold, similar_line_links
+from tillhouse.llm.dedup.edit_join import EditThreshold, outline_of, similar_line_links
 from tillhouse.llm.dedup.linking import SLICE_WEIGHT
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.lookup import lookup
@@ -45,8 +45,8 @@ def _cleaned(docs: DataFrame, threshold: EditThreshold, slice_weight: int) -> Da
         .where(F.col("line").rlike(r"\S"))
         .withColumn("line_id", F.unhex(F.md5("line")))
     )
-    places = materialize(lines.drop("line"), "places")
-    classes = connected_components(similar_line_links(lines, places.count(), threshold, slice_weight))
+    places = materialize(outline_of(lines, threshold), "places")
+    classes = connected_components(similar_line_links(lines, places.count(), threshold, slice_weight, places))
     removals = materialize(_later_places(places, classes), "removals")
     return with_new_text(with_decisions(docs, removals), F.when(F.isnotnull("removed_lines"), _without_removed_lines()))
 

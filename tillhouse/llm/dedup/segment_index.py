@@ -20,10 +20,14 @@ from tillhouse.llm.dedup.edit_distance import EditThreshold, pairs_within_edits
 from tillhouse.operators.components import joined_roots
 
 _HASHED_AT_ONCE = 1 << 16
+_PROBED_AT_FIRST = 1 << 14
 _PROBED_AT_ONCE = 1 << 22
 _PAIRS_AT_ONCE = 1 << 18
 _COMPARED_AT_ONCE = 1 << 20
+_VERIFIED_AT_ONCE = 1 << 22
 _PENDING_PAIRS = 1 << 19
+_MANY_SEGMENTS = 4
+_MANY_LINES = 32
 _QUOTA_GROWTH = 8
 
 # A key holds a hash of 32 bits above these, which say where the hashed text lies.
@@ -50,14 +54,13 @@ class SegmentIndex:
     """
 
     def __init__(self, rows: pa.RecordBatch, threshold: EditThreshold):
-        self._nodes, self._roots, lengths = rows["node"], np.arange(len(rows)), _lengths(rows["line"])
+        self._roots, lengths = np.arange(len(rows)), _lengths(rows["line"])
         self._edits = threshold.edits(lengths)
         self._width, self._longest = int((lengths // (self._edits + 1)).min()), int((lengths + self._edits).max())
         self._last_segment, self._line_bits = int(self._edits.max()), len(rows).bit_length()
         self._bigram_bits = max(6, (self._longest // 4).bit_length())
         # Counts wrap around, which only narrows their gaps. Those of long, repetitive lines would do so too often.
         self._count_type = np.int8 if self._longest < 768 else np.int16
-        self._own = self._sketched(rows["line"], 0)
 
         first_segment = offsets_of(self._edits + 1)
         self._keys = np.empty(first_segment[-1], np.int64)
@@ -67,6 +70,8 @@ class SegmentIndex:
             keys = hashes << _PLACE_BITS | segment << self._line_bits | line + part.start
             self._keys[first_segment[part.start] : first_segment[part.stop]] = keys
         self._keys.sort()
+        rows = self._typical_first(rows)
+        self._nodes, self._own = rows["node"], self._sketched(rows["line"], 0)
 
         # Most substrings are no segment, and one word of this Bloom filter says so.
         self._filter_shift = 32 - (len(self._keys) // 3).bit_length()
@@ -77,9 +82,15 @@ class SegmentIndex:
             self._filter[words[runs]] |= np.bitwise_or.reduceat(masks, runs)
 
     def join_own_lines(self) -> None:
-        """Join the classes of all indexed lines that match each other."""
-        for part in slices(offsets_of(self._own.lengths), _PROBED_AT_ONCE):
-            self._roots = self._joined(self._roots, _Lines(part.start, *(each[part] for each in self._own[1:])))
+        """Join the classes of all indexed lines that match each other.
+
+        Few lines probe at first and then ever more, so most find their crowd connected already.
+        """
+        offsets, start, size = offsets_of(self._own.lengths), 0, _PROBED_AT_FIRST
+        while start < len(self._roots):
+            end = start + next(slices(offsets[start:], size)).stop
+            self._roots = self._joined(self._roots, _Lines(start, *(each[start:end] for each in self._own[1:])))
+            start, size = end, min(size * _QUOTA_GROWTH, _PROBED_AT_ONCE)
 
     def links_of(self, visitors: pa.RecordBatch) -> pa.RecordBatch:
         """An edge ``a``, ``b`` from each visitor to the lines, no longer than it, that it matches and so joins."""
@@ -96,6 +107,27 @@ class SegmentIndex:
         linked = np.flatnonzero(self._roots != np.arange(len(self._roots)))
         return pa.record_batch({"a": self._nodes.take(linked), "b": self._nodes.take(self._roots[linked])})
 
+    def _typical_first(self, rows: pa.RecordBatch) -> pa.RecordBatch:
+        """Where lines crowd, number them by how often their segments are shared, and return ``rows`` in that order.
+
+        Near copies that are too far from each other often match their original. Lines are met in the order of
+        their numbers, so without this the copies could be compared pair by pair before they get to it.
+        """
+        marks = self._keys[::_MANY_LINES] >> self._line_bits
+        shared = np.unique(marks[1:][marks[1:] == marks[:-1]])
+        first, end = np.searchsorted(self._keys, [shared << self._line_bits, shared + 1 << self._line_bits])
+        sizes = end - first
+        if sizes @ sizes <= max(len(self._keys), _PAIRS_AT_ONCE):
+            return rows
+        sharing = np.bincount(self._line_of(self._keys[ranges(first, sizes)]), np.repeat(sizes, sizes), len(rows))
+        order = np.argsort(-sharing, kind="stable")
+        moves, self._edits = np.argsort(order) - np.arange(len(rows)), self._edits[order]
+        for start in range(0, len(self._keys), _HASHED_AT_ONCE):
+            keys = self._keys[start : start + _HASHED_AT_ONCE]
+            keys += moves[self._line_of(keys)]
+        self._keys.sort()
+        return rows.take(order)
+
     def _joined(self, roots: np.ndarray, probing: _Lines) -> np.ndarray:
         """``roots`` after joining the ``probing`` lines with those that they match.
 
@@ -175,10 +207,12 @@ class SegmentIndex:
         """Indexed lines, each with a probing one that is no shorter and holds a segment where a match could."""
         keys, right = self._keys[entries], hits[0][met]
         left = self._line_of(keys)
-        surplus, number = probing.lengths[right] - self._own.lengths[left], probing.first + right
-        # Of two lines with one length, only the later probes.
-        fitting = np.flatnonzero((surplus >= (left > number)) & (roots[left] != roots[number]))
-        keys, met, left, right, surplus = (each[fitting] for each in (keys, met, left, right, surplus))
+        if crowd := self._crowded_pairs(left, right):
+            # Of the many segments that these pairs share, some nearly always lie where a match could.
+            fitting, _ = self._fitting(roots, probing, *crowd)
+            return crowd[0][fitting], crowd[1][fitting]
+        fitting, surplus = self._fitting(roots, probing, left, right)
+        keys, met, left, right = (each[fitting] for each in (keys, met, left, right))
         # The segments before this one absorb its shift, and those after it the rest of the surplus.
         segment = (keys & _PLACE_MASK) >> self._line_bits
         place, after = segment * self._width, self._edits[left] - segment
@@ -188,6 +222,28 @@ class SegmentIndex:
         pairs = pairs[run_bounds(pairs)[:-1]]
         return self._line_of(pairs), pairs >> self._line_bits
 
+    def _crowded_pairs(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:
+        """The different pairs among these, if few probing lines make them and they repeat many times over."""
+        if not len(right) or (int(np.ptp(right)) + 1) << self._line_bits > 16 * len(right):
+            return None
+        first = int(right.min())
+        is_met = np.zeros(int(right.max()) - first + 1 << self._line_bits, bool)
+        is_met[right - first << self._line_bits | left] = True
+        pairs = np.flatnonzero(is_met)
+        if len(pairs) * _MANY_SEGMENTS > len(right):
+            return None
+        return self._line_of(pairs), first + (pairs >> self._line_bits)
+
+    def _fitting(
+        self, roots: np.ndarray, probing: _Lines, left: np.ndarray, right: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of the unconnected pairs whose lengths allow a match, and by how much those differ."""
+        surplus, number = probing.lengths[right] - self._own.lengths[left], probing.first + right
+        # Of two lines with one length, only the later probes.
+        fits = (surplus >= (left > number)) & (surplus <= self._edits[left]) & (roots[left] != roots[number])
+        fitting = np.flatnonzero(fits)
+        return fitting, surplus[fitting]
+
     def _close_pairs(self, probing: _Lines, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """A column for each pair that its bigram counts allow to match: the two lines, and the gap of the counts."""
         own, gaps = self._own, probing.lengths[right] - self._own.lengths[left]
@@ -204,17 +260,19 @@ class SegmentIndex:
 
         The closest pairs of each class come first, and those connected by then are never compared.
         """
-        pairs, quota = pairs[:, np.argsort(pairs[2])], 1
+        pairs, quota = pairs.take(np.argsort(pairs[2]), axis=1), 1
         while pairs.shape[1] > (0 if quota == 1 else leaving):
             is_due = _is_among_first(roots[pairs[0]], quota) | _is_among_first(roots[probing.first + pairs[1]], quota)
-            left, right, _ = pairs[:, is_due]
-            for part in slices(offsets_of(probing.lengths[right]), _COMPARED_AT_ONCE):
+            due = np.sort(pairs[1][is_due].astype(np.int64) << self._line_bits | pairs[0][is_due])
+            due = due[run_bounds(due)[:-1]]
+            left, right = self._line_of(due), due >> self._line_bits
+            for part in slices(offsets_of(probing.lengths[right]), _VERIFIED_AT_ONCE):
                 apart = roots[left[part]] != roots[probing.first + right[part]]
                 a, b = left[part][apart], right[part][apart]
                 matched = pairs_within_edits(_strings(probing.texts, b), _strings(self._own.texts, a), self._edits[a])
                 if matched.any():
                     roots = joined_roots(roots, a[matched], probing.first + b[matched])
-            pairs = pairs[:, ~is_due & (roots[pairs[0]] != roots[probing.first + pairs[1]])]
+            pairs = pairs.compress(~is_due & (roots[pairs[0]] != roots[probing.first + pairs[1]]), axis=1)
             quota *= _QUOTA_GROWTH
         return roots, pairs
 
@@ -239,8 +297,8 @@ def _meetings(first: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarra
 
 def _is_among_first(values: np.ndarray, count: int) -> np.ndarray:
     """Whether fewer than ``count`` equal values come before each."""
-    order, is_early = np.argsort(values, kind="stable"), np.empty(len(values), bool)
-    is_early[order] = ranges(0, np.diff(run_bounds(values[order]))) < count
+    placed, is_early = np.sort(values << _PLACE_BITS | np.arange(len(values))), np.empty(len(values), bool)
+    is_early[placed & _PLACE_MASK] = ranges(0, np.diff(run_bounds(placed >> _PLACE_BITS))) < count
     return is_early
 
 
@@ -249,7 +307,8 @@ def _lengths(texts: pa.Array) -> np.ndarray:
 
 
 def _strings(texts: pa.Array, positions: np.ndarray) -> list[str]:
-    return texts.take(positions).to_numpy(zero_copy_only=False).tolist()
+    distinct, each = np.unique(positions, return_inverse=True)
+    return texts.take(distinct).to_numpy(zero_copy_only=False)[each].tolist()
 
 
 def _chunks(texts: pa.Array, lengths: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
