@@ -15,6 +15,7 @@ from tests.support import (
     failing_midway,
     files_in,
     plain_sql,
+    plan_of,
     sale,
     stages_run,
 )
@@ -23,7 +24,8 @@ from tillhouse.errors import ConcurrentWriteError, MissingTableError
 from tillhouse.models.lineage import CORE, MARTS, MODELS, names_of
 from tillhouse.plans.build import build_warehouse, refresh_warehouse
 from tillhouse.plans.jobs import warehouse_daily_refresh
-from tillhouse.plans.runs import Run, Status
+from tillhouse.plans.report import BuildReport
+from tillhouse.plans.runs import Progress, Run, Status
 from tillhouse.sources.catalog import publish
 from tillhouse.sources.inputs import InputFolder
 from tillhouse.sources.schemas import ENTITIES
@@ -163,3 +165,17 @@ def test_a_build_shuffles_only_the_sales_lines_that_have_several_versions(spark,
         build_warehouse(InputFolder(spark, folder).read, warehouse, ["silver"])
     assert by_key(warehouse.read("silver_sales"), "row_id", "order_id") == orders
     assert sum(stage.shuffleWriteBytes() for stage in stages) < sum(map(len, orders.values())) / 4
+
+
+def test_a_report_adds_up_each_table_without_grouping_its_rows(bronze, warehouse):
+    lines = bronze(sale(1, sales="1.25"), sale(2, sales="2.75"), sale(3, sales=None))
+    warehouse.replace("bronze_sales", lines)
+    warehouse.replace("silver_sales", lines.limit(0))
+    tables = {"bronze_sales": Progress(version=1), "silver_sales": Progress(version=1), "fct_sales": Progress()}
+    report = BuildReport(warehouse, tables).to_frame()
+    assert "Keys [1]: [table_name" not in plan_of(report)
+    assert by_key(report, "table_name", "row_count", "revenue") == {
+        "bronze_sales": (3, 4),
+        "silver_sales": (0, None),
+        "fct_sales": (None, None),
+    }

@@ -47,18 +47,14 @@ class BuildReport:
         rows = [(name, layer_of(name), *astuple(progress)) for name, progress in self.tables.items()]
         progress = local_frame(spark, rows, f"table_name string, layer string, {_PROGRESS_COLUMNS}")
 
-        nothing = local_frame(spark, [], f"table_name string, revenue {MONEY_TOTAL}")
-        stored = concurrently(spark, self._amounts, self.stored_tables)
-        measured = (
-            union_all([nothing, *stored])
-            .groupBy("table_name")
-            .agg(F.count("*").alias("row_count"), money_sum("revenue").alias("revenue"))
-        )
-        row_count = F.when(F.isnotnull("version"), F.zeroifnull("row_count"))
-        return progress.join(measured, "table_name", "left").withColumn("row_count", row_count)
+        nothing = local_frame(spark, [], f"table_name string, row_count bigint, revenue {MONEY_TOTAL}")
+        measured = union_all([nothing, *concurrently(spark, self._totals, self.stored_tables)])
+        return progress.join(measured, "table_name", "left")
 
-    def _amounts(self, name: str) -> DataFrame:
+    def _totals(self, name: str) -> DataFrame:
+        """Each table is added up on its own, which spares every row the search for its group."""
         table = self.warehouse.table(name)
         rows = table.read(version=table.version(self.tables[name].version))
-        revenue = next((F.col(column) for column in _REVENUE_COLUMNS if column in rows.columns), F.lit(None))
-        return rows.select(F.lit(name).alias("table_name"), revenue.cast(MONEY_TOTAL).alias("revenue"))
+        revenue = next((money_sum(column) for column in _REVENUE_COLUMNS if column in rows.columns), F.lit(None))
+        totals = rows.agg(F.count("*").alias("row_count"), revenue.cast(MONEY_TOTAL).alias("revenue"))
+        return totals.withColumn("table_name", F.lit(name))
