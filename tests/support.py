@@ -192,7 +192,9 @@ def stages_run(spark: SparkSession) -> Iterator[list]:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker = context.statusTracker()
     numbers = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    stages += map(context._jsc.sc().statusStore().lastStageAttempt, numbers)
+    # Past 1,000 stages Spark forgets the skipped ones, which did no work, and then those that ended first.
+    assert len(numbers) < 500, "Spark may have forgotten stages that ran"
+    stages += map(context._jsc.sc().statusStore().lastStageAttempt, filter(tracker.getStageInfo, numbers))
 
 
 def plan_of(rows: DataFrame) -> str:
